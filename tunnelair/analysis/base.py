@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunnelair.functions.measures import is_finite
+from tunnelair.sources.readings import timed
 
 
 def with_calendar(rows: DataFrame) -> DataFrame:
@@ -30,4 +31,4 @@ def station_pm25(rows: DataFrame) -> DataFrame:
 
 def timed_station_pm25(rows: DataFrame) -> DataFrame:
     """Prepared readings with a station, a finite PM2.5 value and a valid time."""
-    return station_pm25(rows).where(F.isnotnull("timestamp"))
+    return timed(station_pm25(rows))

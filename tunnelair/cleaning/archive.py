@@ -42,8 +42,8 @@ class Archive:
     """A cleaned table that grows by deliveries, each stored exactly once.
 
     Within each date, every load owns a partition. A load therefore never reads or rewrites the
-    rows of another, and one that was interrupted simply replaces its own partitions when it is
-    offered again. A finished load leaves a receipt and is skipped from then on.
+    rows of another, so loads can run side by side, and one that was interrupted replaces only its
+    own partitions when it is offered again. A finished load leaves a receipt and is skipped from then on.
     """
 
     spark: SparkSession

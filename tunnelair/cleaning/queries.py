@@ -3,11 +3,10 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tunnelair.cleaning import archive, quality, rules
 from tunnelair.sources import readings, tables
-from tunnelair.workspace import new_folder
+from tunnelair.workspace import map_concurrently, new_folder
 
 log = logging.getLogger(__name__)
 
@@ -48,8 +47,8 @@ def etl_incremental_load(spark: SparkSession, data_dir: str, output: str | None
     table = archive.Archive(spark, output or new_folder(spark, "archive"))
     table.load_history(tables.readings_raw(spark, data_dir))
     feed = tables.readings_feed(spark, data_dir)
-    for (number,) in sorted(feed.select("delivery_no").distinct().collect()):
-        table.load_delivery(feed.where(F.col("delivery_no") == number), number)
+    numbers = sorted(row.delivery_no for row in feed.select("delivery_no").distinct().collect())
+    map_concurrently(spark, lambda n: table.load_delivery(feed.where(feed.delivery_no == n), n), numbers)
     return archive.load_summary(table.read())
 
 

@@ -34,25 +34,28 @@ def normalize(raw: DataFrame, keep_sources: bool = False) -> DataFrame:
     return raw.select(*others, *typed, *(RESULT_NAMES if keep_sources else ()))
 
 
-def reject_reason() -> Column:
-    """The first rule that a raw row breaks, or null for a clean row."""
-    pm25 = F.nanvl(parse_measure(F.col("pm25")), F.lit(None))
-    return (
-        F.when(parse_time(F.col("timestamp")).isNull(), "bad_timestamp")
-        .when(F.isnull("station"), "no_station")
-        .when(pm25.isNull(), "bad_pm25")
-        .when((pm25 <= PM25_FLOOR) | (pm25 >= PM25_CEILING), "pm25_out_of_range")
-    )
-
-
 def clean(raw: DataFrame, keep_sources: bool = False) -> DataFrame:
     """The normalized rows that have a valid time, a station and a plausible PM2.5 value."""
-    return normalize(raw.where(reject_reason().isNull()), keep_sources)
+    rows = computed_once(normalize(raw, keep_sources), "timestamp", "pm25")
+    return rows.where(_reject_reason(*map(F.col, ("timestamp", "station_id", "pm25"))).isNull())
 
 
 def rejected(raw: DataFrame) -> DataFrame:
     """The rows that `clean` drops, unchanged, each with its `reason`."""
-    return raw.withColumn("reason", reject_reason()).where(F.isnotnull("reason"))
+    parsed = {"time": parse_time(F.col("timestamp")), "value": parse_measure(F.col("pm25"))}
+    reason = _reject_reason(*map(F.col, ("time", "station", "value"))).alias("reason")
+    judged = computed_once(raw.withColumns(parsed), *parsed).select(*raw.columns, reason)
+    return judged.where(F.isnotnull("reason"))
+
+
+def _reject_reason(time: Column, station: Column, pm25: Column) -> Column:
+    """The first rule that a row's typed values break, or null for a clean row."""
+    return (
+        F.when(time.isNull(), "bad_timestamp")
+        .when(station.isNull(), "no_station")
+        .when(pm25.isNull() | F.isnan(pm25), "bad_pm25")
+        .when((pm25 <= PM25_FLOOR) | (pm25 >= PM25_CEILING), "pm25_out_of_range")
+    )
 
 
 def enrich(rows: DataFrame) -> DataFrame:

@@ -8,15 +8,17 @@ _DAY_FIRST_TIME = r"\A\d\d/\d\d/(?!0000)\d{4} \d\d:\d\d\z"
 _ISO_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
 _DECIMAL = r"\A(?:[+-]?(?:(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|Infinity)|NaN)\z"
-_INTEGER = r"\A[+-]?\d++\z"
-_WHOLE_PART = r"\A([+-]?\d++)(?:\.\d*+)?\z"
-_STATION_NUMBER = r"\AST_(\d{1,18})\z"
+_WHOLE_PART = r"\A([+-]?\d++)\.\d*+\z"
+_STATION_NUMBER = r"\AST_\d{1,18}\z"
 
 
 def parse_time(text: Column) -> Column:
     """Zoneless time in either station format, with every digit written and a date that exists."""
-    year, month, day = text.substr(7, 4), text.substr(4, 2), text.substr(1, 2)
-    reordered = F.concat(F.concat_ws("-", year, month, day), text.substr(11, 6))
+    # This runs for nearly every row of every job. Slicing bytes and casting takes half the time
+    # of a date pattern, and unlike a pattern it does not depend on the session's parser policy.
+    raw, dash = text.cast("binary"), F.lit(b"-")
+    day, month, year, time = raw.substr(1, 2), raw.substr(4, 2), raw.substr(7, 4), raw.substr(11, 6)
+    reordered = F.concat(year, dash, month, dash, day, time).cast("string")
     iso = F.when(text.rlike(_DAY_FIRST_TIME), reordered).when(text.rlike(_ISO_TIME), text)
     return iso.try_cast("timestamp_ntz")
 
@@ -27,23 +29,32 @@ def parse_iso_time(text: Column) -> Column:
 
 
 def parse_decimal(text: Column) -> Column:
-    """A number with optional sign, point and exponent, NaN or Infinity."""
+    """A number with optional sign, point and exponent, NaN or Infinity, and nothing else."""
     return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
 
 
 def parse_integer(text: Column, sql_type: str = "int") -> Column:
     """Digits with an optional sign that fit `sql_type`."""
-    return F.when(text.rlike(_INTEGER), text.try_cast(sql_type))
+    return F.when(_is_unpadded(text), text.try_cast(sql_type))
 
 
 def parse_measure(text: Column) -> Column:
-    """A sensor value, which may be padded and may have a decimal comma."""
-    return parse_decimal(F.replace(F.trim(text), F.lit(","), F.lit(".")))
+    """A sensor value in any notation of the JVM, which may have outer spaces and a decimal comma."""
+    number = F.replace(text, F.lit(","), F.lit(".")).try_cast("double")
+    return F.when(_is_unpadded(F.trim(text)), number)
 
 
 def parse_count(text: Column) -> Column:
-    """A 32-bit count, which may be padded; a fraction after a point is cut off."""
-    return F.regexp_extract(F.trim(text), _WHOLE_PART, 1).try_cast("int")
+    """A 32-bit count, which may have outer spaces; a fraction after a point is cut off."""
+    trimmed = F.trim(text)
+    whole_part = F.regexp_extract(trimmed, _WHOLE_PART, 1).try_cast("int")
+    return F.when(trimmed.contains("."), whole_part).otherwise(parse_integer(trimmed))
+
+
+def _is_unpadded(text: Column) -> Column:
+    """Casts overlook tabs, line breaks and other control characters at either end."""
+    last_byte = F.substring(text.cast("binary"), -1, 1)
+    return (text >= "!") & (last_byte >= F.lit(b"!"))
 
 
 def station_number(name: Column) -> Column:

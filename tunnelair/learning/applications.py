@@ -12,6 +12,7 @@ from tunnelair.learning import evaluation, features, splits
 from tunnelair.learning.features import LABEL
 from tunnelair.learning.models import LIGHT_FOREST, Ensemble, Model, train
 from tunnelair.operators.lookup import Lookup
+from tunnelair.sources.readings import timed
 from tunnelair.workspace import map_concurrently, materialize
 
 # Below every real measurement, so that a tree can give missing values a branch of their own.
@@ -58,7 +59,7 @@ def fill_gaps(rows: DataFrame, forest: Ensemble = LIGHT_FOREST) -> DataFrame:
     stands in for the lags. A forest averages training values and so stays within their range.
     """
     measures = {n: F.coalesce(finite(n), F.lit(_MISSING_MEASURE)) for n in features.OTHER_MEASURES}
-    located = rows.where(F.isnotnull("station_id") & F.isnotnull("timestamp"))
+    located = timed(rows.where(F.isnotnull("station_id")))
     located = features.with_context(located).withColumns({LABEL: finite(LABEL), **measures})
     located = splits.at_random(located)
 

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from tunnelair import settings
 from tunnelair.functions.parsing import station_number
+from tunnelair.operators.once import computed_once
 from tunnelair.operators.ordering import SUM_BEFORE, SUM_OF_OTHERS, Ordering
-from tunnelair.sources.readings import has_no_gap, prepared
+from tunnelair.sources.readings import has_no_gap, prepared, timed
 from tunnelair.sources.schemas import FIELDS
 from tunnelair.workspace import store
 
@@ -35,9 +36,9 @@ class Network:
     def __init__(self, readings: DataFrame, required: tuple[str, ...] = FIELDS):
         is_whole, has_id = F.col("is_whole"), F.isnotnull("id")
         vertex_id = station_number(F.col("station_id"))
+        rows = prepared(readings.withColumn("is_whole", has_no_gap(required)))
         totals = store(
-            prepared(readings.withColumn("is_whole", has_no_gap(required)))
-            .groupBy("is_whole", "station_id", "line_id")
+            rows.groupBy("is_whole", "station_id", "line_id")
             .agg(F.count("*").alias("n"), *(F.sum(name).alias(name) for name in VERTEX_MEASURES))
             .groupBy("is_whole", F.when(is_whole, vertex_id).alias("id"), "line_id")
             .agg(
@@ -53,8 +54,7 @@ class Network:
         self.rows_rejected = totals.metrics["rejected"] or 0
         self.max_stops = totals.n_rows
         self._totals = totals.frame.where(has_id).drop("is_whole")
-        whole_rows = prepared(readings.where(has_no_gap(required)))
-        self._rows = whole_rows.withColumn("id", vertex_id).where(has_id)
+        self._whole_rows = rows.where(is_whole)
 
     @property
     def stops(self) -> DataFrame:
@@ -100,8 +100,9 @@ class Network:
 
     def pm25_per(self, period: Column) -> DataFrame:
         """Each vertex's `pm25_avg` per period, a named expression of `timestamp`."""
-        timed = self._rows.where(F.isnotnull("timestamp"))
-        return timed.groupBy("id", period).agg(F.avg("pm25").alias("pm25_avg"))
+        numbered = timed(self._whole_rows).withColumn("id", station_number(F.col("station_id")))
+        vertex_rows = computed_once(numbered, "id").where(F.isnotnull("id"))
+        return vertex_rows.groupBy("id", period).agg(F.avg("pm25").alias("pm25_avg"))
 
     def daily_pm25(self) -> DataFrame:
         return self.pm25_per(F.to_date("timestamp").alias("date"))

@@ -13,11 +13,11 @@ from tunnelair.workspace import map_concurrently, new_folder
 def rerun(spark: SparkSession, data_dir: str, job: str) -> JobReport:
     """Write the job's archived input out as CSV files and run the job on them."""
     if job == "streaming":
-        source = replay.as_feed(tables.readings_feed(spark, data_dir), numbered=False).path
+        source = replay.as_feed(tables.readings_feed(spark, data_dir), numbered=False, few_files=True)
     else:
         table = tables.readings_raw if job == "etl" else tables.readings
         source = replay.as_csv_files(table(spark, data_dir))
-    return run_job(spark, job, source, new_folder(spark, job), multiline=True)
+    return run_job(spark, job, source.path, new_folder(spark, job), multiline=source.multiline)
 
 
 def etl_job(spark: SparkSession, data_dir: str) -> DataFrame:

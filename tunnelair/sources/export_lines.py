@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType
 
 from tunnelair.functions.parsing import parse_decimal, parse_integer, parse_iso_time
+from tunnelair.operators.once import computed_once
 from tunnelair.sources.readings import prepared
 from tunnelair.sources.schemas import FIELDS, TYPED_SCHEMA
 
@@ -41,9 +42,9 @@ def split_fields(lines: DataFrame) -> DataFrame:
     text = F.col("line_text")
     may_overflow = F.octet_length(text) >= _PARSER_FIELD_LIMIT
     text = F.when(may_overflow, F.regexp_replace(text, _SURPLUS_FIELDS, "$1")).otherwise(text)
-    # A generator runs once per line; a projection would be copied into every filter on a field.
-    fields = F.inline(F.array(F.from_csv(text, _LINE_SCHEMA, _LINE_OPTIONS)))
-    return lines.select("*", fields).withColumn("malformed", F.isnotnull(_RAGGED)).drop(_RAGGED)
+    parsed = lines.withColumn("fields", F.from_csv(text, _LINE_SCHEMA, _LINE_OPTIONS))
+    fields = computed_once(parsed, "fields").select(*lines.columns, "fields.*")
+    return fields.withColumn("malformed", F.isnotnull(_RAGGED)).drop(_RAGGED)
 
 
 def scan_typed(lines: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tunnelair.functions.measures import is_finite
 from tunnelair.functions.parsing import parse_time
+from tunnelair.operators.once import computed_once
 from tunnelair.sources.schemas import DECIMAL_FIELDS, FIELDS, MEASURES, RESULT_NAMES
 
 _NUMBERS = {*DECIMAL_FIELDS, *MEASURES}
@@ -19,6 +20,11 @@ def prepared(readings: DataFrame) -> DataFrame:
     return timed.withColumnsRenamed(RESULT_NAMES)
 
 
+def timed(rows: DataFrame) -> DataFrame:
+    """The rows whose parsed time is valid."""
+    return computed_once(rows, "timestamp").where(F.isnotnull("timestamp"))
+
+
 def has_no_gap(fields: tuple[str, ...] = FIELDS) -> Column:
     """True for a reading with no null, NaN or infinity in `fields`; its time need not parse."""
     present = [is_finite(name) if name in _NUMBERS else F.isnotnull(name) for name in fields]
@@ -27,4 +33,4 @@ def has_no_gap(fields: tuple[str, ...] = FIELDS) -> Column:
 
 def complete(readings: DataFrame, fields: tuple[str, ...] = FIELDS) -> DataFrame:
     """Prepared readings that have no gap in `fields` and a valid time."""
-    return prepared(readings.where(has_no_gap(fields))).where(F.isnotnull("timestamp"))
+    return timed(prepared(readings.where(has_no_gap(fields))))

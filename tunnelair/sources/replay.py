@@ -2,8 +2,9 @@
 
 import math
 import time
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tunnelair.sources.csv_files import WRITE_OPTIONS
@@ -12,32 +13,45 @@ from tunnelair.sources.files import Location
 from tunnelair.sources.schemas import FIELDS, NUMBERED_FEED_SCHEMA
 from tunnelair.workspace import new_folder
 
-# Archived values may hold line breaks, so each file is read by a single task and must stay small.
-_MIN_ROWS_PER_FILE = 40_000
+_MIN_ROWS_PER_FILE = 100_000
 _MAX_ROWS_PER_FILE = 5_000_000
 
 
-def as_csv_files(table: DataFrame) -> str:
-    """Write `table` unchanged to a new folder, to be read with `multiline=True`."""
-    path = new_folder(table.sparkSession, "csv")
-    rows_per_file = _rows_per_file(table, table.count())
-    table.write.options(**WRITE_OPTIONS, maxRecordsPerFile=rows_per_file).csv(path)
-    return path
+class CsvCopy(NamedTuple):
+    """A folder of CSV files, and whether it must be read as `multiline`."""
 
+    path: str
+    multiline: bool
 
-def as_feed(deliveries: DataFrame, numbered: bool = True) -> Feed:
+
+def as_csv_files(table: DataFrame) -> CsvCopy:
+    """Write `table` unchanged to a new folder."""
+    path, seen = new_folder(table.sparkSession, "csv"), Observation()
+    writer = table.observe(seen, F.count_if(_has_line_break(table)).alias("line_breaks")).write
+    writer.options(**WRITE_OPTIONS, maxRecordsPerFile=_MAX_ROWS_PER_FILE).csv(path)
+    return CsvCopy(path, multiline=seen.get["line_breaks"] > 0)
+
+
+def as_feed(deliveries: DataFrame, numbered: bool = True, few_files: bool = False) -> Feed:
     """Write an archived feed to a new watched folder, in rising `delivery_no`.
 
     Every delivery becomes the same number of files, so that a stream can take exactly one
-    delivery per trigger while large deliveries are still written and read in parallel.
+    delivery per trigger while large deliveries are still written in parallel. `few_files` makes the
+    files as large as they may be, for a stream that spends a trigger on each.
     """
     spark = deliveries.sparkSession
     folder = Location(spark, new_folder(spark, "feed"))
     staging, inbox = folder / "staging", folder / "inbox"
     columns = NUMBERED_FEED_SCHEMA.names if numbered else FIELDS
 
-    largest = deliveries.groupBy("delivery_no").count().agg(F.max("count")).first()[0] or 1
-    n_parts = math.ceil(largest / _rows_per_file(deliveries, largest))
+    largest, line_breaks = (
+        deliveries.groupBy("delivery_no")
+        .agg(F.count("*").alias("n"), F.count_if(_has_line_break(deliveries)).alias("breaks"))
+        .agg(F.coalesce(F.max("n"), F.lit(1)), F.sum("breaks"))
+        .first()
+    )
+    writers = 1 if few_files else spark.sparkContext.defaultParallelism
+    n_parts = max(min(writers, largest // _MIN_ROWS_PER_FILE), math.ceil(largest / _MAX_ROWS_PER_FILE))
     part_of_row = F.pmod(F.xxhash64("record_id"), F.lit(n_parts))
     (
         deliveries.select(*columns, F.col("delivery_no").alias("d"), part_of_row.alias("p"))
@@ -59,9 +73,9 @@ def as_feed(deliveries: DataFrame, numbered: bool = True) -> Feed:
             else:
                 file.write_text(",".join(columns) + "\n")
             file.set_modified(arrival * 1000)
-    return Feed(spark, inbox.path, numbered=numbered, files_per_delivery=n_parts, multiline=True)
+    return Feed(spark, inbox.path, numbered, files_per_delivery=n_parts, multiline=bool(line_breaks))
 
 
-def _rows_per_file(table: DataFrame, n_rows: int) -> int:
-    per_core = math.ceil(n_rows / table.sparkSession.sparkContext.defaultParallelism)
-    return min(max(per_core, _MIN_ROWS_PER_FILE), _MAX_ROWS_PER_FILE)
+def _has_line_break(table: DataFrame) -> Column:
+    texts = F.concat_ws("", *(name for name, sql_type in table.dtypes if sql_type == "string"))
+    return texts.contains("\n") | texts.contains("\r")
