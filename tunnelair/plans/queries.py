@@ -10,7 +10,7 @@ from tunnelair.sources import replay, tables
 from tunnelair.workspace import map_concurrently, new_folder
 
 
-def rerun(spark: SparkSession, data_dir: str, job: str) -> JobReport:
+def _rerun(spark: SparkSession, data_dir: str, job: str) -> JobReport:
     """Write the job's archived input out as CSV files and run the job on them."""
     if job == "streaming":
         source = replay.as_feed(tables.readings_feed(spark, data_dir), numbered=False, few_files=True)
@@ -22,32 +22,32 @@ def rerun(spark: SparkSession, data_dir: str, job: str) -> JobReport:
 
 def etl_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaning job's export, read back from its CSV files."""
-    return rerun(spark, data_dir, "etl").tables["cleaned"]
+    return _rerun(spark, data_dir, "etl").tables["cleaned"]
 
 
 def analysis_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every figure of the analysis job, by section, item and metric."""
-    return rerun(spark, data_dir, "analysis").tables["summary"]
+    return _rerun(spark, data_dir, "analysis").tables["summary"]
 
 
 def ml_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The learning job's errors for the random forest and the boosted trees."""
-    return rerun(spark, data_dir, "ml").tables["metrics"]
+    return _rerun(spark, data_dir, "ml").tables["metrics"]
 
 
 def graph_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The graph job's station table: means, influence, neighbours' pollution and component."""
-    return rerun(spark, data_dir, "graph").tables["stations"]
+    return _rerun(spark, data_dir, "graph").tables["stations"]
 
 
 def streaming_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streaming job's ten-minute averages per station after the last delivery."""
-    return rerun(spark, data_dir, "streaming").tables["table"]
+    return _rerun(spark, data_dir, "streaming").tables["table"]
 
 
 def run_jobs_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all five jobs through the common entry point and report what each processed."""
-    reports = map_concurrently(spark, lambda job: rerun(spark, data_dir, job), JOBS)
+    reports = map_concurrently(spark, lambda job: _rerun(spark, data_dir, job), JOBS)
     counts = [(report.job, report.rows_read, report.rows_used) for report in reports]
     return tables.small_table(spark, counts, "job string, rows_read bigint, rows_used bigint")
 
