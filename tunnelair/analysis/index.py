@@ -47,8 +47,11 @@ class Norms:
 
     @classmethod
     def from_moments(cls, table: DataFrame) -> Norms:
-        found = table.collect()
-        return cls({row.measure: row.mean for row in found}, {row.measure: row.stddev for row in found})
+        per_measure = table.collect()
+        return cls(
+            {row.measure: row.mean for row in per_measure},
+            {row.measure: row.stddev for row in per_measure},
+        )
 
     def threshold(self, measure: str = "pm25") -> Column:
         """The value above which a measure is an anomaly; null with fewer than two values."""

@@ -9,12 +9,10 @@ from pyspark.sql import functions as F
 
 from tunnelair.analysis.base import station_pm25, timed_station_pm25
 from tunnelair.functions import labels
-from tunnelair.functions.measures import finite, highest_first, is_finite, pearson
+from tunnelair.functions.measures import TOP, finite, highest_first, is_finite, pearson
 from tunnelair.operators.lookup import Lookup
 from tunnelair.operators.ordering import with_rank
 
-TOP = 10
-
 
 def _n_rows() -> Column:
     return F.count("*").alias("n_rows")
@@ -36,7 +34,8 @@ def station_profile(rows: DataFrame, *extra: Column) -> DataFrame:
 
 def ranked_stations(rows: DataFrame) -> DataFrame:
     """All station profiles, numbered from the most polluted down."""
-    return with_rank(station_profile(rows), "polluter_rank", highest_first("pm25_avg", "station_id"))
+    worst_first = highest_first("pm25_avg", "station_id")
+    return with_rank(station_profile(rows), "polluter_rank", worst_first)
 
 
 def top_polluters(rows: DataFrame, top: int = TOP) -> DataFrame:
@@ -79,7 +78,8 @@ def weather_profile(rows: DataFrame) -> DataFrame:
         return pearson(pm25, other).alias(f"corr_{measure}")
 
     means = map(_mean, ("pm25", "co2", "noise"))
-    return rows.groupBy("weather").agg(_n_rows(), *means, follows("humidity"), follows("temperature"))
+    correlations = map(follows, ("humidity", "temperature"))
+    return rows.groupBy("weather").agg(_n_rows(), *means, *correlations)
 
 
 def condition_profile(cleaned: DataFrame) -> DataFrame:

@@ -1,4 +1 @@
-SELECT a.measure AS measure_a, b.measure AS measure_b, count(a.value + b.value) AS n_pairs,
-       nullif(corr(a.value, b.value), 'NaN') AS corr,
-       nullif(corr(coalesce(a.value, 0), coalesce(b.value, 0)), 'NaN') AS corr_zero_filled
-FROM measure_values a JOIN measure_values b USING (reading_id) GROUP BY ALL
+SELECT * FROM measure_correlations

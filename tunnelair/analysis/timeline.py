@@ -1,19 +1,17 @@
 """Each station's PM2.5 over time.
 
-Readings are reduced to days, hours or seconds before any window runs, so what a window holds of
-a station depends on the calendar and not on how busy the station is.
+A busy station's readings are reduced to days, hours or seconds before any window runs, so what a
+window holds of it depends on the calendar and not on how busy it is.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunnelair.analysis.base import timed_station_pm25
-from tunnelair.analysis.profiles import TOP
 from tunnelair.functions import clock, labels
-from tunnelair.functions.measures import compared, highest_first
+from tunnelair.functions.measures import TOP, compared, highest_first
 from tunnelair.operators.intervals import with_run_start
-from tunnelair.operators.lookup import Lookup
-from tunnelair.operators.rolling import trailing_day
+from tunnelair.operators.rolling import with_trailing_day
 
 
 def _per_station_and(rows: DataFrame, period: Column, *extra: Column) -> DataFrame:
@@ -86,13 +84,8 @@ def high_episodes(rows: DataFrame) -> DataFrame:
 def with_rolling_day(rows: DataFrame) -> DataFrame:
     """Every timed reading with its station's mean PM2.5 over the 24 hours up to it."""
     values = timed_station_pm25(rows).select("reading_id", "station_id", "timestamp", "pm25")
-    totals = trailing_day(values, "station_id", "timestamp", "pm25")
-    return (
-        Lookup.of(totals, ["station_id", "timestamp"])
-        .join_to(values)
-        .select(
-            *values.columns,
-            F.col("n").alias("n_24h"),
-            (F.col("total") / F.col("n")).alias("pm25_24h"),
-        )
+    return with_trailing_day(values, "station_id", "timestamp", "pm25", "reading_id").select(
+        *values.columns,
+        F.col("n").alias("n_24h"),
+        (F.col("total") / F.col("n")).alias("pm25_24h"),
     )

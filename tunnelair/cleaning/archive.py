@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from tunnelair.cleaning.rules import export_rows
 from tunnelair.sources.files import Location
 from tunnelair.sources.schemas import TEXT_SCHEMA
+from tunnelair.sources.tables import small_table
 
 HISTORY = "history"
 
 
-def export_by_date(raw: DataFrame, path: str) -> DataFrame:
-    """Replace the table at `path` with the clean rows of `raw`, check it, and return it."""
-    rows, written = export_rows(raw), Observation()
+def export_by_date(raw: DataFrame, output: str) -> DataFrame:
+    """Replace `cleaned_by_date/` in `output` with the clean rows of `raw`; check and return it."""
+    rows, written, path = export_rows(raw), Observation(), f"{output}/cleaned_by_date"
     counted = _balanced(rows).observe(written, F.count("*").alias("n_rows"))
     writer = counted.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy("date").parquet(path)
@@ -43,7 +44,8 @@ class Archive:
 
     Within each date, every load owns a partition. A load therefore never reads or rewrites the
     rows of another, so loads can run side by side, and one that was interrupted replaces only its
-    own partitions when it is offered again. A finished load leaves a receipt and is skipped from then on.
+    own partitions when it is offered again. A finished load leaves a receipt and is skipped from
+    then on.
     """
 
     spark: SparkSession
@@ -59,15 +61,14 @@ class Archive:
 
     def read(self) -> DataFrame:
         """All stored rows, each with the `load` that brought it."""
-        schema = export_rows(self.spark.createDataFrame([], TEXT_SCHEMA)).schema
-        schema.add("load", "string")
+        schema = _stored_rows(small_table(self.spark, [], TEXT_SCHEMA), HISTORY).schema
         return self.spark.read.schema(schema).parquet(self.path).select(*schema.names)
 
     def _load(self, raw: DataFrame, load: str) -> bool:
         receipt = Location(self.spark, f"{self.path}/_receipts/{load}")
         if receipt.exists():
             return False
-        rows = _balanced(export_rows(raw)).withColumn("load", F.lit(load))
+        rows = _balanced(_stored_rows(raw, load))
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("date", "load").parquet(self.path)
         receipt.write_text()
@@ -85,6 +86,10 @@ def load_summary(table: DataFrame) -> DataFrame:
     )
 
 
+def _stored_rows(raw: DataFrame, load: str) -> DataFrame:
+    return export_rows(raw).withColumn("load", F.lit(load))
+
+
 def _balanced(rows: DataFrame) -> DataFrame:
     """Few files per date: adaptive execution joins small dates and splits large ones."""
     return rows.hint("rebalance", "date")

@@ -5,8 +5,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from tunnelair.cleaning import archive, quality, rules
+from tunnelair.concurrency import map_concurrently
 from tunnelair.sources import readings, tables
-from tunnelair.workspace import map_concurrently, new_folder
+from tunnelair.workspace import new_folder
 
 log = logging.getLogger(__name__)
 
@@ -21,11 +22,19 @@ def complete_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings.complete(tables.readings(spark, data_dir))
 
 
-def etl_reject_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def etl_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many raw rows cleaning keeps, and how many it drops for each reason."""
+    return rules.outcome_counts(tables.readings_raw(spark, data_dir))
+
+
+def etl_reject_quarantine(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The raw rows that cleaning drops, stored with the reason so that they can be repaired."""
+    output = output or new_folder(spark, "rejects")
     rejected = rules.rejected(tables.readings_raw(spark, data_dir))
-    quarantine = tables.publish(rejected, output or new_folder(spark, "quarantine"))
-    log.info("Quarantined rows: %s", dict(quarantine.groupBy("reason").count().collect()))
+    quarantine = tables.publish(rejected, f"{output}/quarantine")
+    log.info("Quarantined rows: %s", rules.count_reasons(quarantine))
     return quarantine
 
 
@@ -39,16 +48,22 @@ def etl_partitioned_export(
 ) -> DataFrame:
     """Store the cleaned readings by date and summarise each stored date."""
     raw = tables.readings_raw(spark, data_dir)
-    return archive.date_summary(archive.export_by_date(raw, output or new_folder(spark, "cleaned")))
+    return archive.date_summary(archive.export_by_date(raw, output or new_folder(spark, "export")))
 
 
-def etl_incremental_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def etl_incremental_load(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Store the history, add each delivery once, and show where each date's rows came from."""
     table = archive.Archive(spark, output or new_folder(spark, "archive"))
     table.load_history(tables.readings_raw(spark, data_dir))
     feed = tables.readings_feed(spark, data_dir)
-    numbers = sorted(row.delivery_no for row in feed.select("delivery_no").distinct().collect())
-    map_concurrently(spark, lambda n: table.load_delivery(feed.where(feed.delivery_no == n), n), numbers)
+
+    def load(delivery_no: int) -> bool:
+        return table.load_delivery(feed.where(feed.delivery_no == delivery_no), delivery_no)
+
+    deliveries = feed.select("delivery_no").distinct().collect()
+    map_concurrently(spark, load, sorted(row.delivery_no for row in deliveries))
     return archive.load_summary(table.read())
 
 

@@ -49,6 +49,19 @@ def rejected(raw: DataFrame) -> DataFrame:
     return judged.where(F.isnotnull("reason"))
 
 
+def count_reasons(rejected_rows: DataFrame) -> dict[str, int]:
+    """How many rows were rejected for each of the four reasons that occurs."""
+    return dict(sorted(rejected_rows.groupBy("reason").count().collect()))
+
+
+def outcome_counts(raw: DataFrame) -> DataFrame:
+    """How many raw rows cleaning keeps (`outcome` 'clean') and drops for each reason."""
+    time, pm25 = parse_time(F.col("timestamp")), parse_measure(F.col("pm25"))
+    parsed = raw.select(time.alias("time"), "station", pm25.alias("value"))
+    outcome = F.coalesce(_reject_reason(*map(F.col, parsed.columns)), F.lit("clean"))
+    return parsed.groupBy(outcome.alias("outcome")).agg(F.count("*").alias("n_rows"))
+
+
 def _reject_reason(time: Column, station: Column, pm25: Column) -> Column:
     """The first rule that a row's typed values break, or null for a clean row."""
     return (

@@ -1,55 +1,102 @@
-"""The command line: `python -m tunnelair JOB INPUT OUTPUT`."""
+"""The command line: `python -m tunnelair JOB SOURCE OUTPUT`, or `... query NAME DATA_DIR`."""
 
 import argparse
+import inspect
+import logging
 from collections.abc import Sequence
 
+from pyspark.sql import DataFrame
+
+from tunnelair.catalog import all_queries
 from tunnelair.plans.jobs import run_job
 from tunnelair.session import build_session
+from tunnelair.sources.tables import publish
+
+_SHOWN_ROWS = 10
+_SHOWN_CHARACTERS = 40
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the named command. A missing or unknown name prints the usage and exits with 2."""
+    options = vars(build_parser().parse_args(argv))
+    logging.basicConfig(format="%(name)s: %(message)s")
+    logging.getLogger("tunnelair").setLevel(logging.INFO)
+    command = options.pop("command")
+    if command == "queries":
+        _list_queries()
+    elif command == "query":
+        _run_query(**options)
+    else:
+        _run_job(command, **options)
 
 
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tunnelair", description="Metro air-quality jobs on Spark.")
-    jobs = parser.add_subparsers(dest="job", required=True)
+    parser = argparse.ArgumentParser("tunnelair", description="Metro air-quality jobs on Spark.")
+    commands = parser.add_subparsers(dest="command", required=True)
 
-    def job(name: str, summary: str) -> argparse.ArgumentParser:
-        command = jobs.add_parser(name, help=summary, description=summary)
-        command.add_argument("source", help="header CSV file, or folder of such files")
-        command.add_argument("output", help="folder for the job's tables and report.json")
-        command.add_argument("--show", type=int, default=10, help="rows to print per table")
-        switch(command, "--multiline", "quoted fields may hold line breaks")
-        return command
+    def command(name: str, summary: str) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=summary, description=summary)
+        added.add_argument("--show", type=int, default=_SHOWN_ROWS, help="rows to print per table")
+        return added
 
-    def switch(command: argparse.ArgumentParser, flag: str, meaning: str) -> None:
-        command.add_argument(flag, action="store_true", help=meaning)
+    def job(name: str, summary: str) -> argparse.ArgumentParser:
+        added = command(name, summary)
+        added.add_argument("source", help="header CSV file, or folder of such files")
+        added.add_argument("output", help="folder for the job's tables and report.json")
+        _switch(added, "--multiline", "quoted fields may hold line breaks")
+        return added
 
     etl = job("etl", "clean raw readings and export them as CSV")
-    switch(etl, "--single-file", "write the export as one file")
+    _switch(etl, "--single-file", "write the export as one file")
+    _switch(etl, "--quarantine", "also keep the dropped rows, each with its reason")
 
     job("analysis", "profiles, correlations, pollution index and anomalies")
 
     ml = job("ml", "train and compare a random forest and boosted trees")
     ml.add_argument("--sample-rows", type=int, help="use about this many readings instead of all")
-    switch(ml, "--lags-within-sample", "take lags from the sampled readings only")
-    switch(ml, "--split-by-time", "test on the latest readings instead of random ones")
-    switch(ml, "--save-models", "keep the trained models")
+    _switch(ml, "--lags-within-sample", "take lags from the sampled readings only")
+    _switch(ml, "--split-by-time", "test on the latest readings instead of random ones")
+    _switch(ml, "--save-models", "keep the trained models")
 
     graph = job("graph", "influence, neighbours' pollution and components of the station network")
-    switch(graph, "--undirected", "use every edge in both directions")
+    _switch(graph, "--undirected", "use every edge in both directions")
+
+    stream = job("streaming", "ten-minute PM2.5 averages from a watched folder")
+    _switch(stream, "--follow", "keep watching for new files")
+    stream.add_argument("--slide", help='start overlapping windows this often, e.g. "5 minutes"')
+    stream.add_argument("--patience", help='how long windows wait for late rows, e.g. "3 days"')
+
+    query = command("query", "run one query on a folder of Parquet tables")
+    query.add_argument("name", choices=all_queries(), metavar="name", help="see `queries`")
+    query.add_argument("data_dir", help="folder that holds the input tables")
+    query.add_argument("--output", help="store the result below this folder, under its name")
 
-    streaming = job("streaming", "ten-minute PM2.5 averages from a watched folder")
-    switch(streaming, "--follow", "keep watching for new files")
-    streaming.add_argument("--slide", help='start overlapping windows this often, e.g. "5 minutes"')
-    streaming.add_argument("--patience", help='how long windows wait for late rows, e.g. "3 days"')
+    commands.add_parser("queries", help="list the queries")
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run the named job and print its report. Bad arguments print the usage and exit with 2."""
-    options = vars(build_parser().parse_args(argv))
-    name, n_shown = options.pop("job"), options.pop("show")
+def _switch(command: argparse.ArgumentParser, flag: str, meaning: str) -> None:
+    command.add_argument(flag, action="store_true", help=meaning)
+
+
+def _list_queries() -> None:
+    for name, query in all_queries().items():
+        print(f"{name:30}{inspect.getdoc(query).splitlines()[0]}")
+
+
+def _run_query(name: str, data_dir: str, output: str | None, show: int) -> None:
+    result = all_queries()[name](build_session(f"tunnelair-{name}"), data_dir)
+    _show(name, publish(result, f"{output}/{name}") if output else result, show)
+
+
+def _run_job(name: str, show: int, **options) -> None:
     report = run_job(build_session(f"tunnelair-{name}"), name, **options)
     print(report.to_json())
-    if n_shown:
-        for title, table in report.tables.items():
-            print(title)
-            table.show(n_shown, truncate=40)
+    for title, table in report.tables.items():
+        _show(title, table, show)
+
+
+def _show(title: str, table: DataFrame, n_rows: int) -> None:
+    if n_rows:
+        print(title)
+        table.show(n_rows, truncate=_SHOWN_CHARACTERS)

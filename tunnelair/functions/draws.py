@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 SEED = 42
 
 
-def draw(row_id: str, purpose: str, seed: int = SEED) -> Column:
+def draw(row_id: Column | str, purpose: str, seed: int = SEED) -> Column:
     """A uniform number in [0, 1). Draws for different purposes are independent."""
-    hashed = F.xxhash64(F.lit(purpose), F.lit(seed), F.col(row_id))
+    hashed = F.xxhash64(F.lit(purpose), F.lit(seed), row_id)
     return F.shiftrightunsigned(hashed, 11) / float(1 << 53)
 
 

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 # Means are compared at this many decimals, so that the order of summation cannot decide a rank.
 COMPARED_DECIMALS = 6
 
+# The length of a top list.
+TOP = 10
+
 
 def is_finite(name: str) -> Column:
     """A range test that Parquet scans can use. Spark sorts NaN above infinity."""

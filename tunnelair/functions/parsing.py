@@ -1,62 +1,63 @@
-"""Strict parsers from text. Bad input gives null, never an error, in any ANSI mode."""
+"""Strict parsers from text. Bad input gives null, never an error, in any ANSI mode.
+
+Each parser matches a pattern before it casts. Casts alone accept too much, and a failing
+`try_cast` raises and catches an exception, which costs far more than the match.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The two time formats that stations write: dd/MM/yyyy HH:mm and yyyy-MM-dd HH:mm:ss.
-_DAY_FIRST_TIME = r"\A\d\d/\d\d/(?!0000)\d{4} \d\d:\d\d\z"
-_ISO_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
+_DAY_FIRST_TIME = r"\d\d/\d\d/(?!0000)\d{4} \d\d:\d\d"
+_ISO_TIME = r"(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d"
 
-_DECIMAL = r"\A(?:[+-]?(?:(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|Infinity)|NaN)\z"
-_WHOLE_PART = r"\A([+-]?\d++)\.\d*+\z"
-_STATION_NUMBER = r"\AST_\d{1,18}\z"
+_INTEGER = r"[+-]?\d++"
+_COUNT = rf" *+{_INTEGER}(?:\.\d*+)? *+"
+_DECIMAL = rf" *+(?:[+-]?(?:(?:\d++[.,]?\d*+|[.,]\d++)(?:[eE]{_INTEGER})?|Infinity)|NaN) *+"
+_STATION_NAME = r"ST_\d{1,18}"
 
 
 def parse_time(text: Column) -> Column:
     """Zoneless time in either station format, with every digit written and a date that exists."""
-    # This runs for nearly every row of every job. Slicing bytes and casting takes half the time
-    # of a date pattern, and unlike a pattern it does not depend on the session's parser policy.
+    # This runs for nearly every row of every job. Slicing bytes and casting is faster than a date
+    # pattern, and unlike a pattern it does not depend on the session's parser policy.
     raw, dash = text.cast("binary"), F.lit(b"-")
-    day, month, year, time = raw.substr(1, 2), raw.substr(4, 2), raw.substr(7, 4), raw.substr(11, 6)
-    reordered = F.concat(year, dash, month, dash, day, time).cast("string")
-    iso = F.when(text.rlike(_DAY_FIRST_TIME), reordered).when(text.rlike(_ISO_TIME), text)
+    day, month, year = raw.substr(1, 2), raw.substr(4, 2), raw.substr(7, 4)
+    reordered = F.concat(year, dash, month, dash, day, raw.substr(11, 6)).cast("string")
+    iso = F.when(_matches(text, _DAY_FIRST_TIME), reordered).when(_matches(text, _ISO_TIME), text)
     return iso.try_cast("timestamp_ntz")
 
 
 def parse_iso_time(text: Column) -> Column:
     """Zoneless time written exactly as yyyy-MM-dd HH:mm:ss."""
-    return F.when(text.rlike(_ISO_TIME), text.try_cast("timestamp_ntz"))
+    return F.when(_matches(text, _ISO_TIME), text.try_cast("timestamp_ntz"))
+
+
+def parse_measure(text: Column) -> Column:
+    """A number with optional sign, decimal point or comma and exponent, NaN or Infinity."""
+    number = F.replace(text, F.lit(","), F.lit(".")).try_cast("double")
+    return F.when(_matches(text, _DECIMAL), number)
 
 
 def parse_decimal(text: Column) -> Column:
-    """A number with optional sign, point and exponent, NaN or Infinity, and nothing else."""
-    return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
+    """Like `parse_measure`, but a decimal comma is not accepted."""
+    return F.when(~text.contains(","), parse_measure(text))
 
 
 def parse_integer(text: Column, sql_type: str = "int") -> Column:
     """Digits with an optional sign that fit `sql_type`."""
-    return F.when(_is_unpadded(text), text.try_cast(sql_type))
-
-
-def parse_measure(text: Column) -> Column:
-    """A sensor value in any notation of the JVM, which may have outer spaces and a decimal comma."""
-    number = F.replace(text, F.lit(","), F.lit(".")).try_cast("double")
-    return F.when(_is_unpadded(F.trim(text)), number)
+    return F.when(_matches(text, _INTEGER), text.try_cast(sql_type))
 
 
 def parse_count(text: Column) -> Column:
     """A 32-bit count, which may have outer spaces; a fraction after a point is cut off."""
-    trimmed = F.trim(text)
-    whole_part = F.regexp_extract(trimmed, _WHOLE_PART, 1).try_cast("int")
-    return F.when(trimmed.contains("."), whole_part).otherwise(parse_integer(trimmed))
-
-
-def _is_unpadded(text: Column) -> Column:
-    """Casts overlook tabs, line breaks and other control characters at either end."""
-    last_byte = F.substring(text.cast("binary"), -1, 1)
-    return (text >= "!") & (last_byte >= F.lit(b"!"))
+    return F.when(_matches(text, _COUNT), F.substring_index(text, ".", 1).try_cast("int"))
 
 
 def station_number(name: Column) -> Column:
     """The number in a name such as ST_007, or null if the name has another form."""
-    return F.when(name.rlike(_STATION_NUMBER), F.substring(name, 4, 18).try_cast("bigint"))
+    return F.when(_matches(name, _STATION_NAME), F.substring(name, 4, 18).try_cast("bigint"))
+
+
+def _matches(text: Column, pattern: str) -> Column:
+    return text.rlike(rf"\A{pattern}\z")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunnelair.analysis.index import Norms
+from tunnelair.concurrency import map_concurrently
 from tunnelair.functions.draws import draw
 from tunnelair.functions.measures import finite
 from tunnelair.learning import evaluation, features, splits
@@ -13,15 +14,20 @@ from tunnelair.learning.features import LABEL
 from tunnelair.learning.models import LIGHT_FOREST, Ensemble, Model, train
 from tunnelair.operators.lookup import Lookup
 from tunnelair.sources.readings import timed
-from tunnelair.workspace import map_concurrently, materialize
+from tunnelair.workspace import materialize
+
+PREDICTION_SCHEMA = (
+    "record_id bigint, station_id string, pm25 double, pm25_lag1 double, pm25_lag2 double, "
+    "prediction double"
+)
 
 # Below every real measurement, so that a tree can give missing values a branch of their own.
 _MISSING_MEASURE = -1e9
 
 
-def save_history_model(readings: DataFrame, path: str, ensemble: Ensemble = LIGHT_FOREST) -> None:
-    """Train on all complete readings and save the model with its vocabulary."""
-    train(materialize(features.examples(readings)), ensemble).save(path)
+def history_model(readings: DataFrame, ensemble: Ensemble = LIGHT_FOREST) -> Model:
+    """A model of all complete readings."""
+    return train(materialize(features.examples(readings)), ensemble)
 
 
 def prediction_table(model: Model, examples: DataFrame) -> DataFrame:
@@ -40,7 +46,8 @@ def residual_anomalies(
     fold = F.floor(draw("reading_id", "fold") * n_folds)
 
     def predict_fold(number: int) -> DataFrame:
-        return train(examples.where(fold != number), ensemble).predict(examples.where(fold == number))
+        model = train(examples.where(fold != number), ensemble)
+        return model.predict(examples.where(fold == number))
 
     folds = map_concurrently(examples.sparkSession, predict_fold, range(n_folds))
     residuals = materialize(

@@ -25,9 +25,14 @@ INDEXES = tuple(f"{category}_idx" for category in CATEGORIES)
 FEATURES = (*OTHER_MEASURES, *CALENDAR, *LAGS, *FLAGS, *INDEXES)
 
 
-def with_lags(rows: DataFrame, order: Sequence[str] = ("timestamp", "reading_id")) -> DataFrame:
+def with_lags(
+    rows: DataFrame,
+    order: Sequence[str] = ("timestamp", "reading_id"),
+    max_station_rows: int | None = None,
+) -> DataFrame:
     """Add the PM2.5 of the station's two preceding rows. A busy station is split over tasks."""
-    return Ordering.of(rows, ["station_id"], order).lag(rows, LABEL, LAGS, MISSING_LAG)
+    ordering = Ordering.of(rows, ["station_id"], order, max_station_rows)
+    return ordering.lag(rows, LABEL, LAGS, MISSING_LAG)
 
 
 def with_context(rows: DataFrame) -> DataFrame:

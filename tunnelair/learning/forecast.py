@@ -2,7 +2,7 @@
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunnelair.functions import clock, labels
@@ -29,8 +29,8 @@ def next_day_forecast(network: Network, test_days: int = TEST_DAYS) -> DataFrame
     if past.isEmpty():
         forecasts = tested.withColumn("forecast", F.col("previous_avg"))
     else:
-        regression = LinearRegression(labelCol="pm25_avg", predictionCol="forecast", regParam=_RIDGE)
-        forecasts = regression.fit(past).transform(tested)
+        ridge = LinearRegression(labelCol="pm25_avg", predictionCol="forecast", regParam=_RIDGE)
+        forecasts = ridge.fit(past).transform(tested)
     return forecasts.select(
         "id", "date", "pm25_avg", "previous_avg", "neighbour_previous_avg", "forecast"
     )
@@ -40,14 +40,14 @@ def _day_features(network: Network) -> DataFrame:
     """Per vertex and date, its mean and what was known on the evening before."""
     by_day = Window.partitionBy("id").orderBy(F.unix_date("date"))
 
-    def earlier_mean(column: str, first_day: int):
+    def earlier_mean(column: str, first_day: int) -> Column:
         return F.avg(column).over(by_day.rangeBetween(first_day, -1))
 
-    def is_weekend(days_ago: int):
+    def is_weekend(days_ago: int) -> Column:
         return labels.flag(clock.iso_weekday(F.date_sub("date", days_ago)) >= 6)
 
     return (
-        daily_neighbour_means(network.stops, network.daily_pm25())
+        daily_neighbour_means(network)
         .withColumns(
             {
                 "previous_avg": earlier_mean("pm25_avg", -1),

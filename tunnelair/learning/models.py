@@ -12,12 +12,11 @@ from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunnelair.concurrency import map_concurrently, run_concurrently
 from tunnelair.functions.draws import SEED
 from tunnelair.learning.features import FEATURES, LABEL
 from tunnelair.learning.vocabulary import Vocabulary
 from tunnelair.sources.files import Location
-from tunnelair.sources.tables import publish
-from tunnelair.workspace import map_concurrently
 
 FOREST, BOOSTED = "random_forest", "gbt"
 
@@ -26,7 +25,8 @@ FOREST, BOOSTED = "random_forest", "gbt"
 # training memory and model size independent of the number of stations.
 MIN_BINS, MAX_BINS = 128, 512
 
-_MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 30_000, 1_000_000
+# A forest in training keeps about a kilobyte per row.
+_MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 4_000, 1_000_000
 
 
 @dataclass(frozen=True)
@@ -68,9 +68,10 @@ class Model:
         assembler, trees = self.stages.stages
         return dict(zip(assembler.getInputCols(), trees.featureImportances.toArray().tolist()))
 
-    def save(self, path: str) -> None:
+    def save(self, path: str) -> Model:
+        """Write the model below `path`. The copy returned needs nothing from the workspace."""
         self.stages.write().overwrite().save(f"{path}/trees")
-        publish(self.vocabulary.table, f"{path}/vocabulary")
+        return Model(self.vocabulary.save(f"{path}/vocabulary"), self.stages)
 
     @staticmethod
     def is_saved(spark: SparkSession, path: str) -> bool:
@@ -79,14 +80,14 @@ class Model:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Model:
-        vocabulary = Vocabulary.of(spark.read.parquet(f"{path}/vocabulary"))
+        vocabulary = Vocabulary.load(spark, f"{path}/vocabulary")
         return cls(vocabulary, PipelineModel.load(f"{path}/trees"))
 
 
 def train(
     examples: DataFrame, ensemble: Ensemble = LIGHT_FOREST, features: Sequence[str] = FEATURES
 ) -> Model:
-    """Fit one model. `examples` is read twice, so it should be a stored table."""
+    """Fit one model. `examples` is read several times, so it should be a stored table."""
     return train_each(examples, [ensemble], features)[0]
 
 
@@ -95,10 +96,9 @@ def train_each(
 ) -> list[Model]:
     """Fit several models side by side, on the same rows and with the same vocabulary."""
     spark = examples.sparkSession
-    n_rows = examples.count()
+    n_rows, vocabulary = run_concurrently(spark, examples.count, lambda: Vocabulary.learn(examples))
     if not n_rows:
         raise ValueError("There are no rows to train on")
-    vocabulary = Vocabulary.learn(examples)
     arities = {
         f"{category}_idx": n_labels + 1
         for category, n_labels in vocabulary.n_labels.items()

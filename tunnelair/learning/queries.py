@@ -120,7 +120,7 @@ def score_new_readings(spark: SparkSession, data_dir: str, output: str | None =
     """Save a model of the history, load it again, and store its predictions for the feed."""
     output = output or new_folder(spark, "scoring")
     history = tables.readings(spark, data_dir)
-    applications.save_history_model(history, f"{output}/model")
+    applications.history_model(history).save(f"{output}/model")
     examples = features.examples_after(history, tables.readings_feed(spark, data_dir))
     predictions = applications.prediction_table(Model.load(spark, f"{output}/model"), examples)
     return tables.publish(predictions, f"{output}/predictions")

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tunnelair.functions import clock
 from tunnelair.functions.draws import SEED, draw, keep_chance
 from tunnelair.operators.ordering import SUM_BEFORE, Ordering
 from tunnelair.workspace import store
@@ -33,12 +34,13 @@ def by_time(rows: DataFrame, percent: int = TRAIN_PERCENT) -> DataFrame:
     times = store(rows.groupBy("timestamp").count(), total=F.sum("count"))
     in_order = Ordering.of(times.frame, [], ["timestamp"], times.n_rows)
     reached = 100 * (F.col("earlier") + F.col("count")) >= percent * (times.metrics["total"] or 0)
-    cutoff = (
+    (cutoff,) = (
         in_order.accumulate(times.frame, SUM_BEFORE, earlier=F.col("count"))
         .where(reached)
-        .agg(F.min("timestamp"))
+        .agg(clock.to_seconds(F.min("timestamp")))
+        .first()
     )
-    rows = rows.withColumn("cutoff", cutoff.scalar())
+    rows = rows.withColumn("cutoff", clock.from_seconds(F.lit(cutoff)))
     return rows.withColumn("split", _side(F.col("timestamp") <= F.col("cutoff")))
 
 

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunnelair.analysis.index import Norms
+from tunnelair.concurrency import map_concurrently
 from tunnelair.functions.draws import SEED
 from tunnelair.network.graph import VERTEX_MEANS
-from tunnelair.workspace import map_concurrently, materialize
+from tunnelair.workspace import materialize
 
 N_TYPES = 4
 
@@ -17,7 +18,7 @@ _MAX_STEPS = 50
 
 
 def station_types(vertices: DataFrame, n_types: int = N_TYPES) -> DataFrame:
-    """Each vertex's k-means `cluster` over its standardised means, and its `distance` to the centre.
+    """Each vertex's k-means `cluster` over its standardised means, and `distance` to the centre.
 
     K-means can settle in a poor grouping, so the best of a few seeded starts is kept.
     """
@@ -41,6 +42,7 @@ def station_types(vertices: DataFrame, n_types: int = N_TYPES) -> DataFrame:
     best = min(models, key=lambda model: model.summary.trainingCost)
     assigned = best.transform(points).withColumnRenamed("prediction", "cluster")
 
+    # One row per type, so the broadcast is bounded.
     centres = assigned.groupBy("cluster").agg(*(F.avg(z).alias(f"centre_{z}") for z in scores))
     distance = F.sqrt(sum((F.col(z) - F.col(f"centre_{z}")) ** 2 for z in scores))
     return assigned.join(F.broadcast(centres), "cluster").select(

@@ -7,16 +7,20 @@ vocabulary is a table and encoding is a join.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunnelair.learning.features import CATEGORIES
 from tunnelair.operators.lookup import Lookup, row_bytes
 from tunnelair.operators.ordering import with_rank
+from tunnelair.sources.tables import publish
 from tunnelair.workspace import store
 
+_SCHEMA = "feature string, label string, n bigint, idx int"
+
 
 def label_counts(rows: DataFrame) -> DataFrame:
     """Rows of (`feature`, `label`, `n`) for all four categories in one pass; nulls are skipped."""
@@ -31,7 +35,7 @@ def label_counts(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A table of (`feature`, `label`, `n`, `idx`), with each category's labels and bytes counted."""
+    """A table of (`feature`, `label`, `n`, `idx`), and each category's labels and bytes counted."""
 
     table: DataFrame
     n_labels: dict[str, int]
@@ -41,37 +45,51 @@ class Vocabulary:
     def learn(cls, rows: DataFrame) -> Vocabulary:
         """Number each category's labels from 0 by falling frequency, ties in byte order."""
         ranked = with_rank(label_counts(rows), "idx", [-F.col("n"), "label"], keys=["feature"])
-        return cls.of(ranked.withColumn("idx", (F.col("idx") - 1).cast("int")))
+        table = ranked.withColumn("idx", (F.col("idx") - 1).cast("int"))
+        stored = store(table, **_size_aggregates(table))
+        return cls._with_sizes(stored.frame, stored.metrics)
 
     @classmethod
-    def of(cls, table: DataFrame) -> Vocabulary:
-        size = row_bytes(table)
-        sizes = {name: F.when(F.col("feature") == name, size) for name in CATEGORIES}
-        stored = store(
-            table,
-            **{f"{name}_labels": F.count(size) for name, size in sizes.items()},
-            **{f"{name}_bytes": F.sum(size) for name, size in sizes.items()},
-        )
-        return cls(
-            stored.frame,
-            {name: stored.metrics[f"{name}_labels"] for name in CATEGORIES},
-            {name: stored.metrics[f"{name}_bytes"] or 0 for name in CATEGORIES},
-        )
+    def load(cls, spark: SparkSession, path: str) -> Vocabulary:
+        table = spark.read.schema(_SCHEMA).parquet(path)
+        aggregates = [column.alias(name) for name, column in _size_aggregates(table).items()]
+        return cls._with_sizes(table, table.agg(*aggregates).first().asDict())
+
+    @classmethod
+    def _with_sizes(cls, table: DataFrame, sizes: dict[str, int]) -> Vocabulary:
+        n_labels = {category: sizes[f"{category}_labels"] for category in CATEGORIES}
+        n_bytes = {category: sizes[f"{category}_bytes"] or 0 for category in CATEGORIES}
+        return cls(table, n_labels, n_bytes)
+
+    def save(self, path: str) -> Vocabulary:
+        """Write the table, and return the vocabulary that reads it from there."""
+        return replace(self, table=publish(self.table, path))
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add `<category>_idx` columns. Unknown and null labels share the index after the last."""
+        encoded = rows
         for category, column in CATEGORIES.items():
             indexes = self.table.where(F.col("feature") == category).select(
                 F.col("label").alias(column), F.col("idx").alias(f"{category}_idx")
             )
-            rows = Lookup(indexes, (column,), self.n_bytes[category]).join_to(rows, "left")
-        return rows.fillna({f"{category}_idx": n for category, n in self.n_labels.items()})
+            lookup = Lookup(indexes, (column,), self.n_bytes[category])
+            encoded = lookup.join_to(encoded, "left", same_keys=rows)
+        return encoded.fillna({f"{category}_idx": n for category, n in self.n_labels.items()})
 
     def unseen(self, rows: DataFrame) -> DataFrame:
         """The labels of `rows` that the vocabulary lacks, with the index that they would get."""
-        extra_index = F.create_map(*(F.lit(item) for pair in self.n_labels.items() for item in pair))
+        extra_index = F.create_map(*map(F.lit, chain.from_iterable(self.n_labels.items())))
         return (
             label_counts(rows)
             .join(self.table, ["feature", "label"], "left_anti")
             .withColumn("idx", extra_index[F.col("feature")])
         )
+
+
+def _size_aggregates(table: DataFrame) -> dict[str, Column]:
+    aggregates, size = {}, row_bytes(table)
+    for category in CATEGORIES:
+        in_category = F.col("feature") == category
+        aggregates[f"{category}_labels"] = F.count_if(in_category)
+        aggregates[f"{category}_bytes"] = F.sum(F.when(in_category, size))
+    return aggregates

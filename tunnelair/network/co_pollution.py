@@ -1,12 +1,13 @@
 """How closely the daily PM2.5 of connected stations moves together."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunnelair.functions.measures import compared, pearson
 from tunnelair.network.graph import Network, edges_between
 from tunnelair.operators.components import with_component
 from tunnelair.operators.lookup import Lookup
+from tunnelair.operators.once import computed_once
 from tunnelair.operators.ordering import SUM, Ordering
 from tunnelair.workspace import store
 
@@ -15,27 +16,11 @@ MIN_LINK_CORRELATION = 0.7
 
 
 def weighted_edges(network: Network, min_days: int = MIN_COMMON_DAYS) -> DataFrame:
-    """Connected vertices with the correlation `corr` of their daily means over `n_days` dates."""
-    return _correlations_per_line(network, min_days).groupBy("src", "dst").agg(
-        F.max("n_days").alias("n_days"), F.max("corr").alias("corr")
-    )
-
-
-def clusters(
-    network: Network, min_days: int = MIN_COMMON_DAYS, min_corr: float = MIN_LINK_CORRELATION
-) -> DataFrame:
-    """Each vertex with its `cluster`: the smallest id reachable over strongly correlated edges."""
-    links = _correlations_per_line(network, min_days).where(compared("corr") >= min_corr)
-    members = store(with_component(network.vertices().select("id"), links))
-    by_cluster = Ordering.of(members.frame, ["component"], ["id"], members.n_rows)
-    sized = by_cluster.accumulate(members.frame, SUM, cluster_size=F.lit(1))
-    return sized.withColumnRenamed("component", "cluster")
-
-
-def _correlations_per_line(network: Network, min_days: int) -> DataFrame:
-    """A vertex's days travel as one map, so the days of an edge meet in the task that makes it.
+    """Connected vertices with the correlation `corr` of their daily means over `n_days` dates.
 
-    They are reduced there, and only one row per edge is ever shuffled.
+    A vertex's days travel as one map, so the days of an edge meet in the task that makes it. They
+    are reduced there, and only one row per edge is shuffled. A parallel edge repeats all days of
+    the pair, which leaves their correlation as it is.
     """
     series = (
         network.daily_pm25()
@@ -44,16 +29,32 @@ def _correlations_per_line(network: Network, min_days: int) -> DataFrame:
         .where(F.size("days") >= min_days)
     )
     stops = Lookup.of(series, ["id"]).join_to(network.placed_stops)
-    both = F.map_zip_with("src_days", "dst_days", lambda _, x, y: F.struct(x.alias("x"), y.alias("y")))
+    edges = edges_between(stops, carried=("days",)).select(
+        "src", "dst", _common_days("src_days", "dst_days").alias("common")
+    )
     x_varies, y_varies = (compared(F.min(side)) < compared(F.max(side)) for side in "xy")
     return (
-        edges_between(stops, carried=("days",))
-        .select("src", "dst", "line_id", F.inline(F.map_values(both)))
-        .where(F.isnotnull("x") & F.isnotnull("y"))
-        .groupBy("src", "dst", "line_id")
-        .agg(
-            F.count("*").alias("n_days"),
-            F.when(x_varies & y_varies, pearson("x", "y")).alias("corr"),
-        )
+        computed_once(edges, "common")
+        .withColumn("n_days", F.size("common").cast("bigint"))
         .where(F.col("n_days") >= min_days)
+        .select("src", "dst", "n_days", F.inline("common"))
+        .groupBy("src", "dst", "n_days")
+        .agg(F.when(x_varies & y_varies, pearson("x", "y")).alias("corr"))
     )
+
+
+def clusters(
+    network: Network, min_days: int = MIN_COMMON_DAYS, min_corr: float = MIN_LINK_CORRELATION
+) -> DataFrame:
+    """Each vertex with its `cluster`: the smallest id reachable over strongly correlated edges."""
+    links = weighted_edges(network, min_days).where(compared("corr") >= min_corr)
+    members = store(with_component(network.vertices().select("id"), links))
+    by_cluster = Ordering.of(members.frame, ["component"], ["id"], members.n_rows)
+    sized = by_cluster.accumulate(members.frame, SUM, cluster_size=F.lit(1))
+    return sized.withColumnRenamed("component", "cluster")
+
+
+def _common_days(first: str, second: str) -> Column:
+    """The two means (`x`, `y`) of each date that both maps hold."""
+    paired = F.map_zip_with(first, second, lambda _, x, y: F.struct(x.alias("x"), y.alias("y")))
+    return F.filter(F.map_values(paired), lambda day: day["x"].isNotNull() & day["y"].isNotNull())

@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from tunnelair import settings
 from tunnelair.functions.parsing import station_number
+from tunnelair.operators.lookup import Lookup, row_bytes
 from tunnelair.operators.once import computed_once
 from tunnelair.operators.ordering import SUM_BEFORE, SUM_OF_OTHERS, Ordering
 from tunnelair.sources.readings import has_no_gap, prepared, timed
 from tunnelair.sources.schemas import FIELDS
-from tunnelair.workspace import store
+from tunnelair.workspace import materialize, store
 
 VERTEX_MEASURES = ("pm25", "co2", "passengers")
 VERTEX_MEANS = tuple(f"{name}_avg" for name in VERTEX_MEASURES)
@@ -37,14 +38,18 @@ class Network:
         is_whole, has_id = F.col("is_whole"), F.isnotnull("id")
         vertex_id = station_number(F.col("station_id"))
         rows = prepared(readings.withColumn("is_whole", has_no_gap(required)))
-        totals = store(
+        per_stop = (
             rows.groupBy("is_whole", "station_id", "line_id")
             .agg(F.count("*").alias("n"), *(F.sum(name).alias(name) for name in VERTEX_MEASURES))
             .groupBy("is_whole", F.when(is_whole, vertex_id).alias("id"), "line_id")
             .agg(
                 F.min("station_id").alias("name"),
                 *(F.sum(name).alias(name) for name in ("n", *VERTEX_MEASURES)),
-            ),
+            )
+        )
+        totals = store(
+            per_stop,
+            stop_bytes=F.sum(row_bytes(per_stop.select("id", "line_id"))),
             read=F.sum("n"),
             used=F.sum(F.when(has_id, F.col("n"))),
             rejected=F.sum(F.when(is_whole & ~has_id, F.col("n"))),
@@ -55,6 +60,7 @@ class Network:
         self.max_stops = totals.n_rows
         self._totals = totals.frame.where(has_id).drop("is_whole")
         self._whole_rows = rows.where(is_whole)
+        self._stops_by_vertex = Lookup(self.stops, ("id",), totals.metrics["stop_bytes"] or 0)
 
     @property
     def stops(self) -> DataFrame:
@@ -75,7 +81,16 @@ class Network:
     def placed_stops(self) -> DataFrame:
         """The stops with the number of stops on the same line: `n_before` them and `n_others`."""
         counted = self.along_lines.accumulate(self._totals, SUM_BEFORE, n_before=F.lit(1))
-        return self.along_lines.accumulate(counted, SUM_OF_OTHERS, n_others=F.lit(1))
+        counted = self.along_lines.accumulate(counted, SUM_OF_OTHERS, n_others=F.lit(1))
+        is_small = self.max_stops <= settings.block_rows(counted.sparkSession)
+        return counted if is_small else materialize(counted)
+
+    def at_stops(self, per_vertex: DataFrame) -> DataFrame:
+        """Repeat a vertex's rows for each of its stops, adding `line_id`."""
+        if self._stops_by_vertex.fits_broadcast:
+            return self._stops_by_vertex.join_to(per_vertex)
+        # A hub may be on any number of lines, so the stops are the side to spread over tasks.
+        return Lookup.of(per_vertex, ["id"]).join_to(self.stops)
 
     def vertices(self) -> DataFrame:
         """Each vertex with its smallest spelling as `name`, and the means of its readings."""

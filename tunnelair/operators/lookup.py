@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType
 
 from tunnelair import settings
-from tunnelair.operators.skew import GROUP, MARKS, group_of, heavy_groups, marks_per_block
+from tunnelair.operators.skew import MARKS, HeavyGroups
 from tunnelair.workspace import store
 
 _SLICES, _SALT = "_slices", "_salt"
@@ -41,27 +41,31 @@ class Lookup:
         stored = store(frame, n_bytes=F.sum(row_bytes(frame)))
         return cls(stored.frame, tuple(keys), stored.metrics["n_bytes"] or 0)
 
-    def join_to(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+    @property
+    def fits_broadcast(self) -> bool:
+        return self.n_bytes <= settings.broadcast_bytes(self.frame.sparkSession)
+
+    def join_to(
+        self, rows: DataFrame, how: str = "inner", same_keys: DataFrame | None = None
+    ) -> DataFrame:
         """Inner or left join of distinct `rows` with this table.
 
         The table is broadcast if it is small enough. Otherwise both sides are shuffled, the rows
         of each heavy key are spread over several tasks, and its table rows are copied to each.
+        Heavy keys are sought in `same_keys`, if that holds the keys of `rows` at less cost.
         """
-        spark, keys = rows.sparkSession, list(self.keys)
-        if self.n_bytes <= settings.broadcast_bytes(spark):
+        keys = list(self.keys)
+        if self.fits_broadcast:
             return rows.join(F.broadcast(self.frame), keys, how)
-        heavy = heavy_groups(rows, keys, F.lit(0))
+        heavy = HeavyGroups.find(rows if same_keys is None else same_keys, keys)
         if heavy is None:
             return rows.join(self.frame.hint("merge"), keys, how)
 
-        n_slices = F.ceil(F.size(MARKS) / marks_per_block(spark)).alias(_SLICES)
-        slices_by_group = F.broadcast(heavy.frame.select(GROUP, n_slices))
-        slices = F.coalesce(_SLICES, F.lit(1))
-
         def salted(side: DataFrame, salt: Column) -> DataFrame:
-            sliced = side.withColumn(GROUP, group_of(keys)).join(slices_by_group, GROUP, "left")
+            sliced = heavy.attach(side, _SLICES, F.ceil(F.size(MARKS) / heavy.marks_per_block))
             return sliced.select(*side.columns, salt.alias(_SALT))
 
+        slices = F.coalesce(_SLICES, F.lit(1))
         spread = salted(rows, F.pmod(F.xxhash64(*rows.columns), slices))
         copied = salted(self.frame, F.explode(F.sequence(F.lit(0), slices - 1)))
         return spread.join(copied.hint("merge"), [*keys, _SALT], how).drop(_SALT)

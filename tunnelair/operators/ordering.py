@@ -10,13 +10,15 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tunnelair import settings
-from tunnelair.operators.skew import GROUP, MARKS, group_of, heavy_groups, marks_per_block
-from tunnelair.workspace import Stored, store
+from tunnelair.operators.once import computed_once
+from tunnelair.operators.skew import MARKS, HeavyGroups
+from tunnelair.workspace import store
 
 _ORDER, _BLOCK, _GUEST = "_order", "_block", "_guest"
 _CUTS, _NEAR_CUT = "_cuts", "_near_cut"
@@ -24,10 +26,10 @@ _CUTS, _NEAR_CUT = "_cuts", "_near_cut"
 
 @dataclass(frozen=True)
 class Accumulation:
-    """A mergeable aggregate, and which rows of the group it covers: all, others or before."""
+    """A mergeable aggregate, and which rows of a row's group it covers."""
 
     aggregate: Callable[[str], Column]
-    covers: str = "all"
+    covers: Literal["all", "others", "before"] = "all"
 
     def over(self, value: str, group: WindowSpec, order: str) -> Column:
         if self.covers == "before":
@@ -51,11 +53,11 @@ MAX_BEFORE = Accumulation(F.max, "before")
 
 @dataclass(frozen=True)
 class Ordering:
-    """Groups of rows, an order that is unique within each, and the cuts of the heavy groups."""
+    """Groups of rows, an order that is unique within each, and the marks of the heavy groups."""
 
     keys: tuple[str, ...]
-    order: Column
-    heavy: Stored | None
+    order: tuple[Column, ...]
+    heavy: HeavyGroups | None
 
     @classmethod
     def of(
@@ -63,18 +65,25 @@ class Ordering:
         rows: DataFrame,
         keys: Sequence[str],
         order: Sequence[Column | str],
-        n_rows: int | None = None,
+        max_group_rows: int | None = None,
     ) -> Ordering:
-        """Sample `rows` for heavy groups, unless a known `n_rows` rules them out."""
-        sort_keys = [F.col(key) if isinstance(key, str) else key for key in order]
-        packed = F.struct(*(key.alias(f"key{place}") for place, key in enumerate(sort_keys)))
-        is_small = n_rows is not None and n_rows <= settings.block_rows(rows.sparkSession)
-        return cls(tuple(keys), packed, None if is_small else heavy_groups(rows, keys, packed))
+        """Sample `rows` for heavy groups, unless a known `max_group_rows` rules them out.
+
+        `order` is ascending, and its last column tells the rows of a group apart.
+        """
+        sort_keys = tuple(F.col(key) if isinstance(key, str) else key for key in order)
+        if max_group_rows is not None and max_group_rows <= settings.block_rows(rows.sparkSession):
+            return cls(tuple(keys), sort_keys, None)
+        heavy = HeavyGroups.find(rows, keys, mark=_packed(sort_keys), row_id=sort_keys[-1])
+        return cls(tuple(keys), sort_keys, heavy)
 
     def accumulate(self, rows: DataFrame, how: Accumulation, **values: Column) -> DataFrame:
-        """Add one column per named value, accumulated over each row's group."""
+        """Add one column per named value, accumulated over each row's group.
+
+        Each block of a heavy group gets one guest row, which holds the other blocks' share.
+        """
         columns = list(dict.fromkeys([*rows.columns, *values]))
-        rows = rows.withColumns({_ORDER: self.order, **values})
+        rows = rows.withColumns({_ORDER: _packed(self.order), **values})
         group = Window.partitionBy(*self.keys)
         if self.heavy is None:
             accumulated = {name: how.over(name, group, _ORDER) for name in values}
@@ -95,24 +104,23 @@ class Ordering:
             .select(*columns)
         )
 
-    def lag(self, rows: DataFrame, value: str, names: Sequence[str], default) -> DataFrame:
+    def lag(self, rows: DataFrame, value: str, names: Sequence[str], default: float) -> DataFrame:
         """Add `value` from one, two, ... rows earlier under `names`, in a single shuffle.
 
         `rows` must be the rows that the ordering was sampled from. The marks are then real rows,
         so the stretch from the n-th mark before a cut holds the n rows that the next block needs.
         """
         columns = [*rows.columns, *names]
-        rows = rows.withColumn(_ORDER, self.order)
 
         def lags(*partition: str) -> dict[str, Column]:
-            window = Window.partitionBy(*partition).orderBy(_ORDER)
+            window = Window.partitionBy(*partition).orderBy(*self.order)
             return {name: F.lag(value, n, default).over(window) for n, name in enumerate(names, 1)}
 
         if self.heavy is None:
-            return rows.withColumns(lags(*self.keys)).select(*columns)
+            return rows.withColumns(lags(*self.keys))
         copies = F.when(F.col(_NEAR_CUT), F.lit([0, 1])).otherwise(F.lit([0]))
         return (
-            self._with_block(rows, lead_in=len(names))
+            self._with_block(rows.withColumn(_ORDER, _packed(self.order)), lead_in=len(names))
             .withColumn(_GUEST, F.explode(copies))
             .withColumn(_BLOCK, F.col(_BLOCK) + F.col(_GUEST))
             .withColumns(lags(*self.keys, _BLOCK))
@@ -125,29 +133,26 @@ class Ordering:
 
         `_NEAR_CUT` is true for rows within `lead_in` marks of the end of their block.
         """
-        step = marks_per_block(rows.sparkSession)
+        marks, step = F.col(MARKS), self.heavy.marks_per_block
         if lead_in > step:
             raise ValueError(f"Blocks of {step} marks cannot look back {lead_in} rows")
-        marks = F.col(MARKS)
         cuts = F.transform(
             F.sequence(F.lit(step), F.size(marks) - 1, F.lit(step)),
             lambda place: F.struct(marks[place].alias("at"), marks[place - lead_in].alias("near")),
-        ).alias(_CUTS)
-        if self.keys:
-            cuts_by_group = F.broadcast(self.heavy.frame.select(GROUP, cuts))
-            placed = rows.withColumn(GROUP, group_of(self.keys)).join(cuts_by_group, GROUP, "left")
-        else:
-            placed = rows.withColumn(_CUTS, self.heavy.frame.select(cuts).scalar())
+        )
+        placed = self.heavy.attach(rows, _CUTS, cuts)
+        placed = placed.withColumn(_BLOCK, F.when(F.col(_CUTS).isNotNull(), 0))
 
         order, block = F.col(_ORDER), F.col(_BLOCK)
-        placed = placed.withColumn(_BLOCK, F.when(F.col(_CUTS).isNotNull(), 0))
-        most_cuts = (self.heavy.metrics["most_marks"] - 1) // step
+        most_cuts = (self.heavy.most_marks - 1) // step
         for bit in reversed(range(most_cuts.bit_length())):
             further = block + (1 << bit)
             reached = order >= F.get(_CUTS, further - 1)["at"]
             placed = placed.withColumn(_BLOCK, F.when(reached, further).otherwise(block))
         near_cut = order >= F.get(_CUTS, block)["near"]
-        return placed.select(*rows.columns, _BLOCK, near_cut.alias(_NEAR_CUT))
+        placed = placed.select(*rows.columns, _BLOCK, near_cut.alias(_NEAR_CUT))
+        # A filter pushed through the search would triple in size with each of its steps.
+        return computed_once(placed, _BLOCK, _NEAR_CUT)
 
 
 def with_rank(
@@ -158,3 +163,8 @@ def with_rank(
     ordering = Ordering.of(stored.frame, keys, order, stored.n_rows)
     counted = ordering.accumulate(stored.frame, SUM_BEFORE, **{name: F.lit(1)})
     return counted.withColumn(name, F.col(name) + 1)
+
+
+def _packed(order: Sequence[Column]) -> Column:
+    """The sort keys as one value that compares as the rows sort."""
+    return F.struct(*(key.alias(f"key{place}") for place, key in enumerate(order)))

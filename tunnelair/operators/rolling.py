@@ -4,17 +4,36 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunnelair.functions import clock
+from tunnelair.operators.lookup import Lookup
+from tunnelair.operators.skew import HeavyGroups
 
 
-def trailing_day(rows: DataFrame, key: str, time: str, value: str) -> DataFrame:
-    """Per `key` and distinct `time`: the count `n` and `total` of values in the last 24 hours.
+def with_trailing_day(rows: DataFrame, key: str, time: str, value: str, row_id: str) -> DataFrame:
+    """Add the count `n` and the `total` of the key's values in the 24 hours up to each row.
 
-    Spark evaluates a sliding range frame anew for every row, and a whole key in one task. Here
-    rows are first reduced to one per second. The 24 hours up to a moment are the day so far plus
-    the rest of the day before, which are two running sums over at most two days of seconds.
+    Rows of ordinary keys take a single shuffle. Those of a heavy key are first reduced to one row
+    per second, which bounds what a task holds of them, and look their totals up afterwards.
     """
-    moments = rows.groupBy(key, time).agg(F.count(value).alias("n"), F.sum(value).alias("total"))
-    days = moments.withColumn("days_ago", F.explode(F.lit([0, 1]))).withColumns(
+
+    def row_by_row(part: DataFrame) -> DataFrame:
+        return _trailing_sums(part.withColumns({"n": F.lit(1), "total": F.col(value)}), key, time)
+
+    heavy = HeavyGroups.find(rows, [key], row_id=row_id)
+    if heavy is None:
+        return row_by_row(rows)
+    ordinary, busy = heavy.separate(rows)
+    seconds = busy.groupBy(key, time).agg(F.count("*").alias("n"), F.sum(value).alias("total"))
+    totals = Lookup.of(_trailing_sums(seconds, key, time), [key, time])
+    return row_by_row(ordinary).unionByName(totals.join_to(busy))
+
+
+def _trailing_sums(rows: DataFrame, key: str, time: str) -> DataFrame:
+    """Replace `n` and `total` by their sums over the last 24 hours.
+
+    Spark evaluates a sliding range frame anew for every row. But the 24 hours up to a moment are
+    the day so far plus the rest of the day before, and those are two running sums.
+    """
+    days = rows.withColumn("days_ago", F.explode(F.lit([0, 1]))).withColumns(
         {
             "day": F.date_add(F.to_date(time), "days_ago"),
             "second": F.pmod(clock.to_seconds(F.col(time)), F.lit(clock.DAY)),
@@ -29,4 +48,4 @@ def trailing_day(rows: DataFrame, key: str, time: str, value: str) -> DataFrame:
         + F.zeroifnull(F.sum(F.when(~is_today, F.col(name))).over(later))
         for name in ("n", "total")
     }
-    return days.withColumns(sums).where(is_today).select(key, time, "n", "total")
+    return days.withColumns(sums).where(is_today).select(*rows.columns)

@@ -5,17 +5,20 @@ worth is heavy, and its marks say both how many blocks it needs and where to cut
 only steers partitioning; results never depend on it.
 """
 
+from __future__ import annotations
+
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunnelair import settings
-from tunnelair.functions.draws import SEED
-from tunnelair.workspace import Stored, store
+from tunnelair.functions.draws import SEED, draw
+from tunnelair.workspace import store
 
-GROUP = "_group"
 MARKS = "_marks"
+_GROUP = "_group"
 
 # However large the input, about this many marks are kept at most. That bounds every list and
 # every broadcast made from them.
@@ -24,41 +27,74 @@ _MARKS_PER_BLOCK = 32
 _BLOCKS_PER_TASK = 4
 
 
-def marks_per_block(spark: SparkSession) -> int:
-    return min(_MARKS_PER_BLOCK, settings.block_rows(spark))
+@dataclass(frozen=True)
+class HeavyGroups:
+    """A `table` with one row per heavy group and its sorted `MARKS`, at most `most_marks` each."""
 
+    keys: tuple[str, ...]
+    table: DataFrame
+    marks_per_block: int
+    most_marks: int
 
-def group_of(keys: Sequence[str]) -> Column:
-    """The keys as one value. Joins match it even where keys are null."""
-    return F.struct(*keys) if keys else F.lit(0)
-
-
-def heavy_groups(rows: DataFrame, keys: Sequence[str], mark: Column) -> Stored | None:
-    """One row per heavy group with its sorted `MARKS`, or None if no group is heavy.
-
-    A block is a quarter of what one task receives on average, and never less than the
-    configured block size. The metric `most_marks` is the length of the longest list.
-    """
-    spark = rows.sparkSession
-    per_block = marks_per_block(spark)
-    marked = rows.select(group_of(keys).alias(GROUP), mark.alias(MARKS))
-    sample = marked.sample(per_block / settings.block_rows(spark), SEED).persist()
-    try:
-        sizes = sample.groupBy(GROUP).count()
-        n_sampled, largest = sizes.agg(F.sum("count"), F.max("count")).first()
-        if not n_sampled:
-            return None
+    @classmethod
+    def find(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        mark: Column | int = 0,
+        row_id: Column | str | None = None,
+    ) -> HeavyGroups | None:
+        """Sample `rows`, keeping the value `mark` of each; None if no group is heavy.
+
+        A block is a quarter of what one task receives on average, and never less than the
+        configured block size. Given a `row_id` that tells a group's rows apart, the sample is a
+        filter on it, which Spark applies before it computes the other columns.
+        """
+        spark = rows.sparkSession
+        per_block = min(_MARKS_PER_BLOCK, settings.block_rows(spark))
         wanted = min(MAX_MARKS, per_block * _BLOCKS_PER_TASK * settings.parallelism(spark))
-        thinning = min(1.0, wanted / n_sampled)
-        if largest * thinning <= per_block:
-            return None
-        heavy = store(
-            sample.sample(thinning, SEED + 1)
-            .groupBy(GROUP)
-            .agg(F.sort_array(F.collect_list(MARKS)).alias(MARKS))
-            .where(F.size(MARKS) > per_block),
-            most_marks=F.max(F.size(MARKS)),
+        lot = F.rand(SEED) if row_id is None else draw(F.xxhash64(*keys, row_id), "marks")
+        sample = (
+            rows.where(lot < per_block / settings.block_rows(spark))
+            .select(_group_of(keys), F.lit(mark).alias(MARKS))
+            .persist()
         )
-        return heavy if heavy.n_rows else None
-    finally:
-        sample.unpersist()
+        try:
+            sizes = sample.groupBy(_GROUP).count()
+            n_sampled, largest = sizes.agg(F.sum("count"), F.max("count")).first()
+            if not n_sampled:
+                return None
+            thinning = min(1.0, wanted / n_sampled)
+            if largest * thinning <= per_block:
+                return None
+            heavy = store(
+                sample.sample(thinning, SEED + 1)
+                .groupBy(_GROUP)
+                .agg(F.sort_array(F.collect_list(MARKS)).alias(MARKS))
+                .where(F.size(MARKS) > per_block),
+                most_marks=F.max(F.size(MARKS)),
+            )
+        finally:
+            sample.unpersist()
+        if not heavy.n_rows:
+            return None
+        return cls(tuple(keys), heavy.frame, per_block, heavy.metrics["most_marks"])
+
+    def attach(self, rows: DataFrame, name: str, of_marks: Column) -> DataFrame:
+        """Add a column computed once from each group's `MARKS`; it is null in ordinary groups."""
+        if not self.keys:
+            return rows.withColumn(name, self.table.select(of_marks).scalar())
+        return self._join(rows, "left", of_marks.alias(name))
+
+    def separate(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of the ordinary groups, and those of the heavy ones."""
+        return self._join(rows, "left_anti"), self._join(rows, "left_semi")
+
+    def _join(self, rows: DataFrame, how: str, *columns: Column) -> DataFrame:
+        groups = F.broadcast(self.table.select(_GROUP, *columns))
+        return rows.select("*", _group_of(self.keys)).join(groups, _GROUP, how).drop(_GROUP)
+
+
+def _group_of(keys: Sequence[str]) -> Column:
+    """The keys as one value. Joins match it even where keys are null."""
+    return (F.struct(*keys) if keys else F.lit(0)).alias(_GROUP)

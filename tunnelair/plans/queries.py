@@ -4,20 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tunnelair.analysis import anomalies, profiles
 from tunnelair.analysis.index import Norms
+from tunnelair.concurrency import map_concurrently
 from tunnelair.plans.jobs import JOBS, run_job
 from tunnelair.plans.report import JobReport
 from tunnelair.sources import replay, tables
-from tunnelair.workspace import map_concurrently, new_folder
+from tunnelair.workspace import new_folder, scratch_space
 
 
 def _rerun(spark: SparkSession, data_dir: str, job: str) -> JobReport:
     """Write the job's archived input out as CSV files and run the job on them."""
-    if job == "streaming":
-        source = replay.as_feed(tables.readings_feed(spark, data_dir), numbered=False, few_files=True)
-    else:
-        table = tables.readings_raw if job == "etl" else tables.readings
-        source = replay.as_csv_files(table(spark, data_dir))
-    return run_job(spark, job, source.path, new_folder(spark, job), multiline=source.multiline)
+    output = new_folder(spark, job)
+    with scratch_space():
+        if job == "streaming":
+            feed = tables.readings_feed(spark, data_dir)
+            source = replay.as_feed(feed, numbered=False, few_files=True)
+        else:
+            table = tables.readings_raw if job == "etl" else tables.readings
+            source = replay.as_csv_files(table(spark, data_dir))
+        return run_job(spark, job, source.path, output, multiline=source.multiline)
 
 
 def etl_job(spark: SparkSession, data_dir: str) -> DataFrame:

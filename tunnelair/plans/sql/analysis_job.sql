@@ -10,8 +10,7 @@ SELECT 'event', event, 'pm25_avg', avg(pm25) FROM measured GROUP BY event
 UNION ALL
 SELECT 'rush_hour', rush_hour, 'pm25_avg', avg(pm25) FROM measured GROUP BY rush_hour
 UNION ALL
-SELECT 'corr', a.measure, b.measure, nullif(corr(a.value, b.value), 'NaN')
-FROM measure_values a JOIN measure_values b USING (reading_id) GROUP BY a.measure, b.measure
+SELECT 'corr', measure_a, measure_b, corr FROM measure_correlations
 UNION ALL
 SELECT 'moments', measure, unnest(['mean', 'stddev']), unnest([avg(value), stddev_samp(value)])
 FROM measure_values WHERE measure IN ('pm25', 'co2', 'noise') GROUP BY measure

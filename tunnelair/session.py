@@ -1,18 +1,23 @@
 """The Spark session that the command line uses. The library itself works with any session."""
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-# Applied only where neither spark-submit nor spark-defaults.conf says otherwise.
-DEFAULTS = {
-    "spark.ui.enabled": "false",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+_STATE_STORES = "org.apache.spark.sql.execution.streaming.state"
+
+# Stream state grows with the stations, so it is kept on disk rather than in the executors' heaps.
+# These apply only where neither spark-submit nor spark-defaults.conf says otherwise.
+STREAM_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": f"{_STATE_STORES}.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
 def build_session(app_name: str) -> SparkSession:
-    """Start a session with the library's defaults, or return the one that is running."""
-    conf = SparkConf().setAppName(app_name)
-    for key, value in DEFAULTS.items():
-        conf.setIfMissing(key, value)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    """The session that is running, as it is, or else a new one with the library's defaults."""
+    if (running := SparkSession.getActiveSession()) is not None:
+        return running
+    spark = SparkSession.builder.appName(app_name).config("spark.ui.enabled", False).getOrCreate()
+    submitted = spark.sparkContext.getConf()
+    for key, value in STREAM_DEFAULTS.items():
+        spark.conf.set(key, submitted.get(key, value))
+    return spark

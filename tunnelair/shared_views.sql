@@ -86,6 +86,22 @@ measure_values AS (
            unnest([pm25, co2, noise, humidity, temperature, passengers]) AS value
     FROM measured
 ),
+measure_correlations AS (
+    SELECT measure_a, measure_b, count(x + y) AS n_pairs, nullif(corr(x, y), 'NaN') AS corr,
+           nullif(corr(coalesce(x, 0), coalesce(y, 0)), 'NaN') AS corr_zero_filled
+    FROM (
+        SELECT measure_a, unnest(names) AS measure_b
+        FROM (
+            SELECT ['pm25', 'co2', 'noise', 'humidity', 'temperature', 'passengers'] AS names,
+                   unnest(names) AS measure_a
+        )
+    )
+    LEFT JOIN (
+        SELECT a.measure AS measure_a, b.measure AS measure_b, a.value AS x, b.value AS y
+        FROM measure_values a JOIN measure_values b USING (reading_id)
+    ) USING (measure_a, measure_b)
+    GROUP BY measure_a, measure_b
+),
 timed_pm25 AS (
     FROM measured WHERE station_id IS NOT NULL AND pm25 IS NOT NULL AND timestamp IS NOT NULL
 ),

@@ -17,10 +17,11 @@ def csv_scan_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return fields.select("file_id", *FIELDS, "malformed")
 
 
-def csv_scan_typed(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
-    """The exported lines that fit the typed schema. The others are written to `quarantine`."""
+def csv_scan_typed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The exported lines that fit the typed schema; the others are stored with file and text."""
+    output = output or new_folder(spark, "rejects")
     fitting, rejected = export_lines.scan_typed(_lines(spark, data_dir))
-    tables.publish(rejected, quarantine or new_folder(spark, "rejected-lines"))
+    tables.publish(rejected, f"{output}/quarantined_lines")
     return fitting
 
 

@@ -36,8 +36,8 @@ def as_feed(deliveries: DataFrame, numbered: bool = True, few_files: bool = Fals
     """Write an archived feed to a new watched folder, in rising `delivery_no`.
 
     Every delivery becomes the same number of files, so that a stream can take exactly one
-    delivery per trigger while large deliveries are still written in parallel. `few_files` makes the
-    files as large as they may be, for a stream that spends a trigger on each.
+    delivery per trigger while large deliveries are still written in parallel. `few_files` makes
+    the files as large as they may be, for a stream that spends a trigger on each.
     """
     spark = deliveries.sparkSession
     folder = Location(spark, new_folder(spark, "feed"))
@@ -51,7 +51,8 @@ def as_feed(deliveries: DataFrame, numbered: bool = True, few_files: bool = Fals
         .first()
     )
     writers = 1 if few_files else spark.sparkContext.defaultParallelism
-    n_parts = max(min(writers, largest // _MIN_ROWS_PER_FILE), math.ceil(largest / _MAX_ROWS_PER_FILE))
+    fewest_parts = math.ceil(largest / _MAX_ROWS_PER_FILE)
+    n_parts = max(fewest_parts, min(writers, largest // _MIN_ROWS_PER_FILE))
     part_of_row = F.pmod(F.xxhash64("record_id"), F.lit(n_parts))
     (
         deliveries.select(*columns, F.col("delivery_no").alias("d"), part_of_row.alias("p"))
@@ -73,7 +74,7 @@ def as_feed(deliveries: DataFrame, numbered: bool = True, few_files: bool = Fals
             else:
                 file.write_text(",".join(columns) + "\n")
             file.set_modified(arrival * 1000)
-    return Feed(spark, inbox.path, numbered, files_per_delivery=n_parts, multiline=bool(line_breaks))
+    return Feed(spark, inbox.path, numbered, n_parts, multiline=bool(line_breaks))
 
 
 def _has_line_break(table: DataFrame) -> Column:

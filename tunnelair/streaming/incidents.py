@@ -14,7 +14,7 @@ from tunnelair.operators.intervals import with_run_start
 from tunnelair.sources.feed import Feed
 from tunnelair.streaming.runner import StreamJob, for_each_batch
 from tunnelair.streaming.sinks import KeyedTable
-from tunnelair.workspace import materialize
+from tunnelair.workspace import materialize, store
 
 MAX_GAP_SECONDS = 30 * clock.MINUTE
 
@@ -26,9 +26,14 @@ def keep_incidents(feed: Feed, output: str, max_gap_seconds: int = MAX_GAP_SECON
     table = KeyedTable(feed.spark, output, schema, ["station_id", "start_time"], "start_time")
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
-        pieces = materialize(_pieces(batch, max_gap_seconds))
-        reopened = _within_reach(table.read(), pieces, max_gap_seconds)
-        merged = _merged(pieces.unionByName(reopened), max_gap_seconds)
+        earliest = clock.to_seconds(F.min("start_time"))
+        pieces = store(_pieces(batch, max_gap_seconds), reach=earliest - max_gap_seconds)
+        if not pieces.n_rows:
+            return
+        # This filter reaches the Parquet scan, which then skips the files of older incidents.
+        may_continue = F.col("last_time") >= clock.from_seconds(F.lit(pieces.metrics["reach"]))
+        reopened = _within_reach(table.read().where(may_continue), pieces.frame, max_gap_seconds)
+        merged = _merged(pieces.frame.unionByName(reopened), max_gap_seconds)
         table.upsert(merged, batch_id, deleted=reopened)
 
     return StreamJob(for_each_batch(high, feed, output, absorb), table.read, table.compact)

@@ -1,6 +1,6 @@
 """How far behind the rows of each delivery are, to choose how long windows should wait."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunnelair.functions import clock
@@ -15,12 +15,13 @@ LIMITS_MINUTES = (10, 30, 120)
 def lateness(deliveries: DataFrame, limits_minutes: tuple[int, ...] = LIMITS_MINUTES) -> DataFrame:
     """Per delivery, the rows that are older than the newest time in earlier deliveries."""
     time = parse_time(F.col("timestamp")).alias("time")
-    times = materialize(deliveries.groupBy("delivery_no", "timestamp").count().select("delivery_no", time, "count"))
+    texts = deliveries.groupBy("delivery_no", "timestamp").count()
+    times = materialize(texts.select("delivery_no", time, "count"))
     newest = store(times.groupBy("delivery_no").agg(F.max("time").alias("newest_before")))
     in_order = Ordering.of(newest.frame, [], ["delivery_no"], newest.n_rows)
     fronts = in_order.accumulate(newest.frame, MAX_BEFORE, newest_before=F.col("newest_before"))
 
-    def rows_where(condition):
+    def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("count")).otherwise(0))
 
     behind = (F.col("newest_before") - F.col("time")).cast("bigint")

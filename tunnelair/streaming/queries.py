@@ -1,85 +1,88 @@
 """Streaming jobs run over a data folder's archived feed, from its first delivery to its last."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tunnelair.analysis.index import Norms
 from tunnelair.sources import replay, tables
-from tunnelair.sources.feed import Feed
 from tunnelair.sources.readings import prepared
-from tunnelair.streaming import incidents, readings, scoring, stations, windows
+from tunnelair.streaming import incidents, readings, refresh, scoring, stations, windows
 from tunnelair.streaming.lateness import lateness
-from tunnelair.workspace import new_folder
-
-
-def _replay(spark: SparkSession, data_dir: str) -> tuple[Feed, str]:
-    """The archived feed as a watched folder, and a fresh output folder."""
-    return replay.as_feed(tables.readings_feed(spark, data_dir)), new_folder(spark, "stream")
+from tunnelair.streaming.runner import StreamJob
+from tunnelair.workspace import new_folder, scratch_space
 
 
-def _history_norms(spark: SparkSession, data_dir: str) -> Norms:
-    return Norms.of(prepared(tables.readings(spark, data_dir)))
+def _replayed(
+    spark: SparkSession, data_dir: str, start: Callable[..., StreamJob], *arguments
+) -> DataFrame:
+    """Call `start` with the archived feed and a fresh output folder, and wait for its table."""
+    output = new_folder(spark, "stream")
+    with scratch_space():
+        feed = replay.as_feed(tables.readings_feed(spark, data_dir))
+        return start(feed, output, *arguments).result()
 
 
 def stream_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned table that results from appending each arriving file."""
-    return readings.append_cleaned(*_replay(spark, data_dir)).result()
+    return _replayed(spark, data_dir, readings.append_cleaned)
 
 
 def stream_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert per arriving reading above the anomaly threshold of the history."""
-    return readings.append_alerts(*_replay(spark, data_dir), _history_norms(spark, data_dir)).result()
+    norms = Norms.of(tables.readings(spark, data_dir), ("pm25",))
+    return _replayed(spark, data_dir, readings.append_alerts, norms)
 
 
 def stream_sliding_avg(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten-minute PM2.5 averages per station, advancing every five minutes."""
-    return windows.keep_sliding_averages(*_replay(spark, data_dir)).result()
+    return _replayed(spark, data_dir, windows.keep_sliding_averages)
 
 
 def stream_update_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every revision of a station's ten-minute average, with the delivery that caused it."""
-    return windows.log_revisions(*_replay(spark, data_dir)).result()
+    return _replayed(spark, data_dir, windows.log_revisions)
 
 
 def stream_watermarked_avg(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten-minute station averages, each published once after a wait of 30 minutes."""
-    return windows.publish_closed_averages(*_replay(spark, data_dir)).result()
+    return _replayed(spark, data_dir, windows.publish_closed_averages)
 
 
 def stream_line_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pollution index per line in ten-minute windows, measured against the history."""
-    return windows.keep_line_index(*_replay(spark, data_dir), _history_norms(spark, data_dir)).result()
+    norms = Norms.of(prepared(tables.readings(spark, data_dir)))
+    return _replayed(spark, data_dir, windows.keep_line_index, norms)
 
 
 def stream_station_stats_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The station profiles of the raw history after the feed has been merged into them."""
-    job = stations.keep_profiles(*_replay(spark, data_dir), tables.readings_raw(spark, data_dir))
-    return job.result().select(
+    history = tables.readings_raw(spark, data_dir)
+    return _replayed(spark, data_dir, stations.keep_profiles, history).select(
         "station_id", "n_rows", "n_feed", "pm25_avg", "pm25_max", "co2_avg", "noise_avg"
     )
 
 
 def stream_latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's newest reading and pollution band, for a live board."""
-    return stations.keep_latest_status(*_replay(spark, data_dir)).result()
+    return _replayed(spark, data_dir, stations.keep_latest_status)
 
 
 def stream_high_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's High readings merged into incidents, instead of one alert per reading."""
-    return incidents.keep_incidents(*_replay(spark, data_dir)).result()
+    return _replayed(spark, data_dir, incidents.keep_incidents)
 
 
 def stream_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """PM2.5 predicted for arriving readings, with lags carried from delivery to delivery."""
-    history = tables.readings(spark, data_dir)
-    return scoring.append_predictions(*_replay(spark, data_dir), history).result()
+    return _replayed(spark, data_dir, scoring.append_predictions, tables.readings(spark, data_dir))
 
 
 def stream_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivery, whether a retrained model beat the serving one and replaced it."""
-    history = tables.readings(spark, data_dir)
-    return scoring.refresh_model(*_replay(spark, data_dir), history).result()
+    return _replayed(spark, data_dir, refresh.refresh_model, tables.readings(spark, data_dir))
 
 
 def feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far behind each delivery's rows are."""
+    """How far behind each delivery's rows are, to choose how long windows should wait."""
     return lateness(tables.readings_feed(spark, data_dir))

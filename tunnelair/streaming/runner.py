@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tunnelair.sources.feed import Feed
 from tunnelair.streaming.sinks import BatchLog, KeyedTable
-from tunnelair.workspace import temporary_tables
+from tunnelair.workspace import scratch_space
 
 
 @dataclass
@@ -55,10 +55,11 @@ def for_each_batch(
     """Pass each trigger's new or changed rows to `handle`, which must tolerate a repeat."""
 
     def handle_and_clean_up(batch: DataFrame, batch_id: int) -> None:
-        with temporary_tables():
+        with scratch_space():
             handle(batch, batch_id)
 
-    return _start(stream.writeStream.outputMode("update").foreachBatch(handle_and_clean_up), feed, output)
+    writer = stream.writeStream.outputMode("update").foreachBatch(handle_and_clean_up)
+    return _start(writer, feed, output)
 
 
 def append_to_table(stream: DataFrame, feed: Feed, output: str) -> StreamJob:
@@ -71,7 +72,7 @@ def append_to_table(stream: DataFrame, feed: Feed, output: str) -> StreamJob:
 def upsert_into_table(
     stream: DataFrame, feed: Feed, output: str, keys: Sequence[str], dated_by: str | None = None
 ) -> StreamJob:
-    """Keep one row per key of a streaming aggregate, writing only the rows that a trigger changed."""
+    """Keep one row per key of a streaming aggregate, writing only what a trigger changed."""
     table = KeyedTable(feed.spark, output, stream.schema, keys, dated_by)
     return StreamJob(for_each_batch(stream, feed, output, table.upsert), table.read, table.compact)
 

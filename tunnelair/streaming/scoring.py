@@ -1,121 +1,25 @@
-"""Predicting PM2.5 for arriving readings, and renewing the model as deliveries come in."""
-
-from collections.abc import Callable
+"""Predicting PM2.5 for readings as they arrive."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
-from tunnelair.functions import clock
-from tunnelair.learning import evaluation, features, splits
-from tunnelair.learning.applications import prediction_table, save_history_model
-from tunnelair.learning.features import LABEL, LAGS
-from tunnelair.learning.models import Model, train
+from tunnelair.learning.applications import PREDICTION_SCHEMA, history_model, prediction_table
+from tunnelair.learning.models import Model
 from tunnelair.sources.feed import Feed
-from tunnelair.sources.tables import small_table
-from tunnelair.streaming.runner import StreamJob, for_each_batch
-from tunnelair.streaming.sinks import INITIAL_BATCH, BatchLog, KeyedTable
-from tunnelair.workspace import materialize
-
-RECENT_DAYS = 7
-
-_ARRIVAL = ("delivery_no", "timestamp", "record_id")
-_LAST_VALUES = "station_id string, last double, before_last double"
-_PREDICTIONS = (
-    "record_id bigint, station_id string, pm25 double, pm25_lag1 double, pm25_lag2 double, "
-    "prediction double"
-)
-_DECISIONS = (
-    "delivery_no int, n_train bigint, n_holdout bigint, serving_rmse double, "
-    "candidate_rmse double, replaced boolean, serving_version int"
-)
+from tunnelair.streaming.lags import for_each_delivery
+from tunnelair.streaming.runner import StreamJob
+from tunnelair.streaming.sinks import BatchLog
 
 
 def append_predictions(feed: Feed, output: str, history: DataFrame) -> StreamJob:
     """Score each delivery of a numbered feed with a model of `history`, trained on first start."""
     spark, model_path = feed.spark, f"{output}/model"
-    if not Model.is_saved(spark, model_path):
-        save_history_model(history, model_path)
-    model = Model.load(spark, model_path)
-    predictions = BatchLog(spark, f"{output}/table", _PREDICTIONS)
+    if Model.is_saved(spark, model_path):
+        model = Model.load(spark, model_path)
+    else:
+        model = history_model(history).save(model_path)
+    predictions = BatchLog(spark, f"{output}/table", PREDICTION_SCHEMA)
 
     def score(examples: DataFrame, batch_id: int) -> None:
         predictions.append(prediction_table(model, examples), batch_id)
 
-    return StreamJob(_for_each_delivery(feed, output, score), predictions.read)
-
-
-def refresh_model(
-    feed: Feed, output: str, history: DataFrame, recent_days: int = RECENT_DAYS
-) -> StreamJob:
-    """Let a newly trained model challenge the serving one after each delivery.
-
-    Version 0 is trained on all of `history`. A challenger learns from the `recent_days` before the
-    delivery and from four fifths of the delivery itself; the last fifth, which neither model has
-    seen, decides. The result logs each decision, and its newest `serving_version` names the folder
-    below `models/` to score with.
-    """
-    spark = feed.spark
-    known = BatchLog(spark, f"{output}/examples", _training_columns(features.examples(history.limit(0))).schema)
-    decisions = BatchLog(spark, f"{output}/table", _DECISIONS)
-    if not Model.is_saved(spark, f"{output}/models/0"):
-        known.append(_training_columns(features.examples(history)), INITIAL_BATCH)
-        train(known.read()).save(f"{output}/models/0")
-
-    def challenge(examples: DataFrame, batch_id: int) -> None:
-        examples = splits.at_random(examples, "record_id")
-        held_out = splits.held_out_rows(examples)
-        # The median, because a single wrong clock must not move the training period.
-        delivery_no, n_holdout, now = held_out.agg(
-            F.max("delivery_no"), F.count("*"), F.percentile_approx(clock.to_seconds(F.col("timestamp")), 0.5)
-        ).first()
-        if n_holdout and not decisions.has(batch_id):
-            since = clock.from_seconds(F.lit(now - recent_days * clock.DAY))
-            training = known.read().where(F.col("timestamp") >= since)
-            training = training.unionByName(_training_columns(splits.training_rows(examples)))
-            version = decisions.read().agg(F.max("serving_version")).first()[0] or 0
-            serving, candidate = Model.load(spark, f"{output}/models/{version}"), train(training)
-            errors = [m.predict(held_out).agg(evaluation.rmse()).first()[0] for m in (serving, candidate)]
-            replaced = errors[1] < errors[0]
-            if replaced:
-                version += 1
-                candidate.save(f"{output}/models/{version}")
-            decision = (delivery_no, training.count(), n_holdout, *errors, replaced, version)
-            decisions.append(small_table(spark, [decision], _DECISIONS), batch_id)
-        known.append(_training_columns(examples), batch_id)
-
-    return StreamJob(_for_each_delivery(feed, output, challenge), decisions.read)
-
-
-def _training_columns(examples: DataFrame) -> DataFrame:
-    return examples.drop("reading_id", "record_id", "delivery_no", "split")
-
-
-def _for_each_delivery(
-    feed: Feed, output: str, handle: Callable[[DataFrame, int], None]
-) -> StreamingQuery:
-    """Pass each delivery to `handle` as examples whose lags continue from earlier deliveries.
-
-    Each station's last two values are kept in a table rather than in per-key stream state, which
-    would send all of a busy station's rows through one task.
-    """
-    schema = StructType.fromDDL(_LAST_VALUES)
-    last_values = KeyedTable(feed.spark, f"{output}/last_values", schema, ["station_id"])
-
-    def advance(batch: DataFrame, batch_id: int) -> None:
-        if last_values.has(batch_id):
-            return
-        carried = last_values.read().selectExpr(
-            "station_id", f"stack(2, -2, before_last, -1, last) AS (age, {LABEL})"
-        )
-        rows = batch.withColumn("age", F.lit(0)).unionByName(carried, allowMissingColumns=True)
-        lagged = features.with_lags(rows, ("age", *_ARRIVAL)).where(F.col("age") == 0).drop("age")
-        examples = materialize(features.with_context(lagged))
-        handle(examples, batch_id)
-
-        values = F.struct(F.col(LABEL).alias("last"), F.col(LAGS[0]).alias("before_last"))
-        newest = examples.groupBy("station_id").agg(F.max_by(values, F.struct(*_ARRIVAL)).alias("v"))
-        last_values.upsert(newest.select("station_id", "v.*"), batch_id)
-
-    return for_each_batch(features.scorable(feed.by_delivery()), feed, output, advance)
+    return StreamJob(for_each_delivery(feed, output, score), predictions.read)

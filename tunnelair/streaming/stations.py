@@ -23,7 +23,8 @@ def keep_latest_status(feed: Feed, output: str) -> StreamJob:
         clean(feed.as_available())
         .groupBy("station_id")
         .agg(newest)
-        .select("station_id", "newest.record_id", "newest.timestamp", "newest.line_id", "newest.pm25")
+        .select("station_id", "newest.*")
+        .select("station_id", "record_id", "timestamp", "line_id", "pm25")
         .withColumn("band", pm25_band(F.col("pm25")))
     )
     return runner.upsert_into_table(status, feed, output, ["station_id"])
@@ -58,10 +59,11 @@ def _merged(stored: DataFrame, arrived: DataFrame) -> DataFrame:
         for mean, count in _WEIGHTS.items()
     ]
     counts = [F.sum(count).alias(count) for count in ("n_feed", *_WEIGHTS.values())]
+    maxima = [F.max(name).alias(name) for name in ("pm25_max", "arrived")]
     return (
         stored.unionByName(arrived.withColumn("arrived", F.lit(True)), allowMissingColumns=True)
         .groupBy("station_id")
-        .agg(*means, *counts, F.max("pm25_max").alias("pm25_max"), F.max("arrived").alias("arrived"))
+        .agg(*means, *counts, *maxima)
         .where("arrived")
         .drop("arrived")
     )

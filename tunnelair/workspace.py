@@ -6,15 +6,13 @@ the next step how large it is. Each process works in a folder of its own, which
 """
 
 import tempfile
-from collections.abc import Callable, Iterable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any
 from uuid import uuid4
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,34 +20,9 @@ from tunnelair import settings
 from tunnelair.sources.files import Location
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
-_RUN_FOLDER = f"tunnelair-{uuid4().hex}"
-_CONCURRENT_JOBS = 6
-_temporary: ContextVar[list[Location] | None] = ContextVar("temporary", default=None)
-
-
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A fresh path on shared storage that lasts until this process ends."""
-    run = Location(spark, _checkpoint_folder(spark)) / _RUN_FOLDER
-    if not run.exists():
-        run.make_folder()
-        run.remove_at_exit()
-    return f"{run.path}/{purpose}-{uuid4().hex}"
-
 
-def _checkpoint_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    named = spark.conf.get(CHECKPOINT_DIR, None)
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(named or _local_folder(spark))
-    return named or context.getCheckpointDir()
-
-
-def _local_folder(spark: SparkSession) -> str:
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors can reach.")
-    folder = Location(spark, "file://" + tempfile.mkdtemp(prefix="tunnelair-"))
-    folder.remove_at_exit()
-    return folder.path
+_RUN_FOLDER = f"tunnelair-{uuid4().hex}"
+_scratch: ContextVar[list[Location] | None] = ContextVar("scratch", default=None)
 
 
 @dataclass(frozen=True)
@@ -77,15 +50,12 @@ def store(frame: DataFrame, **metrics: Column) -> Stored:
     observation = Observation()
     aggregates = [column.alias(name) for name, column in metrics.items()]
     frame.observe(observation, F.count("*").alias("n_rows"), *aggregates).write.parquet(path)
-    measured = observation.get
+    measured = dict(observation.get)
     n_rows = measured.pop("n_rows")
     written = spark.read.schema(frame.schema).parquet(path)
     if n_rows <= settings.block_rows(spark):
         written = written.coalesce(1)
-    folder = Location(spark, path)
-    if (temporary := _temporary.get()) is not None:
-        temporary.append(folder)
-    return Stored(written, n_rows, measured, folder)
+    return Stored(written, n_rows, measured, Location(spark, path))
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -93,21 +63,43 @@ def materialize(frame: DataFrame) -> DataFrame:
     return store(frame).frame
 
 
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """A fresh path on shared storage, kept until this process or a `scratch_space` in it ends."""
+    run = Location(spark, _checkpoint_folder(spark)) / _RUN_FOLDER
+    if not run.exists():
+        run.make_folder()
+        run.remove_at_exit()
+    folder = run / f"{purpose}-{uuid4().hex}"
+    if (made_in_block := _scratch.get()) is not None:
+        made_in_block.append(folder)
+    return folder.path
+
+
 @contextmanager
-def temporary_tables() -> Iterator[None]:
-    """Free the tables stored inside the block at its end, as a long-running stream must."""
-    folders: list[Location] = []
-    token = _temporary.set(folders)
+def scratch_space() -> Iterator[None]:
+    """Free the workspace folders made inside the block at its end, as after a job or a trigger."""
+    made_in_block: list[Location] = []
+    token = _scratch.set(made_in_block)
     try:
         yield
     finally:
-        _temporary.reset(token)
-        for folder in folders:
+        _scratch.reset(token)
+        for folder in made_in_block:
             folder.remove()
 
 
-def map_concurrently(spark: SparkSession, action: Callable[[Any], Any], items: Iterable) -> list:
-    """Submit independent Spark actions side by side, so that one fills the other's idle cores."""
-    with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-        return [future.result() for future in futures]
+def _checkpoint_folder(spark: SparkSession) -> str:
+    """The folder that the session names. MLlib cuts its own lineage there too."""
+    context = spark.sparkContext
+    named = spark.conf.get(CHECKPOINT_DIR, None)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(named or _local_folder(spark))
+    return named or context.getCheckpointDir()
+
+
+def _local_folder(spark: SparkSession) -> str:
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors can reach.")
+    folder = Location(spark, "file://" + tempfile.mkdtemp(prefix="tunnelair-"))
+    folder.remove_at_exit()
+    return folder.path
