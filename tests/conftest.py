@@ -3,19 +3,21 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from tests import messy_tables as made_up
 from tests.helpers import CLUSTER_LIKE, configured
-from tests.messy_tables import write_messy_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    """A local session that tries each task twice, as a cluster tries again after a failure."""
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.driver.memory", "6g")
+        .config("spark.driver.memory", "10g")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
         .getOrCreate()
     )
@@ -40,7 +42,17 @@ def large_tables():
 
 @pytest.fixture(scope="session")
 def messy_tables(tmp_path_factory):
-    return write_messy_tables(tmp_path_factory.mktemp("messy"))
+    return made_up.write_messy_tables(tmp_path_factory.mktemp("messy"))
+
+
+@pytest.fixture(scope="session")
+def extreme_tables(tmp_path_factory):
+    return made_up.write_extreme_tables(tmp_path_factory.mktemp("extreme"))
+
+
+@pytest.fixture(scope="session")
+def empty_tables(tmp_path_factory):
+    return made_up.write_tables(tmp_path_factory.mktemp("empty"))
 
 
 @pytest.fixture

@@ -1,25 +1,21 @@
 """Running queries and their SQL statements, and comparing the results."""
 
-import inspect
 import math
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from importlib import import_module
 
 import duckdb
 import pyarrow as pa
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tunnelair import settings
+from tunnelair.catalog import all_queries
 from tunnelair.definitions import sql_definitions, with_shared_views
 
 TABLES = ("readings", "readings_raw", "readings_feed", "export_lines")
-PACKAGES = ("sources", "cleaning", "analysis", "network", "learning", "streaming", "plans")
 DEFINITIONS = sql_definitions()
-QUERIES = {
-    name: function
-    for module in (import_module(f"tunnelair.{package}.queries") for package in PACKAGES)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-}
+QUERIES = all_queries()
 
 # The clocks in this zone skip an hour on 31 March 2024, which the readings cover.
 CLUSTER_LIKE = {
@@ -45,6 +41,27 @@ def configured(spark, values):
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def started_queries(spark, data_dir, names):
+    """Each query's future result as an Arrow table. On small tables one alone leaves cores idle."""
+
+    def run(name):
+        return QUERIES[name](spark, data_dir).toArrow()
+
+    pool = ThreadPoolExecutor(5)
+    try:
+        yield {name: pool.submit(run, name) for name in names}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
+def frame(spark, rows, schema):
+    """A DataFrame of tuples or dicts that Spark reads without starting Python workers."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
 def _run(data_dir, statement) -> pa.Table:
     with duckdb.connect() as connection:
         for table in TABLES:
@@ -77,11 +94,16 @@ def assert_rows(actual, expected, tolerance=1e-9):
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def assert_table(frame, expected: pa.Table, tolerance=1e-9):
+def assert_table(actual, expected: pa.Table, tolerance=1e-9):
     """The same column names, types and rows."""
-    actual = frame.toArrow()
+    actual = actual if isinstance(actual, pa.Table) else actual.toArrow()
     assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"
-    assert_rows(actual, tuples(expected), tolerance)
+    assert_rows(_times_as_text(actual), tuples(_times_as_text(expected)), tolerance)
+
+
+def assert_columns(table: pa.Table, columns: str):
+    """The column names and types that the DDL text `columns` lists."""
+    assert _columns(table) == _columns(to_arrow_schema(StructType.fromDDL(columns)).empty_table())
 
 
 def executed_plan(frame) -> str:
@@ -91,6 +113,12 @@ def executed_plan(frame) -> str:
     return plan.split("== Initial Plan ==")[0]
 
 
+def _times_as_text(table):
+    """Python's `datetime` cannot hold the start of a window that begins before the year 1."""
+    fields = [f.with_type(pa.string()) if f.type == pa.timestamp("us") else f for f in table.schema]
+    return table.cast(pa.schema(fields))
+
+
 def _columns(table):
     return [(field.name, str(field.type)) for field in table.schema]
 

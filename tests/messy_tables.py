@@ -38,7 +38,9 @@ LINES = {
     "ST_999999999999999999": ["L8"],
     "ST_050": ["L50"],
 }
-BAD_STATIONS = [None, "", "  ", "DEPOT", "ST_", "st_001", "ST_001 ", "ST_001\n", "ST_١", "ST_" + "1" * 19]
+BAD_STATIONS = [
+    None, "", "  ", "DEPOT", "ST_", "st_001", "ST_001 ", "ST_001\n", "ST_١", "ST_" + "1" * 19,
+]
 BAD_TIMES = [
     None, "", " ", "timestamp", "####", "31/02/2024 10:00", "7/3/2024 9:05", "01/04/2024 24:00",
     " 01/04/2024 10:00", "01/04/2024 10:00\n", "2024-04-01 10:00", "2024-04-01T10:00:00",
@@ -48,8 +50,13 @@ ODD_NUMBERS = [
     None, "", "  ", " 12,5 ", "1e3", "4.25E+1", "+18.5", ".8", "5.", "1.234,5", "NaN", "Infinity",
     "-Infinity", "0", "-1", "1000", "999,9", "n/a", "\t12", "12\n", "١٢", ".", "1e", "1 2",
 ]
-ODD_COUNTS = [None, "", " 7 ", "64.7", "-3.9", "+5", "87,0", "1 204", "2147483647", "2147483648", "1e2"]
-ODD_LABELS = [None, "", " ", " holiday ", "Holiday", "none ", 'a, "b"', "two\nlines", "back\\", "換気", "😀", "～"]
+ODD_COUNTS = [
+    None, "", " 7 ", "64.7", "-3.9", "+5", "87,0", "1 204", "2147483647", "2147483648", "1e2",
+]
+ODD_LABELS = [
+    None, "", " ", " holiday ", "Holiday", "none ", 'a, "b"', "two\nlines", "back\\", "換気", "😀",
+    "～",
+]
 
 
 def reading(reading_id, station="ST_001", line="L1", time="01/03/2024 10:00", pm25=20.0, **others):
@@ -94,6 +101,27 @@ def write_messy_tables(folder) -> str:
     )
 
 
+def write_extreme_tables(folder) -> str:
+    """Times from the first year to the last, constant measures, and many copies of one row."""
+    times = [
+        "01/01/0001 00:00", "10/10/1582 12:00", "01/01/1900 00:09", "1969-12-31 23:59:59",
+        "01/01/1970 00:00", "31/03/2024 02:30", "27/10/2024 02:30", "30/12/9999 23:59",
+    ]
+    values = [
+        {"station": station, "time": time, "pm25": 55.0 + 2 * place}
+        for station in ("ST_0", "ST_001")
+        for place, time in enumerate(times)
+    ]
+    values += [{"station": HUB, "pm25": 70.1}] * 40
+    texts = [text_reading(**each) for each in values]
+    return write_tables(
+        folder,
+        readings=[reading(number, **each) for number, each in enumerate(values)],
+        readings_raw=texts,
+        readings_feed=[row | {"record_id": n, "delivery_no": n % 2} for n, row in enumerate(texts)],
+    )
+
+
 def _numbered(rng, rows, name):
     ids = rng.sample(range(-100, 10 * len(rows)), len(rows))
     return [row | {name: number} for row, number in zip(rows, ids)]
@@ -125,8 +153,10 @@ def _plausible(rng, start, minutes):
 
 def _typed(rng, start, minutes):
     oddities = dict.fromkeys(DECIMAL_FIELDS, [None, math.nan, math.inf, -math.inf])
-    row = _spoil(rng, _plausible(rng, start, minutes), oddities | {"passenger_traffic": [None]}, 0.02)
-    return row if row["station"] == STUCK else _spoil(rng, row, {"pm25": [0.0, -1.0, 25.0, 60.0]}, 0.03)
+    oddities["passenger_traffic"] = [None]
+    row = _spoil(rng, _plausible(rng, start, minutes), oddities, 0.02)
+    on_limits = {"pm25": [0.0, -1.0, 25.0, 60.0]}
+    return row if row["station"] == STUCK else _spoil(rng, row, on_limits, 0.03)
 
 
 def _text(rng, start, minutes):
@@ -146,10 +176,11 @@ def _export_lines(rng, raw):
         return text.getvalue().replace("\n", " ")
 
     header = line(FIELDS)
+    tidy = text_reading(time="2024-03-01 10:00:00", co2=2**31, pm25=" 7", event=None)
     files = {
         1: [line(row.values()) for row in raw] + ["", "  ", header, "logger restarted", "," * 10],
         2: [line([*row.values(), "x", None][: rng.randrange(2, 14)]) for row in raw[:60]],
-        3: [line(text_reading(time="2024-03-01 10:00:00", co2=2**31, pm25=" 7", event=None).values())],
+        3: [line(tidy.values())],
         4: ["too,short", "a" + ",1" * 30000],
         5: [],
     }
