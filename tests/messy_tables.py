@@ -9,23 +9,21 @@ from datetime import datetime, timedelta
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from tunnelair.sources.schemas import (
     DECIMAL_FIELDS,
+    EXPORT_LINES_SCHEMA,
     FIELDS,
     NUMBERED_FEED_SCHEMA,
-    READING_ID,
+    READINGS_SCHEMA,
     TEXT_SCHEMA,
-    TYPED_SCHEMA,
 )
 
-READINGS_SCHEMA = StructType([READING_ID, *TYPED_SCHEMA])
 SCHEMAS = {
     "readings": to_arrow_schema(READINGS_SCHEMA),
     "readings_raw": to_arrow_schema(TEXT_SCHEMA),
     "readings_feed": to_arrow_schema(NUMBERED_FEED_SCHEMA),
-    "export_lines": pa.schema({"file_id": "int64", "line_no": "int64", "line_text": "string"}),
+    "export_lines": to_arrow_schema(EXPORT_LINES_SCHEMA),
 }
 
 HUB, STUCK = "ST_017", "ST_009"

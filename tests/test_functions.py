@@ -31,23 +31,26 @@ def test_times_are_strict_and_zoneless(spark, cluster_like, policy):
         assert_maps(spark, parsing.parse_time, cases)
 
 
-def test_times_with_one_wrong_character_parse_as_in_python(spark):
+def test_times_with_wrong_characters_parse_as_in_python(spark):
     def expected(text):
         for pattern in ("%d/%m/%Y %H:%M", "%Y-%m-%d %H:%M:%S"):
             shape = re.sub("%.", r"\\d\\d", pattern.replace("%Y", "%y%y"))
             try:
-                if re.fullmatch(shape, text):
+                if re.fullmatch(shape, text, re.ASCII):
                     return datetime.strptime(text, pattern)
             except ValueError:
                 return None
         return None
 
-    texts = {
-        valid[:place] + character + valid[place + 1 :]
-        for valid in ("29/02/2024 23:50", "2024-12-31 23:59:50")
-        for place in range(len(valid) + 1)
-        for character in [*"0123456789/-: T+Z.", ""]
-    }
+    def with_one_change(texts):
+        return {
+            text[:place] + character + text[place + 1 :]
+            for text in texts
+            for place in range(len(text) + 1)
+            for character in [*"0123456789/-: T+Z.\t\x7f١", ""]
+        }
+
+    texts = with_one_change(with_one_change({"29/02/2024 23:50", "2024-12-31 23:59:50"}))
     assert_maps(spark, parsing.parse_time, {text: expected(text) for text in texts})
 
 

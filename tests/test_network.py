@@ -6,10 +6,11 @@ import numpy as np
 import pytest
 
 from tests.helpers import QUERIES, assert_columns, assert_rows, assert_table, frame, sql, tuples
-from tests.messy_tables import READINGS_SCHEMA, reading
+from tests.messy_tables import reading
 from tunnelair.network import connectivity, influence, neighbours
 from tunnelair.network.graph import Network, edges_between
 from tunnelair.sources import tables
+from tunnelair.sources.schemas import READINGS_SCHEMA
 
 # What is left when steps end at a change of 0.0001 and each keeps 85% of the error.
 SCORE_TOLERANCE = 1e-3

@@ -57,4 +57,4 @@ def test_top_lists_are_cut_before_they_are_shuffled(plan_of):
 
 @pytest.mark.parametrize("name", ["condition_profile", "daily_station_summary", "lag_features"])
 def test_a_time_is_parsed_once_per_row(plan_of, name):
-    assert plan_of(name).count(r"\d\d/\d\d/") == 1
+    assert plan_of(name).count(r"\d{4}-\d\d-\d\d") == 1

@@ -7,9 +7,9 @@ from pathlib import Path
 import pytest
 
 from tests.helpers import assert_rows, frame, tuples
-from tests.messy_tables import ODD_LABELS, READINGS_SCHEMA, reading, text_reading
+from tests.messy_tables import ODD_LABELS, reading, text_reading
 from tunnelair.sources import csv_files, export_lines, queries, replay, tables
-from tunnelair.sources.schemas import FIELDS, NUMBERED_FEED_SCHEMA, TEXT_SCHEMA
+from tunnelair.sources.schemas import FIELDS, NUMBERED_FEED_SCHEMA, READINGS_SCHEMA, TEXT_SCHEMA
 
 HEADER = (
     "timestamp,station,line,CO2,PM25,noise_dB,humidity,temperature,weather,passenger_traffic,event"

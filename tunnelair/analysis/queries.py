@@ -134,6 +134,11 @@ def daily_top_polluters(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeline.daily_top_polluters(_rows(spark, data_dir))
 
 
+def station_high_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station, how many days averaged in the High band, and how many of them in a row."""
+    return timeline.days_over_limit(_rows(spark, data_dir))
+
+
 def station_hourly_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's daily PM2.5 curve, with its hours ranked."""
     return timeline.hourly_peaks(_rows(spark, data_dir))

@@ -50,6 +50,30 @@ def daily_top_polluters(rows: DataFrame, top: int = TOP) -> DataFrame:
     )
 
 
+def days_over_limit(rows: DataFrame, limit: float = labels.HIGH_PM25) -> DataFrame:
+    """Per station, the days whose mean PM2.5 reached `limit`, and the longest run of such days.
+
+    A day without readings ends a run.
+    """
+    is_over = F.col("is_over")
+    like_days = Window.partitionBy("station_id", is_over).orderBy("date")
+    length_over = F.when(is_over, F.col("length")).otherwise(0)
+    return (
+        _per_station_and(rows, F.to_date("timestamp").alias("date"))
+        .withColumn("is_over", compared("pm25_avg") >= limit)
+        .withColumn("run", F.unix_date("date") - F.row_number().over(like_days))
+        .groupBy("station_id", is_over, "run")
+        .agg(F.count("*").alias("length"), F.max("pm25_avg").alias("worst"))
+        .groupBy("station_id")
+        .agg(
+            F.sum("length").alias("n_days"),
+            F.sum(length_over).alias("n_days_over"),
+            F.max(length_over).alias("longest_run"),
+            F.max("worst").alias("worst_day_avg"),
+        )
+    )
+
+
 def hourly_peaks(rows: DataFrame) -> DataFrame:
     """Each station's mean PM2.5 per hour of the day, with its hours ranked worst first."""
     worst_first = Window.partitionBy("station_id").orderBy(*highest_first("pm25_hourly", "hour"))

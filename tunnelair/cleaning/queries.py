@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tunnelair.cleaning import archive, quality, rules
+from tunnelair.cleaning import archive, quality, rules, sensors
 from tunnelair.concurrency import map_concurrently
 from tunnelair.sources import readings, tables
 from tunnelair.workspace import new_folder
@@ -75,3 +75,18 @@ def station_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_id_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Station names that hold no number, or the same number as another spelling."""
     return quality.station_id_audit(tables.readings(spark, data_dir))
+
+
+def station_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When stations were silent for more than twelve hours, so that gaps in reports are known."""
+    return sensors.outages(readings.prepared(tables.readings(spark, data_dir)))
+
+
+def stuck_sensor_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a station's sensor gave the same value throughout, for maintenance."""
+    return sensors.stuck_days(readings.prepared(tables.readings(spark, data_dir)))
+
+
+def resent_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station, how many readings were sent again and how far they move its mean PM2.5."""
+    return sensors.resent_readings(readings.prepared(tables.readings(spark, data_dir)))

@@ -15,7 +15,7 @@ _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
 def duration(seconds: Column | int) -> Column:
-    return F.make_dt_interval(secs=F.lit(seconds))
+    return F.expr("INTERVAL 1 SECOND") * F.lit(seconds).cast("bigint")
 
 
 def to_seconds(time: Column) -> Column:
@@ -28,8 +28,8 @@ def from_seconds(seconds: Column) -> Column:
 
 
 def floor_time(time: Column, seconds: int) -> Column:
-    """Start of the period of so many seconds that holds `time`."""
-    return time - duration(F.pmod(to_seconds(time), F.lit(seconds)))
+    """Start of the period of so many seconds that holds `time`. Rows without a time drop out."""
+    return F.window(time, f"{seconds} seconds")["start"]
 
 
 def iso_weekday(time: Column) -> Column:

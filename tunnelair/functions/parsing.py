@@ -1,31 +1,38 @@
 """Strict parsers from text. Bad input gives null, never an error, in any ANSI mode.
 
-Each parser matches a pattern before it casts. Casts alone accept too much, and a failing
-`try_cast` raises and catches an exception, which costs far more than the match.
+Each parser checks the text's shape before it casts. Casts alone accept too much, and a failing
+`try_cast` raises and catches an exception, which costs far more than the check.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The two time formats that stations write: dd/MM/yyyy HH:mm and yyyy-MM-dd HH:mm:ss.
-_DAY_FIRST_TIME = r"\d\d/\d\d/(?!0000)\d{4} \d\d:\d\d"
 _ISO_TIME = r"(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d"
-
 _INTEGER = r"[+-]?\d++"
 _COUNT = rf" *+{_INTEGER}(?:\.\d*+)? *+"
+_PLAIN_DECIMAL = r"\d++[.,]?\d*+"
 _DECIMAL = rf" *+(?:[+-]?(?:(?:\d++[.,]?\d*+|[.,]\d++)(?:[eE]{_INTEGER})?|Infinity)|NaN) *+"
 _STATION_NAME = r"ST_\d{1,18}"
 
 
 def parse_time(text: Column) -> Column:
     """Zoneless time in either station format, with every digit written and a date that exists."""
-    # This runs for nearly every row of every job. Slicing bytes and casting is faster than a date
-    # pattern, and unlike a pattern it does not depend on the session's parser policy.
+    return F.coalesce(parse_day_first_time(text), parse_iso_time(text))
+
+
+def parse_day_first_time(text: Column) -> Column:
+    """Zoneless time written exactly as dd/MM/yyyy HH:mm.
+
+    This runs for nearly every row of every job, so it slices bytes instead of using a pattern.
+    With the length and the separators fixed, the cast accepts nothing but digits between them.
+    """
     raw, dash = text.cast("binary"), F.lit(b"-")
     day, month, year = raw.substr(1, 2), raw.substr(4, 2), raw.substr(7, 4)
-    reordered = F.concat(year, dash, month, dash, day, raw.substr(11, 6)).cast("string")
-    iso = F.when(_matches(text, _DAY_FIRST_TIME), reordered).when(_matches(text, _ISO_TIME), text)
-    return iso.try_cast("timestamp_ntz")
+    has_shape = (F.octet_length(text) == 16) & (year != b"0000")
+    for position, separator in ((3, b"/"), (6, b"/"), (11, b" "), (14, b":")):
+        has_shape &= raw.substr(position, 1) == separator
+    iso = F.concat(year, dash, month, dash, day, raw.substr(11, 6), F.lit(b":00"))
+    return F.when(has_shape, iso.cast("string").try_cast("timestamp_ntz"))
 
 
 def parse_iso_time(text: Column) -> Column:
@@ -36,7 +43,8 @@ def parse_iso_time(text: Column) -> Column:
 def parse_measure(text: Column) -> Column:
     """A number with optional sign, decimal point or comma and exponent, NaN or Infinity."""
     number = F.replace(text, F.lit(","), F.lit(".")).try_cast("double")
-    return F.when(_matches(text, _DECIMAL), number)
+    # Nearly all values are plain, and that pattern takes half the time of the full one.
+    return F.when(_matches(text, _PLAIN_DECIMAL) | _matches(text, _DECIMAL), number)
 
 
 def parse_decimal(text: Column) -> Column:

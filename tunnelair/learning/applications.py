@@ -13,7 +13,7 @@ from tunnelair.learning import evaluation, features, splits
 from tunnelair.learning.features import LABEL
 from tunnelair.learning.models import LIGHT_FOREST, Ensemble, Model, train
 from tunnelair.operators.lookup import Lookup
-from tunnelair.sources.readings import timed
+from tunnelair.sources.readings import located
 from tunnelair.workspace import materialize
 
 PREDICTION_SCHEMA = (
@@ -66,14 +66,13 @@ def fill_gaps(rows: DataFrame, forest: Ensemble = LIGHT_FOREST) -> DataFrame:
     stands in for the lags. A forest averages training values and so stays within their range.
     """
     measures = {n: F.coalesce(finite(n), F.lit(_MISSING_MEASURE)) for n in features.OTHER_MEASURES}
-    located = timed(rows.where(F.isnotnull("station_id")))
-    located = features.with_context(located).withColumns({LABEL: finite(LABEL), **measures})
-    located = splits.at_random(located)
+    rows = features.with_context(located(rows)).withColumns({LABEL: finite(LABEL), **measures})
+    rows = splits.at_random(rows)
 
-    means = splits.training_rows(located).groupBy("station_id").agg(F.avg(LABEL).alias("usual"))
+    means = splits.training_rows(rows).groupBy("station_id").agg(F.avg(LABEL).alias("usual"))
     means = Lookup.of(means, ["station_id"])
     usual = F.coalesce("usual", F.lit(means.frame.agg(F.avg("usual")).first()[0]))
-    examples = materialize(means.join_to(located, "left").withColumn("usual", usual))
+    examples = materialize(means.join_to(rows, "left").withColumn("usual", usual))
 
     measured = examples.where(F.isnotnull(LABEL))
     inputs = ["usual", *(name for name in features.FEATURES if name not in features.LAGS)]

@@ -10,7 +10,6 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tunnelair.concurrency import map_concurrently, run_concurrently
 from tunnelair.functions.draws import SEED
@@ -28,6 +27,9 @@ MIN_BINS, MAX_BINS = 128, 512
 # A forest in training keeps about a kilobyte per row.
 _MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 4_000, 1_000_000
 
+# Memory per task for the histograms of the nodes that one pass over the rows splits.
+_HISTOGRAM_MB = 64
+
 
 @dataclass(frozen=True)
 class Ensemble:
@@ -40,7 +42,9 @@ class Ensemble:
     def estimator(self, bins: int) -> RandomForestRegressor | GBTRegressor:
         common = {"labelCol": LABEL, "maxDepth": self.depth, "maxBins": bins, "seed": SEED}
         if self.kind == FOREST:
-            return RandomForestRegressor(numTrees=self.n_trees, cacheNodeIds=True, **common)
+            return RandomForestRegressor(
+                numTrees=self.n_trees, maxMemoryInMB=_HISTOGRAM_MB, **common
+            )
         return GBTRegressor(maxIter=self.n_trees, lossType="squared", **common)
 
 
@@ -104,7 +108,7 @@ def train_each(
         for category, n_labels in vocabulary.n_labels.items()
         if 1 <= n_labels < min(MAX_BINS, n_rows)
     }
-    values = _spread(vocabulary.encode(examples).select(LABEL, *features), n_rows)
+    values = training_layout(vocabulary.encode(examples), n_rows)
     for name, arity in arities.items():
         values = values.withMetadata(name, {"ml_attr": {"type": "nominal", "num_vals": arity}})
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
@@ -117,13 +121,14 @@ def train_each(
     return [Model(vocabulary, PipelineModel([assembler, trees])) for trees in fitted]
 
 
-def _spread(values: DataFrame, n_rows: int) -> DataFrame:
-    """Even partitions whose content and order follow from the values alone.
+def training_layout(examples: DataFrame, n_rows: int) -> DataFrame:
+    """Even partitions whose content and order follow from the rows alone, however alike they are.
 
     MLlib draws its bootstrap samples by partition and position. A partition that is rebuilt after
-    the loss of an executor, or in a later run, therefore gets the same samples.
+    the loss of an executor, or in a later run, therefore gets the same samples. Sorting by the
+    label sends consecutive rows to the same tree nodes, which keeps these in the CPU's cache.
     """
-    cores = values.sparkSession.sparkContext.defaultParallelism
+    cores = examples.sparkSession.sparkContext.defaultParallelism
     n_tasks = max(min(cores, n_rows // _MIN_ROWS_PER_TASK), math.ceil(n_rows / _MAX_ROWS_PER_TASK))
-    fingerprint = F.xxhash64(*values.columns)
-    return values.repartition(n_tasks, fingerprint).sortWithinPartitions(fingerprint)
+    order = (LABEL, "reading_id", "timestamp")
+    return examples.repartition(n_tasks, "reading_id").sortWithinPartitions(*order)

@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tunnelair.analysis.index import Norms
 from tunnelair.cleaning.rules import clean
 from tunnelair.learning import applications, evaluation, experiments, features, forecast, splits
+from tunnelair.learning.drift import measure_drift
 from tunnelair.learning.experiments import Comparison
 from tunnelair.learning.models import FULL_BOOSTED, FULL_FOREST, Ensemble, Model, train
 from tunnelair.learning.station_types import station_types
@@ -11,6 +13,7 @@ from tunnelair.learning.vocabulary import Vocabulary
 from tunnelair.network.graph import Network
 from tunnelair.sources import tables
 from tunnelair.sources.readings import complete, prepared
+from tunnelair.sources.schemas import MEASURES
 from tunnelair.workspace import materialize, new_folder
 
 _READING = ("reading_id", "station_id", "timestamp", "pm25")
@@ -53,6 +56,12 @@ def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return vocabulary.unseen(clean(tables.readings_feed(spark, data_dir)))
 
 
+def feed_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivery, how far each measure has moved from the history that the models know."""
+    norms = Norms.of(_complete(spark, data_dir), MEASURES)
+    return measure_drift(clean(tables.readings_feed(spark, data_dir)), norms, "delivery_no")
+
+
 def sample_to_n(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable uniform sample of about 100,000 complete readings, for quick trials."""
     return splits.sample(_complete(spark, data_dir)).select(*_READING)

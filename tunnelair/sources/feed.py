@@ -10,6 +10,10 @@ from tunnelair.sources.schemas import NUMBERED_FEED_SCHEMA, TEXT_SCHEMA
 
 _BACKLOG_BYTES_PER_CORE = 256 << 20
 
+# By default Spark skips a file that was modified a week before the newest one it has seen, as a
+# file copied in from a station that was offline may well be.
+_ANY_FILE_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -45,5 +49,5 @@ class Feed:
         if not Location(self.spark, self.path).exists():
             raise FileNotFoundError(f"The folder to watch does not exist: {self.path}")
         schema = NUMBERED_FEED_SCHEMA if self.numbered else TEXT_SCHEMA
-        options = {**READ_OPTIONS, **pace, "multiLine": self.multiline}
+        options = {**READ_OPTIONS, **pace, "multiLine": self.multiline, "maxFileAge": _ANY_FILE_AGE}
         return self.spark.readStream.schema(schema).options(**options).csv(self.path)

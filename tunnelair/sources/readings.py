@@ -16,8 +16,8 @@ _NUMBERS = {*DECIMAL_FIELDS, *MEASURES}
 
 def prepared(readings: DataFrame) -> DataFrame:
     """Every reading, with result column names and a parsed time (null if it is not valid)."""
-    timed = readings.withColumn("timestamp", parse_time(F.col("timestamp")))
-    return timed.withColumnsRenamed(RESULT_NAMES)
+    parsed = readings.withColumn("timestamp", parse_time(F.col("timestamp")))
+    return parsed.withColumnsRenamed(RESULT_NAMES)
 
 
 def timed(rows: DataFrame) -> DataFrame:
@@ -25,6 +25,11 @@ def timed(rows: DataFrame) -> DataFrame:
     return computed_once(rows, "timestamp").where(F.isnotnull("timestamp"))
 
 
+def located(rows: DataFrame) -> DataFrame:
+    """The prepared readings that have a station and a valid time."""
+    return timed(rows.where(F.isnotnull("station_id")))
+
+
 def has_no_gap(fields: tuple[str, ...] = FIELDS) -> Column:
     """True for a reading with no null, NaN or infinity in `fields`; its time need not parse."""
     present = [is_finite(name) if name in _NUMBERS else F.isnotnull(name) for name in fields]

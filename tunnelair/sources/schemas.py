@@ -30,9 +30,17 @@ DECIMAL_FIELDS = tuple(field.name for field in TYPED_SCHEMA if field.dataType ==
 TEXT_SCHEMA = StructType([StructField(name, StringType()) for name in FIELDS])
 
 READING_ID = StructField("reading_id", LongType())
+READINGS_SCHEMA = StructType([READING_ID, *TYPED_SCHEMA])
 NUMBERED_FEED_SCHEMA = StructType(
     [StructField("record_id", LongType()), StructField("delivery_no", IntegerType()), *TEXT_SCHEMA]
 )
+EXPORT_LINES_SCHEMA = StructType(
+    [
+        StructField("file_id", LongType()),
+        StructField("line_no", LongType()),
+        StructField("line_text", StringType()),
+    ]
+)
 
 RESULT_NAMES = {
     "station": "station_id",

@@ -6,25 +6,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from tunnelair.sources.schemas import (
+    EXPORT_LINES_SCHEMA,
+    NUMBERED_FEED_SCHEMA,
+    READINGS_SCHEMA,
+    TEXT_SCHEMA,
+)
+
 
 def readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed readings with a unique `reading_id`."""
-    return spark.read.parquet(f"{data_dir}/readings.parquet")
+    return spark.read.schema(READINGS_SCHEMA).parquet(f"{data_dir}/readings.parquet")
 
 
 def readings_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings as text, before any cleaning."""
-    return spark.read.parquet(f"{data_dir}/readings_raw.parquet")
+    return spark.read.schema(TEXT_SCHEMA).parquet(f"{data_dir}/readings_raw.parquet")
 
 
 def readings_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text readings with a unique `record_id` and the `delivery_no` that brought them."""
-    return spark.read.parquet(f"{data_dir}/readings_feed.parquet")
+    return spark.read.schema(NUMBERED_FEED_SCHEMA).parquet(f"{data_dir}/readings_feed.parquet")
 
 
 def export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unparsed CSV files, one row per `file_id` and `line_no`."""
-    return spark.read.parquet(f"{data_dir}/export_lines.parquet")
+    return spark.read.schema(EXPORT_LINES_SCHEMA).parquet(f"{data_dir}/export_lines.parquet")
 
 
 def publish(frame: DataFrame, path: str) -> DataFrame:
