@@ -121,6 +121,20 @@ def test_streaming_takes_each_file_once(run):
     assert second["rows_read"] == 0
 
 
+@pytest.mark.parametrize("name, count", [("clean", "count(*)"), ("profiles", "sum(n_feed)")])
+def test_other_streams_start_by_name(spark, source, output, name, count):
+    main(["watch", name, source, str(output), "--history", source])
+    table = spark.read.parquet(str(output / "table"))
+    assert table.selectExpr(count).first()[0] == N_GOOD + 1
+
+
+@pytest.mark.parametrize("name, need", [("status", "a numbered feed"), ("line-index", "a history")])
+def test_a_stream_says_what_it_lacks(spark, source, output, name, need):
+    with pytest.raises(ValueError, match=f"needs {need}"):
+        main(["watch", name, source, str(output)])
+    assert not output.exists()
+
+
 @pytest.mark.parametrize(
     "options",
     [{"save_models": True}, {"lags_within_sample": True, "split_by_time": True}],

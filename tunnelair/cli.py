@@ -1,4 +1,4 @@
-"""The command line: `python -m tunnelair JOB SOURCE OUTPUT`, or `... query NAME DATA_DIR`."""
+"""The command line, which starts jobs, streams and queries: `python -m tunnelair --help`."""
 
 import argparse
 import inspect
@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame
 
 from tunnelair.catalog import all_queries
 from tunnelair.plans.jobs import run_job
+from tunnelair.plans.streams import STREAMS, start_stream
 from tunnelair.session import build_session
+from tunnelair.sources.feed import Feed
 from tunnelair.sources.tables import publish
 
 _SHOWN_ROWS = 10
@@ -26,6 +28,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         _list_queries()
     elif command == "query":
         _run_query(**options)
+    elif command == "watch":
+        _run_stream(**options)
     else:
         _run_job(command, **options)
 
@@ -66,6 +70,16 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("--slide", help='start overlapping windows this often, e.g. "5 minutes"')
     stream.add_argument("--patience", help='how long windows wait for late rows, e.g. "3 days"')
 
+    watch = command("watch", "run another stream on a watched folder")
+    watch.add_argument("name", choices=STREAMS)
+    watch.add_argument("source", help="folder into which header CSV files are delivered")
+    watch.add_argument("output", help="folder for the stream's table and checkpoint")
+    watch.add_argument("--history", help="CSV files of earlier readings, for norms and models")
+    watch.add_argument("--files-per-delivery", type=int, default=1, help="if there are several")
+    _switch(watch, "--numbered", "record_id and delivery_no come before the eleven fields")
+    _switch(watch, "--multiline", "quoted fields may hold line breaks")
+    _switch(watch, "--follow", "keep watching for new files")
+
     query = command("query", "run one query on a folder of Parquet tables")
     query.add_argument("name", choices=all_queries(), metavar="name", help="see `queries`")
     query.add_argument("data_dir", help="folder that holds the input tables")
@@ -89,6 +103,13 @@ def _run_query(name: str, data_dir: str, output: str | None, show: int) -> None:
     _show(name, publish(result, f"{output}/{name}") if output else result, show)
 
 
+def _run_stream(
+    name: str, source: str, output: str, history: str | None, show: int, **layout
+) -> None:
+    feed = Feed(build_session(f"tunnelair-{name}"), source, **layout)
+    _show(name, start_stream(name, feed, output, history).result(), show)
+
+
 def _run_job(name: str, show: int, **options) -> None:
     report = run_job(build_session(f"tunnelair-{name}"), name, **options)
     print(report.to_json())

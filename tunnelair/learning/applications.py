@@ -25,11 +25,6 @@ PREDICTION_SCHEMA = (
 _MISSING_MEASURE = -1e9
 
 
-def history_model(readings: DataFrame, ensemble: Ensemble = LIGHT_FOREST) -> Model:
-    """A model of all complete readings."""
-    return train(materialize(features.examples(readings)), ensemble)
-
-
 def prediction_table(model: Model, examples: DataFrame) -> DataFrame:
     """Each feed record with its measured PM2.5, its lags and the model's prediction."""
     scored = model.predict(examples)

@@ -59,11 +59,9 @@ def scorable(raw: DataFrame) -> DataFrame:
     return clean(raw).where(has_no_gap(RESULT_FIELDS))
 
 
-def examples_after(readings: DataFrame, raw_feed: DataFrame) -> DataFrame:
-    """Examples for the scorable feed rows, with lags that reach back into the history."""
-    history = complete(readings).select(
-        "station_id", "timestamp", LABEL, F.col("reading_id").alias("record_id")
-    )
+def examples_after(history: DataFrame, raw_feed: DataFrame) -> DataFrame:
+    """Examples for the scorable feed rows, with lags that reach back into the earlier examples."""
+    history = history.selectExpr("station_id", "timestamp", LABEL, "reading_id AS record_id")
     both = scorable(raw_feed).withColumn("is_new", F.lit(True))
     both = both.unionByName(history.withColumn("is_new", F.lit(False)), allowMissingColumns=True)
     lagged = with_lags(both, ("timestamp", "is_new", "record_id"))

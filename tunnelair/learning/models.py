@@ -28,7 +28,7 @@ MIN_BINS, MAX_BINS = 128, 512
 _MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 4_000, 1_000_000
 
 # Memory per task for the histograms of the nodes that one pass over the rows splits.
-_HISTOGRAM_MB = 64
+_HISTOGRAM_MB = 128
 
 
 @dataclass(frozen=True)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tunnelair.analysis.index import Norms
 from tunnelair.cleaning.rules import clean
+from tunnelair.concurrency import run_concurrently
 from tunnelair.learning import applications, evaluation, experiments, features, forecast, splits
 from tunnelair.learning.drift import measure_drift
 from tunnelair.learning.experiments import Comparison
@@ -45,9 +46,11 @@ def category_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ml_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The PM2.5 label and the sixteen features of every complete reading."""
-    examples = _examples(spark, data_dir)
-    encoded = Vocabulary.learn(examples).encode(examples)
-    return encoded.select("reading_id", features.LABEL, *features.FEATURES)
+    readings = tables.readings(spark, data_dir)
+    examples, vocabulary = run_concurrently(
+        spark, lambda: features.examples(readings), lambda: Vocabulary.learn(complete(readings))
+    )
+    return vocabulary.encode(examples).select("reading_id", features.LABEL, *features.FEATURES)
 
 
 def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,8 +131,8 @@ def residual_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_new_readings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save a model of the history, load it again, and store its predictions for the feed."""
     output = output or new_folder(spark, "scoring")
-    history = tables.readings(spark, data_dir)
-    applications.history_model(history).save(f"{output}/model")
+    history = _examples(spark, data_dir)
+    train(history).save(f"{output}/model")
     examples = features.examples_after(history, tables.readings_feed(spark, data_dir))
     predictions = applications.prediction_table(Model.load(spark, f"{output}/model"), examples)
     return tables.publish(predictions, f"{output}/predictions")

@@ -61,3 +61,10 @@ class Location:
 
     def _qualified(self) -> str:
         return self._files.makeQualified(self._path).toString()
+
+
+def require_apart(spark: SparkSession, source: str, output: str) -> None:
+    """Refuse an output that could replace the input, or be read as input by a later run."""
+    inputs, outputs = Location(spark, source), Location(spark, output)
+    if outputs.contains(inputs) or inputs.contains(outputs):
+        raise ValueError(f"The input {source} and the output {output} must not overlap")

@@ -1,10 +1,16 @@
 """Streams that handle each reading on its own and so need no state."""
 
+from dataclasses import replace
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from tunnelair.analysis.anomalies import network_anomalies
 from tunnelair.analysis.index import Norms
 from tunnelair.cleaning.rules import clean, enrich
+from tunnelair.functions.parsing import parse_time
 from tunnelair.sources.feed import Feed
-from tunnelair.streaming.runner import StreamJob, append_to_table
+from tunnelair.streaming.runner import StreamJob, append_to_table, for_each_batch
 
 
 def append_cleaned(feed: Feed, output: str) -> StreamJob:
@@ -16,3 +22,19 @@ def append_alerts(feed: Feed, output: str, norms: Norms) -> StreamJob:
     """Append an alert for each clean row of a numbered feed above the threshold of `norms`."""
     rows = clean(feed.as_available()).select("record_id", "station_id", "timestamp", "pm25")
     return append_to_table(network_anomalies(rows, norms), feed, output)
+
+
+def count_new_rows(feed: Feed, output: str) -> tuple[int, int]:
+    """The rows delivered since the last call with this `output`, and those with a valid time.
+
+    Metrics observed in an aggregating stream cannot tell: they are taken before its shuffle, and
+    count a task's rows again if it is repeated after the loss of an executor.
+    """
+    per_batch = {}
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        per_batch[batch_id] = batch.agg(F.count("*"), F.count("time")).first()
+
+    times = feed.as_available().select(parse_time(F.col("timestamp")).alias("time"))
+    for_each_batch(times, replace(feed, follow=False), output, count).awaitTermination()
+    return sum(n for n, _ in per_batch.values()), sum(n for _, n in per_batch.values())

@@ -5,7 +5,7 @@ same folder resumes it.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -15,34 +15,20 @@ from tunnelair.streaming.sinks import BatchLog, KeyedTable
 from tunnelair.workspace import scratch_space
 
 
-@dataclass
+@dataclass(frozen=True)
 class StreamJob:
     """A running stream and the way to `read` what it has stored so far."""
 
     query: StreamingQuery
     read: Callable[[], DataFrame]
     tidy: Callable[[], None] = lambda: None
-    counts: dict[str, int] = field(default_factory=dict)
-    _counted_batch: int = -1
 
     def result(self) -> DataFrame:
-        """Wait for the stream to end, raising whatever made it fail, and return its table.
-
-        Meanwhile `counts` sums the stream's observed metrics over the batches of this run.
-        """
-        while not self.query.awaitTermination(timeout=1):
-            self._count_progress()
-        self._count_progress()
+        """Wait for the stream to end, raising whatever made it fail, and return its table."""
+        self.query.awaitTermination()
         self.tidy()
         return self.read()
 
-    def _count_progress(self) -> None:
-        for progress in self.query.recentProgress:
-            if progress.batchId > self._counted_batch and progress.observedMetrics:
-                self._counted_batch = progress.batchId
-                for name, (value,) in progress.observedMetrics.items():
-                    self.counts[name] = self.counts.get(name, 0) + value
-
 
 def _start(writer: DataStreamWriter, feed: Feed, output: str) -> StreamingQuery:
     writer = writer.option("checkpointLocation", f"{output}/checkpoint")

@@ -2,12 +2,14 @@
 
 from pyspark.sql import DataFrame
 
-from tunnelair.learning.applications import PREDICTION_SCHEMA, history_model, prediction_table
-from tunnelair.learning.models import Model
+from tunnelair.learning import features
+from tunnelair.learning.applications import PREDICTION_SCHEMA, prediction_table
+from tunnelair.learning.models import Model, train
 from tunnelair.sources.feed import Feed
 from tunnelair.streaming.lags import for_each_delivery
 from tunnelair.streaming.runner import StreamJob
 from tunnelair.streaming.sinks import BatchLog
+from tunnelair.workspace import materialize, scratch_space
 
 
 def append_predictions(feed: Feed, output: str, history: DataFrame) -> StreamJob:
@@ -16,7 +18,8 @@ def append_predictions(feed: Feed, output: str, history: DataFrame) -> StreamJob
     if Model.is_saved(spark, model_path):
         model = Model.load(spark, model_path)
     else:
-        model = history_model(history).save(model_path)
+        with scratch_space():
+            model = train(materialize(features.examples(history))).save(model_path)
     predictions = BatchLog(spark, f"{output}/table", PREDICTION_SCHEMA)
 
     def score(examples: DataFrame, batch_id: int) -> None:
