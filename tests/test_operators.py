@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import assert_rows, configured, executed_plan, frame, tuples
 from tunnelair import settings
-from tunnelair.operators import ordering
+from tunnelair.operators import ordering, skew
 from tunnelair.operators.components import with_component
 from tunnelair.operators.fixpoint import settle
 from tunnelair.operators.intervals import with_run_start
@@ -120,6 +120,13 @@ def test_lookup_broadcasts_by_measured_bytes_not_by_rows(spark):
         assert "BroadcastHashJoin" not in plan("long" * 1000)
 
 
+def test_long_sort_keys_give_fewer_marks(hot_rows, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_MARK_BYTES", 500_000)
+    short, long = (HeavyGroups.find(hot_rows, [], F.lit("x" * n)).most_marks for n in (1, 5000))
+    assert short > 1000
+    assert long == pytest.approx(100, abs=40)
+
+
 def test_trailing_day(spark, either_scale):
     rng = random.Random(5)
     steps = [timedelta(hours=hours, seconds=s) for hours in range(0, 96, 2) for s in (-1, 0, 1)]

@@ -48,6 +48,7 @@ class Ensemble:
         return GBTRegressor(maxIter=self.n_trees, lossType="squared", **common)
 
 
+# The two models that the learning job compares.
 FULL_FOREST = Ensemble(FOREST, n_trees=80, depth=10)
 FULL_BOOSTED = Ensemble(BOOSTED, n_trees=50, depth=6)
 

@@ -9,6 +9,8 @@ from tunnelair.operators.ordering import SUM_BEFORE, Ordering
 from tunnelair.workspace import store
 
 TRAIN, TEST = "train", "test"
+
+# The share of the rows that models are trained on, and the size of a sample for quick trials.
 TRAIN_PERCENT = 80
 TRIAL_ROWS = 100_000
 

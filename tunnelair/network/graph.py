@@ -82,8 +82,12 @@ class Network:
         """The stops with the number of stops on the same line: `n_before` them and `n_others`."""
         counted = self.along_lines.accumulate(self._totals, SUM_BEFORE, n_before=F.lit(1))
         counted = self.along_lines.accumulate(counted, SUM_OF_OTHERS, n_others=F.lit(1))
-        is_small = self.max_stops <= settings.block_rows(counted.sparkSession)
-        return counted if is_small else materialize(counted)
+        return self.reusable(counted)
+
+    def reusable(self, rows: DataFrame) -> DataFrame:
+        """`rows`, stored if a line may be long enough to be split, which reads them repeatedly."""
+        is_small = self.max_stops <= settings.block_rows(rows.sparkSession)
+        return rows if is_small else materialize(rows)
 
     def at_stops(self, per_vertex: DataFrame) -> DataFrame:
         """Repeat a vertex's rows for each of its stops, adding `line_id`."""

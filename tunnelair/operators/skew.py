@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tunnelair import settings
@@ -20,9 +20,10 @@ from tunnelair.workspace import store
 MARKS = "_marks"
 _GROUP = "_group"
 
-# However large the input, about this many marks are kept at most. That bounds every list and
-# every broadcast made from them.
-MAX_MARKS = 2_000_000
+# However large the input and however long its keys, the marks are thinned to about this measured
+# size at most. That bounds every list and every broadcast made from them.
+MAX_MARK_BYTES = 64 << 20
+_OVERHEAD_BYTES = 64
 _MARKS_PER_BLOCK = 32
 _BLOCKS_PER_TASK = 4
 
@@ -52,7 +53,7 @@ class HeavyGroups:
         """
         spark = rows.sparkSession
         per_block = min(_MARKS_PER_BLOCK, settings.block_rows(spark))
-        wanted = min(MAX_MARKS, per_block * _BLOCKS_PER_TASK * settings.parallelism(spark))
+        wanted = per_block * _BLOCKS_PER_TASK * settings.parallelism(spark)
         lot = F.rand(SEED) if row_id is None else draw(F.xxhash64(*keys, row_id), "marks")
         sample = (
             rows.where(lot < per_block / settings.block_rows(spark))
@@ -60,11 +61,10 @@ class HeavyGroups:
             .persist()
         )
         try:
-            sizes = sample.groupBy(_GROUP).count()
-            n_sampled, largest = sizes.agg(F.sum("count"), F.max("count")).first()
+            n_sampled, largest, n_bytes = _measure(sample)
             if not n_sampled:
                 return None
-            thinning = min(1.0, wanted / n_sampled)
+            thinning = min(1.0, wanted / n_sampled, MAX_MARK_BYTES / n_bytes)
             if largest * thinning <= per_block:
                 return None
             heavy = store(
@@ -95,6 +95,13 @@ class HeavyGroups:
         return rows.select("*", _group_of(self.keys)).join(groups, _GROUP, how).drop(_GROUP)
 
 
+def _measure(sample: DataFrame) -> Row:
+    """The number of marks, the most that one group has, and the bytes of them all."""
+    size = F.octet_length(F.struct(_GROUP, MARKS).cast("string")) + _OVERHEAD_BYTES
+    groups = sample.groupBy(_GROUP).agg(F.count("*").alias("n"), F.sum(size).alias("bytes"))
+    return groups.agg(F.sum("n"), F.max("n"), F.sum("bytes")).first()
+
+
 def _group_of(keys: Sequence[str]) -> Column:
     """The keys as one value. Joins match it even where keys are null."""
     return (F.struct(*keys) if keys else F.lit(0)).alias(_GROUP)

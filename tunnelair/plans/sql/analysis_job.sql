@@ -12,7 +12,10 @@ SELECT 'rush_hour', rush_hour, 'pm25_avg', avg(pm25) FROM measured GROUP BY rush
 UNION ALL
 SELECT 'corr', measure_a, measure_b, corr FROM measure_correlations
 UNION ALL
-SELECT 'moments', measure, unnest(['mean', 'stddev']), unnest([avg(value), stddev_samp(value)])
-FROM measure_values WHERE measure IN ('pm25', 'co2', 'noise') GROUP BY measure
+SELECT 'moments', unnest(['pm25', 'co2', 'noise']), 'mean', unnest([pm25_mean, co2_mean, noise_mean])
+FROM norms
+UNION ALL
+SELECT 'moments', unnest(['pm25', 'co2', 'noise']), 'stddev', unnest([pm25_sd, co2_sd, noise_sd])
+FROM norms
 UNION ALL
 SELECT 'anomaly', 'pm25', 'count', count(*) FROM measured, norms WHERE pm25 > threshold

@@ -22,8 +22,8 @@ MAX_GAP_SECONDS = 30 * clock.MINUTE
 def keep_incidents(feed: Feed, output: str, max_gap_seconds: int = MAX_GAP_SECONDS) -> StreamJob:
     """Keep a table of incidents, in which a merged incident replaces its pieces."""
     high = clean(feed.as_available()).where(F.col("pm25") >= HIGH_PM25)
-    schema = _pieces(high, max_gap_seconds).schema
-    table = KeyedTable(feed.spark, output, schema, ["station_id", "start_time"], "start_time")
+    schema, keys = _pieces(high, max_gap_seconds).schema, ["station_id", "start_time"]
+    table = KeyedTable(feed.spark, output, schema, keys, "start_time", live=feed.follow)
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
         earliest = clock.to_seconds(F.min("start_time"))

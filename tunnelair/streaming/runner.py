@@ -59,7 +59,7 @@ def upsert_into_table(
     stream: DataFrame, feed: Feed, output: str, keys: Sequence[str], dated_by: str | None = None
 ) -> StreamJob:
     """Keep one row per key of a streaming aggregate, writing only what a trigger changed."""
-    table = KeyedTable(feed.spark, output, stream.schema, keys, dated_by)
+    table = KeyedTable(feed.spark, output, stream.schema, keys, dated_by, live=feed.follow)
     return StreamJob(for_each_batch(stream, feed, output, table.upsert), table.read, table.compact)
 
 

@@ -49,6 +49,9 @@ class KeyedTable:
     `table/`. Every few batches, and at the end of a run, `compact` moves them into `table/`, which
     is plain Parquet. If the table is partitioned by the date of the key column `dated_by`, only
     changed dates are rewritten. A failure at any point leaves `read` correct.
+
+    A `live` table is compacted after every batch, so that other programs find `table/` current
+    while its stream waits for the next file.
     """
 
     def __init__(
@@ -58,10 +61,12 @@ class KeyedTable:
         schema: StructType,
         keys: Sequence[str],
         dated_by: str | None = None,
+        live: bool = False,
     ):
         self._spark, self._schema, self._keys, self._dated_by = spark, schema, list(keys), dated_by
         self._table = Location(spark, f"{path}/table")
         self._changes = Location(spark, f"{path}/changes")
+        self._most_pending = 1 if live else _COMPACT_EVERY
         self._made_here: list[Location] = []
 
     def has(self, batch_id: int) -> bool:
@@ -82,7 +87,7 @@ class KeyedTable:
         if deleted is not None:
             changes = changes.unionByName(deleted.withColumn(_DELETED, F.lit(True)))
         self._write_changes(changes, batch_id)
-        if len(self._state()[1]) >= _COMPACT_EVERY:
+        if len(self._state()[1]) >= self._most_pending:
             self.compact()
 
     def read(self) -> DataFrame:

@@ -36,7 +36,7 @@ def keep_profiles(feed: Feed, output: str, raw_history: DataFrame) -> StreamJob:
     The table keeps the count behind every mean, so it is the only state that the job needs.
     """
     history = _profiles(clean(raw_history), n_feed=F.lit(0).cast("bigint"))
-    table = KeyedTable(feed.spark, output, history.schema, ["station_id"])
+    table = KeyedTable(feed.spark, output, history.schema, ["station_id"], live=feed.follow)
     if not table.has(INITIAL_BATCH):
         table.upsert(history, INITIAL_BATCH)
 
