@@ -2,9 +2,9 @@
 
 import math
 from datetime import datetime
-from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from tests.helpers import assert_rows, frame, tuples
 from tests.messy_tables import ODD_LABELS, reading, text_reading
@@ -47,6 +47,26 @@ def test_a_missing_column_is_named(spark, tmp_path):
         csv_files.read_text_readings(spark, str(tmp_path))
 
 
+@pytest.mark.parametrize("multiline", [False, True])
+def test_a_file_with_another_column_order_is_refused(spark, tmp_path, multiline):
+    (tmp_path / "a.csv").write_text(f"{HEADER}\n{LINE}\n")
+    (tmp_path / "b.csv").write_text(f"{HEADER.lower()}\n{LINE}\n")
+    readings = csv_files.read_typed_readings(spark, str(tmp_path), multiline)
+    assert readings.count() == 2
+    assert_rows(readings.select("pm25"), [(20.5,), (20.5,)])
+
+    (tmp_path / "c.csv").write_text(f"{HEADER.replace('CO2,PM25', 'PM25,CO2')}\n{LINE}\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        csv_files.read_typed_readings(spark, str(tmp_path), multiline).collect()
+
+
+def test_a_table_without_one_of_its_columns_is_refused(spark, tmp_path):
+    incomplete = frame(spark, [reading(1)], READINGS_SCHEMA).drop("pm25")
+    incomplete.write.parquet(str(tmp_path / "readings.parquet"))
+    with pytest.raises(AnalysisException, match="pm25"):
+        tables.readings(spark, str(tmp_path))
+
+
 def test_a_broken_line_costs_only_itself(spark, tmp_path):
     misfits = {
         "logger restarted": "field_count",

@@ -1,19 +1,22 @@
 """How closely the daily PM2.5 of connected stations moves together."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunnelair.functions.measures import compared, pearson
 from tunnelair.network.graph import Network, edges_between
 from tunnelair.operators.components import with_component
 from tunnelair.operators.lookup import Lookup
-from tunnelair.operators.once import computed_once
 from tunnelair.operators.ordering import SUM, Ordering
 from tunnelair.workspace import store
 
+# The dates that a correlation needs, and the correlation that puts two stations in one cluster.
 MIN_COMMON_DAYS = 10
 MIN_LINK_CORRELATION = 0.7
 
+# An edge costs a pass over its days here, so tiles are smaller than those of the plain edge table.
+_TILE_STOPS = 100
+
 
 def weighted_edges(network: Network, min_days: int = MIN_COMMON_DAYS) -> DataFrame:
     """Connected vertices with the correlation `corr` of their daily means over `n_days` dates.
@@ -29,17 +32,19 @@ def weighted_edges(network: Network, min_days: int = MIN_COMMON_DAYS) -> DataFra
         .where(F.size("days") >= min_days)
     )
     stops = Lookup.of(series, ["id"]).join_to(network.placed_stops)
-    edges = edges_between(stops, carried=("days",)).select(
-        "src", "dst", _common_days("src_days", "dst_days").alias("common")
-    )
+    n_parallel_edges = F.count_if(F.col("place") == 0)
     x_varies, y_varies = (compared(F.min(side)) < compared(F.max(side)) for side in "xy")
     return (
-        computed_once(edges, "common")
-        .withColumn("n_days", F.size("common").cast("bigint"))
+        edges_between(stops, carried=("days",), tile_stops=_TILE_STOPS)
+        .select("src", "dst", "dst_days", F.posexplode("src_days").alias("place", "date", "x"))
+        .withColumn("y", F.try_element_at("dst_days", "date"))
+        .withColumn("x", F.when(F.isnotnull("y"), F.col("x")))
+        .groupBy("src", "dst")
+        .agg(
+            (F.count("y") / n_parallel_edges).cast("bigint").alias("n_days"),
+            F.when(x_varies & y_varies, pearson("x", "y")).alias("corr"),
+        )
         .where(F.col("n_days") >= min_days)
-        .select("src", "dst", "n_days", F.inline("common"))
-        .groupBy("src", "dst", "n_days")
-        .agg(F.when(x_varies & y_varies, pearson("x", "y")).alias("corr"))
     )
 
 
@@ -52,9 +57,3 @@ def clusters(
     by_cluster = Ordering.of(members.frame, ["component"], ["id"], members.n_rows)
     sized = by_cluster.accumulate(members.frame, SUM, cluster_size=F.lit(1))
     return sized.withColumnRenamed("component", "cluster")
-
-
-def _common_days(first: str, second: str) -> Column:
-    """The two means (`x`, `y`) of each date that both maps hold."""
-    paired = F.map_zip_with(first, second, lambda _, x, y: F.struct(x.alias("x"), y.alias("y")))
-    return F.filter(F.map_values(paired), lambda day: day["x"].isNotNull() & day["y"].isNotNull())

@@ -4,6 +4,8 @@ Set `multiline` for files whose quoted fields may hold line breaks. Spark cannot
 between tasks, so it suits folders of many files rather than one huge export.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -21,8 +23,9 @@ READ_OPTIONS = {**_DIALECT, "nullValue": "\x00null\x00"}
 def read_csv(
     spark: SparkSession, path: str, schema: StructType, multiline: bool = False
 ) -> DataFrame:
-    """Read files whose columns are those of `schema`, in its order."""
-    return spark.read.schema(schema).options(**READ_OPTIONS, multiLine=multiline).csv(path)
+    """Read files whose columns are those of `schema`, in its order. Other headers are an error."""
+    options = {**READ_OPTIONS, "multiLine": multiline, "enforceSchema": False}
+    return spark.read.schema(schema).options(**options).csv(path)
 
 
 def write_csv(frame: DataFrame, path: str, single_file: bool = False) -> None:
@@ -53,7 +56,12 @@ def read_typed_readings(spark: SparkSession, path: str, multiline: bool = False)
     return rows.select(READING_ID.name, *TYPED_SCHEMA.names)
 
 
-def _schema_by_header(spark: SparkSession, path: str, required, optional=()) -> StructType:
+def _schema_by_header(
+    spark: SparkSession,
+    path: str,
+    required: Sequence[StructField],
+    optional: Sequence[StructField] = (),
+) -> StructType:
     """Arrange the known fields as the header does, whatever its case; other columns are text."""
     header = [name.lower() for name in spark.read.options(**READ_OPTIONS).csv(path).columns]
     missing = [field.name for field in required if field.name not in header]

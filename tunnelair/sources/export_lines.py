@@ -50,16 +50,15 @@ def split_fields(lines: DataFrame) -> DataFrame:
 def scan_typed(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The lines that fit the typed schema, as prepared readings, and the others with a `reason`."""
     parsers = {DoubleType(): parse_decimal, IntegerType(): parse_integer}
-    numbers = {
-        field.name: parsers[field.dataType](F.trim(field.name))
-        for field in TYPED_SCHEMA
-        if field.dataType in parsers
-    }
+    numeric = [field for field in TYPED_SCHEMA if field.dataType in parsers]
+    parsed = [parsers[field.dataType](F.trim(field.name)).alias(field.name) for field in numeric]
+    numbers = {field.name: F.col("numbers")[field.name] for field in numeric}
     misfits = [F.isnotnull(name) & number.isNull() for name, number in numbers.items()]
     reason = F.when(F.col("malformed"), "field_count").when(
         reduce(operator.or_, misfits), "not_a_number"
     )
-    judged = split_fields(lines).withColumn("reason", reason)
+    fields = computed_once(split_fields(lines).withColumn("numbers", F.struct(*parsed)), "numbers")
+    judged = fields.withColumn("reason", reason)
     fitting = judged.where(F.isnull("reason")).withColumns(numbers).select("file_id", *FIELDS)
     return prepared(fitting), judged.where(F.isnotnull("reason")).select(*lines.columns, "reason")
 

@@ -16,22 +16,27 @@ from tunnelair.sources.schemas import (
 
 def readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed readings with a unique `reading_id`."""
-    return spark.read.schema(READINGS_SCHEMA).parquet(f"{data_dir}/readings.parquet")
+    return _read(spark, f"{data_dir}/readings.parquet", READINGS_SCHEMA)
 
 
 def readings_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings as text, before any cleaning."""
-    return spark.read.schema(TEXT_SCHEMA).parquet(f"{data_dir}/readings_raw.parquet")
+    return _read(spark, f"{data_dir}/readings_raw.parquet", TEXT_SCHEMA)
 
 
 def readings_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text readings with a unique `record_id` and the `delivery_no` that brought them."""
-    return spark.read.schema(NUMBERED_FEED_SCHEMA).parquet(f"{data_dir}/readings_feed.parquet")
+    return _read(spark, f"{data_dir}/readings_feed.parquet", NUMBERED_FEED_SCHEMA)
 
 
 def export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unparsed CSV files, one row per `file_id` and `line_no`."""
-    return spark.read.schema(EXPORT_LINES_SCHEMA).parquet(f"{data_dir}/export_lines.parquet")
+    return _read(spark, f"{data_dir}/export_lines.parquet", EXPORT_LINES_SCHEMA)
+
+
+def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The table with the columns and types of `schema`. A missing column is an error."""
+    return spark.read.parquet(path).select(*schema.names).to(schema)
 
 
 def publish(frame: DataFrame, path: str) -> DataFrame:

@@ -3,7 +3,7 @@
 Both tables identify a batch by its number, so each belongs to one stream and its checkpoint.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -122,7 +122,10 @@ class KeyedTable:
             return
         writer = rows.hint("rebalance", _DATE).write.option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").partitionBy(_DATE).parquet(self._table.path)
-        for emptied in replaced_dates and replaced_dates - self._dates(rows):
+        if not replaced_dates:
+            return
+        # A dynamic overwrite leaves out a date whose rows were all deleted.
+        for emptied in replaced_dates - self._dates(rows):
             no_rows = small_table(self._spark, [], self._schema)
             no_rows.write.mode("overwrite").parquet(f"{self._table.path}/{_DATE}={emptied}")
 
@@ -141,12 +144,12 @@ class KeyedTable:
         changes.select(*self._schema.names, stamp, _DELETED).write.parquet(folder.path)
         return folder
 
-    def _read_changes(self, paths) -> DataFrame:
+    def _read_changes(self, paths: Collection[str]) -> DataFrame:
         schema = StructType([*self._schema]).add(_VERSION, "long").add(_DELETED, "boolean")
         changes = self._spark.read.schema(schema).parquet(*paths)
         return changes.withColumn(_DATE, F.to_date(self._dated_by)) if self._dated_by else changes
 
-    def _current(self, pending) -> DataFrame:
+    def _current(self, pending: Collection[str]) -> DataFrame:
         schema = StructType([*self._schema]).add(_DATE, "date") if self._dated_by else self._schema
         table_paths = [self._table.path] if self._table.exists() else []
         table = self._spark.read.schema(schema).parquet(*table_paths)
