@@ -25,7 +25,10 @@ FOREST, BOOSTED = "random_forest", "gbt"
 MIN_BINS, MAX_BINS = 128, 512
 
 # A forest in training keeps about a kilobyte per row.
-_MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 4_000, 1_000_000
+_MAX_ROWS_PER_TASK = 1_000_000
+
+# Merging the histograms of one more task costs about as much as a pass over this many rows.
+_MERGE_COST_ROWS = 15_000
 
 # Memory per task for the histograms of the nodes that one pass over the rows splits.
 _HISTOGRAM_MB = 128
@@ -130,6 +133,7 @@ def training_layout(examples: DataFrame, n_rows: int) -> DataFrame:
     label sends consecutive rows to the same tree nodes, which keeps these in the CPU's cache.
     """
     cores = examples.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(min(cores, n_rows // _MIN_ROWS_PER_TASK), math.ceil(n_rows / _MAX_ROWS_PER_TASK))
+    fastest = min(cores, math.sqrt(n_rows / _MERGE_COST_ROWS))
+    n_tasks = math.ceil(max(fastest, n_rows / _MAX_ROWS_PER_TASK))
     order = (LABEL, "reading_id", "timestamp")
     return examples.repartition(n_tasks, "reading_id").sortWithinPartitions(*order)

@@ -67,7 +67,7 @@ def as_feed(deliveries: DataFrame, numbered: bool = True, few_files: bool = Fals
     first_arrival = int(time.time()) - len(numbers)
     for arrival, number in enumerate(numbers, first_arrival):
         for part in range(n_parts):
-            written, file = staging / f"d={number}/p={part}", inbox / f"{number}-{part}.csv"
+            written, file = staging / f"d={number}/p={part}", inbox / f"{arrival}-{part}.csv"
             names = [name for name in written.names() if name.startswith("part-")]
             if names:
                 (written / names[0]).move_to(file)
