@@ -17,16 +17,18 @@ SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "16k"}
 
 @contextmanager
 def losing_executors(spark):
-    """Drop each shuffle's output once, soon after a task has written some, as a lost host would."""
-    tracker = spark._jsc.sc().env().mapOutputTracker()
-    first_shuffle, lost, done = spark._jsc.sc().newShuffleId() + 1, set(), threading.Event()
+    """Report the host and its shuffle output lost, once per shuffle that has begun to write."""
+    context = spark._jsc.sc()
+    tracker = context.env().mapOutputTracker()
+    host = context.env().blockManager().blockManagerId().host()
+    first_shuffle, lost, done = context.newShuffleId() + 1, set(), threading.Event()
 
     def lose_outputs():
         newest = first_shuffle
         while not done.wait(0.002):
             for shuffle in set(range(max(first_shuffle, newest - 4), newest + 8)) - lost:
                 if tracker.getNumAvailableOutputs(shuffle):
-                    tracker.unregisterAllMapAndMergeOutput(shuffle)
+                    context.dagScheduler().workerRemoved("worker", host, "lost for the test")
                     lost.add(shuffle)
                     newest = max(newest, shuffle)
 

@@ -87,6 +87,18 @@ def test_etl_reports_and_replaces_its_export(run, output):
     assert len(lines) == N_GOOD + 1
 
 
+def test_an_interrupted_export_is_replaced_but_other_files_are_not(run, output):
+    cleaned = output / "cleaned"
+    (cleaned / "_temporary").mkdir(parents=True)
+    (cleaned / "part-00000.csv").write_text("half written")
+    (cleaned / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        run("etl")
+    (cleaned / "notes.txt").rename(output / "notes.txt")
+    run("etl")
+    assert not (cleaned / "part-00000.csv").exists()
+
+
 @pytest.mark.parametrize("n_rows", [0, 2])
 def test_etl_counts_rows_when_none_is_left(spark, tmp_path, output, n_rows):
     source = write_source(tmp_path / "junk", [text_reading(time="junk")] * n_rows)

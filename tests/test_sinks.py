@@ -6,7 +6,7 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql.types import StructType
 
-from tests.helpers import assert_rows, frame
+from tests.helpers import assert_rows, configured, frame
 from tunnelair.sources.files import Location
 from tunnelair.streaming import sinks
 from tunnelair.streaming.sinks import BatchLog, KeyedTable
@@ -36,6 +36,12 @@ def test_a_log_keeps_one_copy_of_each_finished_batch(spark, tmp_path, rows):
     assert log.has(1) and not log.has(2)
 
 
+def test_batches_count_where_the_cluster_writes_no_success_files(spark, rows, open_table):
+    with configured(spark, {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}):
+        open_table().upsert(rows(("a", MONDAY, 1)), 0)
+    assert_rows(open_table().read(), [("a", MONDAY, 1)])
+
+
 @pytest.mark.parametrize("dated_by", ["start", None])
 def test_upserts_deletes_and_null_keys(spark, tmp_path, rows, open_table, dated_by):
     table = open_table(dated_by)

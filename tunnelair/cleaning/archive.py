@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tunnelair.cleaning.rules import export_rows
-from tunnelair.sources.files import Location
+from tunnelair.sources.files import Location, require_replaceable
 from tunnelair.sources.schemas import TEXT_SCHEMA
 from tunnelair.sources.tables import small_table
 
@@ -16,6 +16,7 @@ HISTORY = "history"
 def export_by_date(raw: DataFrame, output: str) -> DataFrame:
     """Replace `cleaned_by_date/` in `output` with the clean rows of `raw`; check and return it."""
     rows, written, path = export_rows(raw), Observation(), f"{output}/cleaned_by_date"
+    require_replaceable(raw.sparkSession, path)
     counted = _balanced(rows).observe(written, F.count("*").alias("n_rows"))
     writer = counted.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy("date").parquet(path)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tunnelair.sources.files import require_replaceable
 from tunnelair.sources.schemas import READING_ID, TEXT_SCHEMA, TYPED_SCHEMA
 
 _DIALECT = {"header": True, "escape": '"', "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
@@ -33,6 +34,7 @@ def write_csv(frame: DataFrame, path: str, single_file: bool = False) -> None:
 
     With `single_file` the rows are still computed in parallel, but one task writes them all.
     """
+    require_replaceable(frame.sparkSession, path)
     parts = frame.repartition(1) if single_file else frame
     parts.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
 

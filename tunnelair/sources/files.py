@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
+_WRITTEN_BY_SPARK = re.compile(r"part-|\..*\.crc$|_temporary$|\.spark-staging-|\w+=")
+
 
 class Location:
     """A path on the Hadoop file system that its scheme selects: local, HDFS or an object store."""
@@ -68,3 +72,13 @@ def require_apart(spark: SparkSession, source: str, output: str) -> None:
     inputs, outputs = Location(spark, source), Location(spark, output)
     if outputs.contains(inputs) or inputs.contains(outputs):
         raise ValueError(f"The input {source} and the output {output} must not overlap")
+
+
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse to write over anything but a table, or what an interrupted write left of one."""
+    folder = Location(spark, path)
+    if folder.is_complete():
+        return
+    for name in folder.names():
+        if not _WRITTEN_BY_SPARK.match(name):
+            raise FileExistsError(f"{path} holds {name}, which is not part of a table")

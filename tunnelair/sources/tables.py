@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from tunnelair.sources.files import require_replaceable
 from tunnelair.sources.schemas import (
     EXPORT_LINES_SCHEMA,
     NUMBERED_FEED_SCHEMA,
@@ -13,6 +14,9 @@ from tunnelair.sources.schemas import (
     TEXT_SCHEMA,
 )
 
+# Streams tell a finished table by its _SUCCESS file, which some clusters leave out by default.
+_MARK_COMPLETE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 def readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed readings with a unique `reading_id`."""
@@ -41,7 +45,8 @@ def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 def publish(frame: DataFrame, path: str) -> DataFrame:
     """Write `frame` as the table at `path`, in place of an earlier one, and return that table."""
-    frame.write.mode("overwrite").parquet(path)
+    require_replaceable(frame.sparkSession, path)
+    frame.write.mode("overwrite").option(_MARK_COMPLETE, True).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tunnelair.sources.files import Location
-from tunnelair.sources.tables import small_table
+from tunnelair.sources.tables import publish, small_table
 
 # Rows that are in a keyed table before its stream starts count as this batch.
 INITIAL_BATCH = -1
@@ -33,7 +33,7 @@ class BatchLog:
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """A batch that comes again replaces its own folder."""
-        rows.write.mode("overwrite").parquet(f"{self._folder.path}/batch={batch_id}")
+        publish(rows, f"{self._folder.path}/batch={batch_id}")
 
     def read(self) -> DataFrame:
         batches = [self._folder / name for name in self._folder.names()]
@@ -118,7 +118,7 @@ class KeyedTable:
 
     def _overwrite(self, rows: DataFrame, replaced_dates: set) -> None:
         if not self._dated_by:
-            rows.write.mode("overwrite").parquet(self._table.path)
+            publish(rows, self._table.path)
             return
         writer = rows.hint("rebalance", _DATE).write.option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").partitionBy(_DATE).parquet(self._table.path)
@@ -127,7 +127,7 @@ class KeyedTable:
         # A dynamic overwrite leaves out a date whose rows were all deleted.
         for emptied in replaced_dates - self._dates(rows):
             no_rows = small_table(self._spark, [], self._schema)
-            no_rows.write.mode("overwrite").parquet(f"{self._table.path}/{_DATE}={emptied}")
+            publish(no_rows, f"{self._table.path}/{_DATE}={emptied}")
 
     def _state(self) -> tuple[int, dict[str, int]]:
         """The newest batch in `table/`, and the batch of each finished change folder after it."""
@@ -141,7 +141,7 @@ class KeyedTable:
         folder = self._changes / f"{version}_{uuid4().hex}"
         stamp = F.lit(version).cast("bigint").alias(_VERSION)
         self._made_here.append(folder)
-        changes.select(*self._schema.names, stamp, _DELETED).write.parquet(folder.path)
+        publish(changes.select(*self._schema.names, stamp, _DELETED), folder.path)
         return folder
 
     def _read_changes(self, paths: Collection[str]) -> DataFrame:
