@@ -48,24 +48,33 @@ class Lookup:
     def join_to(
         self, rows: DataFrame, how: str = "inner", same_keys: DataFrame | None = None
     ) -> DataFrame:
-        """Inner or left join of distinct `rows` with this table.
-
-        The table is broadcast if it is small enough. Otherwise both sides are shuffled, the rows
-        of each heavy key are spread over several tasks, and its table rows are copied to each.
-        Heavy keys are sought in `same_keys`, if that holds the keys of `rows` at less cost.
-        """
-        keys = list(self.keys)
+        """Join distinct `rows` with this table: by broadcast if it is small, else salted."""
         if self.fits_broadcast:
-            return rows.join(F.broadcast(self.frame), keys, how)
-        heavy = HeavyGroups.find(rows if same_keys is None else same_keys, keys)
-        if heavy is None:
-            return rows.join(self.frame.hint("merge"), keys, how)
-
-        def salted(side: DataFrame, salt: Column) -> DataFrame:
-            sliced = heavy.attach(side, _SLICES, F.ceil(F.size(MARKS) / heavy.marks_per_block))
-            return sliced.select(*side.columns, salt.alias(_SALT))
-
-        slices = F.coalesce(_SLICES, F.lit(1))
-        spread = salted(rows, F.pmod(F.xxhash64(*rows.columns), slices))
-        copied = salted(self.frame, F.explode(F.sequence(F.lit(0), slices - 1)))
-        return spread.join(copied.hint("merge"), [*keys, _SALT], how).drop(_SALT)
+            return rows.join(F.broadcast(self.frame), list(self.keys), how)
+        return salted_join(rows, self.frame, self.keys, how, same_keys)
+
+
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    same_keys: DataFrame | None = None,
+) -> DataFrame:
+    """Inner, left, semi or anti merge join of distinct `rows` with a table of few rows per key.
+
+    The rows of each heavy key are spread over several tasks, and its table rows are copied to each.
+    Heavy keys are sought in `same_keys`, if that holds the keys of `rows` at less cost.
+    """
+    heavy = HeavyGroups.find(rows if same_keys is None else same_keys, keys)
+    if heavy is None:
+        return rows.join(table.hint("merge"), list(keys), how)
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        sliced = heavy.attach(side, _SLICES, F.ceil(F.size(MARKS) / heavy.marks_per_block))
+        return sliced.select(*side.columns, salt.alias(_SALT))
+
+    slices = F.coalesce(_SLICES, F.lit(1))
+    spread = salted(rows, F.pmod(F.xxhash64(*rows.columns), slices))
+    copied = salted(table, F.explode(F.sequence(F.lit(0), slices - 1)))
+    return spread.join(copied.hint("merge"), [*keys, _SALT], how).drop(_SALT)

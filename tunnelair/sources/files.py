@@ -36,7 +36,7 @@ class Location:
 
     def contains(self, other: Location) -> bool:
         """Whether `other` is this path or lies below it."""
-        return f"{other._qualified()}/".startswith(f"{self._qualified()}/")
+        return f"{other.qualified()}/".startswith(f"{self.qualified()}/")
 
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
@@ -63,7 +63,8 @@ class Location:
         """Only for folders that this process made itself."""
         self._files.deleteOnExit(self._path)
 
-    def _qualified(self) -> str:
+    def qualified(self) -> str:
+        """The absolute path with its scheme."""
         return self._files.makeQualified(self._path).toString()
 
 

@@ -15,7 +15,7 @@ from tunnelair.sources.schemas import (
 )
 
 # Streams tell a finished table by its _SUCCESS file, which some clusters leave out by default.
-_MARK_COMPLETE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+MARK_COMPLETE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 def readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 def publish(frame: DataFrame, path: str) -> DataFrame:
     """Write `frame` as the table at `path`, in place of an earlier one, and return that table."""
     require_replaceable(frame.sparkSession, path)
-    frame.write.mode("overwrite").option(_MARK_COMPLETE, True).parquet(path)
+    frame.write.mode("overwrite").option(MARK_COMPLETE, True).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
