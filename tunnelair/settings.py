@@ -1,5 +1,8 @@
 """Size limits of the library. They are ordinary Spark settings, so `--conf` changes them."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 BLOCK_ROWS = "spark.tunnelair.blockRows"
@@ -20,3 +23,20 @@ def parallelism(spark: SparkSession) -> int:
     """Number of tasks over which the session spreads a shuffle."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+
+
+@contextmanager
+def overridden(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Give the session these settings inside the block, and its own again afterwards."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    changed = [key for key in values if before[key] != values[key]]
+    for key in changed:
+        spark.conf.set(key, values[key])
+    try:
+        yield
+    finally:
+        for key in changed:
+            if before[key] is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, before[key])

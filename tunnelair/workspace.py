@@ -7,7 +7,7 @@ the next step how large it is. Each process works in a folder of its own, which
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any
@@ -20,6 +20,7 @@ from tunnelair import settings
 from tunnelair.sources.files import Location
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _RUN_FOLDER = f"tunnelair-{uuid4().hex}"
 _scratch: ContextVar[list[Location] | None] = ContextVar("scratch", default=None)
@@ -88,6 +89,15 @@ def scratch_space() -> Iterator[None]:
             folder.remove()
 
 
+def prompt_shuffle_cleanup(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have Spark free each action's shuffle files as soon as that action ends.
+
+    They otherwise stay until the driver collects its garbage, so those of an iteration pile up.
+    Use it around steps that store their results and so never read an earlier step's shuffle.
+    """
+    return settings.overridden(spark, {_SHUFFLE_CLEANUP: "true"})
+
+
 def _checkpoint_folder(spark: SparkSession) -> str:
     """The folder that the session names. MLlib cuts its own lineage there too."""
     context = spark.sparkContext
