@@ -21,10 +21,20 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def whole_text() -> Column:
+    """The `text`, in which null has become empty."""
+    return F.coalesce(F.col("text").cast("string"), F.lit(""))
+
+
 def texts(docs: DataFrame, *more: Column) -> DataFrame:
-    """Only `doc_id` and `text`, in which null has become empty, and the `more` columns."""
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), *more)
+    """Only `doc_id`, the `whole_text` and the `more` columns, so that no other name can clash."""
+    doc_id = F.col("doc_id").cast("long")
+    return docs.select(doc_id.alias("doc_id"), whole_text().alias("text"), *more)
+
+
+def row_key() -> Column:
+    """Tells rows apart even where ids are missing or repeated, unless their texts are equal too."""
+    return F.struct(F.col("doc_id").alias("doc_id"), F.xxhash64(whole_text()).alias("text_hash"))
 
 
 def in_fold(n_folds: int, fold: int) -> Column:

@@ -45,7 +45,7 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 10, n_batches: int =
     """
     spark = docs.sparkSession
     path = new_folder(spark, "lines")
-    hashed = hashed_lines(docs).withColumn("batch_no", F.pmod(F.xxhash64("doc_id"), n_batches))
+    hashed = hashed_lines(docs).withColumn("batch_no", F.pmod(F.xxhash64("key.doc_id"), n_batches))
     hashed.write.partitionBy("batch_no").parquet(path)
     lines = spark.read.schema(hashed.schema).parquet(path)
     index = LineIndex(spark, new_folder(spark, "line-runs"), min_documents)
@@ -58,12 +58,12 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 10, n_batches: int =
 
 
 def hashed_lines(docs: DataFrame) -> DataFrame:
-    """One row per line: `doc_id`, `text_hash`, `line_no`, and a `line_hash` unless it is blank."""
-    lines = corpus.texts(docs).withColumn("text_hash", F.xxhash64("text"))
-    lines = lines.select("doc_id", "text_hash", F.posexplode(_lines()).alias("line_no", "line"))
+    """One row per line: its document's `key`, `line_no`, and a `line_hash` unless it is blank."""
+    keyed = docs.select(corpus.row_key().alias("key"), "text")
+    lines = keyed.select("key", F.posexplode(_lines()).alias("line_no", "line"))
     stripped = lines.withColumn("line", F.btrim("line", F.lit(WHITE_SPACE)))
     line_hash = F.when(F.col("line") != "", F.unhex(F.md5(_ascii_lower(F.col("line")))))
-    return stripped.select("doc_id", "text_hash", "line_no", line_hash.alias("line_hash"))
+    return stripped.select("key", "line_no", line_hash.alias("line_hash"))
 
 
 class Run(NamedTuple):
@@ -129,7 +129,7 @@ class LineIndex:
         if batch_no > expected:
             raise ValueError(f"Batch {expected} must come before batch {batch_no}")
         if batch_no == expected:
-            uses = lines.where("line_hash IS NOT NULL").select("line_hash", "doc_id").distinct()
+            uses = lines.where("line_hash IS NOT NULL").select("line_hash", "key.doc_id").distinct()
             counts = uses.groupBy("line_hash").agg(F.count("*").alias("n_documents"))
             for run in runs:
                 known = self._common(self._read(run))
@@ -143,12 +143,9 @@ class LineIndex:
         rare = salted_join(lines.where("line_hash IS NOT NULL"), common, ["line_hash"], "left_anti")
         staying = (
             rare.unionByName(lines.where("line_hash IS NULL"))
-            .groupBy(F.struct("doc_id", "text_hash").alias("key"))
+            .groupBy("key")
             .agg(F.sort_array(F.collect_set("line_no")).alias("fact"))
         )
-        key = F.struct(
-            F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(_text()).alias("text_hash")
-        )
         numbers, split = corpus.spare_name(), corpus.spare_name()
         kept = F.coalesce(numbers, F.array().cast("array<int>"))
         rebuilt = {
@@ -156,7 +153,7 @@ class LineIndex:
             "n_lines": F.size(split).cast("long"),
             "n_dropped": (F.size(split) - F.size(kept)).cast("long"),
         }
-        marked = corpus.attach(docs, key, staying, numbers).withColumn(split, _lines())
+        marked = corpus.attach(docs, corpus.row_key(), staying, numbers).withColumn(split, _lines())
         return marked.withColumns(rebuilt).drop(numbers, split)
 
     def _compact(self) -> None:
@@ -211,12 +208,8 @@ class LineIndex:
             self.spark.sql(f"DROP TABLE IF EXISTS {table}")
 
 
-def _text() -> Column:
-    return F.coalesce(F.col("text").cast("string"), F.lit(""))
-
-
 def _lines() -> Column:
-    return F.split(_text(), "\n")
+    return F.split(corpus.whole_text(), "\n")
 
 
 def _ascii_lower(line: Column) -> Column:

@@ -3,11 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunnelair.llm import corpus, html_text, line_dedup, packing, simhash
+from tunnelair.llm import (
+    corpus,
+    html_text,
+    language,
+    line_dedup,
+    nearest,
+    packing,
+    perplexity,
+    sentence_pieces,
+    simhash,
+    surrogates,
+)
 
 SEQUENCE_TOKENS = 4096
 END_ID = 1
 PACKING_VOCABULARY = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def simhash_components(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -17,6 +29,19 @@ def simhash_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def document_perplexity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's probability under a language model of six sevenths of the corpus."""
+    held_out = corpus.in_fold(7, 2)
+    scores = perplexity.score_documents(corpus.table(spark, sf_dir, "documents"), ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def surrogate_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's text with surrogates in place of personal data and credentials."""
+    docs = corpus.table(spark, sf_dir, "documents").select("doc_id", "text")
+    return surrogates.replace_personal_data(docs, surrogates.session_key(spark))
+
+
 def common_line_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is left of every document without the lines that ten or more documents share."""
     docs = corpus.table(spark, sf_dir, "documents")
@@ -31,9 +56,34 @@ def page_articles(spark: SparkSession, sf_dir: str) -> DataFrame:
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's language, as learned from the labels of three quarters of the corpus."""
+    docs, held_out = corpus.table(spark, sf_dir, "documents"), corpus.in_fold(4, 2)
+    identified = language.with_language(docs, language.learn_profiles(docs.where(~held_out)))
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five nearest of all embeddings for each one whose id is divisible by fifty."""
+    vectors = corpus.table(spark, sf_dir, "embeddings")
+    return nearest.search(nearest.build_index(vectors), vectors.where("vec_id % 50 = 0"), k=5)
+
+
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The place of every document's tokens in training sequences of 4,096."""
     docs = corpus.table(spark, sf_dir, "documents")
     vocabulary = corpus.tokenizer_file(PACKING_VOCABULARY)
     pieces = packing.token_pieces(docs, vocabulary, END_ID, SEQUENCE_TOKENS)
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def sentence_piece_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's SentencePiece ids, and whether they decode to its text again."""
+    model = sentence_pieces.load_model(corpus.tokenizer_file(PIECE_MODEL))
+    docs = corpus.texts(corpus.table(spark, sf_dir, "documents"))
+    return docs.withColumn("ids", sentence_pieces.encode("text", model)).select(
+        "doc_id",
+        "ids",
+        F.size("ids").cast("long").alias("n_tokens"),
+        (sentence_pieces.decode("ids", model) == F.col("text")).alias("round_trips"),
+    )
