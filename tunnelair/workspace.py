@@ -10,6 +10,7 @@ from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Any
 from uuid import uuid4
 
@@ -28,24 +29,30 @@ _scratch: ContextVar[list[Location] | None] = ContextVar("scratch", default=None
 
 @dataclass(frozen=True)
 class Stored:
-    """A table written by `store`, with what was measured while writing it."""
+    """A table written by `store`, with what was measured while writing it.
 
-    frame: DataFrame
+    `in_parts` reads it in as many tasks as its files allow, which suits rows that are large or
+    that each stand for much work.
+    """
+
+    in_parts: DataFrame
     n_rows: int
     metrics: dict[str, Any]
     folder: Location
 
+    @cached_property
+    def frame(self) -> DataFrame:
+        """The rows. At most one block of them is one partition, on which no step needs a shuffle."""
+        is_small = self.n_rows <= settings.block_rows(self.in_parts.sparkSession)
+        return self.in_parts.coalesce(1) if is_small else self.in_parts
+
     def discard(self) -> None:
         """Free the table's files. Nothing derived from `frame` may be evaluated afterwards."""
         self.folder.remove()
 
 
 def store(frame: DataFrame, **metrics: Column) -> Stored:
-    """Write `frame` to the workspace, taking its row count and the named aggregates on the way.
-
-    A table of at most one block is read back as a single partition, so later steps on it need
-    no shuffle.
-    """
+    """Write `frame` to the workspace, taking its row count and the named aggregates on the way."""
     spark = frame.sparkSession
     path = new_folder(spark, "table")
     observation = Observation()
@@ -54,8 +61,6 @@ def store(frame: DataFrame, **metrics: Column) -> Stored:
     measured = dict(observation.get)
     n_rows = measured.pop("n_rows")
     written = spark.read.schema(frame.schema).parquet(path)
-    if n_rows <= settings.block_rows(spark):
-        written = written.coalesce(1)
     return Stored(written, n_rows, measured, Location(spark, path))
 
 
