@@ -1,6 +1,7 @@
 """Running queries and their SQL statements, and comparing the results."""
 
 import math
+import threading
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
@@ -41,6 +42,33 @@ def configured(spark, values):
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def losing_executors(spark):
+    """Report the host and its shuffle output lost, once per shuffle that has begun to write."""
+    context = spark._jsc.sc()
+    tracker = context.env().mapOutputTracker()
+    host = context.env().blockManager().blockManagerId().host()
+    first_shuffle, lost, done = context.newShuffleId() + 1, set(), threading.Event()
+
+    def lose_outputs():
+        newest = first_shuffle
+        while not done.wait(0.002):
+            for shuffle in set(range(max(first_shuffle, newest - 4), newest + 8)) - lost:
+                if tracker.getNumAvailableOutputs(shuffle):
+                    context.dagScheduler().workerRemoved("worker", host, "lost for the test")
+                    lost.add(shuffle)
+                    newest = max(newest, shuffle)
+
+    thread = threading.Thread(target=lose_outputs)
+    thread.start()
+    try:
+        yield
+    finally:
+        done.set()
+        thread.join()
+    assert lost, "No shuffle output was lost"
+
+
 @contextmanager
 def started_queries(spark, data_dir, names):
     """Each query's future result as an Arrow table. On small tables one alone leaves cores idle."""

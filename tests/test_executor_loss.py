@@ -1,11 +1,16 @@
 """Results and counts stay exact when finished tasks have to run again."""
 
-import threading
-from contextlib import contextmanager
-
 import pytest
 
-from tests.helpers import QUERIES, assert_rows, assert_table, configured, defined_result, tuples
+from tests.helpers import (
+    QUERIES,
+    assert_rows,
+    assert_table,
+    configured,
+    defined_result,
+    losing_executors,
+    tuples,
+)
 from tunnelair.learning import features
 from tunnelair.learning.models import FOREST, Ensemble, train
 from tunnelair.plans.jobs import run_job
@@ -15,33 +20,6 @@ from tunnelair.workspace import materialize
 SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "16k"}
 
 
-@contextmanager
-def losing_executors(spark):
-    """Report the host and its shuffle output lost, once per shuffle that has begun to write."""
-    context = spark._jsc.sc()
-    tracker = context.env().mapOutputTracker()
-    host = context.env().blockManager().blockManagerId().host()
-    first_shuffle, lost, done = context.newShuffleId() + 1, set(), threading.Event()
-
-    def lose_outputs():
-        newest = first_shuffle
-        while not done.wait(0.002):
-            for shuffle in set(range(max(first_shuffle, newest - 4), newest + 8)) - lost:
-                if tracker.getNumAvailableOutputs(shuffle):
-                    context.dagScheduler().workerRemoved("worker", host, "lost for the test")
-                    lost.add(shuffle)
-                    newest = max(newest, shuffle)
-
-    thread = threading.Thread(target=lose_outputs)
-    thread.start()
-    try:
-        yield
-    finally:
-        done.set()
-        thread.join()
-    assert lost, "No shuffle output was lost"
-
-
 @pytest.mark.parametrize("job", ["etl", "streaming"])
 def test_jobs_count_each_row_once(spark, medium_tables, tmp_path, job):
     if job == "etl":
