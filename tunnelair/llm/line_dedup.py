@@ -29,6 +29,7 @@ from tunnelair.sources.tables import MARK_COMPLETE
 from tunnelair.workspace import materialize, new_folder
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
+_RUN_COLUMNS = "line_hash binary, n_documents long"
 _RUN_NAME = re.compile(r"batches-(\d+)-(\d+)-level-(\d+)-buckets-(\d+)-common-at-(\d+)")
 
 
@@ -139,8 +140,9 @@ class LineIndex:
 
     def without_common_lines(self, docs: DataFrame, lines: DataFrame) -> DataFrame:
         """`docs`, whose `hashed_lines` have been added, as `drop_common_lines` returns them."""
-        common = materialize(self._common(self._merged(self.runs())))
-        rare = salted_join(lines.where("line_hash IS NOT NULL"), common, ["line_hash"], "left_anti")
+        keyed = lines.where("line_hash IS NOT NULL")
+        common = materialize(self._common(self._counts_for(keyed)))
+        rare = salted_join(keyed, common, ["line_hash"], "left_anti")
         staying = (
             rare.unionByName(lines.where("line_hash IS NULL"))
             .groupBy("key")
@@ -169,8 +171,22 @@ class LineIndex:
     def _common(self, counts: DataFrame) -> DataFrame:
         return counts.where(F.col("n_documents") >= self.min_documents).select("line_hash")
 
+    def _counts_for(self, lines: DataFrame) -> DataFrame:
+        """The documents that all runs together count for each of these lines."""
+        runs = self.runs()
+        if len(runs) == 1:
+            return self._read(runs[0])
+        counts = lines.select("line_hash").distinct().withColumn("so_far", F.lit(0))
+        for run in runs:
+            counts = counts.join(self._read(run).hint("merge"), "line_hash", "left").select(
+                "line_hash", (F.col("so_far") + F.zeroifnull("n_documents")).alias("so_far")
+            )
+        return counts.withColumnRenamed("so_far", "n_documents")
+
     def _merged(self, runs: list[Run]) -> DataFrame:
-        counts = reduce(DataFrame.union, map(self._read, runs))
+        # Read as plain files: Spark 4.1 takes a union of bucketed scans to be bucketed itself, and
+        # would add up each run apart from the others.
+        counts = self.spark.read.schema(_RUN_COLUMNS).parquet(*map(self._path, runs))
         return counts.groupBy("line_hash").agg(F.sum("n_documents").alias("n_documents"))
 
     def _write(self, counts: DataFrame, first_batch: int, last_batch: int, level: int) -> None:
@@ -189,7 +205,7 @@ class LineIndex:
         location = self._path(run).replace("\\", "\\\\").replace("'", "\\'")
         with self._catalog_entry() as table:
             self.spark.sql(
-                f"CREATE TABLE {table} (line_hash binary, n_documents long) USING parquet "
+                f"CREATE TABLE {table} ({_RUN_COLUMNS}) USING parquet "
                 f"CLUSTERED BY (line_hash) SORTED BY (line_hash) INTO {run.n_buckets} BUCKETS "
                 f"LOCATION '{location}'"
             )

@@ -21,6 +21,29 @@ END_ID = 1
 PACKING_VOCABULARY = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 
+# What `common_line_removal` returns, stated in plain SQL (DuckDB dialect).
+COMMON_LINE_REMOVAL_SQL = r"""
+WITH lines AS (
+    SELECT doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS line_no
+    FROM (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS parts FROM documents)
+),
+keyed AS (
+    SELECT *, translate(
+        regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g'),
+        'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'
+    ) AS key
+    FROM lines
+),
+judged AS (
+    SELECT *, key != '' AND count(DISTINCT doc_id) OVER (PARTITION BY key) >= 10 AS is_common
+    FROM keyed
+)
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (is_common) AS n_dropped,
+       sha256(coalesce(string_agg(line, chr(10) ORDER BY line_no) FILTER (NOT is_common), ''))
+           AS kept_sha256
+FROM judged GROUP BY doc_id
+"""
+
 
 def simhash_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's SimHash and the smallest id that it is a near copy of, however remotely."""
