@@ -17,6 +17,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -248,13 +249,14 @@ def _select(elements: list[_Element]) -> None:
     """Mark the content: the densest part of every element that the threshold lets the walk reach.
 
     A paragraph or list is not an article by itself, so the heart is the container around it. Where
-    the heart lies in an `article` element, that element says how far the content goes. Lists of
-    links below the threshold are left out even there.
+    an `article` element holds the heart, or most of the prose, it says how far the content goes.
+    Lists of links below the threshold are left out even there.
     """
     body = elements[0]
     heart = next(e for e in body.densest.path() if e.tag in _CONTAINERS or e is body)
     threshold = min(element.density for element in heart.path())
-    if (article := next((e for e in heart.path() if e.tag == "article"), None)) is not None:
+    dominant = (e for e in elements if 2 * e.chars > body.chars - body.link_chars)
+    if article := next((e for e in chain(heart.path(), dominant) if e.tag == "article"), None):
         content = {article}
     else:
         reached = {None}
