@@ -83,8 +83,8 @@ class Process:
         mean = weight * -np.expm1(self.discount * log_rest) / self.discount
         narrowing = customers / (1 + (1 - self.discount) * np.expm1(-log_rest))
         beyond_first = mean * (1 - 1 / customers)
-        trials = np.ceil(np.clip(mean * beyond_first / narrowing, np.maximum(beyond_first, 1), 1e15))
-        return np.minimum(1 + rng.binomial(trials.astype(np.int64), beyond_first / trials), customers)
+        trials = np.maximum(np.rint(beyond_first * np.minimum(mean / narrowing, 1e6)), 1)
+        return 1 + rng.binomial(trials.astype(np.int64), np.minimum(beyond_first / trials, 1))
 
     @cached_property
     def _log_stirling(self) -> np.ndarray:
