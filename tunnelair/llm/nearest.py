@@ -119,7 +119,7 @@ def build_index(vectors: DataFrame, min_bits: int = 128, seed: int = 42) -> Inde
 
     schema = StructType([*usable.schema, *StructType.fromDDL(_CODE_COLUMNS)])
     stored = store(usable.mapInArrow(encode, schema), n_values=F.sum("dimensions"))
-    return Index(stored.frame, stored.metrics["n_values"] or 0, quantisers)
+    return Index(stored.in_parts, stored.metrics["n_values"] or 0, quantisers)
 
 
 def search(
@@ -155,7 +155,7 @@ def search(
         return pa.concat_tables(found)
 
     tile = ("dimensions", "query_block", "index_block")
-    query_side = asked.frame.withColumn("query_block", own_block(n_query_blocks))
+    query_side = asked.in_parts.withColumn("query_block", own_block(n_query_blocks))
     index_side = index.table.withColumn("index_block", own_block(n_index_blocks))
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
