@@ -72,8 +72,8 @@ def test_references_white_space_and_unclosed_tags():
 
 
 def test_of_equally_dense_articles_the_first_is_taken():
-    page = "".join(f"<article>{f'<p>{word}' * 8}</article>" for word in ("abc", "xyz"))
-    assert main_text(page) == "\n\n".join(["abc"] * 8)
+    page = "".join(f"<article>{f'<p>{text}' * 8}</article>" for text in (FIRST, FIRST[::-1]))
+    assert main_text(page) == "\n\n".join([FIRST] * 8)
 
 
 def test_a_short_article_is_told_from_a_nameless_notice_beside_it():
