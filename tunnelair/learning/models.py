@@ -6,23 +6,27 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import Bucketizer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 
 from tunnelair.concurrency import map_concurrently, run_concurrently
-from tunnelair.functions.draws import SEED
-from tunnelair.learning.features import FEATURES, LABEL
+from tunnelair.functions.draws import SEED, draw
+from tunnelair.learning.features import CALENDAR, FEATURES, FLAGS, INDEXES, LABEL
 from tunnelair.learning.vocabulary import Vocabulary
 from tunnelair.sources.files import Location
 
 FOREST, BOOSTED = "random_forest", "gbt"
 
-# Trees need one bin per label to split on a category, so bins rise from MIN_BINS as needed. A
-# category with more than MAX_BINS labels is split by ranges of its index instead, which keeps
-# training memory and model size independent of the number of stations.
-MIN_BINS, MAX_BINS = 128, 512
+# A tree needs one bin per label to split on a category, and MLlib has one limit for all features.
+# Measures are therefore cut into this many bins beforehand, so only the categories' bins can grow.
+MEASURE_BINS = 128
+_BINNED = "_bin"
+
+# The rows from which the bins' edges are taken: as many as MLlib itself would draw for them.
+_EDGE_SAMPLE_ROWS = MEASURE_BINS**2
 
 # A forest in training keeps about a kilobyte per row.
 _MAX_ROWS_PER_TASK = 1_000_000
@@ -73,8 +77,9 @@ class Model:
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the error reduction achieved by the splits."""
-        assembler, trees = self.stages.stages
-        return dict(zip(assembler.getInputCols(), trees.featureImportances.toArray().tolist()))
+        _, assembler, trees = self.stages.stages
+        names = (name.removesuffix(_BINNED) for name in assembler.getInputCols())
+        return dict(zip(names, trees.featureImportances.toArray().tolist()))
 
     def save(self, path: str) -> Model:
         """Write the model below `path`. The copy returned needs nothing from the workspace."""
@@ -104,25 +109,50 @@ def train_each(
 ) -> list[Model]:
     """Fit several models side by side, on the same rows and with the same vocabulary."""
     spark = examples.sparkSession
-    n_rows, vocabulary = run_concurrently(spark, examples.count, lambda: Vocabulary.learn(examples))
-    if not n_rows:
-        raise ValueError("There are no rows to train on")
+    measures = [name for name in features if name not in (*CALENDAR, *FLAGS, *INDEXES)]
+    n_rows, vocabulary, binner = run_concurrently(
+        spark,
+        examples.count,
+        lambda: Vocabulary.learn(examples),
+        lambda: _quantile_binner(examples, measures),
+    )
+    # MLlib allows no more bins than rows. Unseen labels are then scored without a bin of their own.
     arities = {
-        f"{category}_idx": n_labels + 1
+        f"{category}_idx": min(n_labels + 1, n_rows)
         for category, n_labels in vocabulary.n_labels.items()
-        if 1 <= n_labels < min(MAX_BINS, n_rows)
     }
-    values = training_layout(vocabulary.encode(examples), n_rows)
+    values = binner.transform(training_layout(vocabulary.encode(examples), n_rows))
+    for name in binner.getOutputCols():
+        values = values.withMetadata(name, {"ml_attr": {"type": "numeric"}})
     for name, arity in arities.items():
-        values = values.withMetadata(name, {"ml_attr": {"type": "nominal", "num_vals": arity}})
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+        if arity > 1:
+            # The assembler heeds this mark only on a column of doubles.
+            category = {"ml_attr": {"type": "nominal", "num_vals": arity}}
+            values = values.withColumn(name, values[name].cast("double")).withMetadata(name, category)
+    inputs = [name + _BINNED if name in measures else name for name in features]
+    assembler = VectorAssembler(inputCols=inputs, outputCol="features")
     vectors = assembler.transform(values).select(LABEL, "features").persist()
-    bins = max([MIN_BINS, *arities.values()])
+    bins = max([MEASURE_BINS, *arities.values()])
     try:
         fitted = map_concurrently(spark, lambda each: each.estimator(bins).fit(vectors), ensembles)
     finally:
         vectors.unpersist()
-    return [Model(vocabulary, PipelineModel([assembler, trees])) for trees in fitted]
+    return [Model(vocabulary, PipelineModel([binner, assembler, trees])) for trees in fitted]
+
+
+def _quantile_binner(examples: DataFrame, measures: Sequence[str]) -> Bucketizer:
+    """Cuts each measure into at most `MEASURE_BINS` bins that hold about equally many rows."""
+    drawn = examples.orderBy(draw("reading_id", "bins"), "timestamp").limit(_EDGE_SAMPLE_ROWS)
+    rows = drawn.select(*measures).collect()
+    if not rows:
+        raise ValueError("There are no rows to train on")
+    shares = np.arange(1, MEASURE_BINS) / MEASURE_BINS
+    edges = np.quantile(np.array([tuple(row) for row in rows], float), shares, 0, method="higher")
+    return Bucketizer(
+        splitsArray=[[-math.inf, *np.unique(column).tolist(), math.inf] for column in edges.T],
+        inputCols=list(measures),
+        outputCols=[name + _BINNED for name in measures],
+    )
 
 
 def training_layout(examples: DataFrame, n_rows: int) -> DataFrame:
