@@ -5,8 +5,18 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from tests.helpers import QUERIES, assert_columns, assert_rows, assert_table, frame, sql, tuples
+from tests.helpers import (
+    QUERIES,
+    assert_columns,
+    assert_rows,
+    assert_table,
+    configured,
+    frame,
+    sql,
+    tuples,
+)
 from tests.messy_tables import reading
+from tunnelair import settings
 from tunnelair.network import connectivity, influence, neighbours
 from tunnelair.network.graph import Network, edges_between
 from tunnelair.sources import tables
@@ -42,6 +52,15 @@ def test_pagerank_counts_parallel_edges(spark):
     assert_rows(influence.pagerank(network), list(enumerate(scores, 1)), tolerance=1e-6)
 
 
+def test_pagerank_stops_at_the_same_step_whatever_the_block_size(spark):
+    def scores(block_rows):
+        with configured(spark, {settings.BLOCK_ROWS: block_rows}):
+            network = network_of(spark, [(1, 2, 3), (3, 4), (4, 5), (5, 6, 7, 8)])
+            return tuples(influence.pagerank(network, undirected=True, tolerance=0.01))
+
+    assert_rows(scores("10"), scores("50000"), tolerance=1e-12)
+
+
 @pytest.mark.parametrize(
     "name, score, edge_view",
     [

@@ -1,6 +1,7 @@
 """Repeating a DataFrame step until its result stops changing."""
 
 from collections.abc import Callable
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,26 +9,34 @@ from pyspark.sql import functions as F
 from tunnelair import settings
 from tunnelair.workspace import store
 
-_STEPS_PER_SMALL_WRITE = 6
+_STEPS_PER_ROUND = 6
 
 
 def settle(
-    start: DataFrame, step: Callable[[DataFrame], DataFrame], unsettled: Column, n_rows: int
+    start: DataFrame,
+    step: Callable[[DataFrame], DataFrame],
+    unsettled: Column,
+    n_rows: int,
+    approximate: bool = False,
 ) -> DataFrame:
     """Apply `step` until no row is `unsettled`, with no limit on the number of steps.
 
     The state, of at most `n_rows` rows, is written to shared storage after each step, and the
     unsettled rows are counted by that same write. For a state of one block the write would cost
-    more than the step, so several steps share one.
+    more than the step, so a round of several steps shares one.
+
+    Steps beyond an exact fixed point change nothing. An `approximate` iteration keeps moving, so it
+    ends only after whole rounds, at every size; its result then does not depend on the size.
     """
     is_small = n_rows <= settings.block_rows(start.sparkSession)
     state, previous = start, None
-    while True:
-        for _ in range(_STEPS_PER_SMALL_WRITE if is_small else 1):
-            state = step(state)
+    for n_steps in count(1):
+        state, ends_round = step(state), n_steps % _STEPS_PER_ROUND == 0
+        if is_small and not ends_round:
+            continue
         current = store(state, n_unsettled=F.count_if(unsettled))
         if previous is not None:
             previous.discard()
-        if not current.metrics["n_unsettled"]:
+        if not current.metrics["n_unsettled"] and (ends_round or not approximate):
             return current.frame
         state, previous = current.frame, current
