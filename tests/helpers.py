@@ -4,6 +4,7 @@ import math
 import threading
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -134,6 +135,18 @@ def assert_columns(table: pa.Table, columns: str):
     assert _columns(table) == _columns(to_arrow_schema(StructType.fromDDL(columns)).empty_table())
 
 
+def count_jobs(spark, action) -> int:
+    """How many Spark jobs `action` starts."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
 def executed_plan(frame) -> str:
     """The physical plan as it finally ran."""
     frame.collect()

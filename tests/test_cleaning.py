@@ -2,22 +2,25 @@
 
 import math
 from datetime import date, datetime
-from unittest.mock import patch
 
 import pytest
 
-from tests.helpers import assert_rows, assert_table, frame, tuples
+from tests.helpers import assert_rows, assert_table, count_jobs, frame, tuples
 from tests.messy_tables import text_reading
 from tunnelair.cleaning import archive, rules
 from tunnelair.sources import tables
-from tunnelair.sources.files import Location
 from tunnelair.sources.schemas import TEXT_SCHEMA
+from tunnelair.workspace import materialize
 
 
 def on_days(spark, *days):
     return frame(spark, [text_reading(time=f"{d:02}/03/2024 10:00") for d in days], TEXT_SCHEMA)
 
 
+def delivery(spark, number, *days):
+    return on_days(spark, *days).selectExpr("*", f"{number} AS delivery_no")
+
+
 def files_in(folder):
     return {file: file.stat().st_mtime_ns for file in folder.rglob("*.parquet")}
 
@@ -85,14 +88,14 @@ def test_late_rows_are_added_once_without_touching_stored_files(spark, tmp_path)
     table = archive.Archive(spark, str(tmp_path))
     assert table.load_history(on_days(spark, 1, 2, 2))
     history = files_in(tmp_path)
-    assert table.load_delivery(on_days(spark, 2, 3, 3), 8)
-    assert table.load_delivery(on_days(spark, 3), 7)
+    assert table.load_deliveries(delivery(spark, 8, 2, 3, 3)) == 1
+    assert table.load_deliveries(delivery(spark, 7, 3).union(delivery(spark, 8, 2, 3, 3))) == 1
     loaded = files_in(tmp_path)
     assert history.items() <= loaded.items()
 
     reopened = archive.Archive(spark, str(tmp_path))
     assert not reopened.load_history(on_days(spark, 1, 2, 2))
-    assert not reopened.load_delivery(on_days(spark, 2, 3, 3), 8)
+    assert not reopened.load_deliveries(delivery(spark, 8, 2, 3, 3))
     assert files_in(tmp_path) == loaded
     counts = {1: (1, 0, 0), 2: (2, 1, 1), 3: (0, 3, 2)}
     expected = [(date(2024, 3, day), *n, 20.0) for day, n in counts.items()]
@@ -101,7 +104,17 @@ def test_late_rows_are_added_once_without_touching_stored_files(spark, tmp_path)
 
 def test_a_load_that_stops_before_its_receipt_is_redone_without_doubling(spark, tmp_path):
     table = archive.Archive(spark, str(tmp_path))
-    with patch.object(Location, "write_text", side_effect=OSError), pytest.raises(OSError):
-        table.load_delivery(on_days(spark, 1, 2), 1)
-    assert table.load_delivery(on_days(spark, 1, 2), 1)
+    table.load_deliveries(delivery(spark, 1, 1, 2))
+    [receipt] = (tmp_path / "receipts").glob("*.parquet")
+    receipt.unlink()
+    assert table.load_deliveries(delivery(spark, 1, 1, 2))
     assert len(tuples(table.read())) == 2
+
+
+def test_more_deliveries_take_no_more_jobs(spark, tmp_path):
+    def n_jobs(n_deliveries):
+        feed = on_days(spark, 1).selectExpr("*", f"explode(sequence(1, {n_deliveries})) delivery_no")
+        table = archive.Archive(spark, str(tmp_path / str(n_deliveries)))
+        return count_jobs(spark, lambda: table.load_deliveries(materialize(feed)))
+
+    assert n_jobs(30) == n_jobs(2)

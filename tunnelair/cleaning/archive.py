@@ -4,8 +4,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tunnelair.cleaning.rules import export_rows
+from tunnelair.operators.lookup import Lookup
 from tunnelair.sources.files import Location, require_replaceable
 from tunnelair.sources.schemas import TEXT_SCHEMA
 from tunnelair.sources.tables import small_table
@@ -43,37 +45,42 @@ def date_summary(table: DataFrame) -> DataFrame:
 class Archive:
     """A cleaned table that grows by deliveries, each stored exactly once.
 
-    Within each date, every load owns a partition. A load therefore never reads or rewrites the
-    rows of another, so loads can run side by side, and one that was interrupted replaces only its
-    own partitions when it is offered again. A finished load leaves a receipt and is skipped from
-    then on.
+    Within each date of `table/`, every load owns a partition. A load therefore never reads or
+    rewrites the rows of another, and one that was interrupted replaces only its own partitions when
+    it is offered again. A finished load is entered in `receipts/` and skipped from then on.
     """
 
     spark: SparkSession
     path: str
 
     def load_history(self, raw: DataFrame) -> bool:
-        """Store the clean rows from before the feed began. False if they were already there."""
-        return self._load(raw, HISTORY)
+        """Store the clean rows from before the feed began. False if there was nothing to add."""
+        return bool(self._load(raw.withColumn("load", F.lit(HISTORY))))
 
-    def load_delivery(self, raw: DataFrame, delivery_no: int) -> bool:
-        """Store the clean rows of one delivery. False if it was already there."""
-        return self._load(raw, f"delivery-{delivery_no}")
+    def load_deliveries(self, raw: DataFrame) -> int:
+        """Store the clean rows of every new `delivery_no` in one write; tell how many were new."""
+        return self._load(raw.withColumn("load", F.concat(F.lit("delivery-"), "delivery_no")))
 
     def read(self) -> DataFrame:
         """All stored rows, each with the `load` that brought it."""
-        schema = _stored_rows(small_table(self.spark, [], TEXT_SCHEMA), HISTORY).schema
-        return self.spark.read.schema(schema).parquet(self.path).select(*schema.names)
-
-    def _load(self, raw: DataFrame, load: str) -> bool:
-        receipt = Location(self.spark, f"{self.path}/_receipts/{load}")
-        if receipt.exists():
-            return False
-        rows = _balanced(_stored_rows(raw, load))
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("date", "load").parquet(self.path)
-        receipt.write_text()
-        return True
+        no_rows = small_table(self.spark, [], TEXT_SCHEMA).withColumn("load", F.lit(HISTORY))
+        schema = export_rows(no_rows, "load").schema
+        return self._read("table", schema).select(*schema.names)
+
+    def _load(self, raw: DataFrame) -> int:
+        receipts = self._read("receipts", "load string")
+        new = Lookup.of(raw.select("load").distinct().join(receipts, "load", "left_anti"), ["load"])
+        n_new = new.frame.count()
+        if n_new:
+            rows = export_rows(new.join_to(raw, "left_semi"), "load").hint("rebalance", "date", "load")
+            writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            writer.partitionBy("date", "load").parquet(f"{self.path}/table")
+            new.frame.write.mode("append").parquet(f"{self.path}/receipts")
+        return n_new
+
+    def _read(self, name: str, schema: StructType | str) -> DataFrame:
+        folder = Location(self.spark, self.path) / name
+        return self.spark.read.schema(schema).parquet(*([folder.path] if folder.exists() else []))
 
 
 def load_summary(table: DataFrame) -> DataFrame:
@@ -87,10 +94,6 @@ def load_summary(table: DataFrame) -> DataFrame:
     )
 
 
-def _stored_rows(raw: DataFrame, load: str) -> DataFrame:
-    return export_rows(raw).withColumn("load", F.lit(load))
-
-
 def _balanced(rows: DataFrame) -> DataFrame:
     """Few files per date: adaptive execution joins small dates and splits large ones."""
     return rows.hint("rebalance", "date")

@@ -5,7 +5,6 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from tunnelair.cleaning import archive, quality, rules, sensors
-from tunnelair.concurrency import map_concurrently
 from tunnelair.sources import readings, tables
 from tunnelair.workspace import new_folder
 
@@ -57,13 +56,7 @@ def etl_incremental_load(
     """Store the history, add each delivery once, and show where each date's rows came from."""
     table = archive.Archive(spark, output or new_folder(spark, "archive"))
     table.load_history(tables.readings_raw(spark, data_dir))
-    feed = tables.readings_feed(spark, data_dir)
-
-    def load(delivery_no: int) -> bool:
-        return table.load_delivery(feed.where(feed.delivery_no == delivery_no), delivery_no)
-
-    deliveries = feed.select("delivery_no").distinct().collect()
-    map_concurrently(spark, load, sorted(row.delivery_no for row in deliveries))
+    table.load_deliveries(tables.readings_feed(spark, data_dir))
     return archive.load_summary(table.read())
 
 
@@ -83,7 +76,7 @@ def station_outages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stuck_sensor_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Days on which a station's sensor gave the same value throughout, for maintenance."""
+    """Days in a run on which a sensor gave one value only, ten times or more in all."""
     return sensors.stuck_days(readings.prepared(tables.readings(spark, data_dir)))
 
 

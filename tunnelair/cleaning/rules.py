@@ -90,6 +90,6 @@ def enrich(rows: DataFrame) -> DataFrame:
     )
 
 
-def export_rows(raw: DataFrame) -> DataFrame:
-    """The 24 columns of the cleaned export: typed fields, source texts and derived columns."""
-    return enrich(clean(raw, keep_sources=True).select(*RESULT_FIELDS, *RESULT_NAMES))
+def export_rows(raw: DataFrame, *carried: str) -> DataFrame:
+    """The cleaned export's 24 columns (typed fields, source texts, derived), and any `carried`."""
+    return enrich(clean(raw, keep_sources=True).select(*RESULT_FIELDS, *RESULT_NAMES, *carried))
