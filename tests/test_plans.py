@@ -5,6 +5,10 @@ import re
 import pytest
 
 from tests.helpers import QUERIES, executed_plan
+from tunnelair.analysis.anomalies import network_anomalies
+from tunnelair.analysis.index import Norms
+from tunnelair.sources import tables
+from tunnelair.sources.readings import prepared
 
 # Queries that read their table once, and the shuffles that each may take.
 SINGLE_PASS = {
@@ -46,8 +50,16 @@ def test_a_profile_reads_only_its_columns(plan_of):
     assert "ReadSchema: struct<pm25:double,event:string>" in plan_of("event_profile")
 
 
-def test_the_anomaly_threshold_reaches_the_scan(plan_of):
-    assert re.search(r"PushedFilters: \[.*GreaterThan\(pm25,\d", plan_of("pm25_anomalies"))
+def test_the_anomaly_threshold_reaches_the_scan(spark, small_tables, plan_of):
+    rows = prepared(tables.readings(spark, small_tables))
+    plan = executed_plan(network_anomalies(rows, Norms.of(rows)))
+    assert re.search(r"PushedFilters: \[.*GreaterThan\(pm25,\d", plan)
+
+
+def test_pairs_are_correlated_and_filtered_where_they_are_made(spark, messy_tables, cluster_like):
+    plan = executed_plan(QUERIES["co_pollution_edges"](spark, messy_tables).where("corr >= 0.7"))
+    after_pairing = plan[: plan.index("SortMergeJoin")]
+    assert "0.7" in after_pairing and "Exchange" not in after_pairing
 
 
 def test_top_lists_are_cut_before_they_are_shuffled(plan_of):

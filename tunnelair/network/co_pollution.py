@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunnelair.functions.measures import compared, pearson
-from tunnelair.network.graph import Network, edges_between
+from tunnelair.network.graph import TILE, Network, edges_between
 from tunnelair.operators.components import with_component
 from tunnelair.operators.lookup import Lookup
 from tunnelair.operators.ordering import SUM, Ordering
@@ -21,30 +21,36 @@ _TILE_STOPS = 100
 def weighted_edges(network: Network, min_days: int = MIN_COMMON_DAYS) -> DataFrame:
     """Connected vertices with the correlation `corr` of their daily means over `n_days` dates.
 
-    A vertex's days travel as one map, so the days of an edge meet in the task that makes it. They
-    are reduced there, and only one row per edge is shuffled. A parallel edge repeats all days of
-    the pair, which leaves their correlation as it is.
+    A vertex's means travel as one array with a place for each date of the network. A pair belongs
+    to the first line that its vertices share, and is correlated by the task that makes its tile of
+    that line. No pair is ever shuffled, and a filter on the result runs in that task too.
     """
+    daily = store(network.daily_pm25(), dates=F.collect_set(F.unix_date("date")))
+    dates = F.lit(sorted(daily.metrics["dates"])).cast("array<int>")
+    own_days = F.map_from_entries(F.collect_list(F.struct(F.unix_date("date"), "pm25_avg")))
+    aligned = F.map_zip_with(F.map_from_arrays(dates, dates), "days", lambda date, _, mean: mean)
+    lines = network.stops.groupBy("id").agg(F.collect_list("line_id").alias("lines"))
     series = (
-        network.daily_pm25()
-        .groupBy("id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("date", "pm25_avg"))).alias("days"))
+        daily.frame.groupBy("id")
+        .agg(own_days.alias("days"))
         .where(F.size("days") >= min_days)
+        .withColumn("days", F.map_values(aligned))
+        .join(lines, "id")
     )
     stops = Lookup.of(series, ["id"]).join_to(network.placed_stops)
-    n_parallel_edges = F.count_if(F.col("place") == 0)
-    x_varies, y_varies = (compared(F.min(side)) < compared(F.max(side)) for side in "xy")
+    stops = stops.withColumn("lines", F.filter("lines", lambda line: line < F.col("line_id")))
+
+    x, y = "src_days", "dst_days"
+    x_varies, y_varies = (compared(F.min(side)) < compared(F.max(side)) for side in (x, y))
     return (
-        edges_between(stops, carried=("days",), tile_stops=_TILE_STOPS)
-        .select("src", "dst", "dst_days", F.posexplode("src_days").alias("place", "date", "x"))
-        .withColumn("y", F.try_element_at("dst_days", "date"))
-        .withColumn("x", F.when(F.isnotnull("y"), F.col("x")))
-        .groupBy("src", "dst")
-        .agg(
-            (F.count("y") / n_parallel_edges).cast("bigint").alias("n_days"),
-            F.when(x_varies & y_varies, pearson("x", "y")).alias("corr"),
-        )
+        edges_between(stops, carried=("days", "lines"), tile_stops=_TILE_STOPS)
+        .where(~F.arrays_overlap("src_lines", "dst_lines"))
+        .select(*TILE, "src", "dst", F.inline(F.arrays_zip(x, y)))
+        .dropna(subset=[x, y])
+        .groupBy(*TILE, "src", "dst")
+        .agg(F.count("*").alias("n_days"), F.when(x_varies & y_varies, pearson(x, y)).alias("corr"))
         .where(F.col("n_days") >= min_days)
+        .drop(*TILE)
     )
 
 

@@ -24,6 +24,7 @@ VERTEX_MEASURES = ("pm25", "co2", "passengers")
 VERTEX_MEANS = tuple(f"{name}_avg" for name in VERTEX_MEASURES)
 EDGE_KIND = "same_line"
 
+TILE = ("line_id", "src_tile", "dst_tile")
 _TILE_STOPS = 500
 
 
@@ -128,7 +129,8 @@ class Network:
 
     def edges(self) -> DataFrame:
         """The edges written out, for export to other tools. No computation here needs them."""
-        return edges_between(self.placed_stops).withColumn("attr", F.lit(EDGE_KIND))
+        attr = F.lit(EDGE_KIND).alias("attr")
+        return edges_between(self.placed_stops).select("src", "dst", "line_id", attr)
 
 
 def _vertex_columns() -> list[Column]:
@@ -139,14 +141,13 @@ def _vertex_columns() -> list[Column]:
 def edges_between(
     placed_stops: DataFrame, carried: tuple[str, ...] = (), tile_stops: int = _TILE_STOPS
 ) -> DataFrame:
-    """Rows of (`src`, `dst`, `line_id`), with the `carried` columns of both ends.
+    """Rows of (`src`, `dst`, `line_id`), with their `TILE` and the `carried` columns of both ends.
 
     A line's edges are made in square tiles of `tile_stops` by `tile_stops` stops. The tiles are
     spread over the cluster, so no task holds a long line or emits all its edges.
     """
     own_tile = F.floor(F.col("n_before") / tile_stops)
     last_tile = F.floor(F.col("n_others") / tile_stops)
-    tile = ["line_id", "src_tile", "dst_tile"]
     n_tasks = settings.parallelism(placed_stops.sparkSession)
 
     def end(role: str, src_tile: Column, dst_tile: Column) -> DataFrame:
@@ -156,13 +157,13 @@ def edges_between(
             dst_tile.alias("dst_tile"),
             F.col("id").alias(role),
             *(F.col(name).alias(f"{role}_{name}") for name in carried),
-        ).repartition(n_tasks, *tile)
+        ).repartition(n_tasks, *TILE)
 
     sources = end("src", own_tile, F.explode(F.sequence(own_tile, last_tile)))
     targets = end("dst", F.explode(F.sequence(F.lit(0), own_tile)), own_tile)
     both_ends = [f"{role}_{name}" for name in carried for role in ("src", "dst")]
     return (
-        sources.join(targets.hint("merge"), tile)
+        sources.join(targets.hint("merge"), list(TILE))
         .where(F.col("src") < F.col("dst"))
-        .select("src", "dst", "line_id", *both_ends)
+        .select("src", "dst", *TILE, *both_ends)
     )

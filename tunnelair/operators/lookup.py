@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StringType
+from pyspark.sql.types import ArrayType, StringType
 
 from tunnelair import settings
 from tunnelair.operators.skew import MARKS, HeavyGroups
@@ -18,13 +18,15 @@ _FIELD_BYTES = 8
 
 
 def row_bytes(frame: DataFrame) -> Column:
-    """Size in memory of a row of numbers, texts and maps of numbers."""
+    """Size in memory of a row of numbers, texts and lists of these."""
     size = F.lit(_FIELD_BYTES * (len(frame.columns) + 1))
     for field in frame.schema:
         if isinstance(field.dataType, StringType):
             size += F.zeroifnull(F.octet_length(field.name))
-        elif isinstance(field.dataType, MapType):
-            size += 2 * _FIELD_BYTES * F.size(field.name)
+        elif isinstance(field.dataType, ArrayType):
+            size += _FIELD_BYTES * F.zeroifnull(F.array_size(field.name))
+            if isinstance(field.dataType.elementType, StringType):
+                size += F.octet_length(F.concat_ws("", field.name))
     return size
 
 
