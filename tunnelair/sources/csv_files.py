@@ -4,15 +4,19 @@ Set `multiline` for files whose quoted fields may hold line breaks. Spark cannot
 between tasks, so it suits folders of many files rather than one huge export.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tunnelair.operators.lookup import Lookup
+from tunnelair.operators.ordering import SUM_BEFORE, Ordering
 from tunnelair.sources.files import require_replaceable
-from tunnelair.sources.schemas import READING_ID, TEXT_SCHEMA, TYPED_SCHEMA
+from tunnelair.sources.schemas import FIELDS, READING_ID, RESULT_NAMES, TEXT_SCHEMA, TYPED_SCHEMA
+from tunnelair.workspace import materialize, store
 
+_SPLIT = ("file_path", "file_block_start")
 _DIALECT = {"header": True, "escape": '"', "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
 WRITE_OPTIONS = {**_DIALECT, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
@@ -41,33 +45,55 @@ def write_csv(frame: DataFrame, path: str, single_file: bool = False) -> None:
 
 def read_text_readings(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """The eleven fields as text."""
-    schema = _schema_by_header(spark, path, required=TEXT_SCHEMA.fields)
-    return read_csv(spark, path, schema, multiline).select(*TEXT_SCHEMA.names)
+    header = _header(spark, path)
+    _require(header, TEXT_SCHEMA.names, path)
+    return read_csv(spark, path, arranged(TEXT_SCHEMA, header), multiline).select(*FIELDS)
 
 
 def read_typed_readings(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """`reading_id` and the eleven typed fields; a number that does not parse is null.
 
-    Files without a `reading_id` column get ids that rise with the position in the file. Store
-    such a result before using it twice, because the ids depend on how the scan was split.
+    The cleaning job's export holds four fields twice, as source text and cleaned under their result
+    names. The cleaned ones are read. Files without a `reading_id` column get each row's position
+    as its id, counted through the files in the order of their paths.
     """
-    schema = _schema_by_header(spark, path, required=TYPED_SCHEMA.fields, optional=[READING_ID])
-    rows = read_csv(spark, path, schema, multiline)
-    if READING_ID.name not in schema.names:
-        rows = rows.withColumn(READING_ID.name, F.monotonically_increasing_id())
-    return rows.select(READING_ID.name, *TYPED_SCHEMA.names)
-
-
-def _schema_by_header(
-    spark: SparkSession,
-    path: str,
-    required: Sequence[StructField],
-    optional: Sequence[StructField] = (),
-) -> StructType:
-    """Arrange the known fields as the header does, whatever its case; other columns are text."""
-    header = [name.lower() for name in spark.read.options(**READ_OPTIONS).csv(path).columns]
-    missing = [field.name for field in required if field.name not in header]
-    if missing:
-        raise ValueError(f"The header of {path} lacks {', '.join(missing)}")
-    known = {field.name: field for field in (*required, *optional)}
+    header = _header(spark, path)
+    cleaned = {field: name for field, name in RESULT_NAMES.items() if name in header}
+    fields = [StructField(cleaned.get(f.name, f.name), f.dataType) for f in TYPED_SCHEMA]
+    _require(header, [field.name for field in fields], path)
+    rows = read_csv(spark, path, arranged([READING_ID, *fields], header), multiline)
+    values = [F.col(field.name).alias(name) for field, name in zip(fields, FIELDS)]
+    if READING_ID.name in header:
+        return rows.select(READING_ID.name, *values)
+    return _numbered(rows.select(*values, *(f"_metadata.{name}" for name in _SPLIT)))
+
+
+def arranged(fields: Iterable[StructField], header: Sequence[str]) -> StructType:
+    """The fields in the order of a lower-case header. Its other columns are text."""
+    known = {field.name: field for field in fields}
     return StructType([known.get(name, StructField(name, StringType())) for name in header])
+
+
+def _header(spark: SparkSession, path: str) -> list[str]:
+    return [name.lower() for name in spark.read.options(**READ_OPTIONS).csv(path).columns]
+
+
+def _require(header: Sequence[str], names: Sequence[str], path: str) -> None:
+    if missing := [name for name in names if name not in header]:
+        raise ValueError(f"The header of {path} lacks {', '.join(missing)}")
+
+
+def _numbered(rows: DataFrame) -> DataFrame:
+    """Ids that do not depend on how the scan was split, without sorting the rows.
+
+    Spark numbers the rows of a split consecutively. Each split's numbers are shifted to follow on
+    from the rows of all splits before it.
+    """
+    scanned = materialize(rows.withColumn("number", F.monotonically_increasing_id()))
+    splits = store(
+        scanned.groupBy(*_SPLIT).agg(F.min("number").alias("first"), F.count("*").alias("n"))
+    )
+    in_file_order = Ordering.of(splits.frame, [], [*_SPLIT, "first"], splits.n_rows)
+    placed = in_file_order.accumulate(splits.frame, SUM_BEFORE, before=F.col("n"))
+    shifts = Lookup.of(placed.selectExpr(*_SPLIT, "before - first AS shift"), _SPLIT)
+    return shifts.join_to(scanned).selectExpr(f"number + shift AS {READING_ID.name}", *FIELDS)

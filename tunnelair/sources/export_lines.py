@@ -13,7 +13,9 @@ from pyspark.sql.types import DoubleType, IntegerType
 from tunnelair.functions.parsing import parse_decimal, parse_integer, parse_iso_time
 from tunnelair.operators.once import computed_once
 from tunnelair.sources.readings import prepared
-from tunnelair.sources.schemas import FIELDS, TYPED_SCHEMA
+from tunnelair.sources.schemas import FIELDS, RESULT_FIELDS, TYPED_SCHEMA
+from tunnelair.sources.tables import publish
+from tunnelair.workspace import new_folder
 
 _RAGGED = "_ragged"
 _LINE_SCHEMA = ", ".join(f"{name} string" for name in (*FIELDS, _RAGGED))
@@ -47,8 +49,11 @@ def split_fields(lines: DataFrame) -> DataFrame:
     return fields.withColumn("malformed", F.isnotnull(_RAGGED)).drop(_RAGGED)
 
 
-def scan_typed(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The lines that fit the typed schema, as prepared readings, and the others with a `reason`."""
+def scan_typed(lines: DataFrame, path: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """The lines that fit the typed schema, as prepared readings, and the others with a `reason`.
+
+    Each line is parsed once and stored below `path`, in `outcome=typed` or `outcome=quarantined`.
+    """
     parsers = {DoubleType(): parse_decimal, IntegerType(): parse_integer}
     numeric = [field for field in TYPED_SCHEMA if field.dataType in parsers]
     parsed = [parsers[field.dataType](F.trim(field.name)).alias(field.name) for field in numeric]
@@ -58,9 +63,19 @@ def scan_typed(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         reduce(operator.or_, misfits), "not_a_number"
     )
     fields = computed_once(split_fields(lines).withColumn("numbers", F.struct(*parsed)), "numbers")
-    judged = fields.withColumn("reason", reason)
-    fitting = judged.where(F.isnull("reason")).withColumns(numbers).select("file_id", *FIELDS)
-    return prepared(fitting), judged.where(F.isnotnull("reason")).select(*lines.columns, "reason")
+    fits = F.isnull("reason")
+    judged = prepared(fields.withColumn("reason", reason).withColumns(numbers).drop("numbers"))
+    judged = judged.withColumns(
+        {
+            "line_text": F.when(~fits, F.col("line_text")),
+            "outcome": F.when(fits, "typed").otherwise("quarantined"),
+        }
+    )
+    stored = publish(judged, path or new_folder(lines.sparkSession, "lines"), "outcome")
+    return (
+        stored.where("outcome = 'typed'").select("file_id", *RESULT_FIELDS),
+        stored.where("outcome = 'quarantined'").select(*lines.columns, "reason"),
+    )
 
 
 def infer_types(lines: DataFrame) -> DataFrame:

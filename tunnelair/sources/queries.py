@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tunnelair.sources import export_lines, tables
 from tunnelair.sources.schemas import FIELDS
-from tunnelair.workspace import new_folder
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,9 +18,7 @@ def csv_scan_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_scan_typed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The exported lines that fit the typed schema; the others are stored with file and text."""
-    output = output or new_folder(spark, "rejects")
-    fitting, rejected = export_lines.scan_typed(_lines(spark, data_dir))
-    tables.publish(rejected, f"{output}/quarantined_lines")
+    fitting, _ = export_lines.scan_typed(_lines(spark, data_dir), output and f"{output}/lines")
     return fitting
 
 

@@ -43,10 +43,11 @@ def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.parquet(path).select(*schema.names).to(schema)
 
 
-def publish(frame: DataFrame, path: str) -> DataFrame:
+def publish(frame: DataFrame, path: str, *partitioned_by: str) -> DataFrame:
     """Write `frame` as the table at `path`, in place of an earlier one, and return that table."""
     require_replaceable(frame.sparkSession, path)
-    frame.write.mode("overwrite").option(MARK_COMPLETE, True).parquet(path)
+    writer = frame.write.option(MARK_COMPLETE, True).option("partitionOverwriteMode", "static")
+    writer.parquet(path, mode="overwrite", partitionBy=list(partitioned_by) or None)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
