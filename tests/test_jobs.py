@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.helpers import QUERIES
+from tests.helpers import QUERIES, assert_rows, configured
 from tests.messy_tables import text_reading
 from tunnelair import workspace
 from tunnelair.cli import main
@@ -107,8 +107,35 @@ def test_etl_counts_rows_when_none_is_left(spark, tmp_path, output, n_rows):
     assert report.tables["cleaned"].isEmpty()
 
 
-def test_analysis_writes_its_reports_worst_first(spark, source, output):
-    report = run_job(spark, "analysis", source, str(output))
+def test_the_cleaned_export_is_an_input_for_the_other_jobs(spark, tmp_path, output):
+    rows = [
+        text_reading(
+            station=" " * (n % 2) + f"ST_00{n % 3}",
+            line="L1" + " " * (n % 4),
+            pm25=f"{10 + n % 7},5",
+            noise_db="60,5",
+            passenger_traffic=" 64.7",
+        )
+        for n in range(60)
+    ]
+    run_job(spark, "etl", write_source(tmp_path / "padded", rows), str(output / "etl"))
+
+    def on_export(job, **options):
+        return run_job(spark, job, str(output / "etl" / "cleaned"), str(output / job), **options)
+
+    profiles = on_export("analysis").tables["top_polluters"]
+    names = ["ST_000", "ST_001", "ST_002"]
+    assert_rows(profiles["station_id", "n_rows", "noise_avg"], [(name, 20, 60.5) for name in names])
+    graph = on_export("graph")
+    assert (graph.rows_used, graph.facts["n_lines"]) == (60, 1)
+    assert_rows(graph.tables["stations"]["name", "passengers_avg"], [(name, 64.0) for name in names])
+    assert on_export("ml", rivals=SMALL_RIVALS).rows_used == 60
+
+
+def test_analysis_writes_its_reports_worst_first(spark, source, output, cluster_like):
+    with configured(spark, {"spark.sql.files.maxRecordsPerFile": "1"}):
+        report = run_job(spark, "analysis", source, str(output))
+    assert len(list((output / "hours").glob("*.parquet"))) > 20
     assert report.rows_read == report.rows_used == report.tables["global_index"].count()
     assert all((output / name / "_SUCCESS").exists() for name in report.tables)
     for name in ("top_polluters", "hours", "events"):
