@@ -23,7 +23,7 @@ def rows(spark):
 @pytest.fixture
 def open_table(spark, tmp_path):
     schema, keys = StructType.fromDDL(COLUMNS), ["station", "start"]
-    return lambda dated_by="start": KeyedTable(spark, str(tmp_path), schema, keys, dated_by)
+    return lambda timed_by="start": KeyedTable(spark, str(tmp_path), schema, keys, timed_by)
 
 
 def test_a_log_keeps_one_copy_of_each_finished_batch(spark, tmp_path, rows):
@@ -42,9 +42,9 @@ def test_batches_count_where_the_cluster_writes_no_success_files(spark, rows, op
     assert_rows(open_table().read(), [("a", MONDAY, 1)])
 
 
-@pytest.mark.parametrize("dated_by", ["start", None])
-def test_upserts_deletes_and_null_keys(spark, tmp_path, rows, open_table, dated_by):
-    table = open_table(dated_by)
+@pytest.mark.parametrize("timed_by", ["start", None])
+def test_upserts_deletes_and_null_keys(spark, tmp_path, rows, open_table, timed_by):
+    table = open_table(timed_by)
     table.upsert(rows(("a", MONDAY, 1), (None, MONDAY, 1), ("b", TUESDAY, 1)), 0)
     table.compact()
     table.upsert(rows((None, MONDAY, 2)), 1, deleted=rows(("b", TUESDAY, 1), (None, MONDAY, 1)))
@@ -52,17 +52,17 @@ def test_upserts_deletes_and_null_keys(spark, tmp_path, rows, open_table, dated_
     expected = [("a", MONDAY, 1), (None, MONDAY, 2)]
     assert_rows(table.read(), expected)
     table.compact()
-    assert_rows(spark.read.parquet(str(tmp_path / "table")).drop("date"), expected)
+    assert_rows(spark.read.parquet(str(tmp_path / "table")).drop("hour"), expected)
 
 
-def test_only_changed_dates_are_rewritten_and_changes_do_not_pile_up(
+def test_only_changed_hours_are_rewritten_and_changes_do_not_pile_up(
     tmp_path, rows, open_table, monkeypatch
 ):
     monkeypatch.setattr(sinks, "_COMPACT_EVERY", 2)
     table = open_table()
     for batch_id, start in enumerate([MONDAY, TUESDAY]):
         table.upsert(rows(("a", start, batch_id)), batch_id)
-    [monday_file] = (tmp_path / "table" / "date=2024-03-04").glob("*.parquet")
+    [monday_file] = (tmp_path / "table" / "hour=2024030410").glob("*.parquet")
     for batch_id in (2, 3):
         table.upsert(rows(("a", TUESDAY, batch_id)), batch_id)
     assert monday_file.exists()
@@ -70,9 +70,24 @@ def test_only_changed_dates_are_rewritten_and_changes_do_not_pile_up(
     assert_rows(table.read(), [("a", MONDAY, 0), ("a", TUESDAY, 3)])
 
 
-@pytest.mark.parametrize("dated_by", ["start", None])
-def test_a_compaction_that_stops_halfway_loses_nothing(tmp_path, rows, open_table, dated_by):
-    table = open_table(dated_by)
+def test_one_late_row_waits_for_more_and_then_rewrites_only_its_hour(spark, tmp_path, rows):
+    def files():
+        return set((tmp_path / "table").rglob("*.parquet"))
+
+    day = [(str(n), MONDAY.replace(hour=hour), 1) for n in range(20) for hour in range(24)]
+    table = KeyedTable(spark, str(tmp_path), rows().schema, ["station", "start"], "start", live=True)
+    table.upsert(rows(*day), 0)
+    before = files()
+    table.upsert(rows(("0", MONDAY, 2)), 1)
+    assert files() == before
+    assert_rows(table.lookup(rows(("0", MONDAY, 0), ("new", MONDAY, 0))), [("0", MONDAY, 2)])
+    table.compact()
+    assert spark.read.parquet(*map(str, files() - before)).count() == len(day) / 24
+
+
+@pytest.mark.parametrize("timed_by", ["start", None])
+def test_a_compaction_that_stops_halfway_loses_nothing(tmp_path, rows, open_table, timed_by):
+    table = open_table(timed_by)
     table.upsert(rows(("a", MONDAY, 1), ("b", MONDAY, 1)), 0)
     table.compact()
     table.upsert(rows(("b", MONDAY, 2)), 1)
@@ -81,7 +96,7 @@ def test_a_compaction_that_stops_halfway_loses_nothing(tmp_path, rows, open_tabl
     for half_written in (tmp_path / "table").rglob("*.parquet"):
         half_written.unlink()
 
-    reopened = open_table(dated_by)
+    reopened = open_table(timed_by)
     assert_rows(reopened.read(), [("a", MONDAY, 1), ("b", MONDAY, 2)])
     reopened.upsert(rows(("c", MONDAY, 3)), 2)
     reopened.compact()

@@ -6,10 +6,11 @@ from datetime import datetime
 import pytest
 from pyspark.errors import AnalysisException
 
-from tests.helpers import assert_rows, frame, tuples
+from tests.helpers import assert_rows, configured, executed_plan, frame, tuples
 from tests.messy_tables import ODD_LABELS, reading, text_reading
 from tunnelair.sources import csv_files, export_lines, queries, replay, tables
 from tunnelair.sources.schemas import FIELDS, NUMBERED_FEED_SCHEMA, READINGS_SCHEMA, TEXT_SCHEMA
+from tunnelair.streaming.runner import for_each_batch
 
 HEADER = (
     "timestamp,station,line,CO2,PM25,noise_dB,humidity,temperature,weather,passenger_traffic,event"
@@ -41,6 +42,16 @@ def test_columns_are_found_by_header_and_rows_get_rising_ids(spark, tmp_path):
     assert second.asDict() == reading(first.reading_id + 1, pm25=None)
 
 
+@pytest.mark.parametrize("split_bytes", ["700", "128m"])
+def test_ids_are_positions_however_the_scan_is_split(spark, tmp_path, either_scale, split_bytes):
+    for name, numbers in (("b.csv", range(70, 200)), ("a.csv", range(70))):
+        lines = [LINE.replace("20.5", str(number)) for number in numbers]
+        (tmp_path / name).write_text("\n".join([HEADER, *lines]))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        readings = csv_files.read_typed_readings(spark, str(tmp_path))
+    assert_rows(readings.select("reading_id", "pm25"), [(n, float(n)) for n in range(200)])
+
+
 def test_a_missing_column_is_named(spark, tmp_path):
     (tmp_path / "in.csv").write_text(HEADER.replace("PM25", "dust"))
     with pytest.raises(ValueError, match="lacks pm25"):
@@ -88,8 +99,9 @@ def test_a_broken_line_costs_only_itself(spark, tmp_path):
 
 def test_typed_and_quarantined_lines_add_up(spark, messy_tables, tmp_path):
     fitting = queries.csv_scan_typed(spark, messy_tables, str(tmp_path))
-    quarantined = spark.read.parquet(str(tmp_path / "quarantined_lines"))
-    assert quarantined.columns == ["file_id", "line_no", "line_text", "reason"]
+    quarantined = spark.read.parquet(str(tmp_path / "lines" / "outcome=quarantined"))
+    quarantined = quarantined.select("file_id", "line_no", "line_text", "reason").dropna()
+    assert "from_csv" not in executed_plan(fitting)
     n_lines = queries.csv_scan_raw(spark, messy_tables).count()
     assert fitting.count() + quarantined.count() == n_lines
 
@@ -97,14 +109,16 @@ def test_typed_and_quarantined_lines_add_up(spark, messy_tables, tmp_path):
 def test_large_deliveries_replay_as_several_files_but_arrive_whole(
     spark, messy_tables, tmp_path, monkeypatch
 ):
-    monkeypatch.setattr(replay, "_MAX_ROWS_PER_FILE", 80)
+    monkeypatch.setattr(replay, "MAX_ROWS_PER_FILE", 80)
     tiny = [text_reading() | {"record_id": -500, "delivery_no": 5}]
     archived = tables.readings_feed(spark, messy_tables)
     archived = archived.unionByName(frame(spark, tiny, NUMBERED_FEED_SCHEMA))
     feed, batches = replay.as_feed(archived), []
     assert feed.files_per_delivery == 3
 
-    writer = feed.by_delivery().writeStream.foreachBatch(lambda b, _: batches.append(tuples(b)))
-    writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path)).awaitTermination()
+    def keep(rows, batch_id):
+        batches.append(tuples(rows))
+
+    for_each_batch(feed.by_delivery(), feed, str(tmp_path), keep).awaitTermination()
     assert [{row[1] for row in batch} for batch in batches] == [{-1}, {2}, {3}, {5}, {10}]
     assert_rows([row for batch in batches for row in batch], tuples(archived))

@@ -10,7 +10,7 @@ from tunnelair.sources.csv_files import read_text_readings, read_typed_readings
 from tunnelair.sources.feed import Feed
 from tunnelair.sources.files import require_apart
 from tunnelair.sources.readings import prepared
-from tunnelair.streaming import incidents, readings, refresh, scoring, stations, windows
+from tunnelair.streaming import columns, incidents, readings, refresh, scoring, stations, windows
 from tunnelair.streaming.runner import StreamJob
 
 
@@ -31,6 +31,9 @@ STREAMS = {
     "alerts": Stream(readings.append_alerts, _read_norms, numbered=True),
     "closed-averages": Stream(windows.publish_closed_averages),
     "revisions": Stream(windows.log_revisions, numbered=True),
+    "trigger-reports": Stream(windows.report_deliveries, numbered=True),
+    "distinct": Stream(readings.append_distinct, numbered=True),
+    "columns": Stream(columns.profile_columns),
     "line-index": Stream(windows.keep_line_index, _read_norms),
     "profiles": Stream(stations.keep_profiles, read_text_readings),
     "status": Stream(stations.keep_latest_status, numbered=True),
@@ -40,8 +43,13 @@ STREAMS = {
 }
 
 
-def start_stream(name: str, feed: Feed, output: str, history: str | None = None) -> StreamJob:
-    """Start a stream, or resume it from `output`. `history` names CSV files of earlier readings."""
+def start_stream(
+    name: str, feed: Feed, output: str, history: str | None = None, **options
+) -> StreamJob:
+    """Start a stream, or resume it from `output`.
+
+    `history` names CSV files of earlier readings, and `options` go to the stream's own function.
+    """
     if name not in STREAMS:
         raise ValueError(f"Unknown stream {name!r}; choose from {', '.join(STREAMS)}")
     stream = STREAMS[name]
@@ -49,7 +57,8 @@ def start_stream(name: str, feed: Feed, output: str, history: str | None = None)
     if stream.numbered and not feed.numbered:
         raise ValueError(f"The stream {name!r} needs a numbered feed")
     if stream.read_history is None:
-        return stream.start(feed, output)
+        return stream.start(feed, output, **options)
     if history is None:
         raise ValueError(f"The stream {name!r} needs a history")
-    return stream.start(feed, output, stream.read_history(feed.spark, history, feed.multiline))
+    earlier = stream.read_history(feed.spark, history, feed.multiline)
+    return stream.start(feed, output, earlier, **options)

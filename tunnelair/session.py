@@ -2,22 +2,9 @@
 
 from pyspark.sql import SparkSession
 
-_STATE_STORES = "org.apache.spark.sql.execution.streaming.state"
-
-# Stream state grows with the stations, so it is kept on disk rather than in the executors' heaps.
-# These apply only where neither spark-submit nor spark-defaults.conf says otherwise.
-STREAM_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": f"{_STATE_STORES}.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def build_session(app_name: str) -> SparkSession:
-    """The session that is running, as it is, or else a new one with the library's defaults."""
+    """The session that is running, as it is, or else a new one."""
     if (running := SparkSession.getActiveSession()) is not None:
         return running
-    spark = SparkSession.builder.appName(app_name).config("spark.ui.enabled", False).getOrCreate()
-    submitted = spark.sparkContext.getConf()
-    for key, value in STREAM_DEFAULTS.items():
-        spark.conf.set(key, submitted.get(key, value))
-    return spark
+    return SparkSession.builder.appName(app_name).config("spark.ui.enabled", False).getOrCreate()

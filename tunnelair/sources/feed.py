@@ -1,13 +1,32 @@
-"""The watched folder into which sensor files are delivered."""
+"""The watched folder into which sensor files are delivered.
 
+Spark's CSV stream applies one column order to all files. The streams here therefore carry the new
+files' paths, and each trigger reads its files by their own headers, with an explicit schema.
+"""
+
+import csv
+import re
+from collections import defaultdict
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
-from tunnelair.sources.csv_files import READ_OPTIONS
+from tunnelair.concurrency import map_concurrently
+from tunnelair.sources.csv_files import READ_OPTIONS, arranged
 from tunnelair.sources.files import Location
-from tunnelair.sources.schemas import NUMBERED_FEED_SCHEMA, TEXT_SCHEMA
+from tunnelair.sources.schemas import FIELDS, NUMBERED_FEED_SCHEMA, TEXT_SCHEMA
+from tunnelair.sources.tables import small_table
+
+# A file may lack any field but these.
+ESSENTIAL_FIELDS = ("timestamp", "station", "pm25")
 
+_FILE_COLUMNS = "path string, modificationTime timestamp, length long, content binary"
 _BACKLOG_BYTES_PER_CORE = 256 << 20
 
 # By default Spark skips a file that was modified a week before the newest one it has seen, as a
@@ -15,39 +34,106 @@ _BACKLOG_BYTES_PER_CORE = 256 << 20
 _ANY_FILE_AGE = "36500d"
 
 
+class Arrival(NamedTuple):
+    """A trigger's readable files by their column order, and why the others cannot be read."""
+
+    layouts: dict[tuple[str, ...], list[str]]
+    refused: dict[str, str]
+
+
 @dataclass(frozen=True)
 class Feed:
-    """A folder of header CSV files, taken in the order of their modification times.
+    """A folder of header CSV files at any depth, taken in the order of their modification times.
 
-    numbered: `record_id` and `delivery_no` come before the eleven fields.
-    files_per_delivery: how many files make up each delivery.
+    numbered: the files also have the columns `record_id` and `delivery_no`.
+    files_per_delivery: if every delivery has this many files, a trigger can take exactly one.
     multiline: quoted fields may hold line breaks.
     follow: keep watching for new files instead of ending after those that are there.
+    columns_like: the files have no header, but the column order of this sample export.
     """
 
     spark: SparkSession
     path: str
     numbered: bool = False
-    files_per_delivery: int = 1
+    files_per_delivery: int | None = None
     multiline: bool = False
     follow: bool = False
+    columns_like: str | None = None
+
+    @property
+    def schema(self) -> StructType:
+        return NUMBERED_FEED_SCHEMA if self.numbered else TEXT_SCHEMA
 
     def by_file(self) -> DataFrame:
-        """A stream that takes one file per trigger."""
-        return self._stream(maxFilesPerTrigger=1)
+        """A stream of paths that takes one file per trigger."""
+        return self._paths(maxFilesPerTrigger=1)
 
     def by_delivery(self) -> DataFrame:
-        """A stream that takes one whole delivery per trigger."""
-        return self._stream(maxFilesPerTrigger=self.files_per_delivery)
+        """A stream of paths that takes one delivery per trigger, or else all that are waiting."""
+        return self._paths(maxFilesPerTrigger=self.files_per_delivery)
 
     def as_available(self) -> DataFrame:
-        """A stream that takes whatever is waiting, and a long backlog in portions."""
+        """A stream of paths that takes whatever is waiting, and a long backlog in portions."""
         cores = self.spark.sparkContext.defaultParallelism
-        return self._stream(maxBytesPerTrigger=cores * _BACKLOG_BYTES_PER_CORE)
+        return self._paths(maxBytesPerTrigger=cores * _BACKLOG_BYTES_PER_CORE)
+
+    def rows_by_delivery(self) -> DataFrame:
+        """A stream of rows, as watermarks need. A header in another order stops it with an error."""
+        columns = self._columns(self.columns_like) if self.columns_like else self.schema.names
+        watcher = self._watcher(maxFilesPerTrigger=self.files_per_delivery)
+        reader = watcher.schema(arranged(self.schema, columns)).options(**self._dialect)
+        return self._in_usual_order(reader.csv(self.path, enforceSchema=False))
+
+    def inspect(self, paths: Sequence[str]) -> Arrival:
+        """Sort files by what their headers say, in whatever case."""
+        headers = map_concurrently(self.spark, self._columns, (self.columns_like or p for p in paths))
+        needed = [n for n in self.schema.names if n in ESSENTIAL_FIELDS or n not in FIELDS]
+        layouts, refused = defaultdict(list), {}
+        for path, columns in zip(paths, headers):
+            if missing := [name for name in needed if name not in columns]:
+                refused[path] = f"the header lacks {', '.join(missing)}"
+            elif len(set(columns)) < len(columns):
+                refused[path] = "the header repeats a field"
+            else:
+                layouts[columns].append(path)
+        return Arrival(dict(layouts), refused)
+
+    def read(self, layouts: dict[tuple[str, ...], list[str]]) -> DataFrame:
+        """The rows of these files in the feed's `schema`. A field that a file lacks is null."""
+        parts = [
+            self.spark.read.schema(arranged(self.schema, columns))
+            .options(**self._dialect)
+            .csv([re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths])
+            for columns, paths in layouts.items()
+        ]
+        return reduce(DataFrame.union, map(self._in_usual_order, parts or [self.no_rows()]))
+
+    def no_rows(self) -> DataFrame:
+        """An empty batch, from which a job can work out the schema of its table."""
+        return small_table(self.spark, [], self.schema)
+
+    @property
+    def _dialect(self) -> dict[str, object]:
+        return {**READ_OPTIONS, "multiLine": self.multiline, "header": not self.columns_like}
+
+    def _columns(self, path: str) -> tuple[str, ...]:
+        """A header's names in lower case. Unknown columns are named after their places."""
+        [names] = csv.reader([Location(self.spark, path).first_line().lower()])
+        names = map(str.strip, names)
+        return tuple(n if n in self.schema.names else f"_{at}" for at, n in enumerate(names))
+
+    def _in_usual_order(self, rows: DataFrame) -> DataFrame:
+        absent = {name: F.lit(None).cast("string") for name in FIELDS if name not in rows.columns}
+        return rows.withColumns(absent).select(*self.schema.names)
+
+    def _paths(self, **pace: int | None) -> DataFrame:
+        files = self._watcher(**pace).format("binaryFile").schema(_FILE_COLUMNS).load(self.path)
+        return files.select("path")
 
-    def _stream(self, **pace: int) -> DataFrame:
+    def _watcher(self, **pace: int | None) -> DataStreamReader:
         if not Location(self.spark, self.path).exists():
             raise FileNotFoundError(f"The folder to watch does not exist: {self.path}")
-        schema = NUMBERED_FEED_SCHEMA if self.numbered else TEXT_SCHEMA
-        options = {**READ_OPTIONS, **pace, "multiLine": self.multiline, "maxFileAge": _ANY_FILE_AGE}
-        return self.spark.readStream.schema(schema).options(**options).csv(self.path)
+        limits = {option: limit for option, limit in pace.items() if limit}
+        return self.spark.readStream.options(
+            **limits, maxFileAge=_ANY_FILE_AGE, recursiveFileLookup=True
+        )

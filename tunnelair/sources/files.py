@@ -7,6 +7,7 @@ import re
 from pyspark.sql import SparkSession
 
 _WRITTEN_BY_SPARK = re.compile(r"part-|\..*\.crc$|_temporary$|\.spark-staging-|\w+=")
+_LINE_BYTES = 4096
 
 
 class Location:
@@ -48,9 +49,16 @@ class Location:
         finally:
             stream.close()
 
-    def move_to(self, target: Location) -> None:
-        if not self._files.rename(self._path, target._path):
-            raise OSError(f"Could not move {self.path} to {target.path}")
+    def first_line(self) -> str:
+        """The first line that is not blank, of a text file that may be compressed."""
+        hadoop = self.spark._jvm.org.apache.hadoop
+        codecs = hadoop.io.compress.CompressionCodecFactory(self._files.getConf())
+        codec, stream = codecs.getCodec(self._path), self._files.open(self._path)
+        try:
+            start = (codec.createInputStream(stream) if codec else stream).readNBytes(_LINE_BYTES)
+        finally:
+            stream.close()
+        return next(filter(str.strip, start.decode("utf-8-sig", "replace").splitlines()), "")
 
     def set_modified(self, epoch_millis: int) -> None:
         self._files.setTimes(self._path, epoch_millis, -1)

@@ -7,14 +7,17 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tunnelair import settings
+from tunnelair.concurrency import map_concurrently
 from tunnelair.sources.csv_files import WRITE_OPTIONS
 from tunnelair.sources.feed import Feed
 from tunnelair.sources.files import Location
 from tunnelair.sources.schemas import FIELDS, NUMBERED_FEED_SCHEMA
 from tunnelair.workspace import new_folder
 
+# Such a file is smaller than one split, so nothing is lost if line breaks make it unsplittable.
+MAX_ROWS_PER_FILE = 1_000_000
 _MIN_ROWS_PER_FILE = 100_000
-_MAX_ROWS_PER_FILE = 5_000_000
 
 
 class CsvCopy(NamedTuple):
@@ -27,8 +30,8 @@ class CsvCopy(NamedTuple):
 def as_csv_files(table: DataFrame) -> CsvCopy:
     """Write `table` unchanged to a new folder."""
     path, seen = new_folder(table.sparkSession, "csv"), Observation()
-    writer = table.observe(seen, F.count_if(_has_line_break(table)).alias("line_breaks")).write
-    writer.options(**WRITE_OPTIONS, maxRecordsPerFile=_MAX_ROWS_PER_FILE).csv(path)
+    writer = table.observe(seen, F.count_if(has_line_break(table)).alias("line_breaks")).write
+    writer.options(**WRITE_OPTIONS, maxRecordsPerFile=MAX_ROWS_PER_FILE).csv(path)
     return CsvCopy(path, multiline=seen.get["line_breaks"] > 0)
 
 
@@ -40,43 +43,44 @@ def as_feed(deliveries: DataFrame, numbered: bool = True, few_files: bool = Fals
     the files as large as they may be, for a stream that spends a trigger on each.
     """
     spark = deliveries.sparkSession
-    folder = Location(spark, new_folder(spark, "feed"))
-    staging, inbox = folder / "staging", folder / "inbox"
+    inbox = Location(spark, new_folder(spark, "feed"))
     columns = NUMBERED_FEED_SCHEMA.names if numbered else FIELDS
 
     largest, line_breaks = (
         deliveries.groupBy("delivery_no")
-        .agg(F.count("*").alias("n"), F.count_if(_has_line_break(deliveries)).alias("breaks"))
+        .agg(F.count("*").alias("n"), F.count_if(has_line_break(deliveries)).alias("breaks"))
         .agg(F.coalesce(F.max("n"), F.lit(1)), F.sum("breaks"))
         .first()
     )
     writers = 1 if few_files else spark.sparkContext.defaultParallelism
-    fewest_parts = math.ceil(largest / _MAX_ROWS_PER_FILE)
+    fewest_parts = math.ceil(largest / MAX_ROWS_PER_FILE)
     n_parts = max(fewest_parts, min(writers, largest // _MIN_ROWS_PER_FILE))
     part_of_row = F.pmod(F.xxhash64("record_id"), F.lit(n_parts))
     (
-        deliveries.select(*columns, F.col("delivery_no").alias("d"), part_of_row.alias("p"))
-        .repartition("d", "p")
-        .write.partitionBy("d", "p")
+        deliveries.withColumns({"delivery": F.col("delivery_no"), "part": part_of_row})
+        .select(*columns, "delivery", "part")
+        .repartition(settings.parallelism(spark), "delivery", "part")
+        .write.partitionBy("delivery", "part")
         .options(**WRITE_OPTIONS, maxRecordsPerFile=0)
-        .csv(staging.path)
+        .csv(inbox.path)
     )
 
-    inbox.make_folder()
-    numbers = sorted(int(name[2:]) for name in staging.names() if name.startswith("d="))
+    numbers = sorted(int(name.partition("=")[2]) for name in inbox.names() if "=" in name)
     first_arrival = int(time.time()) - len(numbers)
-    for arrival, number in enumerate(numbers, first_arrival):
-        for part in range(n_parts):
-            written, file = staging / f"d={number}/p={part}", inbox / f"{arrival}-{part}.csv"
-            names = [name for name in written.names() if name.startswith("part-")]
-            if names:
-                (written / names[0]).move_to(file)
-            else:
-                file.write_text(",".join(columns) + "\n")
-            file.set_modified(arrival * 1000)
+
+    def stamp(file_no: int) -> None:
+        """A stream takes files by age. A part without rows becomes a file without rows."""
+        place, part = divmod(file_no, n_parts)
+        folder = inbox / f"delivery={numbers[place]}/part={part}"
+        file = folder / next((n for n in folder.names() if n.startswith("part-")), "empty.csv")
+        if not file.exists():
+            file.write_text(",".join(columns) + "\n")
+        file.set_modified((first_arrival + place) * 1000)
+
+    map_concurrently(spark, stamp, range(len(numbers) * n_parts))
     return Feed(spark, inbox.path, numbered, n_parts, multiline=bool(line_breaks))
 
 
-def _has_line_break(table: DataFrame) -> Column:
+def has_line_break(table: DataFrame) -> Column:
     texts = F.concat_ws("", *(name for name, sql_type in table.dtypes if sql_type == "string"))
     return texts.contains("\n") | texts.contains("\r")

@@ -21,8 +21,7 @@ MAX_GAP_SECONDS = 30 * clock.MINUTE
 
 def keep_incidents(feed: Feed, output: str, max_gap_seconds: int = MAX_GAP_SECONDS) -> StreamJob:
     """Keep a table of incidents, in which a merged incident replaces its pieces."""
-    high = clean(feed.as_available()).where(F.col("pm25") >= HIGH_PM25)
-    schema, keys = _pieces(high, max_gap_seconds).schema, ["station_id", "start_time"]
+    schema, keys = _pieces(feed.no_rows(), max_gap_seconds).schema, ["station_id", "start_time"]
     table = KeyedTable(feed.spark, output, schema, keys, "start_time", live=feed.follow)
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
@@ -36,14 +35,17 @@ def keep_incidents(feed: Feed, output: str, max_gap_seconds: int = MAX_GAP_SECON
         merged = _merged(pieces.frame.unionByName(reopened), max_gap_seconds)
         table.upsert(merged, batch_id, deleted=reopened)
 
-    return StreamJob(for_each_batch(high, feed, output, absorb), table.read, table.compact)
+    query = for_each_batch(feed.as_available(), feed, output, absorb)
+    return StreamJob(query, table.read, table.compact)
 
 
-def _pieces(high: DataFrame, max_gap_seconds: int) -> DataFrame:
+def _pieces(raw: DataFrame, max_gap_seconds: int) -> DataFrame:
     """Rows in one period as long as the gap share an incident, so they are reduced map-side."""
     period = clock.floor_time(F.col("timestamp"), max_gap_seconds).alias("period")
     return (
-        high.groupBy("station_id", period)
+        clean(raw)
+        .where(F.col("pm25") >= HIGH_PM25)
+        .groupBy("station_id", period)
         .agg(
             F.min("timestamp").alias("start_time"),
             F.max("timestamp").alias("last_time"),

@@ -44,6 +44,16 @@ def stream_update_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replayed(spark, data_dir, windows.log_revisions)
 
 
+def stream_trigger_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivery, the rows that the stream took and the windows that it opened or revised."""
+    return _replayed(spark, data_dir, windows.report_deliveries)
+
+
+def stream_drop_resent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct clean reading of the feed once, however often and late it was sent again."""
+    return _replayed(spark, data_dir, readings.append_distinct)
+
+
 def stream_watermarked_avg(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten-minute station averages, each published once after a wait of 30 minutes."""
     return _replayed(spark, data_dir, windows.publish_closed_averages)

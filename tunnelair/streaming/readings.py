@@ -1,6 +1,4 @@
-"""Streams that handle each reading on its own and so need no state."""
-
-from dataclasses import replace
+"""Streams that pass single readings on."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,33 +6,52 @@ from pyspark.sql import functions as F
 from tunnelair.analysis.anomalies import network_anomalies
 from tunnelair.analysis.index import Norms
 from tunnelair.cleaning.rules import clean, enrich
-from tunnelair.functions.parsing import parse_time
+from tunnelair.functions import clock
 from tunnelair.sources.feed import Feed
-from tunnelair.streaming.runner import StreamJob, append_to_table, for_each_batch
+from tunnelair.sources.schemas import RESULT_FIELDS
+from tunnelair.streaming.runner import Delivery, StreamJob, append_to_table, for_each_delivery
+from tunnelair.streaming.sinks import BatchLog
+from tunnelair.workspace import store
 
 
 def append_cleaned(feed: Feed, output: str) -> StreamJob:
     """Clean and enrich arriving rows by the rules of the batch job, and append each once."""
-    return append_to_table(enrich(clean(feed.as_available())).drop("delivery_no"), feed, output)
+    return append_to_table(lambda raw: enrich(clean(raw)).drop("delivery_no"), feed, output)
 
 
 def append_alerts(feed: Feed, output: str, norms: Norms) -> StreamJob:
     """Append an alert for each clean row of a numbered feed above the threshold of `norms`."""
-    rows = clean(feed.as_available()).select("record_id", "station_id", "timestamp", "pm25")
-    return append_to_table(network_anomalies(rows, norms), feed, output)
 
+    def alerts(raw: DataFrame) -> DataFrame:
+        rows = clean(raw).select("record_id", "station_id", "timestamp", "pm25")
+        return network_anomalies(rows, norms)
 
-def count_new_rows(feed: Feed, output: str) -> tuple[int, int]:
-    """The rows delivered since the last call with this `output`, and those with a valid time.
+    return append_to_table(alerts, feed, output)
 
-    Metrics observed in an aggregating stream cannot tell: they are taken before its shuffle, and
-    count a task's rows again if it is repeated after the loss of an executor.
-    """
-    per_batch = {}
 
-    def count(batch: DataFrame, batch_id: int) -> None:
-        per_batch[batch_id] = batch.agg(F.count("*"), F.count("time")).first()
+def append_distinct(feed: Feed, output: str) -> StreamJob:
+    """Append the first copy of each clean reading of a numbered feed, however late the others come.
 
-    times = feed.as_available().select(parse_time(F.col("timestamp")).alias("time"))
-    for_each_batch(times, replace(feed, follow=False), output, count).awaitTermination()
-    return sum(n for n, _ in per_batch.values()), sum(n for _, n in per_batch.values())
+    Readings are copies if all eleven typed fields are equal. The table itself is the memory. Copies
+    share their time, so a delivery reads only the stored files whose times overlap its own.
+    """
+    table = BatchLog(feed.spark, f"{output}/table", _first_copies(feed.no_rows()).schema)
+    reading = F.struct(*RESULT_FIELDS).alias("reading")
+
+    def absorb(delivery: Delivery) -> None:
+        if table.has(delivery.batch_id):
+            return
+        seconds = clock.to_seconds(F.col("timestamp"))
+        arrived = store(_first_copies(delivery.rows), first=F.min(seconds), last=F.max(seconds))
+        period = [clock.from_seconds(F.lit(arrived.metrics[end])) for end in ("first", "last")]
+        known = table.read().where(F.col("timestamp").between(*period)).select(reading)
+        new = arrived.frame.select("*", reading).join(known, "reading", "left_anti")
+        table.append(new.drop("reading").sortWithinPartitions("timestamp"), delivery.batch_id)
+
+    return StreamJob(for_each_delivery(feed, output, absorb), table.read)
+
+
+def _first_copies(raw: DataFrame) -> DataFrame:
+    firsts = [F.min(name).alias(name) for name in ("record_id", "delivery_no")]
+    distinct = clean(raw).groupBy(*RESULT_FIELDS).agg(*firsts)
+    return distinct.select("record_id", "delivery_no", *RESULT_FIELDS)

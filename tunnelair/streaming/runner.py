@@ -1,18 +1,36 @@
-"""Starting a stream into one of the sinks, and waiting for its result.
+"""Starting a stream on a watched folder, and waiting for its result.
 
 A job's `output` folder holds its tables and its `checkpoint/`. Starting the job again with the
-same folder resumes it.
+same folder resumes it. Files that cannot be read are listed in `quarantine/` and left where they are.
 """
 
-from collections.abc import Callable, Sequence
+import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tunnelair.sources.feed import Feed
-from tunnelair.streaming.sinks import BatchLog, KeyedTable
-from tunnelair.workspace import scratch_space
+from tunnelair import settings
+from tunnelair.sources.feed import Arrival, Feed
+from tunnelair.sources.files import Location
+from tunnelair.sources.tables import small_table
+from tunnelair.streaming.sinks import BatchLog
+from tunnelair.workspace import scratch_space, store
+
+log = logging.getLogger(__name__)
+
+_REFUSED_FILES = "path string, reason string"
+_LOWEST_DELIVERY = -(1 << 31)
+
+# Stream state grows with the stations, so it goes to disk unless the session says otherwise.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -30,40 +48,90 @@ class StreamJob:
         return self.read()
 
 
-def _start(writer: DataStreamWriter, feed: Feed, output: str) -> StreamingQuery:
-    writer = writer.option("checkpointLocation", f"{output}/checkpoint")
-    return (writer if feed.follow else writer.trigger(availableNow=True)).start()
+@dataclass(frozen=True)
+class Delivery:
+    """All `rows` that came under one `number`."""
 
+    number: int
+    rows: DataFrame
+
+    @property
+    def batch_id(self) -> int:
+        """What the sinks know it by. It rises with the number and is never negative."""
+        return self.number - _LOWEST_DELIVERY
 
-def for_each_batch(
-    stream: DataFrame, feed: Feed, output: str, handle: Callable[[DataFrame, int], None]
-) -> StreamingQuery:
-    """Pass each trigger's new or changed rows to `handle`, which must tolerate a repeat."""
 
-    def handle_and_clean_up(batch: DataFrame, batch_id: int) -> None:
+def for_each_arrival(
+    files: DataFrame, feed: Feed, output: str, handle: Callable[[Arrival, int], None]
+) -> StreamingQuery:
+    """Pass each trigger's files and its number to `handle`, which must tolerate a repeat."""
+    quarantine = BatchLog(feed.spark, f"{output}/quarantine", _REFUSED_FILES)
+
+    def take(batch: DataFrame, batch_id: int) -> None:
+        arrival = feed.inspect(sorted(row.path for row in batch.collect()))
+        if refused := list(arrival.refused.items()):
+            log.warning("Files set aside: %s", arrival.refused)
+            quarantine.append(small_table(feed.spark, refused, _REFUSED_FILES), batch_id)
         with scratch_space():
-            handle(batch, batch_id)
+            handle(arrival, batch_id)
 
-    writer = stream.writeStream.outputMode("update").foreachBatch(handle_and_clean_up)
-    return _start(writer, feed, output)
+    return _start(files.writeStream.foreachBatch(take), feed, output)
 
 
-def append_to_table(stream: DataFrame, feed: Feed, output: str) -> StreamJob:
-    """Append final rows to `table/` through Spark's file sink, which commits each batch once."""
-    path = f"{output}/table"
-    query = _start(stream.writeStream.format("parquet").option("path", path), feed, output)
-    return StreamJob(query, lambda: feed.spark.read.schema(stream.schema).parquet(path))
+def for_each_batch(
+    files: DataFrame, feed: Feed, output: str, handle: Callable[[DataFrame, int], None]
+) -> StreamingQuery:
+    """Pass each trigger's rows and its number to `handle`, which must tolerate a repeat."""
+    return for_each_arrival(
+        files, feed, output, lambda arrival, batch_id: handle(feed.read(arrival.layouts), batch_id)
+    )
+
+
+def for_each_delivery(feed: Feed, output: str, handle: Callable[[Delivery], None]) -> StreamingQuery:
+    """Pass each whole delivery of a numbered feed to `handle`, in rising `delivery_no`.
+
+    The rows say where deliveries end, so each may have any number of files. Rows of a delivery that
+    is already done, or of an earlier one, stop the stream with an error. `handle` must tolerate a
+    repeat of the latest delivery.
+    """
+    receipts = Location(feed.spark, f"{output}/deliveries")
+
+    def take(batch: DataFrame, batch_id: int) -> None:
+        arrived = store(batch, numbers=F.collect_set("delivery_no"))
+        numbers = sorted(arrived.metrics["numbers"])
+        done = dict(map(int, name.split("_in_")) for name in receipts.names())
+        for number in (number for number in numbers if done.get(number) != batch_id):
+            if done and number <= max(done):
+                raise ValueError(f"Files of delivery {number} came after delivery {max(done)} ended")
+            # A header line inside a file has no number, and is counted with the first delivery.
+            is_its_own = F.coalesce("delivery_no", F.lit(numbers[0])) == number
+            handle(Delivery(number, arrived.frame.where(is_its_own)))
+            (receipts / f"{number}_in_{batch_id}").write_text()
+
+    return for_each_batch(feed.by_delivery(), feed, output, take)
+
+
+def append_to_table(
+    transform: Callable[[DataFrame], DataFrame], feed: Feed, output: str
+) -> StreamJob:
+    """Append what `transform` makes of each trigger's rows to `table/`, exactly once."""
+    table = BatchLog(feed.spark, f"{output}/table", transform(feed.no_rows()).schema)
 
+    def append(rows: DataFrame, batch_id: int) -> None:
+        table.append(transform(rows), batch_id)
 
-def upsert_into_table(
-    stream: DataFrame, feed: Feed, output: str, keys: Sequence[str], dated_by: str | None = None
-) -> StreamJob:
-    """Keep one row per key of a streaming aggregate, writing only what a trigger changed."""
-    table = KeyedTable(feed.spark, output, stream.schema, keys, dated_by, live=feed.follow)
-    return StreamJob(for_each_batch(stream, feed, output, table.upsert), table.read, table.compact)
+    return StreamJob(for_each_batch(feed.as_available(), feed, output, append), table.read)
 
 
-def log_changes(stream: DataFrame, feed: Feed, output: str) -> StreamJob:
-    """Append every revision of a streaming aggregate to `table/`."""
-    log = BatchLog(feed.spark, f"{output}/table", stream.schema)
-    return StreamJob(for_each_batch(stream, feed, output, log.append), log.read)
+def append_final_rows(stream: DataFrame, feed: Feed, output: str) -> StreamJob:
+    """Append the rows that a watermark has closed to `table/`, through Spark's own file sink."""
+    spark, path = feed.spark, f"{output}/table"
+    chosen = {key: spark.conf.get(key, None) or value for key, value in _STATE_DEFAULTS.items()}
+    with settings.overridden(spark, chosen):
+        query = _start(stream.writeStream.format("parquet").option("path", path), feed, output)
+    return StreamJob(query, lambda: spark.read.schema(stream.schema).parquet(path))
+
+
+def _start(writer: DataStreamWriter, feed: Feed, output: str) -> StreamingQuery:
+    writer = writer.option("checkpointLocation", f"{output}/checkpoint")
+    return (writer if feed.follow else writer.trigger(availableNow=True)).start()

@@ -6,8 +6,8 @@ from tunnelair.learning import features
 from tunnelair.learning.applications import PREDICTION_SCHEMA, prediction_table
 from tunnelair.learning.models import Model, train
 from tunnelair.sources.feed import Feed
-from tunnelair.streaming.lags import for_each_delivery
-from tunnelair.streaming.runner import StreamJob
+from tunnelair.streaming.lags import for_each_delivery_of_examples
+from tunnelair.streaming.runner import Delivery, StreamJob
 from tunnelair.streaming.sinks import BatchLog
 from tunnelair.workspace import materialize, scratch_space
 
@@ -22,7 +22,7 @@ def append_predictions(feed: Feed, output: str, history: DataFrame) -> StreamJob
             model = train(materialize(features.examples(history))).save(model_path)
     predictions = BatchLog(spark, f"{output}/table", PREDICTION_SCHEMA)
 
-    def score(examples: DataFrame, batch_id: int) -> None:
-        predictions.append(prediction_table(model, examples), batch_id)
+    def score(delivery: Delivery) -> None:
+        predictions.append(prediction_table(model, delivery.rows), delivery.batch_id)
 
-    return StreamJob(for_each_delivery(feed, output, score), predictions.read)
+    return StreamJob(for_each_delivery_of_examples(feed, output, score), predictions.read)

@@ -6,7 +6,7 @@ Both tables identify a batch by its number, so each belongs to one stream and it
 from collections.abc import Collection, Sequence
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,8 +17,9 @@ from tunnelair.sources.tables import publish, small_table
 INITIAL_BATCH = -1
 
 _COMPACT_EVERY = 16
+_LIVE_ROWS_PER_CHANGE = 4
 _COMPACTED = "compacted"
-_VERSION, _DELETED, _DATE = "_version", "_deleted", "date"
+_VERSION, _DELETED, _HOUR = "_version", "_deleted", "hour"
 
 
 class BatchLog:
@@ -44,14 +45,14 @@ class BatchLog:
 class KeyedTable:
     """A table with one row per key, changed by upserts and deletes.
 
-    Late rows touch many dates, and rewriting those on every trigger would cost far more than the
+    Late rows touch many hours, and rewriting those on every trigger would cost far more than the
     batch itself. A batch is therefore written once to `changes/`, and `read` lays the changes over
     `table/`. Every few batches, and at the end of a run, `compact` moves them into `table/`, which
-    is plain Parquet. If the table is partitioned by the date of the key column `dated_by`, only
-    changed dates are rewritten. A failure at any point leaves `read` correct.
+    is plain Parquet. If the table is partitioned by the hour of the key column `timed_by`, only
+    changed hours are rewritten. A failure at any point leaves `read` correct.
 
-    A `live` table is compacted after every batch, so that other programs find `table/` current
-    while its stream waits for the next file.
+    A `live` table, which other programs read while its stream waits, is also compacted as soon as
+    the changes amount to a fair share of the rows that this would rewrite.
     """
 
     def __init__(
@@ -60,13 +61,13 @@ class KeyedTable:
         path: str,
         schema: StructType,
         keys: Sequence[str],
-        dated_by: str | None = None,
+        timed_by: str | None = None,
         live: bool = False,
     ):
-        self._spark, self._schema, self._keys, self._dated_by = spark, schema, list(keys), dated_by
+        self._spark, self._schema, self._keys, self._timed_by = spark, schema, list(keys), timed_by
         self._table = Location(spark, f"{path}/table")
         self._changes = Location(spark, f"{path}/changes")
-        self._most_pending = 1 if live else _COMPACT_EVERY
+        self._live = live
         self._made_here: list[Location] = []
 
     def has(self, batch_id: int) -> bool:
@@ -80,20 +81,25 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, batch_id: int, deleted: DataFrame | None = None) -> None:
         """Insert or replace `rows`, and remove the keys of `deleted` that are not among them."""
         if self.has(batch_id):
-            # Spark saves a stream's state only when the batch's rows are consumed.
-            rows.write.format("noop").mode("append").save()
             return
         changes = rows.withColumn(_DELETED, F.lit(False))
         if deleted is not None:
             changes = changes.unionByName(deleted.withColumn(_DELETED, F.lit(True)))
         self._write_changes(changes, batch_id)
-        if len(self._state()[1]) >= self._most_pending:
+        pending = self._state()[1]
+        if len(pending) >= _COMPACT_EVERY or (self._live and self._are_worth_compacting(pending)):
             self.compact()
 
     def read(self) -> DataFrame:
         """The current rows."""
         return self._current(self._state()[1]).select(*self._schema.names)
 
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The current rows with the keys of a stored table. Only the hours of those are read."""
+        key = F.struct(*self._keys).alias("_key")
+        near = self._current(self._state()[1], self._near(wanted))
+        return near.select("*", key).join(wanted.select(key), "_key", "semi").drop("_key", _HOUR)
+
     def compact(self) -> None:
         """Move the pending changes into `table/`."""
         pending = self._state()[1]
@@ -102,9 +108,9 @@ class KeyedTable:
         version, rows = max(pending.values()), self._current(pending)
         replaced = set()
         if self._table.exists():
-            if self._dated_by:
-                replaced = self._dates(self._read_changes(pending))
-                rows = rows.where(F.col(_DATE).isin(*replaced))
+            if self._timed_by:
+                replaced = self._hours(self._read_changes(pending))
+                rows = rows.where(F.col(_HOUR).isin(*replaced))
             # Overwriting is not atomic, so the rows at stake are first kept as one more change.
             copy = self._write_changes(rows.withColumn(_DELETED, F.lit(False)), version)
             rows = self._read_changes([copy.path]).drop(_VERSION, _DELETED)
@@ -116,18 +122,26 @@ class KeyedTable:
             superseded.remove()
         self._made_here = [marker]
 
-    def _overwrite(self, rows: DataFrame, replaced_dates: set) -> None:
-        if not self._dated_by:
+    def _are_worth_compacting(self, pending: Collection[str]) -> bool:
+        changes = self._read_changes(pending)
+        at_stake = self._current([], self._near(changes))
+        return at_stake.count() <= _LIVE_ROWS_PER_CHANGE * changes.count()
+
+    def _near(self, rows: DataFrame) -> Column:
+        return F.col(_HOUR).isin(*self._hours(rows)) if self._timed_by else F.lit(True)
+
+    def _overwrite(self, rows: DataFrame, replaced_hours: set) -> None:
+        if not self._timed_by:
             publish(rows, self._table.path)
             return
-        writer = rows.hint("rebalance", _DATE).write.option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").partitionBy(_DATE).parquet(self._table.path)
-        if not replaced_dates:
+        writer = rows.hint("rebalance", _HOUR).write.option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").partitionBy(_HOUR).parquet(self._table.path)
+        if not replaced_hours:
             return
-        # A dynamic overwrite leaves out a date whose rows were all deleted.
-        for emptied in replaced_dates - self._dates(rows):
+        # A dynamic overwrite leaves out an hour whose rows were all deleted.
+        for emptied in replaced_hours - self._hours(rows):
             no_rows = small_table(self._spark, [], self._schema)
-            publish(no_rows, f"{self._table.path}/{_DATE}={emptied}")
+            publish(no_rows, f"{self._table.path}/{_HOUR}={emptied}")
 
     def _state(self) -> tuple[int, dict[str, int]]:
         """The newest batch in `table/`, and the batch of each finished change folder after it."""
@@ -147,15 +161,16 @@ class KeyedTable:
     def _read_changes(self, paths: Collection[str]) -> DataFrame:
         schema = StructType([*self._schema]).add(_VERSION, "long").add(_DELETED, "boolean")
         changes = self._spark.read.schema(schema).parquet(*paths)
-        return changes.withColumn(_DATE, F.to_date(self._dated_by)) if self._dated_by else changes
+        return changes.withColumn(_HOUR, self._hour()) if self._timed_by else changes
 
-    def _current(self, pending: Collection[str]) -> DataFrame:
-        schema = StructType([*self._schema]).add(_DATE, "date") if self._dated_by else self._schema
+    def _current(self, pending: Collection[str], only: Column | bool = True) -> DataFrame:
+        schema = StructType([*self._schema]).add(_HOUR, "long") if self._timed_by else self._schema
         table_paths = [self._table.path] if self._table.exists() else []
-        table = self._spark.read.schema(schema).parquet(*table_paths)
+        table = self._spark.read.schema(schema).parquet(*table_paths).where(F.lit(only))
         if not pending:
             return table
-        changes, key = self._read_changes(pending), F.struct(*self._keys).alias("_key")
+        changes = self._read_changes(pending).where(F.lit(only))
+        key = F.struct(*self._keys).alias("_key")
         newest = F.max_by(F.struct(*schema.names, _DELETED), F.struct(_VERSION, ~F.col(_DELETED)))
         changed = changes.groupBy(*self._keys).agg(newest.alias("row")).select("row.*")
         changed = changed.where(~F.col(_DELETED)).drop(_DELETED)
@@ -164,6 +179,11 @@ class KeyedTable:
         kept = table.select("*", key).join(changes.select(key), "_key", "left_anti").drop("_key")
         return kept.unionByName(changed)
 
-    @staticmethod
-    def _dates(rows: DataFrame) -> set:
-        return {row[0] for row in rows.select(_DATE).distinct().collect()}
+    def _hour(self) -> Column:
+        """The hour as a number such as 2024030410."""
+        time = F.col(self._timed_by)
+        day = F.year(time) * 10_000 + F.month(time) * 100 + F.day(time)
+        return day.cast("long") * 100 + F.hour(time)
+
+    def _hours(self, rows: DataFrame) -> set:
+        return {row[0] for row in rows.select(self._hour()).distinct().collect()}

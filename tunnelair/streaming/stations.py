@@ -8,9 +8,9 @@ from tunnelair.cleaning.rules import clean
 from tunnelair.functions.labels import pm25_band
 from tunnelair.functions.measures import finite
 from tunnelair.sources.feed import Feed
-from tunnelair.streaming import runner
 from tunnelair.streaming.runner import StreamJob
-from tunnelair.streaming.sinks import INITIAL_BATCH, KeyedTable
+from tunnelair.streaming.sinks import INITIAL_BATCH
+from tunnelair.streaming.totals import RunningTotals, largest, pooled_mean, total
 
 # Each stored mean, and the count of the values behind it.
 _WEIGHTS = {"pm25_avg": "n_rows", "co2_avg": "n_co2", "noise_avg": "n_noise"}
@@ -18,52 +18,31 @@ _WEIGHTS = {"pm25_avg": "n_rows", "co2_avg": "n_co2", "noise_avg": "n_noise"}
 
 def keep_latest_status(feed: Feed, output: str) -> StreamJob:
     """Keep each station's newest clean reading of a numbered feed, whenever it arrives."""
-    newest = F.max(F.struct("timestamp", "record_id", "line_id", "pm25")).alias("newest")
-    status = (
-        clean(feed.as_available())
-        .groupBy("station_id")
-        .agg(newest)
-        .select("station_id", "newest.*")
-        .select("station_id", "record_id", "timestamp", "line_id", "pm25")
-        .withColumn("band", pm25_band(F.col("pm25")))
-    )
-    return runner.upsert_into_table(status, feed, output, ["station_id"])
-
+    newest = F.max(F.struct("timestamp", "record_id", "line_id", "pm25"))
+    status = [newest[name].alias(name) for name in ("record_id", "timestamp", "line_id", "pm25")]
+    status.append(pm25_band(newest["pm25"]).alias("band"))
 
-def keep_profiles(feed: Feed, output: str, raw_history: DataFrame) -> StreamJob:
-    """Profile the history once, then merge each batch into the stored profiles.
+    def summarise(raw: DataFrame) -> DataFrame:
+        return clean(raw).groupBy("station_id").agg(*status)
 
-    The table keeps the count behind every mean, so it is the only state that the job needs.
-    """
-    history = _profiles(clean(raw_history), n_feed=F.lit(0).cast("bigint"))
-    table = KeyedTable(feed.spark, output, history.schema, ["station_id"], live=feed.follow)
-    if not table.has(INITIAL_BATCH):
-        table.upsert(history, INITIAL_BATCH)
+    return RunningTotals(feed, output, summarise, ["station_id"], status).start()
 
-    def absorb(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(_merged(table.read(), _profiles(batch, n_feed=F.count("*"))), batch_id)
 
-    query = runner.for_each_batch(clean(feed.as_available()), feed, output, absorb)
-    return StreamJob(query, table.read, table.compact)
+def keep_profiles(feed: Feed, output: str, raw_history: DataFrame) -> StreamJob:
+    """Profile the history once, then merge each batch into the stored profiles."""
+    combined = [
+        *(pooled_mean(mean, count) for mean, count in _WEIGHTS.items()),
+        *map(total, ("n_feed", *_WEIGHTS.values())),
+        largest("pm25_max"),
+    ]
+    profiles = RunningTotals(
+        feed, output, lambda raw: _profiles(raw, n_feed=F.count("*")), ["station_id"], combined
+    )
+    if not profiles.table.has(INITIAL_BATCH):
+        profiles.table.upsert(_profiles(raw_history, F.lit(0).cast("bigint")), INITIAL_BATCH)
+    return profiles.start()
 
 
-def _profiles(rows: DataFrame, n_feed: Column) -> DataFrame:
+def _profiles(raw: DataFrame, n_feed: Column) -> DataFrame:
     counts = [F.count(finite(name)).alias(f"n_{name}") for name in ("co2", "noise")]
-    return station_profile(rows, n_feed.alias("n_feed"), *counts)
-
-
-def _merged(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The new profiles of the stations that `arrived` names."""
-    means = [
-        F.try_divide(F.sum(F.col(mean) * F.col(count)), F.sum(count)).alias(mean)
-        for mean, count in _WEIGHTS.items()
-    ]
-    counts = [F.sum(count).alias(count) for count in ("n_feed", *_WEIGHTS.values())]
-    maxima = [F.max(name).alias(name) for name in ("pm25_max", "arrived")]
-    return (
-        stored.unionByName(arrived.withColumn("arrived", F.lit(True)), allowMissingColumns=True)
-        .groupBy("station_id")
-        .agg(*means, *counts, *maxima)
-        .where("arrived")
-        .drop("arrived")
-    )
+    return station_profile(clean(raw), n_feed.alias("n_feed"), *counts)
