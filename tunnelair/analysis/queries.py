@@ -9,6 +9,7 @@ from tunnelair.analysis.index import Norms
 from tunnelair.cleaning.rules import export_rows
 from tunnelair.sources import tables
 from tunnelair.sources.readings import prepared
+from tunnelair.workspace import store
 
 log = logging.getLogger(__name__)
 
@@ -102,9 +103,9 @@ def station_index_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def pm25_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings more than three standard deviations above the network's mean PM2.5."""
     rows = _rows(spark, data_dir)
-    found = anomalies.network_anomalies(rows, Norms.of(rows, ("pm25",)))
-    log.info("PM2.5 anomalies: %d", found.count())
-    return found
+    found = store(anomalies.network_anomalies(rows, Norms.of(rows, ("pm25",))))
+    log.info("PM2.5 anomalies: %d", found.n_rows)
+    return found.frame
 
 
 def anomaly_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,6 +150,16 @@ def high_pollution_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeline.high_episodes(_rows(spark, data_dir))
 
 
+def hourly_station_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's PM2.5 as a regular hourly series, with gaps of up to twelve hours bridged."""
+    return timeline.hourly_series(_rows(spark, data_dir))
+
+
+def station_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each station's PM2.5 is rising or falling, whatever single bad days say."""
+    return timeline.trends(_rows(spark, data_dir))
+
+
 def rolling_day_pm25(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every timed reading with its station's sliding 24-hour PM2.5 average."""
     return timeline.with_rolling_day(_rows(spark, data_dir))

@@ -13,6 +13,10 @@ from tunnelair.functions.measures import TOP, compared, highest_first
 from tunnelair.operators.intervals import with_run_start
 from tunnelair.operators.rolling import with_trailing_day
 
+# The most empty hours in a row that are bridged, and the change of a mean that counts as none.
+MAX_BRIDGED_HOURS = 12
+NEGLIGIBLE_CHANGE = 1e-6
+
 
 def _per_station_and(rows: DataFrame, period: Column, *extra: Column) -> DataFrame:
     return (
@@ -105,6 +109,65 @@ def high_episodes(rows: DataFrame) -> DataFrame:
     )
 
 
+def hourly_series(rows: DataFrame, max_bridged_hours: int = MAX_BRIDGED_HOURS) -> DataFrame:
+    """Each station's mean PM2.5 per clock hour, with short gaps bridged by a straight line.
+
+    A bridged hour has no readings, so its `n` is 0. Longer gaps stay empty.
+    """
+    start, mean, step = F.col("hour_start"), F.col("pm25_avg"), F.col("step")
+    timeline = Window.partitionBy("station_id").orderBy(start)
+    hours_to_next = ((F.lead(start).over(timeline) - start).cast("bigint") / clock.HOUR).cast("int")
+    n_steps = F.when(hours_to_next <= max_bridged_hours + 1, hours_to_next).otherwise(1)
+    change = F.zeroifnull(F.lead(mean).over(timeline) - mean)
+    return (
+        _per_station_and(rows, clock.floor_time(F.col("timestamp"), clock.HOUR).alias("hour_start"))
+        .withColumns({"n_steps": n_steps, "change": change})
+        .withColumn("step", F.explode(F.sequence(F.lit(0), F.col("n_steps") - 1)))
+        .select(
+            "station_id",
+            (start + clock.duration(step * clock.HOUR)).alias("hour_start"),
+            F.when(step == 0, F.col("n")).otherwise(0).alias("n"),
+            (mean + F.col("change") * step / F.col("n_steps")).alias("pm25_hourly"),
+        )
+    )
+
+
+def trends(rows: DataFrame) -> DataFrame:
+    """Whether each station's daily mean PM2.5 rises or falls, judged by all pairs of its dates.
+
+    `slope_per_day` is the median slope of the pairs (Theil and Sen), which single bad days cannot
+    decide. `consistency` is their balance of rising against falling (Mann and Kendall).
+    """
+    days, slopes = F.col("days"), F.col("slopes")
+
+    def slopes_up_to(later: Column, n_earlier: Column) -> Column:
+        def slope(earlier: Column) -> Column:
+            change = later["pm25_avg"] - earlier["pm25_avg"]
+            per_day = change / F.date_diff(later["date"], earlier["date"])
+            return F.when(F.abs(change) < NEGLIGIBLE_CHANGE, 0.0).otherwise(per_day)
+
+        return F.transform(F.slice(days, F.lit(1), n_earlier), slope)
+
+    n_pairs = F.size(slopes)
+    n_rising = F.size(F.filter(slopes, lambda slope: slope > 0)).cast("bigint")
+    n_falling = F.size(F.filter(slopes, lambda slope: slope < 0)).cast("bigint")
+    middle_two = [F.get(slopes, F.shiftright(place, 1)) for place in (n_pairs - 1, n_pairs)]
+    return (
+        _per_station_and(rows, F.to_date("timestamp").alias("date"))
+        .groupBy("station_id")
+        .agg(F.sort_array(F.collect_list(F.struct("date", "pm25_avg"))).alias("days"))
+        .withColumn("slopes", F.sort_array(F.flatten(F.transform(days, slopes_up_to))))
+        .select(
+            "station_id",
+            F.size(days).cast("bigint").alias("n_days"),
+            n_rising.alias("n_rising"),
+            n_falling.alias("n_falling"),
+            (sum(middle_two) / 2).alias("slope_per_day"),
+            F.try_divide(n_rising - n_falling, n_pairs).alias("consistency"),
+        )
+    )
+
+
 def with_rolling_day(rows: DataFrame) -> DataFrame:
     """Every timed reading with its station's mean PM2.5 over the 24 hours up to it."""
     values = timed_station_pm25(rows).select("reading_id", "station_id", "timestamp", "pm25")

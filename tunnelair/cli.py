@@ -68,15 +68,20 @@ def build_parser() -> argparse.ArgumentParser:
     stream = job("streaming", "ten-minute PM2.5 averages from a watched folder")
     _switch(stream, "--follow", "keep watching for new files")
     stream.add_argument("--slide", help='start overlapping windows this often, e.g. "5 minutes"')
-    stream.add_argument("--patience", help='how long windows wait for late rows, e.g. "3 days"')
+    _columns_like(stream)
+
+    job("health", "set aside unusable, re-sent and stuck readings, and report outages")
+    job("exposure", "PM2.5 weighed by the passengers who breathe it")
 
     watch = command("watch", "run another stream on a watched folder")
     watch.add_argument("name", choices=STREAMS)
     watch.add_argument("source", help="folder into which header CSV files are delivered")
     watch.add_argument("output", help="folder for the stream's table and checkpoint")
     watch.add_argument("--history", help="CSV files of earlier readings, for norms and models")
-    watch.add_argument("--files-per-delivery", type=int, default=1, help="if there are several")
-    _switch(watch, "--numbered", "record_id and delivery_no come before the eleven fields")
+    watch.add_argument("--files-per-delivery", type=int, help="if it is always the same number")
+    watch.add_argument("--recent-days", type=int, help="retraining: forget older readings")
+    _columns_like(watch)
+    _switch(watch, "--numbered", "the files also have the columns record_id and delivery_no")
     _switch(watch, "--multiline", "quoted fields may hold line breaks")
     _switch(watch, "--follow", "keep watching for new files")
 
@@ -93,6 +98,10 @@ def _switch(command: argparse.ArgumentParser, flag: str, meaning: str) -> None:
     command.add_argument(flag, action="store_true", help=meaning)
 
 
+def _columns_like(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--columns-like", help="for files without a header: an export that has one")
+
+
 def _list_queries() -> None:
     for name, query in all_queries().items():
         print(f"{name:30}{inspect.getdoc(query).splitlines()[0]}")
@@ -104,10 +113,17 @@ def _run_query(name: str, data_dir: str, output: str | None, show: int) -> None:
 
 
 def _run_stream(
-    name: str, source: str, output: str, history: str | None, show: int, **layout
+    name: str,
+    source: str,
+    output: str,
+    history: str | None,
+    recent_days: int | None,
+    show: int,
+    **layout,
 ) -> None:
     feed = Feed(build_session(f"tunnelair-{name}"), source, **layout)
-    _show(name, start_stream(name, feed, output, history).result(), show)
+    options = {} if recent_days is None else {"recent_days": recent_days}
+    _show(name, start_stream(name, feed, output, history, **options).result(), show)
 
 
 def _run_job(name: str, show: int, **options) -> None:

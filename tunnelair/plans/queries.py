@@ -2,14 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tunnelair.analysis import anomalies, profiles
+from tunnelair.analysis import anomalies, exposure, profiles
 from tunnelair.analysis.index import Norms
 from tunnelair.concurrency import map_concurrently
-from tunnelair.plans.jobs import JOBS, run_job
+from tunnelair.plans.jobs import run_job
 from tunnelair.plans.report import JobReport
 from tunnelair.sources import replay, tables
+from tunnelair.sources.readings import prepared
 from tunnelair.workspace import new_folder, scratch_space
 
+_MAIN_JOBS = ("etl", "analysis", "ml", "graph", "streaming")
+
 
 def _rerun(spark: SparkSession, data_dir: str, job: str) -> JobReport:
     """Write the job's archived input out as CSV files and run the job on them."""
@@ -49,9 +52,19 @@ def streaming_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _rerun(spark, data_dir, "streaming").tables["table"]
 
 
+def sensor_health_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sensor-health job's station table: faults, and the ranking by trusted readings."""
+    return _rerun(spark, data_dir, "health").tables["stations"]
+
+
+def passenger_exposure_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The PM2.5 that passengers breathe, per station, per date and overall."""
+    return exposure.exposure_report(exposure.hourly_slots(prepared(tables.readings(spark, data_dir))))
+
+
 def run_jobs_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run all five jobs through the common entry point and report what each processed."""
-    reports = map_concurrently(spark, lambda job: _rerun(spark, data_dir, job), JOBS)
+    """Run the five main jobs through the common entry point and report what each processed."""
+    reports = map_concurrently(spark, lambda job: _rerun(spark, data_dir, job), _MAIN_JOBS)
     counts = [(report.job, report.rows_read, report.rows_used) for report in reports]
     return tables.small_table(spark, counts, "job string, rows_read bigint, rows_used bigint")
 
