@@ -6,8 +6,10 @@ exchanged for the two unpacked pieces that fill the resulting gap best, if they
 """
 
 import math
+import os
 from bisect import bisect_right, insort
 from collections.abc import Iterable, Iterator
+from functools import partial
 from itertools import chain
 from pathlib import Path
 
@@ -16,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from tunnelair.llm import arrays, corpus
 from tunnelair.workspace import store
@@ -24,7 +26,7 @@ from tunnelair.workspace import store
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 _ID_TYPE = np.dtype("<u4")
 _TEXT_BYTES_AT_ONCE = 4 << 20
-_WORDS_PER_CALL = 4096
+_WORDS_PER_CALL = 128
 _REMEMBERED_WORDS = 600_000
 
 
@@ -97,13 +99,13 @@ def pack(pieces: DataFrame, capacity: int = 4096, pool_size: int = 25_000) -> Da
 
     pool_no = F.pmod(F.xxhash64(F.coalesce("doc_id", row_no), "piece"), n_pools)
     places = (
-        stored.frame.select(row_no, "doc_id", "piece", "length", pool_no.alias("pool"))
+        stored.in_parts.select(row_no, "doc_id", "piece", "length", pool_no.alias("pool"))
         .groupBy("pool")
         .applyInArrow(
             pack_pool, StructType.fromDDL(f"{row_no} long, sequence_id long, offset long")
         )
     )
-    return stored.frame.join(places.hint("shuffle_hash"), row_no).drop(row_no)
+    return stored.in_parts.join(places.hint("shuffle_hash"), row_no).drop(row_no)
 
 
 def best_two_fit(lengths: np.ndarray, capacity: int) -> list[list[int]]:
@@ -166,39 +168,44 @@ class _Encoder:
     """A tokenizer that, if it drops white space, is asked only about words it has not yet seen."""
 
     def __init__(self, definition: str):
+        # A task has one core, and each further tokenizer thread would keep a cache of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         probe = " It's  two,\t3 of\r\nthe\x0bwords.\x0c! "
         self._by_word = np.array_equal(self._ask([probe])[0], self._ask(probe.split())[0])
+        if self._by_word:
+            self._tokenizer.add_tokens([AddedToken("\n", normalized=False)])
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and how many each text has."""
         if not self._by_word:
-            return self._ask(texts.to_pylist(), per_call=16)
+            return self._ask(texts.to_pylist())
         if len(self._numbers) > _REMEMBERED_WORDS:
             self._forget()
         distinct, uses, n_words = arrays.split_words(texts)
         words, known = distinct.to_numpy(zero_copy_only=False), self._numbers
         numbers = np.array([known.setdefault(word, len(known)) for word in words], np.int64)
-        new_ids, new_lengths = self._ask(words[numbers >= len(self._lengths)].tolist())
-        self._ids = np.concatenate([self._ids, new_ids])
-        self._lengths = np.concatenate([self._lengths, new_lengths])
-        starts = arrays.offsets_of(self._lengths)[numbers][uses]
-        lengths = self._lengths[numbers][uses]
-        return self._ids[arrays.ranges(starts, lengths)], arrays.sums_of_runs(lengths, n_words)
-
-    def _ask(
-        self, texts: list[str], per_call: int = _WORDS_PER_CALL
-    ) -> tuple[np.ndarray, np.ndarray]:
-        ids, lengths = [np.empty(0, _ID_TYPE)], []
-        for start in range(0, len(texts), per_call):
-            some = texts[start : start + per_call]
-            found = [e.ids for e in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-            ids.append(np.fromiter(chain.from_iterable(found), _ID_TYPE))
-            lengths.extend(map(len, found))
-        return np.concatenate(ids), np.array(lengths, np.int64)
+        self._learn(words[numbers >= len(self._lengths)].tolist())
+        ids_by_number = pa.ListArray.from_arrays(arrays.offsets_of(self._lengths), self._ids)
+        ids = ids_by_number.take(numbers).take(uses).flatten().to_numpy()
+        return ids, arrays.sums_of_runs(self._lengths[numbers][uses], n_words)
+
+    def _learn(self, words: list[str]) -> None:
+        """Many words share a call, each followed by a line break that has an id of its own."""
+        starts = range(0, len(words), _WORDS_PER_CALL)
+        ids, _ = self._ask("\n".join([*words[at : at + _WORDS_PER_CALL], ""]) for at in starts)
+        breaks = np.flatnonzero(ids == self._tokenizer.token_to_id("\n"))
+        self._ids = np.concatenate([self._ids, np.delete(ids, breaks)])
+        self._lengths = np.concatenate([self._lengths, np.diff(breaks, prepend=-1) - 1])
+
+    def _ask(self, texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        found = [np.array(encode([text])[0].ids, _ID_TYPE) for text in texts]
+        lengths = np.fromiter(map(len, found), np.int64)
+        return np.concatenate([np.empty(0, _ID_TYPE), *found]), lengths
 
     def _forget(self) -> None:
         self._numbers: dict[str, int] = {}
