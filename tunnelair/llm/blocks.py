@@ -5,6 +5,7 @@ bytes are stored together, then their second bytes and so on, which lets small n
 """
 
 from collections.abc import Iterable
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,7 @@ import zstandard
 from tunnelair.llm import arrays
 
 ADDRESSED = "shard long, block binary"
+_TILE = 1024
 
 
 def records(dtype: np.dtype, **fields: np.ndarray) -> np.ndarray:
@@ -23,21 +25,28 @@ def records(dtype: np.dtype, **fields: np.ndarray) -> np.ndarray:
 
 
 def pack(values: np.ndarray) -> bytes:
-    planes = values.view(np.uint8).reshape(len(values), values.itemsize).T
-    return zstandard.compress(planes.tobytes(), level=1)
+    rows = values.view(np.uint8).reshape(len(values), values.itemsize)
+    return zstandard.compress(_transposed(rows).ravel(), level=1)
 
 
 def unpack(blocks: Iterable[pa.Scalar], dtype: np.dtype) -> np.ndarray:
     """The records of these blocks, end to end."""
-    planes = [np.frombuffer(zstandard.decompress(block.as_py()), np.uint8) for block in blocks]
-    rows = np.empty((sum(map(len, planes)) // dtype.itemsize, dtype.itemsize), np.uint8)
-    if planes:
-        np.concatenate([part.reshape(dtype.itemsize, -1).T for part in planes], out=rows)
-    return rows.view(dtype).ravel()
+    contents = [b"", *(zstandard.decompress(block.as_py()) for block in blocks)]
+    planes = [np.frombuffer(content, np.uint8).reshape(dtype.itemsize, -1) for content in contents]
+    return _transposed(np.hstack(planes)).ravel().view(dtype)
 
 
 def addressed(values: np.ndarray, shards: np.ndarray) -> pa.RecordBatch:
     """One row (`shard`, `block`) for each shard that any of the records goes to."""
     parts = dict(arrays.groups(shards.astype(np.min_scalar_type(shards.max(initial=0)))))
-    packed = pa.array([pack(values[rows]) for rows in parts.values()], pa.binary())
+    packed = pa.array([pack(values.take(rows)) for rows in parts.values()], pa.binary())
     return pa.record_batch({"shard": pa.array(list(parts), pa.int64()), "block": packed})
+
+
+def _transposed(matrix: np.ndarray) -> np.ndarray:
+    """A transposed copy, made in tiles that fit the processor's cache."""
+    turned = np.empty(matrix.shape[::-1], matrix.dtype)
+    for row, column in product(*(range(0, size, _TILE) for size in matrix.shape)):
+        rows, columns = slice(row, row + _TILE), slice(column, column + _TILE)
+        turned[columns, rows] = matrix[rows, columns].T
+    return turned

@@ -34,7 +34,7 @@ from tunnelair.llm.seating import Process
 from tunnelair.workspace import Stored, prompt_shuffle_cleanup, store
 
 _ID = np.dtype("i8")
-_COUNTED_PAIR = np.dtype([("context", "i8"), ("word", "i8"), ("customers", "i8"), ("uses", "i8")])
+_COUNTED_PAIR = np.dtype([("context", "i8"), ("word", "i8"), ("uses", "i4"), ("trains", "?")])
 _PAIR = np.dtype([("context", "i4"), ("word", "i4"), ("customers", "i8"), ("uses", "i8")])
 _USE = np.dtype([("doc_id", "i8"), ("context", "i8"), ("word", "i8")])
 _WORD = np.dtype([("id", "i8"), ("count", "i8")])
@@ -51,7 +51,7 @@ _DOCUMENT_SUMS = np.dtype(
 )
 _SUMS_PER_DOCUMENT = "doc_id long, n_tokens long, n_known long, log_counts double, score double"
 _NULL_ID = -(1 << 63)
-_TEXT_BYTES_AT_ONCE = 6 << 20
+_TEXT_BYTES_AT_ONCE = 3 << 20
 
 # These two bound what the driver holds. They steer where work is done, not what is counted.
 _RANKED_WORDS = 1 << 16
@@ -82,7 +82,7 @@ def score_documents(
     docs: DataFrame,
     learn_from: Column,
     sampling: Sampling = Sampling(),
-    shard_bytes: int = 10 << 20,
+    shard_bytes: int = 7 << 20,
 ) -> DataFrame:
     """Score every document with a model of all those for which `learn_from` is true.
 
@@ -100,12 +100,13 @@ def score_documents(
     with prompt_shuffle_cleanup(docs.sparkSession):
         layout = _plan_layout(texts, shard_bytes)
         pairs = store(_count_pairs(texts, layout), n_uses=F.zeroifnull(F.sum("n_uses")))
-        sweeps = deque([_sweep(pairs.frame, None, layout, sampling)])
+        movable = pairs.in_parts.select("shard", "words", "movable")
+        sweeps = deque([_sweep(movable, None, layout, sampling)])
         for _ in range(sampling.burn_in + sampling.n_samples):
-            sweeps.append(_sweep(pairs.frame, sweeps[-1], layout, sampling))
+            sweeps.append(_sweep(movable, sweeps[-1], layout, sampling))
             if len(sweeps) > sampling.n_samples + 1:
                 sweeps.popleft().answers.discard()
-        model = store(_average(pairs, list(sweeps), layout, sampling)).frame
+        model = store(_average(pairs, list(sweeps), layout, sampling)).in_parts
         for used_up in (pairs, *(sweep.answers for sweep in sweeps)):
             used_up.discard()
 
@@ -162,20 +163,25 @@ class _Layout:
 
 
 class _Shard:
-    """The `words` of a shard by ascending id, and its `pairs`, which point into them."""
+    """The `words` of a shard by ascending id, and its movable `pairs`, which point into them.
+
+    A pair with one customer or none has just one possible seating. Such fixed pairs, the great
+    majority, are already counted in the words' stored tallies, so sweeps need not read them.
+    """
 
     def __init__(self, row: pa.Table, layout: _Layout, sampling: Sampling):
         self.number = row["shard"][0].as_py()
-        self.words = blocks.unpack(row["words"], _ID)
-        self.pairs = blocks.unpack(row["pairs"], _PAIR)
-        self.homes = self.words % layout.n_shards
+        self.fixed_tallies = blocks.unpack(row["words"], _TALLY)
+        self.words = self.fixed_tallies["id"]
+        self.pairs = blocks.unpack(row["movable"], _PAIR)
+        self.homes = (self.words % layout.n_shards).astype(np.min_scalar_type(layout.n_shards))
         self.sampling = sampling
 
     def read(self, answers: pa.Table) -> np.ndarray:
         """The answers per word. Each sender has kept the order of the tallies that it got."""
         per_word = np.empty(len(self.words), _ANSWER)
         by_sender = blocks.unpack(answers.sort_by("sender")["block"], _ANSWER)
-        per_word[np.argsort(self.homes, kind="stable")] = by_sender
+        per_word.put(np.argsort(self.homes, kind="stable"), by_sender)
         return per_word
 
     def first_tables(self) -> np.ndarray:
@@ -192,19 +198,13 @@ class _Shard:
         return self.sampling.contexts.draw_tables(self.pairs["customers"], appeal, rng)
 
     def tallies(self, tables: np.ndarray) -> np.ndarray:
-        context, word, customers = (self.pairs[name] for name in ("context", "word", "customers"))
-        return blocks.records(
-            _TALLY,
-            id=self.words,
-            count=np.bincount(word, customers, len(self.words)),
-            parent_customers=np.bincount(word, tables, len(self.words)),
-            customers=np.bincount(context, customers, len(self.words)),
-            tables=np.bincount(context, tables, len(self.words)),
-        )
+        return _with_tables(self.fixed_tallies, self.pairs, tables)
 
-    def predict(self, tables: np.ndarray, known: np.ndarray, totals: _Totals) -> np.ndarray:
+    def predict(
+        self, pairs: np.ndarray, tables: np.ndarray, known: np.ndarray, totals: _Totals
+    ) -> np.ndarray:
         """The probability of each pair's word after its context, under one seating."""
-        context, word, customers = (self.pairs[name] for name in ("context", "word", "customers"))
+        context, word, customers = (pairs[name] for name in ("context", "word", "customers"))
         parent = self.sampling.parent.predict(
             known["parent_customers"],
             known["parent_tables"],
@@ -260,28 +260,57 @@ def _count_pairs(texts: DataFrame, layout: _Layout) -> DataFrame:
             codes, uses = np.unique(codes, return_counts=True)
             context, word = ids[np.array(np.divmod(codes >> 1, len(ids)))]
             pairs = blocks.records(
-                _COUNTED_PAIR, context=context, word=word, customers=uses * (codes & 1), uses=uses
+                _COUNTED_PAIR, context=context, word=word, uses=uses, trains=codes & 1
             )
             yield blocks.addressed(pairs, layout.shard_of_pairs(pairs))
 
     def merge(parts: pa.Table) -> pa.Table:
-        counted = blocks.unpack(parts["block"], _COUNTED_PAIR)
-        words, place = np.unique([counted["context"], counted["word"]], return_inverse=True)
-        context, word = place.reshape(2, -1)
-        codes, pair = np.unique(context * len(words) + word, return_inverse=True)
-        sums = {name: np.bincount(pair, counted[name]) for name in ("customers", "uses")}
-        pairs = blocks.records(_PAIR, context=codes // len(words), word=codes % len(words), **sums)
+        words, pairs = _merged(blocks.unpack(parts["block"], _COUNTED_PAIR))
+        is_movable = pairs["customers"] > 1
+        tallies = blocks.records(
+            _TALLY,
+            id=words,
+            count=np.bincount(pairs["word"], pairs["customers"], len(words)),
+            customers=np.bincount(pairs["context"], pairs["customers"], len(words)),
+            parent_customers=0,
+            tables=0,
+        )
+        fixed = pairs.compress(~is_movable)
         return pa.table(
             {
                 "shard": parts["shard"][:1],
-                "words": [blocks.pack(words)],
-                "pairs": [blocks.pack(pairs)],
+                "words": [blocks.pack(_with_tables(tallies, fixed, fixed["customers"]))],
+                "movable": [blocks.pack(pairs.compress(is_movable))],
+                "fixed": [blocks.pack(fixed)],
                 "n_uses": [pairs["uses"].sum()],
             }
         )
 
-    parts = texts.mapInArrow(count, blocks.ADDRESSED).groupBy("shard")
-    return parts.applyInArrow(merge, "shard long, words binary, pairs binary, n_uses long")
+    columns = "shard long, words binary, movable binary, fixed binary, n_uses long"
+    return texts.mapInArrow(count, blocks.ADDRESSED).groupBy("shard").applyInArrow(merge, columns)
+
+
+def _merged(counted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct words, ascending, and the distinct pairs of them with their counts added up."""
+    encoded = pa.array(np.append(counted["context"], counted["word"])).dictionary_encode()
+    words, place = np.unique(encoded.dictionary, return_inverse=True)
+    context, word = place[encoded.indices.to_numpy()].reshape(2, -1)
+    codes, pair = np.unique(context * len(words) + word, return_inverse=True)
+    return words, blocks.records(
+        _PAIR,
+        context=codes // len(words),
+        word=codes % len(words),
+        customers=np.bincount(pair, counted["uses"] * counted["trains"]),
+        uses=np.bincount(pair, counted["uses"]),
+    )
+
+
+def _with_tables(tallies: np.ndarray, pairs: np.ndarray, tables: np.ndarray) -> np.ndarray:
+    """The tallies with more tables: each stands in its context and is a customer of the parent."""
+    more = tallies.copy()
+    for side, total in (("context", "tables"), ("word", "parent_customers")):
+        more[total] += np.bincount(pairs[side], tables, len(tallies)).astype(np.int64)
+    return more
 
 
 def _sweep(pairs: DataFrame, last: _Sweep | None, layout: _Layout, sampling: Sampling) -> _Sweep:
@@ -307,11 +336,11 @@ def _sweep(pairs: DataFrame, last: _Sweep | None, layout: _Layout, sampling: Sam
     if last is None:
         tallies = pairs.groupBy("shard").applyInArrow(seat_contexts, sent)
     else:
-        informed = pairs.groupBy("shard").cogroup(last.answers.frame.groupBy("shard"))
+        informed = pairs.groupBy("shard").cogroup(last.answers.in_parts.groupBy("shard"))
         tallies = informed.applyInArrow(reseat_contexts, sent)
     answered = ", ".join([sent, *(f"{name} long" for name in _Totals._fields)])
     answers = store(tallies.groupBy("shard").applyInArrow(reseat_parent, answered))
-    totals = answers.frame.agg(*(F.zeroifnull(F.sum(name)) for name in _Totals._fields)).first()
+    totals = answers.in_parts.agg(*(F.zeroifnull(F.sum(name)) for name in _Totals._fields)).first()
     return _Sweep(number, answers, _Totals(*totals))
 
 
@@ -346,7 +375,7 @@ def _answers(tallies: pa.Table, sweep: int, before: _Totals | None, sampling: Sa
     return pa.table(
         {
             "shard": tallies["sender"],
-            "block": [blocks.pack(known[words]) for words in asked],
+            "block": [blocks.pack(known.take(words)) for words in asked],
             "sender": tallies["shard"],
             **{name: is_first * np.int64(total) for name, total in totals._asdict().items()},
         }
@@ -364,25 +393,29 @@ def _average(pairs: Stored, sweeps: list[_Sweep], layout: _Layout, sampling: Sam
 
     def average(row: pa.Table, answers: pa.Table) -> pa.Table:
         shard, known, chances = _Shard(row, layout, sampling), None, 0.0
+        fixed = blocks.unpack(row["fixed"], _PAIR)
+        every = np.append(shard.pairs, fixed)
         for number in totals:
             earlier, known = known, shard.read(answers.filter(pc.field("sweep") == number))
             if earlier is not None:
-                tables = shard.reseat(number, earlier, totals[number - 1])
-                chances += shard.predict(tables, known, totals[number])
-        context, word = shard.pairs["context"], shard.pairs["word"]
+                moved = shard.reseat(number, earlier, totals[number - 1])
+                tables = np.append(moved, fixed["customers"])
+                chances += shard.predict(every, tables, known, totals[number])
+        context, word = every["context"], every["word"]
         score = np.log10(chances / sampling.n_samples)
-        keys = _pair_keys({"context": shard.words[context], "word": shard.words[word]})
-        keyed = blocks.records(_COMMON_PAIR, key=keys, count=known["count"][word], score=score)
+        common = np.flatnonzero(every["uses"] >= common_from)
+        keys = _pair_keys({side: shard.words[every[side][common]] for side in ("context", "word")})
+        counts = known["count"][word[common]]
         model = {
             "words": blocks.records(_WORD, id=shard.words, count=known["count"]),
             "pairs": blocks.records(_PREDICTION, context=context, word=word, score=score),
-            "common": keyed[shard.pairs["uses"] >= common_from],
+            "common": blocks.records(_COMMON_PAIR, key=keys, count=counts, score=score[common]),
         }
         return pa.table({"shard": row["shard"]} | {k: [blocks.pack(v)] for k, v in model.items()})
 
-    answers = (sweep.answers.frame.withColumn("sweep", F.lit(sweep.number)) for sweep in sweeps)
+    answers = (sweep.answers.in_parts.withColumn("sweep", F.lit(sweep.number)) for sweep in sweeps)
     return (
-        pairs.frame.groupBy("shard")
+        pairs.in_parts.groupBy("shard")
         .cogroup(reduce(DataFrame.union, answers).groupBy("shard"))
         .applyInArrow(average, "shard long, words binary, pairs binary, common binary")
     )
@@ -404,7 +437,7 @@ def _look_up(texts: DataFrame, model: DataFrame, layout: _Layout) -> DataFrame:
             uses = blocks.records(_USE, doc_id=doc_id, context=np.roll(word, 1), word=word)
             known = shared_common.value
             place = pc.index_in(_pair_keys(uses), pa.array(known["key"])).fill_null(-1).to_numpy()
-            hits, others = known[place[place >= 0]], uses[place < 0]
+            hits, others = known.take(place[place >= 0]), uses.compress(place < 0)
             sums = _sums(doc_id[place >= 0], hits["count"], hits["score"])
             for is_summed, rows in (
                 (True, blocks.addressed(sums, np.full(len(sums), doc_id[0] % layout.n_shards))),
@@ -416,7 +449,7 @@ def _look_up(texts: DataFrame, model: DataFrame, layout: _Layout) -> DataFrame:
         words, pairs = blocks.unpack(row["words"], _WORD), blocks.unpack(row["pairs"], _PREDICTION)
         uses = blocks.unpack(dealt.filter(~pc.field("is_summed"))["block"], _USE)
         keys = _pair_keys({side: words["id"][pairs[side]] for side in ("context", "word")})
-        hits = pairs[pc.index_in(_pair_keys(uses), pa.array(keys)).to_numpy()]
+        hits = pairs.take(pc.index_in(_pair_keys(uses), pa.array(keys)).to_numpy())
         sums = np.append(
             _sums(uses["doc_id"], words["count"][hits["word"]], hits["score"]),
             blocks.unpack(dealt.filter(pc.field("is_summed"))["block"], _DOCUMENT_SUMS),
