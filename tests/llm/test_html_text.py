@@ -36,6 +36,9 @@ LAYOUTS = {
     "headline in a header": (
         "<article>" + BODY.replace("<h1>", "<header><h1>").replace("</h1>", "</h1></header>")
     ),
+    "headline in a named header": (
+        BODY.replace("<h1>", "<div><div class=entry-header><h1>").replace("</h1>", "</h1></div>")
+    ),
     "unseen text": (
         f"<head><title>T</title><style>p{{}}</style></head><article><script>a='</p>{OTHER}'</script>"
         f"{BODY}<!-- {OTHER} --><p hidden>x</p><span style='display: none'>x</span></article>"

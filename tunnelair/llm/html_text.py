@@ -49,13 +49,14 @@ _ENDED_BY = {
     "tr": {"td", "th", "tr"},
 }
 
-# Words in a role, class or id that mark page furniture.
+# Words in a role, class or id that mark page furniture, and those that mark the article.
 _FURNITURE_WORDS = frozenset(
     "nav navbar navigation menu breadcrumb breadcrumbs pagination masthead header footer "
     "contentinfo sidebar complementary widget related share social notice alert cookie cookies "
     "consent banner popup modal dialog newsletter subscribe ad ads advert adverts advertisement "
     "promo sponsor sponsored comment comments replies".split()
 )
+_ARTICLE_WORDS = frozenset("article entry post story".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -187,11 +188,10 @@ def _is_hidden(attributes: dict[str, str]) -> bool:
 
 def _is_furniture(tag: str, attributes: dict[str, str], in_article: bool) -> bool:
     """An article's own header holds its headline, so it is not the header of the page."""
-    marks = {tag} & _FURNITURE
-    if attributes:
-        names = " ".join(attributes.get(name, "") for name in ("role", "class", "id"))
-        marks |= _FURNITURE_WORDS.intersection(map(str.lower, _NAME_WORD.findall(names)))
-    return bool(marks - {"header"} if in_article else marks)
+    names = " ".join(attributes.get(name, "") for name in ("role", "class", "id"))
+    words = set(map(str.lower, _NAME_WORD.findall(names)))
+    marks = {tag} & _FURNITURE | words & _FURNITURE_WORDS
+    return bool(marks - {"header"} if in_article or words & _ARTICLE_WORDS else marks)
 
 
 def _without_furniture(elements: list[_Element]) -> list[_Element]:
