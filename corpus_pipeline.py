@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from tunnelair.llm import corpus, language, line_dedup, packing, simhash, surrogates
 from tunnelair.llm.queries import END_ID, PACKING_VOCABULARY, SEQUENCE_TOKENS
-from tunnelair.workspace import store
+from tunnelair.sources.files import Location
+from tunnelair.sources.tables import publish
+from tunnelair.workspace import new_folder, prompt_shuffle_cleanup, scratch_space
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,14 +56,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The packed sequences of the `documents` in a folder.
 
     Each stage's result is written to shared storage as Parquet and read back, so a lost executor
-    costs only its own tasks. A stage's input is freed as soon as its output is complete.
+    costs only its own tasks. A stage's input and scratch tables are freed once it is complete.
     """
     docs, previous = corpus.table(spark, sf_dir, "documents"), None
-    for _, stage in STAGES:
-        written = store(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        folder = Location(spark, new_folder(spark, name))
+        with scratch_space(), prompt_shuffle_cleanup(spark):
+            docs = publish(stage(spark, docs, sf_dir), folder.path)
         if previous is not None:
-            previous.discard()
-        docs, previous = spark.read.schema(written.frame.schema).parquet(written.folder.path), written
+            previous.remove()
+        previous = folder
     return docs
 
 
