@@ -15,7 +15,6 @@ import re
 import string
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -59,12 +58,14 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 10, n_batches: int =
 
 
 def hashed_lines(docs: DataFrame) -> DataFrame:
-    """One row per line: its document's `key`, `line_no`, and a `line_hash` unless it is blank."""
-    keyed = docs.select(corpus.row_key().alias("key"), "text")
-    lines = keyed.select("key", F.posexplode(_lines()).alias("line_no", "line"))
-    stripped = lines.withColumn("line", F.btrim("line", F.lit(WHITE_SPACE)))
-    line_hash = F.when(F.col("line") != "", F.unhex(F.md5(_ascii_lower(F.col("line")))))
-    return stripped.select("key", "line_no", line_hash.alias("line_hash"))
+    """One row per line that is not blank: its document's `key`, `line_no` and `line_hash`."""
+    stripped = F.transform(_lines(), lambda line: F.btrim(line, F.lit(WHITE_SPACE)))
+    return (
+        docs.select(corpus.row_key().alias("key"), "text")
+        .select("key", F.posexplode(stripped).alias("line_no", "line"))
+        .where(F.col("line") != "")
+        .select("key", "line_no", F.unhex(F.md5(_ascii_lower(F.col("line")))).alias("line_hash"))
+    )
 
 
 class Run(NamedTuple):
@@ -130,7 +131,7 @@ class LineIndex:
         if batch_no > expected:
             raise ValueError(f"Batch {expected} must come before batch {batch_no}")
         if batch_no == expected:
-            uses = lines.where("line_hash IS NOT NULL").select("line_hash", "key.doc_id").distinct()
+            uses = lines.select("line_hash", "key.doc_id").distinct()
             counts = uses.groupBy("line_hash").agg(F.count("*").alias("n_documents"))
             for run in runs:
                 known = self._common(self._read(run))
@@ -140,22 +141,21 @@ class LineIndex:
 
     def without_common_lines(self, docs: DataFrame, lines: DataFrame) -> DataFrame:
         """`docs`, whose `hashed_lines` have been added, as `drop_common_lines` returns them."""
-        keyed = lines.where("line_hash IS NOT NULL")
-        common = materialize(self._common(self._counts_for(keyed)))
-        rare = salted_join(keyed, common, ["line_hash"], "left_anti")
-        staying = (
-            rare.unionByName(lines.where("line_hash IS NULL"))
+        common = materialize(self._common(self._counts_for(lines)))
+        dropped = (
+            salted_join(lines, common, ["line_hash"], "left_semi")
             .groupBy("key")
-            .agg(F.sort_array(F.collect_set("line_no")).alias("fact"))
+            .agg(F.collect_set("line_no").alias("fact"))
         )
         numbers, split = corpus.spare_name(), corpus.spare_name()
-        kept = F.coalesce(numbers, F.array().cast("array<int>"))
+        kept = F.array_except(F.sequence(F.lit(0), F.size(split) - 1), numbers)
+        shortened = F.array_join(F.transform(kept, lambda number: F.col(split)[number]), "\n")
         rebuilt = {
-            "text": F.array_join(F.transform(kept, lambda number: F.col(split)[number]), "\n"),
+            "text": F.coalesce(shortened, corpus.whole_text()),
             "n_lines": F.size(split).cast("long"),
-            "n_dropped": (F.size(split) - F.size(kept)).cast("long"),
+            "n_dropped": F.zeroifnull(F.array_size(numbers)).cast("long"),
         }
-        marked = corpus.attach(docs, corpus.row_key(), staying, numbers).withColumn(split, _lines())
+        marked = corpus.attach(docs, corpus.row_key(), dropped, numbers).withColumn(split, _lines())
         return marked.withColumns(rebuilt).drop(numbers, split)
 
     def _compact(self) -> None:
