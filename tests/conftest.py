@@ -26,19 +26,25 @@ def spark(tmp_path_factory):
     return session
 
 
+def stored_tables(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def small_tables():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return stored_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_tables():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return stored_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_tables():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return stored_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -113,7 +113,7 @@ def test_a_load_that_stops_before_its_receipt_is_redone_without_doubling(spark,
 
 def test_more_deliveries_take_no_more_jobs(spark, tmp_path):
     def n_jobs(n_deliveries):
-        feed = on_days(spark, 1).selectExpr("*", f"explode(sequence(1, {n_deliveries})) delivery_no")
+        feed = delivery(spark, f"explode(sequence(1, {n_deliveries}))", 1)
         table = archive.Archive(spark, str(tmp_path / str(n_deliveries)))
         return count_jobs(spark, lambda: table.load_deliveries(materialize(feed)))
 

@@ -116,7 +116,8 @@ def test_station_outages_include_a_station_that_never_returns(run):
 
 
 def test_stuck_sensor_days_add_up_the_evidence_of_a_run(run):
-    days = {1: [5.0] * 4, 2: [5.0] * 3 + [None], 4: [5.0] * 3, 5: [5.0, 6.0], 6: [5.0] * 9, 7: [8.0]}
+    days = {1: [5.0] * 4, 2: [5.0] * 3 + [None], 4: [5.0] * 3}
+    days |= {5: [5.0, 6.0], 6: [5.0] * 9, 7: [8.0]}
     values = [at(pm25=pm25, day=day) for day, own in days.items() for pm25 in own]
     result = run("stuck_sensor_days", values).where("measure = 'pm25'")
     stuck = {1: 4, 2: 3, 4: 3}
@@ -167,7 +168,8 @@ def test_passenger_exposure_job(run):
 
 
 def test_hourly_station_series_bridges_twelve_hours_but_not_thirteen(run):
-    values = [at("20:00", 5.0), at("20:59", 15.0), at("09:00", 23.0, day=2), at("23:00", 1.0, day=2)]
+    values = [at("20:00", 5.0), at("20:59", 15.0), at("09:00", 23.0, day=2)]
+    values.append(at("23:00", 1.0, day=2))
     bridged = [(moment(h % 24, day=1 + h // 24), 0, h - 10.0) for h in range(21, 33)]
     measured = [(moment(20), 2, 10.0), (moment(9, day=2), 1, 23.0), (moment(23, day=2), 1, 1.0)]
     assert_rows(run("hourly_station_series", values).drop("station_id"), measured + bridged)
@@ -192,7 +194,8 @@ def test_feed_drift(run):
     feed = [(1, at(pm25=pm25)) for pm25 in (30, 50, 70, 1000)] + [(2, at(pm25=15))]
     result = run("feed_drift", history, feed).where("measure IN ('pm25', 'co2')")
     expected = [(1, "pm25", 3, 3.0, 2.0, 1), (2, "pm25", 1, -0.5, None, 0)]
-    assert_rows(result, [*expected, (1, "co2", 3, None, None, None), (2, "co2", 1, None, None, None)])
+    constant = [(1, "co2", 3, None, None, None), (2, "co2", 1, None, None, None)]
+    assert_rows(result, expected + constant)
 
 
 def test_feed_lateness(run):
@@ -227,7 +230,8 @@ def test_anomaly_context_and_the_reported_count(run, caplog):
 
 
 def test_station_hourly_peaks(run):
-    values = [at("09:00", 20.0000001), at("08:00", 10.0), at("08:59", 30.0, day=2), at("23:00", 21.0)]
+    values = [at("09:00", 20.0000001), at("08:00", 10.0), at("08:59", 30.0, day=2)]
+    values.append(at("23:00", 21.0))
     expected = [(23, 1, 21.0, 1), (8, 2, 20.0, 2), (9, 1, 20.0000001, 3)]
     assert_rows(run("station_hourly_peaks", [*values, at("bad")]).drop("station_id"), expected)
 
@@ -235,7 +239,7 @@ def test_station_hourly_peaks(run):
 def test_station_index_ranking(run):
     # Each measure has the z-scores -1, -1, 0, 1 and 1.
     stations = [("b", 1), ("a", 1), ("c", -1), ("c", 0), (None, -1)]
-    values = [at(pm25=20.0 + z, station=name, co2=9.0 * z, noise_db=-1.0 * z) for name, z in stations]
+    values = [at(pm25=20.0 + z, station=s, co2=9.0 * z, noise_db=-1.0 * z) for s, z in stations]
     expected = [("a", 1, 0.6, 0.6, 1), ("b", 1, 0.6, 0.6, 2), ("c", 2, -0.3, 0.0, 3)]
     assert_rows(run("station_index_ranking", values), expected)
 
@@ -303,7 +307,8 @@ def test_time_ordered_split(run, hours, n_train):
 
 def test_stream_trigger_report(run):
     first = [at("10:01", 10), at("10:11", 10), at("10:01", 10, None), at("10:21", "n/a")]
-    feed = [*((1, each) for each in first), (2, at("bad")), (3, at("10:19", 30)), (3, at("10:30", 5))]
+    feed = [*((1, each) for each in first), (2, at("bad"))]
+    feed += [(3, at("10:19", 30)), (3, at("10:30", 5))]
     expected = [
         (1, 4, 4, 4, 0, 4, "ST_001", moment(10), 10.0),
         (2, 1, 0, 0, 0, 4, None, None, None),

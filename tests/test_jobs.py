@@ -128,7 +128,7 @@ def test_the_cleaned_export_is_an_input_for_the_other_jobs(spark, tmp_path, outp
     assert_rows(profiles["station_id", "n_rows", "noise_avg"], [(name, 20, 60.5) for name in names])
     graph = on_export("graph")
     assert (graph.rows_used, graph.facts["n_lines"]) == (60, 1)
-    assert_rows(graph.tables["stations"]["name", "passengers_avg"], [(name, 64.0) for name in names])
+    assert_rows(graph.tables["stations"]["name", "passengers_avg"], [(n, 64.0) for n in names])
     assert on_export("ml", rivals=SMALL_RIVALS).rows_used == 60
 
 

@@ -75,7 +75,8 @@ def test_one_late_row_waits_for_more_and_then_rewrites_only_its_hour(spark, tmp_
         return set((tmp_path / "table").rglob("*.parquet"))
 
     day = [(str(n), MONDAY.replace(hour=hour), 1) for n in range(20) for hour in range(24)]
-    table = KeyedTable(spark, str(tmp_path), rows().schema, ["station", "start"], "start", live=True)
+    keys = ["station", "start"]
+    table = KeyedTable(spark, str(tmp_path), rows().schema, keys, "start", live=True)
     table.upsert(rows(*day), 0)
     before = files()
     table.upsert(rows(("0", MONDAY, 2)), 1)

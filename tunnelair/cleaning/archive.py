@@ -72,8 +72,9 @@ class Archive:
         new = Lookup.of(raw.select("load").distinct().join(receipts, "load", "left_anti"), ["load"])
         n_new = new.frame.count()
         if n_new:
-            rows = export_rows(new.join_to(raw, "left_semi"), "load").hint("rebalance", "date", "load")
-            writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            rows = export_rows(new.join_to(raw, "left_semi"), "load")
+            writer = rows.hint("rebalance", "date", "load").write.mode("overwrite")
+            writer = writer.option("partitionOverwriteMode", "dynamic")
             writer.partitionBy("date", "load").parquet(f"{self.path}/table")
             new.frame.write.mode("append").parquet(f"{self.path}/receipts")
         return n_new

@@ -99,7 +99,7 @@ def _switch(command: argparse.ArgumentParser, flag: str, meaning: str) -> None:
 
 
 def _columns_like(command: argparse.ArgumentParser) -> None:
-    command.add_argument("--columns-like", help="for files without a header: an export that has one")
+    command.add_argument("--columns-like", help="for files without a header: an export with one")
 
 
 def _list_queries() -> None:

@@ -128,7 +128,8 @@ def train_each(
         if arity > 1:
             # The assembler heeds this mark only on a column of doubles.
             category = {"ml_attr": {"type": "nominal", "num_vals": arity}}
-            values = values.withColumn(name, values[name].cast("double")).withMetadata(name, category)
+            values = values.withColumn(name, values[name].cast("double"))
+            values = values.withMetadata(name, category)
     inputs = [name + _BINNED if name in measures else name for name in features]
     assembler = VectorAssembler(inputCols=inputs, outputCol="features")
     vectors = assembler.transform(values).select(LABEL, "features").persist()

@@ -59,7 +59,8 @@ def sensor_health_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def passenger_exposure_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The PM2.5 that passengers breathe, per station, per date and overall."""
-    return exposure.exposure_report(exposure.hourly_slots(prepared(tables.readings(spark, data_dir))))
+    slots = exposure.hourly_slots(prepared(tables.readings(spark, data_dir)))
+    return exposure.exposure_report(slots)
 
 
 def run_jobs_by_name(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -78,7 +78,7 @@ class Feed:
         return self._paths(maxBytesPerTrigger=cores * _BACKLOG_BYTES_PER_CORE)
 
     def rows_by_delivery(self) -> DataFrame:
-        """A stream of rows, as watermarks need. A header in another order stops it with an error."""
+        """A stream of rows, as watermarks need. It fails at a header in another order."""
         columns = self._columns(self.columns_like) if self.columns_like else self.schema.names
         watcher = self._watcher(maxFilesPerTrigger=self.files_per_delivery)
         reader = watcher.schema(arranged(self.schema, columns)).options(**self._dialect)
@@ -86,7 +86,8 @@ class Feed:
 
     def inspect(self, paths: Sequence[str]) -> Arrival:
         """Sort files by what their headers say, in whatever case."""
-        headers = map_concurrently(self.spark, self._columns, (self.columns_like or p for p in paths))
+        headed = [self.columns_like or path for path in paths]
+        headers = map_concurrently(self.spark, self._columns, headed)
         needed = [n for n in self.schema.names if n in ESSENTIAL_FIELDS or n not in FIELDS]
         layouts, refused = defaultdict(list), {}
         for path, columns in zip(paths, headers):

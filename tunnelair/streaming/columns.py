@@ -25,7 +25,7 @@ def profile_columns(feed: Feed, output: str) -> StreamJob:
     """Keep the station averages of files in any column order, and profile the rows behind them.
 
     The result has a row per delivery and field: its `position` in the header, how many timed rows
-    have a value in it, and a measure's mean. A field read from the wrong column shows there at once.
+    have a value in it, and a measure's mean. A field read from the wrong column shows at once.
     A file belongs to the delivery that its path names, as in `delivery=7/export.csv`.
     """
     averages = StationAverages(feed, output)

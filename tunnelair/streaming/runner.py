@@ -1,7 +1,7 @@
 """Starting a stream on a watched folder, and waiting for its result.
 
 A job's `output` folder holds its tables and its `checkpoint/`. Starting the job again with the
-same folder resumes it. Files that cannot be read are listed in `quarantine/` and left where they are.
+same folder resumes it. Files that cannot be read are listed in `quarantine/` and left in place.
 """
 
 import logging
@@ -87,7 +87,9 @@ def for_each_batch(
     )
 
 
-def for_each_delivery(feed: Feed, output: str, handle: Callable[[Delivery], None]) -> StreamingQuery:
+def for_each_delivery(
+    feed: Feed, output: str, handle: Callable[[Delivery], None]
+) -> StreamingQuery:
     """Pass each whole delivery of a numbered feed to `handle`, in rising `delivery_no`.
 
     The rows say where deliveries end, so each may have any number of files. Rows of a delivery that
@@ -102,7 +104,7 @@ def for_each_delivery(feed: Feed, output: str, handle: Callable[[Delivery], None
         done = dict(map(int, name.split("_in_")) for name in receipts.names())
         for number in (number for number in numbers if done.get(number) != batch_id):
             if done and number <= max(done):
-                raise ValueError(f"Files of delivery {number} came after delivery {max(done)} ended")
+                raise ValueError(f"Rows of delivery {number} came after delivery {max(done)} ended")
             # A header line inside a file has no number, and is counted with the first delivery.
             is_its_own = F.coalesce("delivery_no", F.lit(numbers[0])) == number
             handle(Delivery(number, arrived.frame.where(is_its_own)))

@@ -42,7 +42,7 @@ class Stored:
 
     @cached_property
     def frame(self) -> DataFrame:
-        """The rows. At most one block of them is one partition, on which no step needs a shuffle."""
+        """The rows. Up to one block of them is one partition, on which no step needs a shuffle."""
         is_small = self.n_rows <= settings.block_rows(self.in_parts.sparkSession)
         return self.in_parts.coalesce(1) if is_small else self.in_parts
 
