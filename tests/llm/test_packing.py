@@ -17,7 +17,7 @@ from tests.llm.samples import (
     stored_rows,
     with_clashing_columns,
 )
-from tunnelair.llm import packing, queries
+from tunnelair.llm import packing, queries, word_memo
 from tunnelair.llm.corpus import tokenizer_file
 
 
@@ -33,7 +33,7 @@ def plain_pieces(rows, vocabulary, capacity):
 def sequence_lengths(packed):
     """How full each sequence is, after making sure that it has neither gaps nor overlaps."""
     filled = defaultdict(int)
-    for sequence, offset, length in sorted(tuples(packed.select("sequence_id", "offset", "length"))):
+    for sequence, offset, length in sorted(tuples(packed["sequence_id", "offset", "length"])):
         assert offset == filled[sequence]
         filled[sequence] += length
     return list(filled.values())
@@ -42,7 +42,7 @@ def sequence_lengths(packed):
 @pytest.mark.parametrize("vocabulary", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_pieces_hold_the_tokenizers_ids(spark, vocabulary, monkeypatch):
     monkeypatch.setattr(packing, "_TEXT_BYTES_AT_ONCE", 200)
-    monkeypatch.setattr(packing, "_REMEMBERED_WORDS", 100)
+    monkeypatch.setattr(word_memo, "MAX_BYTES", 3000)
     texts = [*ODD_TEXTS, "a " * 63, "a " * 64, prose(0, 30_000), *(prose(n, 40) for n in range(9))]
     rows = [*enumerate(texts), (3, "again"), (3, "again"), (None, "nameless")]
     docs = with_clashing_columns(frame(spark, rows, DOCUMENT)).coalesce(1)

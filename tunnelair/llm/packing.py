@@ -21,13 +21,13 @@ from pyspark.sql.types import StructType
 from tokenizers import AddedToken, Tokenizer
 
 from tunnelair.llm import arrays, corpus
+from tunnelair.llm.word_memo import WordMemo
 from tunnelair.workspace import store
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 _ID_TYPE = np.dtype("<u4")
 _TEXT_BYTES_AT_ONCE = 4 << 20
 _WORDS_PER_CALL = 128
-_REMEMBERED_WORDS = 600_000
 
 
 def token_pieces(
@@ -40,14 +40,14 @@ def token_pieces(
     repeat their pieces, other columns are ignored, and an empty table gives no rows.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    shared_definition = docs.sparkSession.sparkContext.broadcast(definition)
+    shared = docs.sparkSession.sparkContext.broadcast((definition, WordMemo()))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
         for batch in arrays.text_batches(batches, _TEXT_BYTES_AT_ONCE):
-            encoder = encoder or _Encoder(shared_definition.value)
+            encoder = encoder or _Encoder(*shared.value)
             ids, n_ids = encoder.encode(batch["text"])
-            ids, n_ids = np.insert(ids, np.cumsum(n_ids), end_id), n_ids + 1
+            ids, n_ids = np.insert(ids.astype(_ID_TYPE), np.cumsum(n_ids), end_id), n_ids + 1
             n_pieces = -(-n_ids // capacity)
             row = np.repeat(np.arange(len(n_ids)), n_pieces)
             piece = arrays.ranges(np.zeros_like(n_pieces), n_pieces)
@@ -165,48 +165,38 @@ class _Stock:
 
 
 class _Encoder:
-    """A tokenizer that, if it drops white space, is asked only about words it has not yet seen."""
+    """A tokenizer that, if it drops white space, is asked only about words new to the `memo`."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, memo: WordMemo):
         # A task has one core, and each further tokenizer thread would keep a cache of its own.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer, self._memo = Tokenizer.from_str(definition), memo
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         probe = " It's  two,\t3 of\r\nthe\x0bwords.\x0c! "
         self._by_word = np.array_equal(self._ask([probe])[0], self._ask(probe.split())[0])
         if self._by_word:
             self._tokenizer.add_tokens([AddedToken("\n", normalized=False)])
-        self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and how many each text has."""
         if not self._by_word:
             return self._ask(texts.to_pylist())
-        if len(self._numbers) > _REMEMBERED_WORDS:
-            self._forget()
         distinct, uses, n_words = arrays.split_words(texts)
-        words, known = distinct.to_numpy(zero_copy_only=False), self._numbers
-        numbers = np.array([known.setdefault(word, len(known)) for word in words], np.int64)
-        self._learn(words[numbers >= len(self._lengths)].tolist())
-        ids_by_number = pa.ListArray.from_arrays(arrays.offsets_of(self._lengths), self._ids)
-        ids = ids_by_number.take(numbers).take(uses).flatten().to_numpy()
-        return ids, arrays.sums_of_runs(self._lengths[numbers][uses], n_words)
-
-    def _learn(self, words: list[str]) -> None:
+        per_word = self._memo.ids_of(distinct, self._encode_words).take(uses)
+        n_ids = np.diff(per_word.offsets.to_numpy()[arrays.offsets_of(n_words)])
+        return per_word.flatten().to_numpy(), n_ids
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
         """Many words share a call, each followed by a line break that has an id of its own."""
+        spelled = words.cast(pa.large_string()).to_numpy(zero_copy_only=False)
         starts = range(0, len(words), _WORDS_PER_CALL)
-        ids, _ = self._ask("\n".join([*words[at : at + _WORDS_PER_CALL], ""]) for at in starts)
+        ids, _ = self._ask("\n".join([*spelled[at : at + _WORDS_PER_CALL], ""]) for at in starts)
         breaks = np.flatnonzero(ids == self._tokenizer.token_to_id("\n"))
-        self._ids = np.concatenate([self._ids, np.delete(ids, breaks)])
-        self._lengths = np.concatenate([self._lengths, np.diff(breaks, prepend=-1) - 1])
+        offsets = arrays.offsets_of(np.diff(breaks, prepend=-1) - 1)
+        return pa.ListArray.from_arrays(offsets, np.delete(ids, breaks))
 
     def _ask(self, texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
         encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
-        found = [np.array(encode([text])[0].ids, _ID_TYPE) for text in texts]
-        lengths = np.fromiter(map(len, found), np.int64)
-        return np.concatenate([np.empty(0, _ID_TYPE), *found]), lengths
-
-    def _forget(self) -> None:
-        self._numbers: dict[str, int] = {}
-        self._ids, self._lengths = np.empty(0, _ID_TYPE), np.empty(0, np.int64)
+        found = [np.array(encode([text])[0].ids, np.int32) for text in texts]
+        return np.concatenate([np.empty(0, np.int32), *found]), np.fromiter(map(len, found), int)
