@@ -35,6 +35,10 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files below this folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def contains(self, other: Location) -> bool:
         """Whether `other` is this path or lies below it."""
         return f"{other.qualified()}/".startswith(f"{self.qualified()}/")
