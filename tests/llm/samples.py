@@ -27,7 +27,8 @@ ODD_TEXTS = [
 # Columns that a caller might have, named like those that the operators use or return.
 CLASHING_COLUMNS = (
     "id key fact n count row score component fingerprint mask line line_no line_hash batch_no "
-    "n_lines n_replaced lang_pred token kind names trains shard block piece length offset pool chunk"
+    "n_lines n_replaced lang_pred token kind names trains shard block piece length offset "
+    "pool chunk"
 ).split()
 
 

@@ -17,8 +17,8 @@ def plain_chunks(text, chunking):
     for end, byte in enumerate(data, 1):
         rolling = ((rolling << fingerprints.GEAR_SHIFT) + int(fingerprints.GEAR[byte])) % 2**32
         size = end - start
-        is_boundary = size >= chunking.smallest and rolling < chunking.limits[size >= chunking.normal]
-        if is_boundary or size == chunking.largest or end == len(data):
+        limit = chunking.limits[size >= chunking.normal] if size >= chunking.smallest else 0
+        if rolling < limit or size == chunking.largest or end == len(data):
             yield data[start:end]
             start = end
 
@@ -61,7 +61,8 @@ def test_containment(spark, part, whole, lowest, highest):
 
 
 def test_chunks_weigh_by_their_length(spark):
-    sets = frame(spark, [([1 << 16 | 30, -1 << 16 | 10], [1 << 16 | 30])], "a array<long>, b array<long>")
+    long, short = 1 << 16 | 30, -1 << 16 | 10
+    sets = frame(spark, [([long, short], [long])], "a array<long>, b array<long>")
     result = sets.select(containment("a", "b"), containment("b", "a"), fingerprints.as_hex("a"))
     assert_rows(result, [(0.75, 1.0, "000000000001001effffffffffff000a")])
 

@@ -61,7 +61,8 @@ def test_nulls_odd_texts_and_repeated_rows_pass_every_stage(spark):
     odd = [(100 + number, text, None, None, None) for number, text in enumerate(ODD_TEXTS)]
     rows = [*ROWS[:3], ROWS[0], (None, prose(50, 80), None, None, None), *odd]
     packed = staged(spark, frame(spark, rows, COLUMNS))["best_fit_packing"]
-    assert_rows(packed.where("doc_id IS NULL OR doc_id < 100")[["doc_id"]], [(0,), (1,), (2,), (None,)])
+    ordinary = packed.where("doc_id IS NULL OR doc_id < 100")
+    assert_rows(ordinary.select("doc_id"), [(0,), (1,), (2,), (None,)])
 
 
 def test_an_empty_table_passes_every_stage(spark):

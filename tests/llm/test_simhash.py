@@ -52,7 +52,7 @@ def signed(bits):
 
 
 def linked(spark, prints, distance, cell_size):
-    rows = frame(spark, [(n, signed(bits)) for n, bits in prints.items()], "id long, fingerprint long")
+    rows = frame(spark, [(n, signed(prints[n])) for n in prints], "id long, fingerprint long")
     return tuples(simhash.spanning_links(rows, distance, cell_size))
 
 
@@ -78,7 +78,8 @@ def test_any_two_bits_may_differ_but_no_three(spark, cell_size):
         base, three = rng.getrandbits(64), rng.sample(sorted(set(range(64)) - {a, b}), 3)
         variants = base, base ^ 1 << a ^ 1 << b, base ^ sum(1 << bit for bit in three)
         prints.update(enumerate(variants, 3 * number))
-    assert set(linked(spark, prints, 2, cell_size)) == {(n + 1, n) for n in range(0, len(prints), 3)}
+    links = linked(spark, prints, 2, cell_size)
+    assert set(links) == {(n + 1, n) for n in range(0, len(prints), 3)}
 
 
 @pytest.mark.parametrize("distance", range(8))
@@ -98,7 +99,8 @@ def test_links_grow_with_a_group_and_not_with_its_pairs(spark):
     prints = dict(enumerate(1 << a | 1 << b for a, b in combinations(range(64), 2)))
     links = linked(spark, prints, 2, 256)
     assert set(smallest_reachable(prints, links).values()) == {0}
-    assert len(links) < 24 * len(prints) < 62 * len(prints)
+    # Each fingerprint is close to 124 others, and lies in at most 24 cells.
+    assert len(links) < 24 * len(prints)
 
 
 def test_one_row_of_each_group_stays_with_its_columns(spark):

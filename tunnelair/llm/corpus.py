@@ -7,13 +7,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunnelair import settings
+from tunnelair.sources.files import Location
 from tunnelair.workspace import store
 
-_ROW_OVERHEAD_BYTES = 64
+_ROW_OVERHEAD_BYTES = 128
+_LEAST_BYTES_PER_TASK = 1 << 20
+_ROW_GROUP_BYTES = 128 << 20
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    """A Parquet table. One in too few and too small files to occupy the cores is spread out."""
+    path, cores = f"{data_dir}/{name}.parquet", spark.sparkContext.defaultParallelism
+    rows = spark.read.parquet(path)
+    if 2 * (n_files := len(rows.inputFiles())) > cores:
+        return rows
+    n_bytes = Location(spark, path).size()
+    n_tasks = min(cores, n_bytes // _LEAST_BYTES_PER_TASK)
+    return rows.repartition(n_tasks) if n_tasks > max(n_files, n_bytes / _ROW_GROUP_BYTES) else rows
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

@@ -13,6 +13,7 @@ class Form(NamedTuple):
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTET = "[0-9A-Fa-f]{1,4}"
+_GROUP = f"(?:{_HEXTET}:)"
 _MAILBOX = r"[\p{L}\p{N}._%+-]"
 _LABEL = r"[\p{L}\p{N}-]++"
 _SECRET_LABEL = r"(?i:(?:access|auth)?token|secret|passw(?:or)?d|(?:api|access|secret)[_-]?key)"
@@ -22,6 +23,7 @@ FORMS = (
     Form("email", "", rf"(?<!{_MAILBOX}){_MAILBOX}++@{_LABEL}(?:\.{_LABEL}){{1,8}}"),
     Form("secret", rf"""{_SECRET_LABEL}["']? *+[:=] *+["']""", r"""(?=\S{0,8}\w)[^\s"']{6,}+"""),
     Form("secret", rf"(?:{_SECRET_LABEL} *+[:=] *+|Bearer )", r"(?=[^\s\d]*+\d)[\w+/.-]{7,}\w"),
+    Form("secret", f"{_SECRET_LABEL}=", r"[\w+/.-]{5,}\w"),
     Form("secret", "(?:AKIA|ASIA)", r"[A-Z\d]{16}"),
     Form("secret", "(?:gh[opsu]_|sk[-_]|xox[abp]-|AIza)", r"[\w-]{20,}+"),
     Form(
@@ -32,7 +34,7 @@ FORMS = (
     Form("card", r"(?<!\d[.,])", r"(?:\d{15,16}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})"),
     Form("national_id", "", r"\d{3}-\d\d-\d{4}"),
     Form("ipv4", r"(?<!\d\.)", rf"{_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)"),
-    Form("ipv6", "", rf"(?:{_HEXTET}:){{2}}(?:(?:{_HEXTET}:){{5}}|(?:{_HEXTET}:){{0,4}}:(?:{_HEXTET}:){{0,4}}){_HEXTET}"),
+    Form("ipv6", "", f"{_GROUP}{{2}}(?:{_GROUP}{{5}}|{_GROUP}{{0,4}}:{_GROUP}{{0,4}}){_HEXTET}"),
     Form("phone", r"(?:\+1[ .-]?)?", r"(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"),
     Form("phone", r"\+(?:\d{1,3}[ .-]|[17]|\d\d)", r"(?:\(\d{1,4}\) ?)?\d(?:[ .-]?\d){6,11}"),
     Form("phone", "", r"(?:0\d(?:[ .]\d\d){4}|0\d{2,4}[ /-]\d{3,4} ?\d{4})"),

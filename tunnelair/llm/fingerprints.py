@@ -42,7 +42,7 @@ class Chunking:
 
     @property
     def limits(self) -> tuple[int, int]:
-        """A chunk ends where the hash is below: the first before its normal size, then the second."""
+        """The hashes below which a chunk ends: before its normal size, and from then on."""
         even_odds = 1 << (33 - self.normal.bit_length())
         return even_odds >> self.normalisation, even_odds << self.normalisation
 

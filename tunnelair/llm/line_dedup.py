@@ -16,6 +16,7 @@ import string
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ from tunnelair.workspace import materialize, new_folder
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 _RUN_COLUMNS = "line_hash binary, n_documents long"
-_RUN_NAME = re.compile(r"batches-(\d+)-(\d+)-level-(\d+)-buckets-(\d+)-common-at-(\d+)")
+_RUN_NAME = re.compile(r"batches-(\d+)-(\d+)-level-(\d+)-buckets-(\d+)-common-at-(\d+)-(\d+)")
 
 
 def drop_common_lines(docs: DataFrame, min_documents: int = 10, n_batches: int = 4) -> DataFrame:
@@ -76,10 +77,11 @@ class Run(NamedTuple):
     level: int
     n_buckets: int
     min_documents: int
+    attempt_id: int
 
     @property
     def name(self) -> str:
-        return "batches-{}-{}-level-{}-buckets-{}-common-at-{}".format(*self)
+        return "batches-{}-{}-level-{}-buckets-{}-common-at-{}-{}".format(*self)
 
     def covers(self, batch_no: int) -> bool:
         return self.first_batch <= batch_no <= self.last_batch
@@ -190,14 +192,15 @@ class LineIndex:
         return counts.groupBy("line_hash").agg(F.sum("n_documents").alias("n_documents"))
 
     def _write(self, counts: DataFrame, first_batch: int, last_batch: int, level: int) -> None:
-        run = Run(first_batch, last_batch, level, self.n_buckets, self.min_documents)
+        """Every attempt gets a new folder, so nothing that was there before is written over."""
+        run = Run(first_batch, last_batch, level, self.n_buckets, self.min_documents, uuid4().node)
         with self._catalog_entry() as table:
             (
                 counts.repartition(run.n_buckets, "line_hash")
                 .write.bucketBy(run.n_buckets, "line_hash")
                 .sortBy("line_hash")
                 .option(MARK_COMPLETE, True)
-                .saveAsTable(table, "parquet", "overwrite", path=self._path(run))
+                .saveAsTable(table, "parquet", path=self._path(run))
             )
         self._written.add(run)
 

@@ -201,7 +201,7 @@ def _centres(usable: DataFrame) -> dict[int, np.ndarray]:
 def _search_block(
     quantiser: Quantiser, query_rows: pa.Table, index_rows: pa.Table, k: int, confidence: float
 ) -> Iterator[pa.Table]:
-    """The best estimates are scored first. Their k-th score is what any other must be able to reach."""
+    """The best estimates are scored first. Any other vector's bound must reach their k-th score."""
     query_rows, index_rows = _once_per_id(query_rows), _few_copies(_once_per_id(index_rows), k + 1)
     query_ids, queries = query_rows["vec_id"].to_numpy(), _matrix(query_rows)
     ids, vectors = index_rows["vec_id"].to_numpy(), _matrix(index_rows)

@@ -59,11 +59,11 @@ class Process:
             if size > TABULATED_CUSTOMERS:
                 tables[dishes] = self._draw_for_crowds(customers[dishes], weight, rng)
             else:
-                tables[dishes] = self._draw_from_table(size, weight, rng)
+                tables[dishes] = self._draw_exactly(size, weight, rng)
         return tables
 
-    def _draw_from_table(self, size: int, weight: np.ndarray, rng: np.random.Generator) -> np.ndarray:
-        log_odds = self._log_stirling[size, 1 : size + 1] + np.log(weight)[:, None] * np.arange(size)
+    def _draw_exactly(self, size: int, weight: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+        log_odds = self._log_stirling[size, 1 : size + 1] + np.outer(np.log(weight), range(size))
         cumulative = np.exp(log_odds - log_odds.max(axis=1, keepdims=True)).cumsum(axis=1)
         return 1 + (cumulative < rng.random((len(weight), 1)) * cumulative[:, -1:]).sum(axis=1)
 

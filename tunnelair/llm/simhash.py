@@ -38,8 +38,9 @@ def near_duplicates(
 
     Fingerprints within `max_distance` bits are linked, and a component is named after the smallest
     id in it. Null and wordless texts have fingerprint zero and link like any other. Texts of any
-    length count whole. Repeated rows are repeated in the result, other columns are ignored, and an
-    empty table gives no rows. `cell_size` says when a cell is crowded; it never changes the result.
+    length count whole. A row without an id joins only a component that has its very fingerprint.
+    Repeated rows are repeated in the result, other columns are ignored, and an empty table gives no
+    rows. `cell_size` says when a cell is crowded; it never changes the result.
     """
     prints = materialize(fingerprints(docs, shingle_words))
     distinct = materialize(

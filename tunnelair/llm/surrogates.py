@@ -2,8 +2,8 @@
 
 Mentions that differ only in case or separators have one *identity*. Each identity draws a surrogate
 of its own kind from a keyed hash, so it reads alike in all documents, and cannot be traced back
-without the key. A draw is refused if it equals any real identity in the corpus or another surrogate,
-and the loser draws again; distinct entities therefore stay distinct.
+without the key. A draw is refused if it equals any real identity in the corpus or another
+surrogate, and the loser draws again; distinct entities therefore stay distinct.
 
 Surrogates keep length, separators, case and script. Card numbers and IBANs get valid check digits.
 A given name becomes another of its gender and script, and a surname keeps an ending that shows
@@ -89,7 +89,8 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
         replaced.select(*tokens.columns)
         .union(tokens.where("kind IS NULL"))
         .groupBy("key")
-        .agg(F.struct(F.bool_or("has_names").alias("has_names"), in_order.alias("all")).alias("fact"))
+        .agg(F.bool_or("has_names").alias("has_names"), in_order.alias("all"))
+        .select("key", F.struct("has_names", "all").alias("fact"))
     )
 
     name = corpus.spare_name()
@@ -153,7 +154,7 @@ def _tokens(docs: DataFrame) -> DataFrame:
         .drop("text")
         .dropDuplicates(["key"])
     )
-    name_parts = found.select("key", F.explode("names").alias("token"), F.lit(True).alias("is_name"))
+    name_parts = found.selectExpr("key", "explode(names) AS token", "true AS is_name")
     tokens = found.select("key", "has_names", F.posexplode("tokens").alias("position", "token"))
     shouted = name_parts.withColumn("token", F.upper("token"))
 
