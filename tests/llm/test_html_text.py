@@ -22,7 +22,7 @@ LAYOUTS = {
         f"<aside><p>{OTHER}</p></aside></main><form>Sign up<button>Go</button></form>"
         "<footer>Imprint</footer>"
     ),
-    "nameless divisions": f"<div>{LINKS}</div><div><div>{BODY}</div></div><div>Imprint{LINKS}</div>",
+    "nameless parts": f"<div>{LINKS}</div><div><div>{BODY}</div></div><div>Imprint{LINKS}</div>",
     "table": f"<table><tr><td>{LINKS}<td>{BODY}<tr><td><a href=/>Top</a> 2024</table>",
     "longer comments": (
         f"<article>{BODY}<section id='readerComments'>{f'<article><p>{OTHER}</article>' * 9}"
@@ -30,7 +30,8 @@ LAYOUTS = {
     ),
     "notice and advert": (
         f"<div class='cookie-notice'><p>{OTHER}</div><div class=post>{BODY}"
-        f"<div class='ad ad_top'>{OTHER}</div><div><a href=a>Mail</a> <a href=b>Print</a></div></div>"
+        f"<div class='ad ad_top'>{OTHER}</div>"
+        "<div><a href=a>Mail</a> <a href=b>Print</a></div></div>"
     ),
     "page in a form": f"<form><div class='has-sidebar'>{LINKS}<div>{BODY}</div></div></form>",
     "headline in a header": (
@@ -40,7 +41,8 @@ LAYOUTS = {
         BODY.replace("<h1>", "<div><div class=entry-header><h1>").replace("</h1>", "</h1></div>")
     ),
     "unseen text": (
-        f"<head><title>T</title><style>p{{}}</style></head><article><script>a='</p>{OTHER}'</script>"
+        f"<head><title>T</title><style>p{{}}</style></head>"
+        f"<article><script>a='</p>{OTHER}'</script>"
         f"{BODY}<!-- {OTHER} --><p hidden>x</p><span style='display: none'>x</span></article>"
     ),
     "no container": BODY,
@@ -74,6 +76,11 @@ def test_references_white_space_and_unclosed_tags():
     assert main_text(page) == "\n\n".join(blocks)
 
 
+def test_names_that_belong_to_the_article_do_not_mark_furniture():
+    page = "<article><h2 id=related-work>Related work</h2><pre>x <span class=comment># why</span>"
+    assert main_text(page) == "Related work\n\nx # why"
+
+
 def test_of_equally_dense_articles_the_first_is_taken():
     page = "".join(f"<article>{f'<p>{text}' * 8}</article>" for text in (FIRST, FIRST[::-1]))
     assert main_text(page) == "\n\n".join([FIRST] * 8)

@@ -160,7 +160,7 @@ class _Page(HTMLParser):
         attributes = {name: value or "" for name, value in attrs}
         is_link = tag == "a" and "href" in attributes
         is_silent = tag in _NO_PROSE or _is_hidden(attributes)
-        is_furniture = _is_furniture(tag, attributes, in_article=self._n_open["article"] > 0)
+        is_furniture = _is_furniture(tag, attributes, self._n_open)
         if tag in _BLOCKS or is_link or is_silent or is_furniture:
             in_link, is_silent = is_link or current.in_link, is_silent or current.is_silent
             current = _Element(tag, current, in_link, is_furniture, is_silent)
@@ -186,12 +186,19 @@ def _is_hidden(attributes: dict[str, str]) -> bool:
     return "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
 
 
-def _is_furniture(tag: str, attributes: dict[str, str], in_article: bool) -> bool:
-    """An article's own header holds its headline, so it is not the header of the page."""
-    names = " ".join(attributes.get(name, "") for name in ("role", "class", "id"))
+def _is_furniture(tag: str, attributes: dict[str, str], n_open: Counter[str]) -> bool:
+    """Whether an element's names mark it so, where they are not about the article itself.
+
+    An article's header holds its headline, a heading's id repeats its words, and the classes inside
+    a code sample only colour it.
+    """
+    if n_open["pre"] or n_open["code"]:
+        return False
+    telling = ("role", "class") if tag in _PARAGRAPHS - {"p"} else ("role", "class", "id")
+    names = " ".join(attributes.get(name, "") for name in telling)
     words = set(map(str.lower, _NAME_WORD.findall(names)))
     marks = {tag} & _FURNITURE | words & _FURNITURE_WORDS
-    return bool(marks - {"header"} if in_article or words & _ARTICLE_WORDS else marks)
+    return bool(marks - {"header"} if n_open["article"] or words & _ARTICLE_WORDS else marks)
 
 
 def _without_furniture(elements: list[_Element]) -> list[_Element]:
