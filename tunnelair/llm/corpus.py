@@ -10,7 +10,7 @@ from tunnelair import settings
 from tunnelair.sources.files import Location
 from tunnelair.workspace import store
 
-_ROW_OVERHEAD_BYTES = 128
+_ROW_OVERHEAD_BYTES = 96
 _LEAST_BYTES_PER_TASK = 1 << 20
 _ROW_GROUP_BYTES = 128 << 20
 
