@@ -17,8 +17,9 @@ from tests.llm.samples import (
     stored_rows,
     with_clashing_columns,
 )
-from tunnelair.llm import queries, seating
-from tunnelair.llm.perplexity import Sampling, score_documents
+from tunnelair.llm import blocks, queries, seating
+from tunnelair.llm.perplexity import score_documents
+from tunnelair.llm.pitman_yor import Sampling
 from tunnelair.llm.seating import Process
 
 QUICK = Sampling(burn_in=0, n_samples=1)
@@ -87,7 +88,7 @@ def test_all_shards_back_off_to_the_same_parent(spark, shard_bytes):
     probes = ["", "?", "? ?", *words, *(f"? {word}" for word in words)]
     docs = documents(spark, probes + training)
     scored = score_documents(docs, F.col("doc_id") >= len(probes), QUICK, shard_bytes)
-    chance = {probes[n]: 10**s for n, s in tuples(scored.select("doc_id", "score")) if n < len(probes)}
+    chance = {probes[n]: 10**s for n, s in tuples(scored["doc_id", "score"]) if n < len(probes)}
 
     # P(word | start) / P(word | parent) is the same share for every word that never came first.
     first_words = {text.split()[0] for text in training}
@@ -120,13 +121,11 @@ def test_odd_long_and_repeated_rows_are_counted_exactly_in_many_shards(spark):
     assert all(-math.inf < score < 0 for (score,) in tuples(scored.select("score")))
 
 
-def test_scores_do_not_depend_on_how_rows_are_partitioned(spark):
+def test_scores_depend_neither_on_partitions_nor_on_the_hops_between_shards(spark, monkeypatch):
     docs = documents(spark, [prose(seed, 200) for seed in range(30)])
-    first, second = (
-        tuples(score_documents(rows, F.lit(True), QUICK, shard_bytes=9000))
-        for rows in (docs.coalesce(1), docs.repartition(5))
-    )
-    assert_rows(first, second)
+    direct = tuples(score_documents(docs.coalesce(1), F.lit(True), QUICK, shard_bytes=4000))
+    monkeypatch.setattr(blocks, "MAX_FAN_OUT", 3)
+    assert_rows(score_documents(docs.repartition(5), F.lit(True), QUICK, shard_bytes=4000), direct)
 
 
 def test_nothing_to_learn_from_and_nothing_to_score(spark):
@@ -143,5 +142,5 @@ def test_the_query_counts_exactly_and_beats_word_frequencies_on_held_out_text(sp
     scored = queries.document_perplexity(spark, medium_tables).toArrow()
     assert_rows(scored.select(COUNTED), list(plainly_counted(rows, trains)))
     held_out = [row for row in scored.to_pylist() if row["held_out"]]
-    assert {row["doc_id"] for row in held_out} == {doc_id for doc_id, _ in rows if not trains(doc_id)}
+    assert {row["doc_id"] for row in held_out} == {doc for doc, _ in rows if not trains(doc)}
     assert np.mean([row["score"] > row["base_score"] for row in held_out]) > 0.9

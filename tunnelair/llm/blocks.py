@@ -4,21 +4,36 @@ A row of its own would cost each record several times its size. Within a block t
 bytes are stored together, then their second bytes and so on, which lets small numbers compress.
 """
 
-from collections.abc import Iterable
+import math
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+from functools import partial
 from itertools import product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
+from pyspark.sql import DataFrame
 
 from tunnelair.llm import arrays
 
-ADDRESSED = "shard long, block binary"
+ADDRESSED = "shard long, width long, block binary"
+
+# A task cuts its records into at most this many blocks at a time, so that blocks stay large.
+MAX_FAN_OUT = 1024
+
+_RELAYED_BYTES_AT_ONCE = 8 << 20
 _TILE = 1024
 
 
-def records(dtype: np.dtype, **fields: np.ndarray) -> np.ndarray:
-    filled = np.empty(len(fields[dtype.names[0]]), dtype)
+def message(*fields: tuple[str, str]) -> np.dtype:
+    """The type of a record that can be sent: it begins with the `shard` that it goes to."""
+    return np.dtype([("shard", "i4"), *fields])
+
+
+def records(dtype: np.dtype, **fields: np.ndarray | int) -> np.ndarray:
+    filled = np.empty(np.broadcast(*fields.values()).shape, dtype)
     for name in dtype.names:
         filled[name] = fields[name]
     return filled
@@ -36,11 +51,57 @@ def unpack(blocks: Iterable[pa.Scalar], dtype: np.dtype) -> np.ndarray:
     return _transposed(np.hstack(planes)).ravel().view(dtype)
 
 
-def addressed(values: np.ndarray, shards: np.ndarray) -> pa.RecordBatch:
-    """One row (`shard`, `block`) for each shard that any of the records goes to."""
-    parts = dict(arrays.groups(shards.astype(np.min_scalar_type(shards.max(initial=0)))))
-    packed = pa.array([pack(values.take(rows)) for rows in parts.values()], pa.binary())
-    return pa.record_batch({"shard": pa.array(list(parts), pa.int64()), "block": packed})
+def received(rows: pa.Table, dtype: np.dtype) -> np.ndarray:
+    """The messages of one type in `ADDRESSED` rows. Types that travel together differ in width."""
+    return unpack(rows["block"].filter(pc.equal(rows["width"], dtype.itemsize)), dtype)
+
+
+@dataclass(frozen=True)
+class Exchange:
+    """Takes messages to their shards.
+
+    With very many shards a task would have only a record or two for each. It then addresses ranges
+    of shards, and each further shuffle cuts the ranges finer. The same messages arrive either way.
+    """
+
+    n_shards: int
+
+    def send(self, messages: np.ndarray) -> pa.RecordBatch:
+        """In a task: the `ADDRESSED` rows to emit."""
+        return _addressed(messages, self._range_sizes[0])
+
+    def deliver(self, sent: DataFrame) -> DataFrame:
+        """The emitted rows again, each with messages for just one `shard`."""
+        for range_size in self._range_sizes[1:]:
+            gathered = sent.hint("rebalance", "shard").sortWithinPartitions("shard", "width")
+            sent = gathered.mapInArrow(partial(_relay, range_size), ADDRESSED)
+        return sent
+
+    @property
+    def _range_sizes(self) -> list[int]:
+        n_hops = max(1, math.ceil(math.log(self.n_shards, MAX_FAN_OUT)))
+        fan_out = math.ceil(self.n_shards ** (1 / n_hops))
+        return [fan_out**later_hops for later_hops in reversed(range(n_hops))]
+
+
+def _addressed(messages: np.ndarray, range_size: int) -> pa.RecordBatch:
+    ranges = messages["shard"] // range_size
+    parts = dict(arrays.groups(ranges.astype(np.min_scalar_type(ranges.max(initial=0)))))
+    return pa.record_batch(
+        {
+            "shard": pa.array(list(parts), pa.int64()),
+            "width": pa.repeat(messages.itemsize, len(parts)),
+            "block": pa.array([pack(messages.take(rows)) for rows in parts.values()], pa.binary()),
+        }
+    )
+
+
+def _relay(range_size: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for width, rows in arrays.groups(batch["width"].to_numpy()):
+            alike, opaque = batch["block"].take(rows), message(("content", f"V{width - 4}"))
+            for span in arrays.text_spans(alike, _RELAYED_BYTES_AT_ONCE):
+                yield _addressed(unpack(alike[span], opaque), range_size)
 
 
 def _transposed(matrix: np.ndarray) -> np.ndarray:

@@ -1,81 +1,23 @@
-"""Scoring documents with a hierarchical Pitman-Yor language model.
-
-The model is from Teh, "A Hierarchical Bayesian Language Model based on Pitman-Yor Processes" (2006).
-Every word is a restaurant whose customers eat the words that follow it. Each table there is in turn
-a customer of one shared parent restaurant, which draws evenly from the vocabulary and one unknown
-word. Gibbs sweeps reseat everyone, and predictions are averaged over the last sweeps' seatings.
-
-The model holds every word and word pair of the corpus, in *shards* of bounded size. A pair lives in
-the shard of its rarer word, and pairs of two very frequent words are spread by hash, so a popular
-restaurant is split over many shards. A sweep is one Spark job: the shards reseat their pairs and
-report tallies per word; each word's own shard adds those up, reseats the word in the parent, and
-answers. The driver sees four totals per sweep.
-"""
-
-from __future__ import annotations
+"""Scoring documents with a hierarchical Pitman-Yor model of the corpus that they belong to."""
 
 import math
-from collections import deque
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
-from functools import reduce
-from typing import NamedTuple
+from collections.abc import Iterable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
-
-from tunnelair.functions.draws import draw, keep_chance
-from tunnelair.llm import arrays, blocks, corpus
-from tunnelair.llm.seating import Process
-from tunnelair.workspace import Stored, prompt_shuffle_cleanup, store
-
-_ID = np.dtype("i8")
-_COUNTED_PAIR = np.dtype([("context", "i8"), ("word", "i8"), ("uses", "i4"), ("trains", "?")])
-_PAIR = np.dtype([("context", "i4"), ("word", "i4"), ("customers", "i8"), ("uses", "i8")])
-_USE = np.dtype([("doc_id", "i8"), ("context", "i8"), ("word", "i8")])
-_WORD = np.dtype([("id", "i8"), ("count", "i8")])
-_PREDICTION = np.dtype([("context", "i4"), ("word", "i4"), ("score", "f4")])
-_COMMON_PAIR = np.dtype([("key", "i8"), ("count", "i8"), ("score", "f4")])
 
-# Per word: its count, its customers in the parent, and the customers and tables of its restaurant.
-_SUMS = [("count", "i8"), ("parent_customers", "i8"), ("customers", "i8"), ("tables", "i8")]
-_TALLY = np.dtype([("id", "i8"), *_SUMS])
-_ANSWER = np.dtype([*_SUMS, ("parent_tables", "i8"), ("parent_weight", "f4"), ("rate", "f4")])
+from tunnelair.llm import arrays, blocks, corpus, pitman_yor, word_pairs
+from tunnelair.llm.pitman_yor import COMMON_PAIR, PREDICTION, WORD, Sampling
+from tunnelair.llm.word_pairs import SIDES, Layout, pair_keys
 
-_DOCUMENT_SUMS = np.dtype(
-    [("doc_id", "i8"), ("n_tokens", "i8"), ("n_known", "i8"), ("log_counts", "f8"), ("score", "f8")]
-)
+_SUMMED = {"n_tokens": "i8", "n_known": "i8", "log_counts": "f8", "score": "f8"}
 _SUMS_PER_DOCUMENT = "doc_id long, n_tokens long, n_known long, log_counts double, score double"
+_PARTIAL_SUMS = blocks.message(("doc_id", "i8"), *_SUMMED.items())
+_USE = blocks.message(("doc_id", "i8"), ("context", "i8"), ("word", "i8"))
 _NULL_ID = -(1 << 63)
-_TEXT_BYTES_AT_ONCE = 3 << 20
-
-# These two bound what the driver holds. They steer where work is done, not what is counted.
-_RANKED_WORDS = 1 << 16
-_COMMON_PAIRS = 1 << 21
-_SAMPLE_BYTES = 32 << 20
-
-
-@dataclass(frozen=True)
-class Sampling:
-    """The processes of the two levels, the sweeps that are discarded, and those that are averaged."""
-
-    contexts: Process = Process(discount=0.8, strength=10.0)
-    parent: Process = Process(discount=0.7, strength=10.0)
-    burn_in: int = 3
-    n_samples: int = 3
-    seed: int = 42
-
-    def __post_init__(self):
-        if self.burn_in < 0 or self.n_samples < 1:
-            raise ValueError("At least one sweep must be averaged")
-
-    def rng(self, sweep: int, level: int, shard: int) -> np.random.Generator:
-        """Draws depend on nothing else, so a task that runs again repeats them."""
-        return np.random.default_rng([self.seed, sweep, level, shard])
 
 
 def score_documents(
@@ -91,387 +33,80 @@ def score_documents(
     seen in training), `train_tokens`, the log10 probability as `score`, `perplexity`, and as a
     yardstick `base_score`, the log10 probability under add-one word frequencies.
 
-    A null or empty text is its end alone, and texts of any length count whole. Rows that share an
-    id, or have none, add up to one result. With nothing to learn from, every score is 0. Other
-    columns are ignored, and an empty table gives no rows. A shard serves about `shard_bytes` of text.
+    A null or empty text is its end alone, and texts of any length count whole. Equal texts get
+    equal scores. Rows that share an id, or have none, add up to one result. With nothing to learn
+    from, every score is 0. Other columns are ignored, and an empty table gives no rows. A shard of
+    the model serves about `shard_bytes` of text.
     """
     texts = corpus.texts(docs, F.coalesce(learn_from, F.lit(False)).alias("trains"))
     texts = texts.withColumn("doc_id", F.coalesce("doc_id", F.lit(_NULL_ID)))
-    with prompt_shuffle_cleanup(docs.sparkSession):
-        layout = _plan_layout(texts, shard_bytes)
-        pairs = store(_count_pairs(texts, layout), n_uses=F.zeroifnull(F.sum("n_uses")))
-        movable = pairs.in_parts.select("shard", "words", "movable")
-        sweeps = deque([_sweep(movable, None, layout, sampling)])
-        for _ in range(sampling.burn_in + sampling.n_samples):
-            sweeps.append(_sweep(movable, sweeps[-1], layout, sampling))
-            if len(sweeps) > sampling.n_samples + 1:
-                sweeps.popleft().answers.discard()
-        model = store(_average(pairs, list(sweeps), layout, sampling)).in_parts
-        for used_up in (pairs, *(sweep.answers for sweep in sweeps)):
-            used_up.discard()
-
-    totals = sweeps[-1].totals
-    n_tokens, score = F.sum("n_tokens"), F.sum("score")
-    base_score = F.sum("log_counts") - n_tokens * math.log10(totals.tokens + totals.words + 1)
-    return (
-        _look_up(texts, model, layout)
-        .groupBy(F.nullif("doc_id", F.lit(_NULL_ID)).alias("doc_id"))
-        .agg(
-            n_tokens.alias("n_tokens"),
-            F.sum("n_known").alias("n_known"),
-            F.lit(totals.tokens).cast("long").alias("train_tokens"),
-            base_score.alias("base_score"),
-            score.alias("score"),
-            F.pow(10, -score / n_tokens).alias("perplexity"),
-        )
+    layout = word_pairs.plan_layout(texts, shard_bytes)
+    model, totals = pitman_yor.fit(texts, layout, sampling)
+
+    n_tokens, score = F.col("n_tokens"), F.col("score")
+    base_score = F.col("log_counts") - n_tokens * math.log10(totals.tokens + totals.words + 1)
+    return _look_up(texts, model, layout).select(
+        F.nullif("doc_id", F.lit(_NULL_ID)).alias("doc_id"),
+        n_tokens,
+        "n_known",
+        F.lit(totals.tokens).cast("long").alias("train_tokens"),
+        base_score.alias("base_score"),
+        score,
+        F.pow(10, -score / n_tokens).alias("perplexity"),
     )
 
 
-class _Totals(NamedTuple):
-    """Training tokens and distinct words, and the customers and tables of the parent restaurant."""
-
-    tokens: int
-    words: int
-    customers: int
-    tables: int
-
-
-class _Sweep(NamedTuple):
-    number: int
-    answers: Stored
-    totals: _Totals
-
-
-@dataclass(frozen=True)
-class _Layout:
-    """Word ids and shards. The end of a text is 0, frequent words have their rank, others a hash."""
-
-    ranked: pa.Array
-    n_shards: int
-
-    def tokens(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The distinct ids, ascending; each token as an index into them; the tokens per text."""
-        hashes, uses, n_words = _hashed_words(texts)
-        rank = pc.index_in(hashes, self.ranked).fill_null(-1).to_numpy() + 1
-        ids, place = np.unique(np.append(np.where(rank, rank, hashes), 0), return_inverse=True)
-        return ids, np.insert(place[uses], np.cumsum(n_words), 0), n_words + 1
-
-    def shard_of_pairs(self, pairs: np.ndarray) -> np.ndarray:
-        """The word of rank r has at most 1/r of all tokens, which bounds what a shard can get."""
-        rarer = np.maximum(pairs["context"], pairs["word"])
-        return np.where(rarer > 8 * self.n_shards, rarer, _pair_keys(pairs) >> 20) % self.n_shards
+def _look_up(texts: DataFrame, model: DataFrame, layout: Layout) -> DataFrame:
+    """The sums over each document's tokens.
 
-
-class _Shard:
-    """The `words` of a shard by ascending id, and its movable `pairs`, which point into them.
-
-    A pair with one customer or none has just one possible seating. Such fixed pairs, the great
-    majority, are already counted in the words' stored tallies, so sweeps need not read them.
+    The common pairs are broadcast and scored where the texts are, so no shard is flooded by one
+    pair. Those sums ride through the shuffle that takes all other uses to their pairs' shards, and
+    a second shuffle brings each document's parts together.
     """
+    common = blocks.unpack(model.select("common").toArrow()["common"], COMMON_PAIR)
+    shared_common, exchange = texts.sparkSession.sparkContext.broadcast(common), layout.exchange
 
-    def __init__(self, row: pa.Table, layout: _Layout, sampling: Sampling):
-        self.number = row["shard"][0].as_py()
-        self.fixed_tallies = blocks.unpack(row["words"], _TALLY)
-        self.words = self.fixed_tallies["id"]
-        self.pairs = blocks.unpack(row["movable"], _PAIR)
-        self.homes = (self.words % layout.n_shards).astype(np.min_scalar_type(layout.n_shards))
-        self.sampling = sampling
-
-    def read(self, answers: pa.Table) -> np.ndarray:
-        """The answers per word. Each sender has kept the order of the tallies that it got."""
-        per_word = np.empty(len(self.words), _ANSWER)
-        by_sender = blocks.unpack(answers.sort_by("sender")["block"], _ANSWER)
-        per_word.put(np.argsort(self.homes, kind="stable"), by_sender)
-        return per_word
-
-    def first_tables(self) -> np.ndarray:
-        """Tables grow about like this power of the customers, which shortens the burn-in."""
-        return np.floor(self.pairs["customers"] ** self.sampling.contexts.discount).astype(np.int64)
-
-    def reseat(self, sweep: int, known: np.ndarray, totals: _Totals) -> np.ndarray:
-        """Each pair's tables, given what is `known` of the words after the sweep before."""
-        parent = self.sampling.parent.predict(
-            known["parent_weight"], 0, totals.customers, totals.tables, 1 / (totals.words + 1)
-        )
-        appeal = known["rate"][self.pairs["context"]] * parent[self.pairs["word"]]
-        rng = self.sampling.rng(sweep, 0, self.number)
-        return self.sampling.contexts.draw_tables(self.pairs["customers"], appeal, rng)
-
-    def tallies(self, tables: np.ndarray) -> np.ndarray:
-        return _with_tables(self.fixed_tallies, self.pairs, tables)
-
-    def predict(
-        self, pairs: np.ndarray, tables: np.ndarray, known: np.ndarray, totals: _Totals
-    ) -> np.ndarray:
-        """The probability of each pair's word after its context, under one seating."""
-        context, word, customers = (pairs[name] for name in ("context", "word", "customers"))
-        parent = self.sampling.parent.predict(
-            known["parent_customers"],
-            known["parent_tables"],
-            totals.customers,
-            totals.tables,
-            1 / (totals.words + 1),
-        )
-        return self.sampling.contexts.predict(
-            customers, tables, known["customers"][context], known["tables"][context], parent[word]
-        )
-
-
-def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    words, uses, n_words = arrays.split_words(pc.ascii_lower(texts))
-    spelled = words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxh3_64_intdigest, spelled), np.uint64, len(spelled))
-    return (hashes >> 2 | 1 << 62).view(np.int64), uses, n_words
-
-
-def _pair_keys(pairs: np.ndarray) -> np.ndarray:
-    return (pairs["context"] * 0x5851F42D4C957F2D + pairs["word"]) * 0x2545F4914F6CDD1D
-
-
-def _plan_layout(texts: DataFrame, shard_bytes: int) -> _Layout:
-    """Measure the corpus, and rank the frequent words of a sample of it."""
-
-    def count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.text_batches(batches, _TEXT_BYTES_AT_ONCE):
-            hashes, uses, _ = _hashed_words(batch["text"])
-            yield pa.record_batch({"id": hashes, "n": np.bincount(uses, minlength=len(hashes))})
-
-    [n_bytes] = texts.agg(F.zeroifnull(F.sum(F.octet_length("text") + 1))).first()
-    ranked = (
-        texts.where(draw("doc_id", "frequent words") < keep_chance(_SAMPLE_BYTES, n_bytes))
-        .mapInArrow(count_words, "id long, n long")
-        .groupBy("id")
-        .agg(F.sum("n").alias("n"))
-        .orderBy(F.desc("n"), "id")
-        .limit(_RANKED_WORDS)
-        .toArrow()
-    )
-    return _Layout(ranked["id"].combine_chunks(), max(1, math.ceil(n_bytes / shard_bytes)))
-
-
-def _count_pairs(texts: DataFrame, layout: _Layout) -> DataFrame:
-    """One row per shard. Pairs that only unlearned texts use are listed with no customers."""
+    def sums(doc_ids: np.ndarray, terms: Mapping[str, np.ndarray]) -> np.ndarray:
+        docs = pa.array(doc_ids).dictionary_encode()
+        doc_ids, doc = docs.dictionary.to_numpy(), docs.indices.to_numpy()
+        homes = (doc_ids * 0x2545F4914F6CDD1D >> 20) % exchange.n_shards
+        totals = {name: np.bincount(doc, terms[name]) for name in _SUMMED}
+        return blocks.records(_PARTIAL_SUMS, shard=homes, doc_id=doc_ids, **totals)
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.text_batches(batches, _TEXT_BYTES_AT_ONCE):
+    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = shared_common.value
+        for batch in arrays.text_batches(batches, word_pairs.TEXT_BYTES_AT_ONCE):
             ids, tokens, n_tokens = layout.tokens(batch["text"])
-            trains = np.repeat(batch["trains"].to_numpy(zero_copy_only=False), n_tokens)
-            codes = (np.roll(tokens, 1) * len(ids) + tokens) * 2 + trains
-            codes, uses = np.unique(codes, return_counts=True)
-            context, word = ids[np.array(np.divmod(codes >> 1, len(ids)))]
-            pairs = blocks.records(
-                _COUNTED_PAIR, context=context, word=word, uses=uses, trains=codes & 1
-            )
-            yield blocks.addressed(pairs, layout.shard_of_pairs(pairs))
-
-    def merge(parts: pa.Table) -> pa.Table:
-        words, pairs = _merged(blocks.unpack(parts["block"], _COUNTED_PAIR))
-        is_movable = pairs["customers"] > 1
-        tallies = blocks.records(
-            _TALLY,
-            id=words,
-            count=np.bincount(pairs["word"], pairs["customers"], len(words)),
-            customers=np.bincount(pairs["context"], pairs["customers"], len(words)),
-            parent_customers=0,
-            tables=0,
-        )
-        fixed = pairs.compress(~is_movable)
-        return pa.table(
-            {
-                "shard": parts["shard"][:1],
-                "words": [blocks.pack(_with_tables(tallies, fixed, fixed["customers"]))],
-                "movable": [blocks.pack(pairs.compress(is_movable))],
-                "fixed": [blocks.pack(fixed)],
-                "n_uses": [pairs["uses"].sum()],
-            }
-        )
-
-    columns = "shard long, words binary, movable binary, fixed binary, n_uses long"
-    return texts.mapInArrow(count, blocks.ADDRESSED).groupBy("shard").applyInArrow(merge, columns)
-
-
-def _merged(counted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct words, ascending, and the distinct pairs of them with their counts added up."""
-    encoded = pa.array(np.append(counted["context"], counted["word"])).dictionary_encode()
-    words, place = np.unique(encoded.dictionary, return_inverse=True)
-    context, word = place[encoded.indices.to_numpy()].reshape(2, -1)
-    codes, pair = np.unique(context * len(words) + word, return_inverse=True)
-    return words, blocks.records(
-        _PAIR,
-        context=codes // len(words),
-        word=codes % len(words),
-        customers=np.bincount(pair, counted["uses"] * counted["trains"]),
-        uses=np.bincount(pair, counted["uses"]),
-    )
-
-
-def _with_tables(tallies: np.ndarray, pairs: np.ndarray, tables: np.ndarray) -> np.ndarray:
-    """The tallies with more tables: each stands in its context and is a customer of the parent."""
-    more = tallies.copy()
-    for side, total in (("context", "tables"), ("word", "parent_customers")):
-        more[total] += np.bincount(pairs[side], tables, len(tallies)).astype(np.int64)
-    return more
-
-
-def _sweep(pairs: DataFrame, last: _Sweep | None, layout: _Layout, sampling: Sampling) -> _Sweep:
-    """Reseat the context restaurants and then their parent; without a `last`, seat them first."""
-    number, before = (last.number + 1, last.totals) if last else (0, None)
-
-    def report(shard: _Shard, tables: np.ndarray) -> pa.Table:
-        tallies = pa.table(blocks.addressed(shard.tallies(tables), shard.homes))
-        return tallies.append_column("sender", pa.repeat(shard.number, len(tallies)))
-
-    def seat_contexts(row: pa.Table) -> pa.Table:
-        shard = _Shard(row, layout, sampling)
-        return report(shard, shard.first_tables())
-
-    def reseat_contexts(row: pa.Table, answers: pa.Table) -> pa.Table:
-        shard = _Shard(row, layout, sampling)
-        return report(shard, shard.reseat(number, shard.read(answers), before))
-
-    def reseat_parent(tallies: pa.Table) -> pa.Table:
-        return _answers(tallies, number, before, sampling)
-
-    sent = f"{blocks.ADDRESSED}, sender long"
-    if last is None:
-        tallies = pairs.groupBy("shard").applyInArrow(seat_contexts, sent)
-    else:
-        informed = pairs.groupBy("shard").cogroup(last.answers.in_parts.groupBy("shard"))
-        tallies = informed.applyInArrow(reseat_contexts, sent)
-    answered = ", ".join([sent, *(f"{name} long" for name in _Totals._fields)])
-    answers = store(tallies.groupBy("shard").applyInArrow(reseat_parent, answered))
-    totals = answers.in_parts.agg(*(F.zeroifnull(F.sum(name)) for name in _Totals._fields)).first()
-    return _Sweep(number, answers, _Totals(*totals))
-
-
-def _answers(tallies: pa.Table, sweep: int, before: _Totals | None, sampling: Sampling) -> pa.Table:
-    """Add up the tallies of one shard's words, reseat those in the parent, and tell each sender.
-
-    The first row also carries this shard's part of the totals.
-    """
-    home = tallies["shard"][0].as_py()
-    received = [blocks.unpack([block], _TALLY) for block in tallies["block"]]
-    together = np.concatenate(received)
-    _, word = np.unique(together["id"], return_inverse=True)
-    sums = {name: np.bincount(word, together[name]).astype(np.int64) for name, _ in _SUMS}
-
-    rng, customers = sampling.rng(sweep, 1, home), sums["parent_customers"]
-    tables = np.minimum(customers, 1)
-    if before is not None:
-        rate = sampling.parent.draw_rates(before.tables, sampling.rng(sweep, 2, 0))
-        appeal = np.full(len(customers), rate / (before.words + 1))
-        tables = sampling.parent.draw_tables(customers, appeal, rng)
-    known = blocks.records(
-        _ANSWER,
-        **sums,
-        parent_tables=tables,
-        parent_weight=rng.gamma(customers - sampling.parent.discount * tables),
-        rate=sampling.contexts.draw_rates(sums["tables"], rng),
-    )
-
-    asked = np.split(word, np.cumsum([len(part) for part in received[:-1]], dtype=np.int64))
-    totals = _Totals(sums["count"].sum(), np.count_nonzero(customers), customers.sum(), tables.sum())
-    is_first = np.arange(len(asked)) == 0
-    return pa.table(
-        {
-            "shard": tallies["sender"],
-            "block": [blocks.pack(known.take(words)) for words in asked],
-            "sender": tallies["shard"],
-            **{name: is_first * np.int64(total) for name, total in totals._asdict().items()},
-        }
-    )
-
-
-def _average(pairs: Stored, sweeps: list[_Sweep], layout: _Layout, sampling: Sampling) -> DataFrame:
-    """One row per shard, with the log10 of each pair's mean probability over all but the first sweep.
-
-    The pairs' tables were never stored; the same draws give them again. `common` lists the pairs
-    with so large a share of all uses that there cannot be more than `_COMMON_PAIRS` of them.
-    """
-    totals = {sweep.number: sweep.totals for sweep in sweeps}
-    common_from = max(16, pairs.metrics["n_uses"] / _COMMON_PAIRS)
-
-    def average(row: pa.Table, answers: pa.Table) -> pa.Table:
-        shard, known, chances = _Shard(row, layout, sampling), None, 0.0
-        fixed = blocks.unpack(row["fixed"], _PAIR)
-        every = np.append(shard.pairs, fixed)
-        for number in totals:
-            earlier, known = known, shard.read(answers.filter(pc.field("sweep") == number))
-            if earlier is not None:
-                moved = shard.reseat(number, earlier, totals[number - 1])
-                tables = np.append(moved, fixed["customers"])
-                chances += shard.predict(every, tables, known, totals[number])
-        context, word = every["context"], every["word"]
-        score = np.log10(chances / sampling.n_samples)
-        common = np.flatnonzero(every["uses"] >= common_from)
-        keys = _pair_keys({side: shard.words[every[side][common]] for side in ("context", "word")})
-        counts = known["count"][word[common]]
-        model = {
-            "words": blocks.records(_WORD, id=shard.words, count=known["count"]),
-            "pairs": blocks.records(_PREDICTION, context=context, word=word, score=score),
-            "common": blocks.records(_COMMON_PAIR, key=keys, count=counts, score=score[common]),
-        }
-        return pa.table({"shard": row["shard"]} | {k: [blocks.pack(v)] for k, v in model.items()})
-
-    answers = (sweep.answers.in_parts.withColumn("sweep", F.lit(sweep.number)) for sweep in sweeps)
-    return (
-        pairs.in_parts.groupBy("shard")
-        .cogroup(reduce(DataFrame.union, answers).groupBy("shard"))
-        .applyInArrow(average, "shard long, words binary, pairs binary, common binary")
-    )
+            doc_ids, words = np.repeat(batch["doc_id"].to_numpy(), n_tokens), ids[tokens]
+            uses = {"doc_id": doc_ids, "context": np.roll(words, 1), "word": words}
+            place = _places(pair_keys(uses), known["key"])
+            hits, others = known.take(place[place >= 0]), {k: v[place < 0] for k, v in uses.items()}
+            yield exchange.send(sums(doc_ids[place >= 0], _terms(hits["count"], hits["score"])))
+            yield exchange.send(blocks.records(_USE, shard=layout.shard_of(others), **others))
 
+    def score(dealt: pa.Table, row: pa.Table) -> pa.Table:
+        words, pairs = blocks.unpack(row["words"], WORD), blocks.unpack(row["pairs"], PREDICTION)
+        uses = blocks.received(dealt, _USE)
+        keys = pair_keys({side: words["id"][pairs[side]] for side in SIDES})
+        hits = pairs.take(_places(pair_keys(uses), keys))
+        own = sums(uses["doc_id"], _terms(words["count"][hits["word"]], hits["score"]))
+        return pa.table(exchange.send(np.append(own, blocks.received(dealt, _PARTIAL_SUMS))))
 
-def _look_up(texts: DataFrame, model: DataFrame, layout: _Layout) -> DataFrame:
-    """Partial sums per document.
+    def add_up(parts: pa.Table) -> pa.Table:
+        partial_sums = blocks.received(parts, _PARTIAL_SUMS)
+        totals = sums(partial_sums["doc_id"], partial_sums)
+        return pa.table({name: totals[name] for name in ("doc_id", *_SUMMED)})
 
-    The common pairs are broadcast and scored where the texts are, so no shard is flooded by one
-    pair. Those sums ride through the shuffle that takes all other uses to their pairs' shards.
-    """
-    common = blocks.unpack(model.select("common").toArrow()["common"], _COMMON_PAIR)
-    shared_common = texts.sparkSession.sparkContext.broadcast(common)
+    dealt = exchange.deliver(texts.mapInArrow(deal, blocks.ADDRESSED)).groupBy("shard")
+    with_model = dealt.cogroup(model.drop("common").groupBy("shard"))
+    parts = with_model.applyInArrow(score, blocks.ADDRESSED)
+    return exchange.deliver(parts).groupBy("shard").applyInArrow(add_up, _SUMS_PER_DOCUMENT)
 
-    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.text_batches(batches, _TEXT_BYTES_AT_ONCE):
-            ids, tokens, n_tokens = layout.tokens(batch["text"])
-            doc_id, word = np.repeat(batch["doc_id"].to_numpy(), n_tokens), ids[tokens]
-            uses = blocks.records(_USE, doc_id=doc_id, context=np.roll(word, 1), word=word)
-            known = shared_common.value
-            place = pc.index_in(_pair_keys(uses), pa.array(known["key"])).fill_null(-1).to_numpy()
-            hits, others = known.take(place[place >= 0]), uses.compress(place < 0)
-            sums = _sums(doc_id[place >= 0], hits["count"], hits["score"])
-            for is_summed, rows in (
-                (True, blocks.addressed(sums, np.full(len(sums), doc_id[0] % layout.n_shards))),
-                (False, blocks.addressed(others, layout.shard_of_pairs(others))),
-            ):
-                yield rows.append_column("is_summed", pa.repeat(is_summed, len(rows)))
 
-    def score(dealt: pa.Table, row: pa.Table) -> pa.Table:
-        words, pairs = blocks.unpack(row["words"], _WORD), blocks.unpack(row["pairs"], _PREDICTION)
-        uses = blocks.unpack(dealt.filter(~pc.field("is_summed"))["block"], _USE)
-        keys = _pair_keys({side: words["id"][pairs[side]] for side in ("context", "word")})
-        hits = pairs.take(pc.index_in(_pair_keys(uses), pa.array(keys)).to_numpy())
-        sums = np.append(
-            _sums(uses["doc_id"], words["count"][hits["word"]], hits["score"]),
-            blocks.unpack(dealt.filter(pc.field("is_summed"))["block"], _DOCUMENT_SUMS),
-        )
-        return pa.table({name: sums[name] for name in _DOCUMENT_SUMS.names})
-
-    return (
-        texts.mapInArrow(deal, f"{blocks.ADDRESSED}, is_summed boolean")
-        .groupBy("shard")
-        .cogroup(model.drop("common").groupBy("shard"))
-        .applyInArrow(score, _SUMS_PER_DOCUMENT)
-    )
+def _places(keys: np.ndarray, among: np.ndarray) -> np.ndarray:
+    return pc.index_in(keys, pa.array(among)).fill_null(-1).to_numpy()
 
 
-def _sums(doc_ids: np.ndarray, counts: np.ndarray, scores: np.ndarray) -> np.ndarray:
-    docs = pa.array(doc_ids).dictionary_encode()
-    doc = docs.indices.to_numpy()
-    return blocks.records(
-        _DOCUMENT_SUMS,
-        doc_id=docs.dictionary.to_numpy(),
-        n_tokens=np.bincount(doc),
-        n_known=np.bincount(doc, counts > 0),
-        log_counts=np.bincount(doc, np.log10(counts + 1)),
-        score=np.bincount(doc, scores),
-    )
+def _terms(counts: np.ndarray, scores: np.ndarray) -> dict[str, np.ndarray]:
+    """What each token adds to the sums of its document."""
+    return dict(zip(_SUMMED, (np.ones(len(counts)), counts > 0, np.log10(counts + 1), scores)))
