@@ -34,9 +34,6 @@ _MAX_ROWS_PER_TASK = 1_000_000
 # Merging the histograms of one more task costs about as much as a pass over this many rows.
 _MERGE_COST_ROWS = 15_000
 
-# Memory per task for the histograms of the nodes that one pass over the rows splits.
-_HISTOGRAM_MB = 128
-
 
 @dataclass(frozen=True)
 class Ensemble:
@@ -49,9 +46,8 @@ class Ensemble:
     def estimator(self, bins: int) -> RandomForestRegressor | GBTRegressor:
         common = {"labelCol": LABEL, "maxDepth": self.depth, "maxBins": bins, "seed": SEED}
         if self.kind == FOREST:
-            return RandomForestRegressor(
-                numTrees=self.n_trees, maxMemoryInMB=_HISTOGRAM_MB, **common
-            )
+            # Without the cache, every pass would ship all trees and walk them from their roots.
+            return RandomForestRegressor(numTrees=self.n_trees, cacheNodeIds=True, **common)
         return GBTRegressor(maxIter=self.n_trees, lossType="squared", **common)
 
 
