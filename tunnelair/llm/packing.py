@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 from tokenizers import AddedToken, Tokenizer
 
 from tunnelair.llm import arrays, corpus
+from tunnelair.llm.shared import Shared
 from tunnelair.llm.word_memo import WordMemo
 from tunnelair.workspace import store
 
@@ -40,7 +41,7 @@ def token_pieces(
     repeat their pieces, other columns are ignored, and an empty table gives no rows.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    shared = docs.sparkSession.sparkContext.broadcast((definition, WordMemo()))
+    shared = Shared(docs.sparkSession, (definition, WordMemo()))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
