@@ -4,8 +4,8 @@ Documents are DataFrames with a whole-number `doc_id` and a `text`. The code tha
 travels with them, so executors need the third-party libraries but not this package.
 """
 
-import sys
-
 from pyspark import cloudpickle
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+import tunnelair
+
+cloudpickle.register_pickle_by_value(tunnelair)
