@@ -20,12 +20,14 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from tunnelair.llm import arrays
+from tunnelair.llm.shared import Shared
+from tunnelair.llm.word_memo import WordMemo
 
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 _KIND = ModelProto.SentencePiece
@@ -35,6 +37,7 @@ _FILTER_BITS = 20
 _TEXT_BYTES_AT_ONCE = 6 << 20
 _WORDS_AT_ONCE = 1 << 15
 _IDS_AT_ONCE = 1 << 19
+_IN_NO_PIECE = "\udc00"
 _UNDECODED_BYTE = re.compile("[\udc80-\udcff]")
 
 
@@ -44,10 +47,12 @@ def encode(text: Column | str, model: PieceModel) -> Column:
     Of equally good unigram paths, the one with the longer last piece wins. The ids depend on the
     text alone, so other rows and columns make no difference.
     """
+    shared = Shared(SparkSession.active(), (model, WordMemo()))
 
     def encode_texts(texts: pa.Array) -> pa.Array:
+        own_model, memo = shared.value
         spans = arrays.text_spans(texts, _TEXT_BYTES_AT_ONCE)
-        return pa.concat_arrays([model.encode(texts[span]) for span in spans])
+        return pa.concat_arrays([own_model.encode(texts[span], memo) for span in spans])
 
     return F.arrow_udf(encode_texts, "array<int>")(text)
 
@@ -78,7 +83,7 @@ class PieceModel:
     prefix: str
     normaliser: bytes | None
 
-    def encode(self, texts: pa.Array) -> pa.Array:
+    def encode(self, texts: pa.Array, memo: WordMemo) -> pa.Array:
         data, offsets = arrays.utf8_bytes(self._normalised(texts.cast(pa.string()).fill_null("")))
         is_cut = np.ones(len(data) + 1, bool)
         is_cut[1:-1] = _starts_character(data[1:]) & ~self.joinable_bytes[_byte_pairs(data)]
@@ -86,10 +91,9 @@ class PieceModel:
         cuts = np.flatnonzero(is_cut)
         words = arrays.binary_array(data, cuts).dictionary_encode()
 
-        word_ids, n_word_ids = self._encode_words(words.dictionary)
-        uses = words.indices.to_numpy()
-        ids = pa.ListArray.from_arrays(arrays.offsets_of(n_word_ids), word_ids).take(uses).flatten()
-        ids, offsets = ids.to_numpy(), arrays.offsets_of(n_word_ids[uses])[cuts.searchsorted(offsets)]
+        per_word = memo.ids_of(words.dictionary, self._encode_words).take(words.indices)
+        ids = per_word.flatten().to_numpy()
+        offsets = per_word.offsets.to_numpy()[cuts.searchsorted(offsets)]
         if self.byte_ids is None:
             ids, offsets = _unknown_runs_joined(ids, offsets, self.lattice.unknown_id)
         return pa.ListArray.from_arrays(offsets, ids)
@@ -104,8 +108,7 @@ class PieceModel:
             texts = pc.binary_join_element_wise(prefixes, texts, "")
         return pc.replace_substring(texts, _SPACE_MARK, " ")
 
-    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all words end to end, and how many each word has."""
+    def _encode_words(self, words: pa.Array) -> pa.Array:
         data, offsets = arrays.utf8_bytes(words)
         starts_character = _starts_character(data)
         chars = arrays.code_points(data.tobytes().decode())
@@ -121,8 +124,9 @@ class PieceModel:
         emits = starts_character & (per_byte >= 0)
         if self.byte_ids is not None:
             is_unknown = per_byte == self.lattice.unknown_id
-            per_byte, emits = np.where(is_unknown, self.byte_ids[data], per_byte), emits | is_unknown
-        return per_byte[emits], arrays.sums_of_runs(emits, np.diff(offsets))
+            per_byte = np.where(is_unknown, self.byte_ids[data], per_byte)
+            emits |= is_unknown
+        return pa.ListArray.from_arrays(arrays.offsets_of(emits)[offsets], per_byte[emits])
 
 
 @dataclass(frozen=True)
@@ -253,7 +257,7 @@ def load_model(path: str) -> PieceModel:
     kinds = np.array([piece.type for piece in model.pieces])
     if trainer.model_type not in (TrainerSpec.UNIGRAM, TrainerSpec.BPE):
         raise ValueError("Only unigram and BPE models are supported")
-    if trainer.treat_whitespace_as_suffix or np.isin(kinds, (_KIND.USER_DEFINED, _KIND.UNUSED)).any():
+    if trainer.treat_whitespace_as_suffix or {_KIND.USER_DEFINED, _KIND.UNUSED} & set(kinds):
         raise ValueError("Trailing space marks, user-defined and unused pieces are not supported")
 
     spellings = [piece.piece.replace(_SPACE_MARK, " ") for piece in model.pieces]
@@ -269,7 +273,9 @@ def load_model(path: str) -> PieceModel:
     joinable = np.zeros(1 << 16, bool)
     joinable[_byte_pairs(np.frombuffer(b"\xff".join(map(str.encode, pieces)), np.uint8))] = True
     byte_ids = np.zeros(256, np.int32)
-    surfaces = [b"" if kind == _KIND.CONTROL else text.encode() for text, kind in zip(spellings, kinds)]
+    surfaces = [
+        b"" if kind == _KIND.CONTROL else text.encode() for text, kind in zip(spellings, kinds)
+    ]
     surfaces[unknown_id] = trainer.unk_surface.encode()
     for number in np.flatnonzero(kinds == _KIND.BYTE):
         value = int(spellings[number].strip("<>"), 16)
@@ -293,7 +299,8 @@ def _trace_merges(pieces: dict[str, int], scores: list[float]) -> tuple[_Merges,
     Step zero stands for an unknown character or the start of a word, which merge with nothing.
     """
     priority_of = {piece: scores[number] for piece, number in pieces.items()}
-    first_step, steps, reachable = np.zeros(len(scores), np.int64), [(-np.inf, "\udc00", "\udc00")], {}
+    first_step, reachable = np.zeros(len(scores), np.int64), {}
+    steps = [(-np.inf, _IN_NO_PIECE, _IN_NO_PIECE)]
     for piece, number in pieces.items():
         first_step[number], symbols = len(steps), list(piece)
         while True:
@@ -348,4 +355,5 @@ def _as_text(data: bytes) -> str:
     try:
         return data.decode()
     except UnicodeDecodeError:
-        return _UNDECODED_BYTE.sub("\N{REPLACEMENT CHARACTER}", data.decode(errors="surrogateescape"))
+        escaped = data.decode(errors="surrogateescape")
+        return _UNDECODED_BYTE.sub("\N{REPLACEMENT CHARACTER}", escaped)
