@@ -30,6 +30,8 @@ def text_batches(
     for batch in batches:
         for span in text_spans(batch["text"], max_bytes, row_bytes):
             yield batch[span]
+        # A worker outlives its task, and would otherwise hold on to its peak memory while idle.
+        pa.default_memory_pool().release_unused()
 
 
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -37,7 +37,7 @@ _MIN_COMMON_USES = 16
 # Per word: its count, its customers in the parent, and the customers and tables of its restaurant.
 _SUMS = [("count", "i8"), ("parent_customers", "i8"), ("customers", "i8"), ("tables", "i8")]
 _DRAWS = [("parent_tables", "i8"), ("parent_weight", "f4"), ("rate", "f4")]
-_TALLY = blocks.message(("sender", "i4"), ("place", "i4"), ("id", "i8"), *_SUMS)
+_TALLY = blocks.message(("sender", "i4"), ("place", "i4"), ("id", "i8"), ("moves", "?"), *_SUMS)
 _ANSWER = blocks.message(("place", "i4"), *_SUMS, *_DRAWS)
 
 _CONTEXT_DRAWS, _WORD_DRAWS, _PARENT_RATE_DRAW = range(3)
@@ -139,24 +139,25 @@ def _shards(texts: DataFrame, layout: Layout) -> DataFrame:
 
     def prepare(group: pa.Table) -> pa.Table:
         words, pairs = word_pairs.merged(group)
+        is_movable = pairs["customers"] > 1
+        movable, fixed = pairs.compress(is_movable), pairs.compress(~is_movable)
         tallies = blocks.records(
             _TALLY,
             shard=words % layout.n_shards,
             sender=group["shard"][0].as_py(),
             place=np.arange(len(words)),
             id=words,
+            moves=np.isin(np.arange(len(words)), [movable[side] for side in SIDES]),
             count=np.bincount(pairs["word"], pairs["customers"], len(words)),
             customers=np.bincount(pairs["context"], pairs["customers"], len(words)),
             parent_customers=0,
             tables=0,
         )
-        is_movable = pairs["customers"] > 1
-        fixed = pairs.compress(~is_movable)
         return pa.table(
             {
                 "shard": group["shard"][:1],
                 "tallies": [blocks.pack(_with_tables(tallies, fixed, fixed["customers"]))],
-                "movable": [blocks.pack(pairs.compress(is_movable))],
+                "movable": [blocks.pack(movable)],
                 "fixed": [blocks.pack(fixed)],
                 "n_uses": [pairs["uses"].sum()],
             }
@@ -228,6 +229,9 @@ def _answer(
     known["rate"] = sampling.contexts.draw_rates(known["tables"], rng)
 
     per_tally = {name: values[word] for name, values in known.items()}
+    # Random numbers do not compress, so they go only to shards that have a pair to move by them.
+    for name in ("parent_weight", "rate"):
+        per_tally[name] *= tallies["moves"]
     return (
         blocks.records(_ANSWER, shard=tallies["sender"], place=tallies["place"], **per_tally),
         Totals(known["count"].sum(), np.count_nonzero(customers), customers.sum(), tables.sum()),
