@@ -3,6 +3,7 @@
 import html
 import math
 import re
+import time
 
 import pytest
 
@@ -107,6 +108,13 @@ def test_odd_deep_and_long_pages_and_clashing_columns(spark):
     assert with_main_text(pages.limit(0)).isEmpty()
 
 
+@pytest.mark.parametrize("junk", ["<a ", "<!--", "</", '<a b="', "<![", "<?", "<li><b>", "<style>"])
+def test_markup_that_never_ends_costs_neither_the_article_nor_much_time(junk):
+    started = time.process_time()
+    assert main_text(f"<p title='a>b'>x &#{'9' * 5000};</p>" + junk * 50_000) == "x \ufffd"
+    assert time.process_time() - started < 10
+
+
 def test_the_query_returns_each_article_whole(spark, medium_tables):
     def article_of(page):
         blocks = re.split("<[^>]*>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])

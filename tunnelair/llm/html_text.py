@@ -16,7 +16,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
 from itertools import chain
 
 import pyarrow as pa
@@ -25,10 +25,8 @@ from pyspark.sql import functions as F
 
 # HTML elements, by what they mean for the text of a page.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_NO_PROSE = frozenset(
-    "script style title template noscript iframe object svg canvas audio video select textarea "
-    "button".split()
-)
+_RAW_TEXT = frozenset("script style title textarea noscript iframe".split())
+_NO_PROSE = _RAW_TEXT | frozenset("template object svg canvas audio video select button".split())
 _FURNITURE = frozenset("nav menu header footer aside form dialog".split())
 _PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6".split())
 _TEXT_PARTS = _PARAGRAPHS | frozenset(
@@ -60,6 +58,17 @@ _ARTICLE_WORDS = frozenset("article entry post story".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# A tag, a comment or a declaration. As in browsers, one that is never closed takes the rest of the
+# page. The standard library's parser tries again instead, and needs minutes for some broken pages.
+_MARKUP = re.compile(
+    r"""<(?P<closing>/?)(?P<tag>[a-zA-Z][^\s/>]*)"""
+    r"""(?P<attributes>(?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*+)>?"""
+    r"""|<!--.*?(?:-->|\Z)|<[!?/][^>]*>?""",
+    re.DOTALL,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
+
 
 def with_main_text(pages: DataFrame, html: str = "html", output: str = "text") -> DataFrame:
     """Add each page's article as `output`, in place of any column of that name.
@@ -128,23 +137,32 @@ class _Element:
             element = element.parent
 
 
-class _Page(HTMLParser):
+class _Page:
     """The `elements` in page order, and the `flow` of their texts, in which None ends a block.
 
     Tags that only format text are no elements here, so that emphasis does not thin out prose.
     """
 
     def __init__(self, html: str):
-        super().__init__()
         self.elements = [_Element("body", None)]
         self.flow: list[tuple[_Element | None, str]] = []
         self._open = [("body", self.elements[0])]
         self._n_open: Counter[str] = Counter()
-        # Browsers read marked sections as comments, whereas some Python versions raise on them.
-        self.feed(html.removeprefix("\ufeff").replace("<![", "<!-["))
-        self.close()
-
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        html, at = _ENDLESS_REFERENCE.sub("\ufffd", html.removeprefix("\ufeff")), 0
+        while markup := _MARKUP.search(html, at):
+            self._add_text(html[at : markup.start()])
+            at, tag, attributes = markup.end(), (markup["tag"] or "").lower(), markup["attributes"]
+            if markup["closing"]:
+                self._end(tag)
+            elif tag:
+                self._start(tag, attributes)
+                if attributes[-2:] in ("/", " /", '"/', "'/"):
+                    self._end(tag)
+                elif tag in _RAW_TEXT:
+                    at = re.compile(rf"(?i)</{tag}\b|\Z").search(html, at).start()
+        self._add_text(html[at:])
+
+    def _start(self, tag: str, written_attributes: str) -> None:
         if tag in ("html", "head", "body"):
             return
         if tag in _BLOCKS:
@@ -152,12 +170,12 @@ class _Page(HTMLParser):
         while (current := self._open[-1][1]).tag in _ENDED_BY.get(tag, ()) or (
             tag in _BLOCKS and current.tag in _PARAGRAPHS
         ):
-            self.handle_endtag(current.tag)
+            self._end(current.tag)
         if tag == "br":
-            self.handle_data(" ")
+            self._add_text(" ")
         if tag in _VOID:
             return
-        attributes = {name: value or "" for name, value in attrs}
+        attributes = {name.lower(): value for name, value in _ATTRIBUTE.findall(written_attributes)}
         is_link = tag == "a" and "href" in attributes
         is_silent = tag in _NO_PROSE or _is_hidden(attributes)
         is_furniture = _is_furniture(tag, attributes, self._n_open)
@@ -168,18 +186,19 @@ class _Page(HTMLParser):
         self._open.append((tag, current))
         self._n_open[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def _end(self, tag: str) -> None:
         if tag in _BLOCKS:
             self.flow.append((None, ""))
         n_before = self._n_open[tag]
         while n_before and self._n_open[tag] == n_before:
             self._n_open[self._open.pop()[0]] -= 1
 
-    def handle_data(self, data: str) -> None:
+    def _add_text(self, written: str) -> None:
         element = self._open[-1][1]
-        if not element.is_silent:
-            element.own_chars += len(data.strip())
-            self.flow.append((element, data))
+        if written and not element.is_silent:
+            text = unescape(written)
+            element.own_chars += len(text.strip())
+            self.flow.append((element, text))
 
 
 def _is_hidden(attributes: dict[str, str]) -> bool:
