@@ -26,7 +26,7 @@ def texts(model_path):
     strung = [library.decode(rng.choices(range(259, 32_000), k=12)) for _ in range(1500)]
     runs = [letter * length + "x" for letter in " a-0" for length in range(1, 40)]
     squeezed = [text.replace(" ", "") for text in strung[:500]]
-    return [*ODD_TEXTS, *strung, *squeezed, *runs, "▁ mark ▁", "ab" * 700, prose(1, 20_000)]
+    return [*ODD_TEXTS, *strung, *squeezed, *runs, "▁ mark ▁", "ab" * 9000, prose(1, 20_000)]
 
 
 def relabelled(model_path, folder, change):

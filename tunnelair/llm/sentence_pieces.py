@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -34,6 +35,7 @@ _KIND = ModelProto.SentencePiece
 _UNKNOWN_PENALTY = 10.0
 _HASH_BASE = 0x9E3779B97F4A7C15
 _FILTER_BITS = 20
+_REMEMBERED_PAIRS = 1_000_003
 _TEXT_BYTES_AT_ONCE = 6 << 20
 _WORDS_AT_ONCE = 1 << 15
 _IDS_AT_ONCE = 1 << 19
@@ -170,8 +172,22 @@ class _Merges:
         self, left: np.ndarray, right: np.ndarray, keys: _Keys, scores: np.ndarray
     ) -> np.ndarray:
         """Whether BPE finishes both pieces before any merge across their border has its turn."""
-        pairs = pa.array(left.astype(np.int64) << 32 | right).dictionary_encode()
-        a, b = (self.first_step[ids] for ids in np.divmod(pairs.dictionary.to_numpy(), 1 << 32))
+        pairs = left.astype(np.int64) << 32 | right
+        slots = pairs % _REMEMBERED_PAIRS
+        verdicts = self._verdicts[slots]
+        if (new := verdicts >> 1 != pairs).any():
+            verdicts[new] = pairs[new] << 1 | self._replay(pairs[new], keys, scores)
+            self._verdicts[slots[new]] = verdicts[new]
+        return verdicts & 1 == 1
+
+    @cached_property
+    def _verdicts(self) -> np.ndarray:
+        """In each slot, the last pair that fell on it, followed by one bit for its verdict."""
+        return np.full(_REMEMBERED_PAIRS, -1)
+
+    def _replay(self, pairs: np.ndarray, keys: _Keys, scores: np.ndarray) -> np.ndarray:
+        """Interleave both pieces' merges by priority. Of equal ones the leftmost goes first."""
+        a, b = (self.first_step[ids] for ids in np.divmod(pairs, 1 << 32))
         apart, undecided = np.ones(len(a), bool), np.arange(len(a))
         while len(undecided):
             hits, joined = keys.probe(self.right_hash[a] * self.left_power[b] + self.left_hash[b])
@@ -182,7 +198,7 @@ class _Merges:
             go_on[crossing] = False
             a, b = (a + (in_a >= in_b))[go_on], (b + (in_a < in_b))[go_on]
             undecided = undecided[go_on]
-        return apart[pairs.indices.to_numpy()]
+        return apart
 
 
 @dataclass(frozen=True)
