@@ -194,8 +194,8 @@ def with_language(docs: DataFrame, profiles: Profiles) -> DataFrame:
         spans = arrays.text_spans(texts, _TEXT_BYTES_AT_ONCE, row_bytes)
         return pa.concat_arrays([known.identify(texts[span]) for span in spans])
 
-    verdict = F.arrow_udf(identify, "lang_pred string, score double")(corpus.whole_text())
-    return docs.withColumns({"lang_pred": verdict["lang_pred"], "score": verdict["score"]})
+    answer = F.arrow_udf(identify, "lang_pred string, score double")(corpus.whole_text())
+    return docs.withColumns({"lang_pred": answer["lang_pred"], "score": answer["score"]})
 
 
 def drop_unidentified(docs: DataFrame, profiles: Profiles) -> DataFrame:

@@ -24,14 +24,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from tunnelair.llm import arrays
 from tunnelair.llm.shared import Shared
 from tunnelair.llm.word_memo import WordMemo
 
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
-_KIND = ModelProto.SentencePiece
+
+# The numbers by which a model file names its own kind and the kinds of its pieces.
+_UNIGRAM, _BPE = 1, 2
+_NORMAL, _UNKNOWN, _CONTROL, _USER_DEFINED, _UNUSED, _BYTE = range(1, 7)
+
 _UNKNOWN_PENALTY = 10.0
 _HASH_BASE = 0x9E3779B97F4A7C15
 _FILTER_BITS = 20
@@ -174,15 +177,15 @@ class _Merges:
         """Whether BPE finishes both pieces before any merge across their border has its turn."""
         pairs = left.astype(np.int64) << 32 | right
         slots = pairs % _REMEMBERED_PAIRS
-        verdicts = self._verdicts[slots]
-        if (new := verdicts >> 1 != pairs).any():
-            verdicts[new] = pairs[new] << 1 | self._replay(pairs[new], keys, scores)
-            self._verdicts[slots[new]] = verdicts[new]
-        return verdicts & 1 == 1
+        answers = self._answers[slots]
+        if (new := answers >> 1 != pairs).any():
+            answers[new] = pairs[new] << 1 | self._replay(pairs[new], keys, scores)
+            self._answers[slots[new]] = answers[new]
+        return answers & 1 == 1
 
     @cached_property
-    def _verdicts(self) -> np.ndarray:
-        """In each slot, the last pair that fell on it, followed by one bit for its verdict."""
+    def _answers(self) -> np.ndarray:
+        """In each slot, the last pair that fell on it, followed by one bit for its answer."""
         return np.full(_REMEMBERED_PAIRS, -1)
 
     def _replay(self, pairs: np.ndarray, keys: _Keys, scores: np.ndarray) -> np.ndarray:
@@ -267,38 +270,41 @@ class _Surfaces:
 
 def load_model(path: str) -> PieceModel:
     """Read a unigram or BPE model that has no user-defined or unused pieces."""
+    # This needs protobuf, which nothing else here does.
+    from sentencepiece.sentencepiece_model_pb2 import ModelProto
+
     content = Path(path).read_bytes()
     model = ModelProto.FromString(content)
     trainer, rules = model.trainer_spec, model.normalizer_spec
     kinds = np.array([piece.type for piece in model.pieces])
-    if trainer.model_type not in (TrainerSpec.UNIGRAM, TrainerSpec.BPE):
+    if trainer.model_type not in (_UNIGRAM, _BPE):
         raise ValueError("Only unigram and BPE models are supported")
-    if trainer.treat_whitespace_as_suffix or {_KIND.USER_DEFINED, _KIND.UNUSED} & set(kinds):
+    if trainer.treat_whitespace_as_suffix or {_USER_DEFINED, _UNUSED} & set(kinds):
         raise ValueError("Trailing space marks, user-defined and unused pieces are not supported")
 
     spellings = [piece.piece.replace(_SPACE_MARK, " ") for piece in model.pieces]
-    pieces = {spellings[number]: number for number in np.flatnonzero(kinds == _KIND.NORMAL)}
-    unknown_id = int(np.argmax(kinds == _KIND.UNKNOWN))
+    pieces = {spellings[number]: number for number in np.flatnonzero(kinds == _NORMAL)}
+    unknown_id = int(np.argmax(kinds == _UNKNOWN))
     scores = np.array([piece.score for piece in model.pieces])
-    scores[unknown_id] = scores[kinds == _KIND.NORMAL].min() - _UNKNOWN_PENALTY
-    lengths = np.where(kinds == _KIND.NORMAL, [len(text) for text in spellings], 1)
+    scores[unknown_id] = scores[kinds == _NORMAL].min() - _UNKNOWN_PENALTY
+    lengths = np.where(kinds == _NORMAL, [len(text) for text in spellings], 1)
     merges = None
-    if trainer.model_type == TrainerSpec.BPE:
+    if trainer.model_type == _BPE:
         merges, pieces = _trace_merges(pieces, scores.tolist())
 
     joinable = np.zeros(1 << 16, bool)
     joinable[_byte_pairs(np.frombuffer(b"\xff".join(map(str.encode, pieces)), np.uint8))] = True
     byte_ids = np.zeros(256, np.int32)
     surfaces = [
-        b"" if kind == _KIND.CONTROL else text.encode() for text, kind in zip(spellings, kinds)
+        b"" if kind == _CONTROL else text.encode() for text, kind in zip(spellings, kinds)
     ]
     surfaces[unknown_id] = trainer.unk_surface.encode()
-    for number in np.flatnonzero(kinds == _KIND.BYTE):
+    for number in np.flatnonzero(kinds == _BYTE):
         value = int(spellings[number].strip("<>"), 16)
         byte_ids[value], surfaces[number] = number, bytes([value])
 
     strips_space = rules.add_dummy_prefix or rules.remove_extra_whitespaces
-    has_prefix = (kinds == _KIND.NORMAL) & [strips_space and text[0] == " " for text in spellings]
+    has_prefix = (kinds == _NORMAL) & [strips_space and text[0] == " " for text in spellings]
     return PieceModel(
         _Lattice(_Keys.of(pieces), scores, lengths, unknown_id, merges),
         _Surfaces(pa.array(surfaces, pa.large_binary()), has_prefix, unknown_id),
