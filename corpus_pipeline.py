@@ -5,12 +5,16 @@ that they were given, with `n_chars` brought up to date where the text has chang
 null or have no letter leave at the first stage, and an empty table passes through every stage.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunnelair.llm import corpus, language, line_dedup, packing, simhash, surrogates
 from tunnelair.llm.queries import END_ID, PACKING_VOCABULARY, SEQUENCE_TOKENS
-from tunnelair.sources.files import Location
+from tunnelair.session import build_session
+from tunnelair.sources.files import Location, require_apart
 from tunnelair.sources.tables import publish
 from tunnelair.workspace import new_folder, prompt_shuffle_cleanup, scratch_space
 
@@ -69,6 +73,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="folder for the table of packed pieces")
+    options, spark = parser.parse_args(argv), build_session("corpus-pipeline")
+    require_apart(spark, f"{options.data_dir}/documents.parquet", options.output)
+    publish(run(spark, options.data_dir), options.output)
+
+
 def _wrapped(docs: DataFrame) -> DataFrame:
     """The whole row beside its id and text, safe from the columns that an operator adds."""
     return docs.select("doc_id", "text", F.struct("*").alias("row"))
@@ -77,3 +90,7 @@ def _wrapped(docs: DataFrame) -> DataFrame:
 def _with_new_text(wrapped: DataFrame, docs: DataFrame) -> DataFrame:
     new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
     return wrapped.select(*(new.get(name, F.col("row")[name]).alias(name) for name in docs.columns))
+
+
+if __name__ == "__main__":
+    main()
