@@ -3,7 +3,6 @@
 import re
 
 import numpy as np
-import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
@@ -69,10 +68,19 @@ def test_an_empty_table_passes_every_stage(spark):
     assert all(result.isEmpty() for result in staged(spark, frame(spark, [], COLUMNS)).values())
 
 
+@pytest.fixture
+def data_dir(spark, tmp_path):
+    frame(spark, ROWS, COLUMNS).coalesce(1).write.parquet(str(tmp_path / "documents.parquet"))
+    return str(tmp_path)
+
+
+def test_the_command_stores_the_packed_pieces(data_dir, tmp_path):
+    corpus_pipeline.main([data_dir, str(tmp_path / "packed")])
+    assert set(pq.read_table(tmp_path / "packed")["doc_id"].to_pylist()) == {*CLEAN, 21, 24}
+
+
 @pytest.mark.parametrize("job", [corpus_pipeline.run, queries.document_perplexity])
-def test_losing_executors_changes_nothing(spark, tmp_path, job):
-    table = pa.table(dict(zip(re.findall(r"(\w+) \w+", COLUMNS), zip(*ROWS))))
-    pq.write_table(table.drop_columns("source"), tmp_path / "documents.parquet")
+def test_losing_executors_changes_nothing(spark, data_dir, job):
     with losing_executors(spark):
-        disturbed = tuples(job(spark, str(tmp_path)))
-    assert_rows(disturbed, tuples(job(spark, str(tmp_path))))
+        disturbed = tuples(job(spark, data_dir))
+    assert_rows(disturbed, tuples(job(spark, data_dir)))
