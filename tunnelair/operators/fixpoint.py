@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tunnelair import settings
 from tunnelair.workspace import store
 
-_STEPS_PER_ROUND = 6
+_STEPS_PER_CYCLE = 6
 
 
 def settle(
@@ -23,20 +23,20 @@ def settle(
 
     The state, of at most `n_rows` rows, is written to shared storage after each step, and the
     unsettled rows are counted by that same write. For a state of one block the write would cost
-    more than the step, so a round of several steps shares one.
+    more than the step, so a cycle of several steps shares one.
 
     Steps beyond an exact fixed point change nothing. An `approximate` iteration keeps moving, so it
-    ends only after whole rounds, at every size; its result then does not depend on the size.
+    ends only after whole cycles, at every size; its result then does not depend on the size.
     """
     is_small = n_rows <= settings.block_rows(start.sparkSession)
     state, previous = start, None
     for n_steps in count(1):
-        state, ends_round = step(state), n_steps % _STEPS_PER_ROUND == 0
-        if is_small and not ends_round:
+        state, ends_cycle = step(state), n_steps % _STEPS_PER_CYCLE == 0
+        if is_small and not ends_cycle:
             continue
         current = store(state, n_unsettled=F.count_if(unsettled))
         if previous is not None:
             previous.discard()
-        if not current.metrics["n_unsettled"] and (ends_round or not approximate):
+        if not current.metrics["n_unsettled"] and (ends_cycle or not approximate):
             return current.frame
         state, previous = current.frame, current

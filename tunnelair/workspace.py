@@ -97,7 +97,7 @@ def scratch_space() -> Iterator[None]:
 def prompt_shuffle_cleanup(spark: SparkSession) -> AbstractContextManager[None]:
     """Have Spark free each action's shuffle files as soon as that action ends.
 
-    They otherwise stay until the driver collects its garbage, so those of an iteration pile up.
+    They otherwise stay until the next garbage collection, so those of an iteration pile up.
     Use it around steps that store their results and so never read an earlier step's shuffle.
     """
     return settings.overridden(spark, {_SHUFFLE_CLEANUP: "true"})
