@@ -27,7 +27,7 @@ from tunnelair.workspace import store
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 _ID_TYPE = np.dtype("<u4")
-_TEXT_BYTES_AT_ONCE = 4 << 20
+_TEXT_BYTES_AT_ONCE = 2 << 20
 _WORDS_PER_CALL = 128
 
 

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-MAX_BYTES = 48 << 20
+MAX_BYTES = 32 << 20
 
 
 class WordMemo:
