@@ -26,7 +26,7 @@ from tunnelair.llm import corpus
 from tunnelair.operators.lookup import salted_join
 from tunnelair.sources.files import Location
 from tunnelair.sources.tables import MARK_COMPLETE
-from tunnelair.workspace import materialize, new_folder
+from tunnelair.workspace import materialize, new_folder, store
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 _RUN_COLUMNS = "line_hash binary, n_documents long"
@@ -44,17 +44,14 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 10, n_batches: int =
     The documents enter a new index in `n_batches` batches, and lose lines only after the last, so
     the number of batches never changes the result.
     """
-    spark = docs.sparkSession
-    path = new_folder(spark, "lines")
-    hashed = hashed_lines(docs).withColumn("batch_no", F.pmod(F.xxhash64("key.doc_id"), n_batches))
-    hashed.write.partitionBy("batch_no").parquet(path)
-    lines = spark.read.schema(hashed.schema).parquet(path)
+    spark, lines = docs.sparkSession, store(hashed_lines(docs))
     index = LineIndex(spark, new_folder(spark, "line-runs"), min_documents)
+    batch = F.pmod(F.xxhash64("key.doc_id"), n_batches)
     for batch_no in range(n_batches):
-        index.add(lines.where(F.col("batch_no") == batch_no), batch_no)
-    cleaned = index.without_common_lines(docs, lines)
-    for used_up in (index.folder, Location(spark, path)):
-        used_up.remove()
+        index.add(lines.in_parts.where(batch == batch_no), batch_no)
+    cleaned = index.without_common_lines(docs, lines.in_parts)
+    lines.discard()
+    index.folder.remove()
     return cleaned
 
 
