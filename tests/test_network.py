@@ -124,7 +124,7 @@ def test_tiles_make_each_edge_once(spark, tile_stops):
     lines = [range(1, 11), (2, 3), (50,)]
     edges = edges_between(network_of(spark, lines).placed_stops, tile_stops=tile_stops)
     expected = [(*pair, f"L{n}") for n, line in enumerate(lines) for pair in combinations(line, 2)]
-    assert_rows(edges, expected)
+    assert_rows(edges.select("src", "dst", "line_id"), expected)
 
 
 @pytest.mark.parametrize("hub_lines", [1, 6])
