@@ -154,12 +154,31 @@ def test_graph_reports_its_size_and_leaves_no_scratch_tables(spark, run, output)
     assert [row.pagerank for row in stations] == pytest.approx([1, 1, 1])
 
 
+def test_health_splits_its_input_and_exposure_reads_the_trusted_part(spark, run, output, tmp_path):
+    report = run("health")
+    assert (report["rows_used"], report["quarantined"]) == (N_GOOD + 1, 2)
+    quarantine = spark.read.parquet(str(output / "quarantine"))
+    expected = [("junk", "unusable"), ("01/03/2024 10:00", "unusable")]
+    assert_rows(quarantine.select("timestamp", "status"), expected)
+
+    exposure = run_job(spark, "exposure", str(output / "trusted"), str(tmp_path / "exposure"))
+    assert exposure.rows_read == exposure.rows_used == N_GOOD + 1
+    overall = exposure.tables["exposure"].where("scope = 'all'").first()
+    assert (overall.n_slots, overall.passenger_hours) == (25, 2500)
+
+
 def test_streaming_takes_each_file_once(run):
     first, second = run("streaming"), run("streaming")
     assert (first["rows_read"], first["rows_used"]) == (N_GOOD + 3, N_GOOD + 2)
+    assert first["last_trigger"]["windows_new"] == first["last_trigger"]["windows_total"] > 0
     assert second["rows_read"] == 0
 
 
+def test_overlapping_windows_count_each_row_once(run):
+    report = run("streaming", "--slide", "4 minutes")
+    assert (report["rows_read"], report["rows_used"]) == (N_GOOD + 3, N_GOOD + 2)
+
+
 @pytest.mark.parametrize("name, count", [("clean", "count(*)"), ("profiles", "sum(n_feed)")])
 def test_other_streams_start_by_name(spark, source, output, name, count):
     main(["watch", name, source, str(output), "--history", source])
