@@ -47,6 +47,15 @@ LAYOUTS = {
         f"{BODY}<!-- {OTHER} --><p hidden>x</p><span style='display: none'>x</span></article>"
     ),
     "no container": BODY,
+    "classes that tell topic and state": (
+        f"<div class='post tag-social category-ads comments-open'>{BODY}</div>"
+        f"<div id=comments>{f'<p>{OTHER}' * 5}</div>"
+    ),
+    "numbered and joined names": (
+        f"<div>{BODY}</div><div id=sidebar2><p>{OTHER}<p>{OTHER}</div>"
+        f"<ol class=commentlist><li>{OTHER}</ol><ins class=adsbygoogle>{OTHER}</ins>"
+    ),
+    "form without a top headline": f"<form>{LINKS}<div>{BODY.replace('h1>', 'h2>')}</div></form>",
 }
 
 
@@ -61,6 +70,21 @@ def test_a_second_dense_part_passes_the_threshold_and_a_thin_one_does_not():
     assert main_text(page) == f"{ARTICLE}\n\n{THIRD}\n\n{OTHER}"
 
 
+def test_the_headline_lead_and_short_sections_stay_with_the_dense_part():
+    dense, text = f"<p>{FIRST}<p>{SECOND}<p>{THIRD}", f"{FIRST}\n\n{SECOND}\n\n{THIRD}"
+    with_lead = f"{LINKS}<main><h1>Headline</h1><p>Lead.<div>{dense}</div><p>Imprint</main>"
+    assert main_text(with_lead) == f"Headline\n\nLead.\n\n{text}"
+    in_sections = f"{LINKS}<div><section>{dense}</section><section><p>End.</section></div>"
+    assert main_text(in_sections) == f"{text}\n\nEnd."
+    assert main_text(f"<div><h1>Site</h1><div>{LINKS}</div><div>{dense}</div></div>") == text
+
+
+def test_a_form_is_no_article_where_it_is_short_or_the_page_has_one():
+    assert main_text("<form><h2>Sign in</h2><p>Forgot your password?</form>") == ""
+    assert main_text(f"<article></article><form><p>{OTHER}</form>") == ""
+    assert main_text(f"<div>Brief.</div><form><p>{OTHER}</form>") == "Brief."
+
+
 def test_density_follows_its_formula_and_falls_with_links():
     base = math.log(200 / 150 * 50 + 0.1 * 200 + math.e)
     assert composite_density(200, 4, 50, 2, 0.1) == pytest.approx(50 * math.log(4 * 2, base))

@@ -13,11 +13,12 @@ from __future__ import annotations
 
 import math
 import re
+import string
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
-from itertools import chain
+from itertools import chain, filterfalse
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -52,12 +53,20 @@ _FURNITURE_WORDS = frozenset(
     "nav navbar navigation menu breadcrumb breadcrumbs pagination masthead header footer "
     "contentinfo sidebar complementary widget related share social notice alert cookie cookies "
     "consent banner popup modal dialog newsletter subscribe ad ads advert adverts advertisement "
-    "promo sponsor sponsored comment comments replies".split()
+    "adsbygoogle promo sponsor sponsored comment comments commentlist disqus replies".split()
 )
 _ARTICLE_WORDS = frozenset("article entry post story".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# Classes that tell an element's state or topic, like `has-sidebar`, rather than what it is.
+_DESCRIBING_NAME = re.compile(
+    r"(?:has|with|without|no|tag|category)[-_].*|.*[-_](?:open|closed|enabled|disabled)"
+)
+
+# A form with fewer characters than this in its paragraphs only explains its fields.
+_LEAST_PROSE_IN_PAGE_FORM = 200
+
 # A tag, a comment or a declaration. As in browsers, one that is never closed takes the rest of the
 # page. The standard library's parser tries again instead, and needs minutes for some broken pages.
 _MARKUP = re.compile(
@@ -214,8 +223,9 @@ def _is_furniture(tag: str, attributes: dict[str, str], n_open: Counter[str]) ->
     if n_open["pre"] or n_open["code"]:
         return False
     telling = ("role", "class") if tag in _PARAGRAPHS - {"p"} else ("role", "class", "id")
-    names = " ".join(attributes.get(name, "") for name in telling)
-    words = set(map(str.lower, _NAME_WORD.findall(names)))
+    names = " ".join(attributes.get(name, "").strip("\"'") for name in telling).split()
+    naming = " ".join(filterfalse(_DESCRIBING_NAME.fullmatch, names))
+    words = {word.lower().rstrip(string.digits) for word in _NAME_WORD.findall(naming)}
     marks = {tag} & _FURNITURE | words & _FURNITURE_WORDS
     return bool(marks - {"header"} if n_open["article"] or words & _ARTICLE_WORDS else marks)
 
@@ -223,13 +233,15 @@ def _is_furniture(tag: str, attributes: dict[str, str], n_open: Counter[str]) ->
 def _without_furniture(elements: list[_Element]) -> list[_Element]:
     """The elements that may hold the article.
 
-    Some sites wrap the whole page in a form, or in a class like `has-sidebar`. An element is taken
+    Some sites wrap the whole page in a form, or in a class like `sidebar-left`. An element is taken
     for such a wrapper if it holds `main`, or the headline together with most of the page's text.
+    So is a form full of prose, if the page has neither prose nor an `article` outside it.
     """
-    chars, has_main, has_headline = Counter(), set(), set()
+    chars, prose, has_main, has_headline = Counter(), Counter(), set(), set()
     for element in reversed(elements):
         chars[element] += element.own_chars
         chars[element.parent] += chars[element]
+        prose[element.parent] += chars[element] if element.tag == "p" else prose[element]
         for tag, holders in (("main", has_main), ("h1", has_headline)):
             if element.tag == tag or element in holders:
                 holders.update((element, element.parent))
@@ -239,7 +251,15 @@ def _without_furniture(elements: list[_Element]) -> list[_Element]:
         for element in has_headline - {None}
         if element.tag != "header" and 2 * chars[element] > chars[body]
     }
-    kept = {body: None}
+    kept = _outside_furniture(elements, wrappers)
+    if any(e.tag == "article" or (e.own_chars and not e.in_link) for e in kept):
+        return kept
+    forms = {e for e in elements if e.tag == "form" and prose[e] >= _LEAST_PROSE_IN_PAGE_FORM}
+    return _outside_furniture(elements, wrappers | forms)
+
+
+def _outside_furniture(elements: list[_Element], wrappers: set[_Element]) -> list[_Element]:
+    kept = {elements[0]: None}
     for element in elements[1:]:
         is_unwanted = element.is_silent or (element.is_furniture and element not in wrappers)
         if element.parent in kept and not is_unwanted:
@@ -274,12 +294,15 @@ def _measure(elements: list[_Element]) -> None:
 def _select(elements: list[_Element]) -> None:
     """Mark the content: the densest part of every element that the threshold lets the walk reach.
 
-    A paragraph or list is not an article by itself, so the heart is the container around it. Where
-    an `article` element holds the heart, or most of the prose, it says how far the content goes.
-    Lists of links below the threshold are left out even there.
+    A paragraph, a list or one of several sections is not an article by itself, so the heart is the
+    container around it. Where an `article` element holds the heart, or most of the prose, it says
+    how far the content goes. Lists of links below the threshold are left out even there.
     """
     body = elements[0]
     heart = next(e for e in body.densest.path() if e.tag in _CONTAINERS or e is body)
+    sections = [e for e in elements if e.tag == "section" and e.parent is heart.parent]
+    if heart in sections and len(sections) > 1 and heart.parent is not body:
+        heart = heart.parent
     threshold = min(element.density for element in heart.path())
     dominant = (e for e in elements if 2 * e.chars > body.chars - body.link_chars)
     if article := next((e for e in chain(heart.path(), dominant) if e.tag == "article"), None):
@@ -289,7 +312,7 @@ def _select(elements: list[_Element]) -> None:
         for element in elements:
             if element.parent in reached and element.density >= threshold:
                 reached.add(element)
-        content = {heart} | {element.densest for element in reached - {None}}
+        content = {heart, *_opening(heart, elements), *(e.densest for e in reached - {None})}
     for element in elements:
         is_link_list = (
             element.links > 1
@@ -299,3 +322,13 @@ def _select(elements: list[_Element]) -> None:
         )
         inherited = element is not body and element.parent.selected
         element.selected = (inherited or element in content) and not is_link_list
+
+
+def _opening(heart: _Element, elements: list[_Element]) -> list[_Element]:
+    """A headline and lead that stand just before the heart. They are too short to be dense."""
+    headline = next((e for e in reversed(elements) if e.tag == "h1"), None)
+    siblings = [e for e in elements if e.parent is heart.parent]
+    if headline not in siblings:
+        return []
+    opening = siblings[siblings.index(headline) : siblings.index(heart)]
+    return opening if all(element.links <= 1 for element in opening) else []
