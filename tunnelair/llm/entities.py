@@ -17,6 +17,15 @@ _GROUP = f"(?:{_HEXTET}:)"
 _MAILBOX = r"[\p{L}\p{N}._%+-]"
 _LABEL = r"[\p{L}\p{N}-]++"
 _SECRET_LABEL = r"(?i:(?:access|auth)?token|secret|passw(?:or)?d|(?:api|access|secret)[_-]?key)"
+_BASE64 = r"A-Za-z\d+/="
+_NAME_PART = r"\p{Lu}\p{Ll}\p{L}*+"
+_PARTICLE = "(?:de la|van der|van den|von der|de|del|des|du|da|di|van|von|bin) "
+
+# Words for a street: after its name, joined to its name, and before its name.
+_STREET_AFTER = "(?:Street|Avenue|Road|Lane|Boulevard)"
+_STREET_JOINED = "(?:straße|strasse|gasse|allee)"
+_STREET_BEFORE = f"(?:[Rr]ue|avenue|boulevard|Calle|Avenida) (?:{_PARTICLE})?"
+_STREET_NAME = f"{_NAME_PART}(?:[ -]{_NAME_PART})?"
 
 # Where two forms start at the same place, the earlier one is taken.
 FORMS = (
@@ -26,6 +35,17 @@ FORMS = (
     Form("secret", f"{_SECRET_LABEL}=", r"[\w+/.-]{5,}\w"),
     Form("secret", "(?:AKIA|ASIA)", r"[A-Z\d]{16}"),
     Form("secret", "(?:gh[opsu]_|sk[-_]|xox[abp]-|AIza)", r"[\w-]{20,}+"),
+    Form("secret", "eyJ", r"[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}+"),
+    Form("secret", "[a-z]{2,12}+://", r"[^\s:/@]{0,64}+:[^\s/@]{1,128}+@[\w.-]{0,252}\w"),
+    Form(
+        "secret",
+        r"BEGIN (?:[A-Z]{2,9} )?PRIVATE KEY-----\s++",
+        rf"[{_BASE64}]{{16}}[{_BASE64}\r\n]*",
+    ),
+    Form("street", "", rf"\d{{1,5}}[A-Za-z]? (?:{_NAME_PART} ){{1,3}}{_STREET_AFTER}"),
+    Form("street", "", rf"\p{{Lu}}\p{{Ll}}{{2,20}}{_STREET_JOINED} \d{{1,3}}[a-z]?"),
+    Form("street", "", rf"\d{{1,3}},? {_STREET_BEFORE}{_STREET_NAME}"),
+    Form("street", "", rf"{_STREET_BEFORE}{_STREET_NAME},? \d{{1,3}}"),
     Form(
         "iban",
         "",
@@ -35,6 +55,7 @@ FORMS = (
     Form("national_id", "", r"\d{3}-\d\d-\d{4}"),
     Form("ipv4", r"(?<!\d\.)", rf"{_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)"),
     Form("ipv6", "", f"{_GROUP}{{2}}(?:{_GROUP}{{5}}|{_GROUP}{{0,4}}:{_GROUP}{{0,4}}){_HEXTET}"),
+    Form("mac", "", r"(?=[\d:-]{0,16}[A-Fa-f])\p{XDigit}{2}(?:[:-]\p{XDigit}{2}){5}"),
     Form("phone", r"(?:\+1[ .-]?)?", r"(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"),
     Form("phone", r"\+(?:\d{1,3}[ .-]|[17]|\d\d)", r"(?:\(\d{1,4}\) ?)?\d(?:[ .-]?\d){6,11}"),
     Form("phone", "", r"(?:0\d(?:[ .]\d\d){4}|0\d{2,4}[ /-]\d{3,4} ?\d{4})"),
@@ -67,22 +88,23 @@ GIVEN_NAMES = {
 # Forms of address, which mark the following words as a name.
 TITLES = "Mr Mrs Ms Dr Prof Herr Frau Monsieur Madame Mme Señor Señora Sr Sra".split()
 
-# Endings of surnames that show their bearer's gender.
+# Endings that show the gender of a surname, or of a given name that is not listed above.
 GENDERED_ENDINGS = (
-    "ov ova ová ev eva ski ska sky skaya son dóttir ов ова ев ева ин ина ский ская ος ου ης ας"
+    "a o ette ine ov ova ová ev eva ski ska sky skaya son dóttir "
+    "а я ов ова ев ева ин ина ский ская α η ος ου ης ας"
 ).split()
 
 _START, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
-_NAME_PART = r"\p{Lu}\p{Ll}\p{L}*+"
-_SURNAME = rf"(?:\p{{Lu}}')?{_NAME_PART}(?:-{_NAME_PART})?"
+_SURNAME = rf"(?:{_PARTICLE})?(?:\p{{Lu}}')?{_NAME_PART}(?:-{_NAME_PART})?"
 _GIVEN = "|".join(name for names in GIVEN_NAMES.values() for name in names)
 _STRUCTURED = "|".join(form.lead + form.body for form in FORMS)
 _PERSON = (
-    rf"(?={_NAME_PART}\.? \p{{Lu}})"
+    rf"(?={_NAME_PART}\.? (?:{_PARTICLE})?\p{{Lu}})"
     rf"(?:(?:{'|'.join(TITLES)})\.? (?:{_NAME_PART}\.? )?|(?:(?:{_GIVEN}) ){{1,3}})"
     rf"(?:\p{{Lu}}\. )?{_SURNAME}"
 )
 
+STREET_WORD = f"(?i: {_STREET_AFTER}$|{_STREET_JOINED} |{_START}{_STREET_BEFORE})"
 CAPITALISED_WORD = r"\p{Lu}\p{L}++"
 PERSON = f"{_START}{_PERSON}{_END}"
 STRUCTURED = f"{_START}(?:{_STRUCTURED}){_END}"

@@ -6,8 +6,8 @@ without the key. A draw is refused if it equals any real identity in the corpus
 surrogate, and the loser draws again; distinct entities therefore stay distinct.
 
 Surrogates keep length, separators, case and script. Card numbers and IBANs get valid check digits.
-A given name becomes another of its gender and script, and a surname keeps an ending that shows
-gender. Everything here runs in Spark's own functions.
+A listed given name becomes another of its gender and script. Other names become pronounceable ones
+that keep an ending which shows gender. Everything here runs in Spark's own functions.
 """
 
 import hmac
@@ -27,7 +27,8 @@ KEY_SETTING = "spark.tunnelair.surrogateSecret"
 _PUBLIC_KEY = "tunnelair trial key"
 
 _ENTITY = ["kind", "identity"]
-_SEPARATED_KINDS = ("card", "iban", "national_id", "phone")
+_SEPARATED_KINDS = ("card", "iban", "mac", "national_id", "phone")
+_SPOKEN_KINDS = ("street", "surname")
 
 # After so many refusals a format counts as crowded, and each further draw is a character longer.
 _DRAWS_IN_FORMAT = 6
@@ -37,15 +38,16 @@ def _letters(first: str, last: str) -> str:
     return "".join(map(chr, range(ord(first), ord(last) + 1)))
 
 
-# Classes of characters, and the alphabet that replaces each. The first class that matches counts.
+# Scripts that write vowels: the script, its vowels, and the vowels and consonants to draw from.
+_VOWEL_SCRIPTS = (
+    (r"\p{IsLatin}", "[aeiouyà-æè-ïò-öø-ü]", "aeiou", "bcdfghklmnprstvz"),
+    (r"\p{IsCyrillic}", "[аеёиоуыэюя]", "аеиоу", "бвгдзклмнпрст"),
+    (r"\p{IsGreek}", "[αεηιουωάέήίόύώ]", "αεηιο", "βγδκλμνπρτ"),
+)
+
+# Other classes of characters, and the alphabet that replaces each. The first that matches counts.
 _ALPHABETS = (
     (r"\p{N}", string.digits),
-    ("[aeiouyà-æè-ïò-öø-ü]", "aeiou"),
-    (r"\p{IsLatin}", "bcdfghklmnprstvz"),
-    ("[аеёиоуыэюя]", "аеиоу"),
-    (r"\p{IsCyrillic}", "бвгдзклмнпрст"),
-    ("[αεηιουωάέήίόύώ]", "αεηιο"),
-    (r"\p{IsGreek}", "βγδκλμνπρτ"),
     (r"\p{IsArabic}", _letters("ت", "غ")),
     (r"\p{IsHebrew}", _letters("א", "ת")),
     (r"\p{IsDevanagari}", _letters("क", "न")),
@@ -70,9 +72,9 @@ def session_key(spark: SparkSession) -> str:
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """Rewrite `text` with surrogates, and add `n_replaced`, in place of a column of that name.
 
-    Found are e-mail and IP addresses, phone, card, IBAN and social security numbers, credentials,
-    and names that follow a title or begin with a common given name. Once a document has named a
-    person, the parts of that name are replaced wherever else it uses them.
+    Found are e-mail, street, IP and MAC addresses, phone, card, IBAN and social security numbers,
+    credentials, and names that follow a title or begin with a common given name. Once a document
+    has named a person, the parts of that name are replaced wherever else it uses them.
 
     Texts without any of these stay as they are, null and empty ones too. Texts of any length are
     searched whole. Of two identities that draw the same surrogate, the smaller keeps it. Repeated
@@ -200,16 +202,17 @@ def _with_draw(identities: DataFrame, key: str, attempt: int) -> DataFrame:
     first = F.regexp_extract(identity, r"[\p{L}\p{N}]", 0)
     filler = F.coalesce(F.nullif(first, F.lit("")), F.lit("0"))
     widened = F.concat(F.repeat(filler, max(0, attempt + 1 - _DRAWS_IN_FORMAT)), identity)
-    is_hex = kind.isin("secret", "ipv6") & identity.rlike("^[0-9a-f:-]++$")
+    is_hex = kind.isin("secret", "ipv6", "mac") & identity.rlike("^[0-9a-f:-]++$")
 
-    def keeping(ending_pattern: str) -> Column:
-        ending = F.regexp_extract(shape, ending_pattern, 0)
-        return F.concat(F.left(drawn, F.length(drawn) - F.length(ending)), ending)
+    def keeping(pattern: str) -> Column:
+        before, kept = (F.regexp_extract(shape, f"^(.*?)({pattern})", group) for group in (1, 2))
+        return F.overlay(drawn, kept, F.length(before) + 1)
 
     same_start = F.concat(F.substring(shape, 1, 1), F.substr(drawn, F.lit(2)))
     surrogate = (
         F.when(kind == "email", keeping(r"\.[^.]++$"))
         .when(kind == "surname", keeping(f"(?<=...)(?:{'|'.join(entities.GENDERED_ENDINGS)})$"))
+        .when(kind == "street", keeping(entities.STREET_WORD))
         .when(kind == "card", _with_luhn_digit(F.left(same_start, F.length(drawn) - 1)))
         .when(kind == "iban", _iban(F.substring(identity, 1, 2), F.substr(drawn, F.lit(5))))
         .when(kind == "ipv4", F.array_join(F.transform(F.split(shape, r"\."), _drawn_octet), "."))
@@ -237,6 +240,12 @@ def _drawn_character(char: Column, place: Column) -> Column:
         return F.substring(F.lit(alphabet), _pick(place, len(alphabet)).cast("int") + 1, 1)
 
     drawn = F.when(F.col("is_hex") & char.between("a", "f"), one_of("abcdef"))
+    is_spoken = F.col("kind").isin(*_SPOKEN_KINDS)
+    drawn = drawn.when(is_spoken & char.between("0", "9"), one_of(string.digits[1:]))
+    for script, vowel_class, vowels, consonants in _VOWEL_SCRIPTS:
+        is_vowel = F.when(is_spoken, place % 2 == 1).otherwise(char.rlike(vowel_class))
+        letter = F.when(is_vowel, one_of(vowels)).otherwise(one_of(consonants))
+        drawn = drawn.when(char.rlike(script), letter)
     for char_class, alphabet in _ALPHABETS:
         drawn = drawn.when(char.rlike(char_class), one_of(alphabet))
     return drawn.otherwise(char)
@@ -274,9 +283,8 @@ def _written_like_mention() -> Column:
         return F.when(old != F.lower(old), F.upper(new)).otherwise(new)
 
     separators = F.split("body", r"\w")
-    separated = F.zip_with(
-        separators, _chars(F.upper("surrogate")), lambda a, b: F.concat_ws("", a, b)
-    )
+    in_one_case = _chars(in_case_of(F.col("surrogate"), F.col("body")))
+    separated = F.zip_with(separators, in_one_case, lambda a, b: F.concat_ws("", a, b))
     cased = F.zip_with(_chars("surrogate"), _chars("body"), in_case_of)
     written = (
         F.when(F.col("kind").isin(*_SEPARATED_KINDS), F.array_join(separated, ""))
