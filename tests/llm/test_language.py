@@ -1,7 +1,9 @@
 """Hyperdimensional profiles against their definition, and by held-out accuracy."""
 
 import hashlib
+import random
 import re
+import string
 import zlib
 from collections import Counter
 
@@ -80,6 +82,26 @@ def test_texts_like_no_language_are_dropped_and_the_others_untouched(spark, prof
     assert_rows(language.drop_unidentified(docs, profiles), tuples(docs.where("doc_id < 2")))
 
 
+def kept_by_language(docs, profiles):
+    kept = Counter(row.lang for row in language.drop_unidentified(docs, profiles).collect())
+    return {lang: kept[lang] / n for lang, n in tuples(docs.groupBy("lang").count())}
+
+
+def test_an_unlearned_language_in_the_same_script_and_random_letters_go(spark, medium_tables):
+    docs = spark.read.parquet(f"{medium_tables}/documents.parquet").select("text", "lang")
+    letters = "".join(random.Random(1).choices(string.ascii_lowercase + "    ", k=2000))
+    mixed = docs.union(frame(spark, [(letters, "noise"), ("Avec.", "brief")], LABELLED))
+    kept = kept_by_language(mixed, learn_profiles(docs.where("lang != 'de'")))
+    assert kept.pop("noise") == 0 and kept.pop("de") < 0.2
+    assert min(kept.values()) > 0.97
+
+
+def test_masses_of_one_junk_text_do_not_cost_a_language_its_documents(spark, medium_tables):
+    docs = spark.read.parquet(f"{medium_tables}/documents.parquet").select("text", "lang")
+    junk = frame(spark, [("Buy cheap watches now! " * 100, "es")] * 500, LABELLED)
+    assert min(kept_by_language(docs, learn_profiles(docs.union(junk))).values()) > 0.97
+
+
 def test_the_query_is_accurate_on_held_out_documents(spark, large_tables):
     labels = {row["doc_id"]: row["lang"] for row in stored_rows(large_tables)}
     rows = tuples(queries.document_languages(spark, large_tables))

@@ -17,8 +17,9 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tunnelair.llm import arrays, corpus
 
@@ -27,11 +28,18 @@ UNDETERMINED = "und"
 # More labels than this are no languages. It bounds what is collected and sent to the tasks.
 MAX_LANGUAGES = 1000
 
+# A language's spectrum says how many of its n-grams were seen about this often.
+_SPECTRUM_COUNTS = 2 ** np.arange(0, 56, 0.25)
+
+# So many of a language's most frequent n-grams may owe their counts to copies of some junk text.
+_SUSPECT_GRAMS = 100
+
 _LETTER_BITS = 16
 _GRAMS_AT_ONCE = 1024
 _TRAINING_BYTES_AT_ONCE = 2 << 20
 _TEXT_BYTES_AT_ONCE = 1 << 20
 _TEXTS_AT_ONCE = 1024
+_ANSWER = StructType().add("lang_pred", "string").add("score", "double").add("usual", "double")
 
 
 @dataclass(frozen=True)
@@ -111,11 +119,12 @@ class Space:
 
 @dataclass(frozen=True)
 class Profiles:
-    """The `languages` in alphabetical order, and a prototype of length one for each."""
+    """The `languages` in alphabetical order, each with a prototype of length one and a spectrum."""
 
     space: Space
     languages: tuple[str, ...]
     prototypes: np.ndarray
+    spectra: np.ndarray
 
     def identify(self, texts: pa.Array) -> pa.StructArray:
         grams, n_grams = self.space.grams(texts)
@@ -129,9 +138,11 @@ class Profiles:
 
         fallback = np.where(n_grams > 0, -np.inf, 0.0)
         cosines = np.column_stack([fallback, vectors @ self.prototypes.T]).round(12)
-        languages = pa.array([UNDETERMINED, *self.languages]).take(cosines.argmax(axis=1))
-        scores = pa.array(cosines.max(axis=1).clip(0, 1))
-        return pa.StructArray.from_arrays([languages, scores], ["lang_pred", "score"])
+        best = cosines.argmax(axis=1)
+        languages = pa.array([UNDETERMINED, *self.languages]).take(best)
+        scores = cosines.max(axis=1).clip(0, 1)
+        usual = _usual_scores(np.pad(self.spectra, [(1, 0), (0, 0)])[best], n_grams)
+        return pa.StructArray.from_arrays([languages, scores, usual], _ANSWER.names)
 
 
 def learn_profiles(docs: DataFrame, space: Space | None = None) -> Profiles:
@@ -154,7 +165,9 @@ def learn_profiles(docs: DataFrame, space: Space | None = None) -> Profiles:
             for language, rows in _by_language(batch):
                 grams, counts = rows["gram"].to_numpy(), rows["n"].to_numpy()
                 [part] = space.bundle(1, np.zeros_like(grams), grams, counts, np.float64)
-                yield pa.record_batch({"lang": [language], "part": [part]})
+                steps = _SPECTRUM_COUNTS.searchsorted(counts)
+                spectrum = np.bincount(steps, minlength=len(_SPECTRUM_COUNTS))
+                yield pa.record_batch({"lang": [language], "part": [np.append(part, spectrum)]})
 
     sums = (
         docs.where("lang IS NOT NULL")
@@ -174,8 +187,10 @@ def learn_profiles(docs: DataFrame, space: Space | None = None) -> Profiles:
     )
     if sums.num_rows > MAX_LANGUAGES:
         raise ValueError(f"The column lang holds more than {MAX_LANGUAGES} labels")
-    prototypes = np.array(sums["sum"].to_numpy().tolist()).reshape(-1, space.dimensions)
-    return Profiles(space, tuple(sums["lang"].to_pylist()), _unit(prototypes))
+    width = space.dimensions + len(_SPECTRUM_COUNTS)
+    totals = np.array(sums["sum"].to_numpy().tolist()).reshape(-1, width)
+    bundles, spectra = np.hsplit(totals, [space.dimensions])
+    return Profiles(space, tuple(sums["lang"].to_pylist()), _unit(bundles), spectra)
 
 
 def with_language(docs: DataFrame, profiles: Profiles) -> DataFrame:
@@ -185,8 +200,26 @@ def with_language(docs: DataFrame, profiles: Profiles) -> DataFrame:
     language was learned are `und` with score 0. Of tied languages the alphabetically first wins.
     Rows are independent, so repeated rows repeat and an empty table stays empty.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((profiles.languages, profiles.prototypes))
-    space = profiles.space
+    answer = _answer(docs.sparkSession, profiles)
+    return docs.withColumns({"lang_pred": answer["lang_pred"], "score": answer["score"]})
+
+
+def drop_unidentified(docs: DataFrame, profiles: Profiles, min_share: float = 0.6) -> DataFrame:
+    """The rows, unchanged, whose text may well be in a learned language.
+
+    Cosines grow with a text's length, so no fixed threshold suits both a headline and a book. A
+    text goes if its score falls short, by more than chance explains, of `min_share` of what is
+    usual for its language and length. That drops other languages, random letters and the worst
+    repetition, and keeps texts too short to tell. Texts that score 0, like null and empty ones, go.
+    """
+    answer = _answer(docs.sparkSession, profiles)
+    needed = min_share * answer["usual"] - profiles.space.chance_cosine
+    return docs.where(answer["score"] > F.greatest(needed, F.lit(0.0)))
+
+
+def _answer(spark: SparkSession, profiles: Profiles) -> Column:
+    space, learned = profiles.space, (profiles.languages, profiles.prototypes, profiles.spectra)
+    shared = spark.sparkContext.broadcast(learned)
 
     def identify(texts: pa.Array) -> pa.Array:
         known = Profiles(space, *shared.value)
@@ -194,15 +227,22 @@ def with_language(docs: DataFrame, profiles: Profiles) -> DataFrame:
         spans = arrays.text_spans(texts, _TEXT_BYTES_AT_ONCE, row_bytes)
         return pa.concat_arrays([known.identify(texts[span]) for span in spans])
 
-    answer = F.arrow_udf(identify, "lang_pred string, score double")(corpus.whole_text())
-    return docs.withColumns({"lang_pred": answer["lang_pred"], "score": answer["score"]})
+    return F.arrow_udf(identify, _ANSWER)(corpus.whole_text())
+
 
+def _usual_scores(spectra: np.ndarray, n_grams: np.ndarray) -> np.ndarray:
+    """A cautious mean cosine for texts of these lengths, each drawn from the language beside it.
 
-def drop_unidentified(docs: DataFrame, profiles: Profiles) -> DataFrame:
-    """The rows, unchanged, whose text is more like some learned language than chance explains."""
-    row = corpus.spare_name()
-    judged = with_language(docs.select(F.struct("*").alias(row), "text"), profiles)
-    return judged.where(F.col("score") > profiles.space.chance_cosine).select(f"{row}.*")
+    With square-root weights, a cosine adds up sqrt(p q) over the shares p and q that n-grams have
+    in language and text. An n-gram that a text should hold m times adds sqrt(m / (1 + m)) of that
+    or more on average. The text is taken to avoid the language's most frequent n-grams.
+    """
+    ranks = spectra[:, ::-1].cumsum(axis=1)[:, ::-1]
+    n_avoided = np.minimum(_SUSPECT_GRAMS, ranks[:, :1] // 4)
+    uses = (ranks - n_avoided).clip(0, spectra) * _SPECTRUM_COUNTS
+    n_trusted, n_all = uses.sum(axis=1).clip(1), (spectra @ _SPECTRUM_COUNTS).clip(1)
+    times = np.outer(n_grams / n_trusted, _SPECTRUM_COUNTS)
+    return (uses * np.sqrt(times / (1 + times))).sum(axis=1) / np.sqrt(n_trusted * n_all)
 
 
 def _by_language(batch: pa.RecordBatch) -> Iterator[tuple[str, pa.RecordBatch]]:
