@@ -102,6 +102,24 @@ def test_masses_of_one_junk_text_do_not_cost_a_language_its_documents(spark, med
     assert min(kept_by_language(docs, learn_profiles(docs.union(junk))).values()) > 0.97
 
 
+def test_a_third_of_the_rows_being_one_long_junk_text_costs_no_documents(spark, medium_tables):
+    docs = spark.read.parquet(f"{medium_tables}/documents.parquet").select("text", "lang")
+    # Junk made up for the test, with thousands of distinct trigrams.
+    letters = "".join(random.Random(2).choices(string.ascii_lowercase + "    ", k=8000))
+    junk = frame(spark, [(letters, "es")] * (docs.count() // 2), LABELLED)
+    assert min(kept_by_language(docs, learn_profiles(docs.union(junk))).values()) > 0.97
+
+
+def test_copies_count_once_under_each_of_their_labels(spark, either_scale):
+    rows = [*TRAINING, (TRAINING[0][0], "bb")]
+    learned = learn_profiles(frame(spark, rows + [rows[0], rows[-1], (None, "aa")] * 20, LABELLED))
+    assert learned.languages == tuple(SYLLABLES)
+    for label, prototype in zip(learned.languages, learned.prototypes):
+        texts = [text for text, lang in rows if lang == label]
+        assert prototype == pytest.approx(plain_profile(texts, learned.space))
+    assert np.array_equal(learned.spectra, learn_profiles(frame(spark, rows, LABELLED)).spectra)
+
+
 def test_the_query_is_accurate_on_held_out_documents(spark, large_tables):
     labels = {row["doc_id"]: row["lang"] for row in stored_rows(large_tables)}
     rows = tuples(queries.document_languages(spark, large_tables))

@@ -21,7 +21,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tunnelair import settings
 from tunnelair.llm import arrays, corpus
+from tunnelair.workspace import store
 
 UNDETERMINED = "und"
 
@@ -31,7 +33,7 @@ MAX_LANGUAGES = 1000
 # A language's spectrum says how many of its n-grams were seen about this often.
 _SPECTRUM_COUNTS = 2 ** np.arange(0, 56, 0.25)
 
-# So many of a language's most frequent n-grams may owe their counts to copies of some junk text.
+# So many of a language's most frequent n-grams may owe their counts to a much repeated phrase.
 _SUSPECT_GRAMS = 100
 
 _LETTER_BITS = 16
@@ -39,6 +41,7 @@ _GRAMS_AT_ONCE = 1024
 _TRAINING_BYTES_AT_ONCE = 2 << 20
 _TEXT_BYTES_AT_ONCE = 1 << 20
 _TEXTS_AT_ONCE = 1024
+_BROADCAST_BYTES_PER_HASH = 64
 _ANSWER = StructType().add("lang_pred", "string").add("score", "double").add("usual", "double")
 
 
@@ -146,9 +149,10 @@ class Profiles:
 
 
 def learn_profiles(docs: DataFrame, space: Space | None = None) -> Profiles:
-    """Prototypes from the whole `text` of every row that has a `lang`. Repeated rows count again.
+    """Prototypes from the whole `text` of every row that has a `lang`.
 
-    Tasks count n-grams before anything is shuffled, so a dominant language is no hot spot.
+    Copies of a text under one label count once, so that masses of them cannot take over a language.
+    Tasks count n-grams before those are shuffled, so a dominant language is no hot spot.
     """
     space = space or Space()
 
@@ -170,8 +174,7 @@ def learn_profiles(docs: DataFrame, space: Space | None = None) -> Profiles:
                 yield pa.record_batch({"lang": [language], "part": [np.append(part, spectrum)]})
 
     sums = (
-        docs.where("lang IS NOT NULL")
-        .select(*(F.col(name).cast("string").alias(name) for name in ("lang", "text")))
+        _distinct_labelled(docs)
         .mapInArrow(count_grams, "lang string, gram long, n long")
         .groupBy("lang", "gram")
         .agg(F.sum("n").alias("n"))
@@ -217,6 +220,24 @@ def drop_unidentified(docs: DataFrame, profiles: Profiles, min_share: float = 0.
     return docs.where(answer["score"] > F.greatest(needed, F.lit(0.0)))
 
 
+def _distinct_labelled(docs: DataFrame) -> DataFrame:
+    """Each pair of `lang` and `text` once.
+
+    Only texts whose hash repeats are shuffled, unless those hashes are too many to broadcast. The
+    texts themselves are compared, and each task merges its own copies first.
+    """
+    labelled = docs.where("lang IS NOT NULL").select(
+        *(F.col(name).cast("string").alias(name) for name in ("lang", "text"))
+    )
+    key = F.xxhash64("lang", "text")
+    repeated = store(labelled.groupBy(key.alias("key")).count().where("count > 1").select("key"))
+    if repeated.n_rows * _BROADCAST_BYTES_PER_HASH > settings.broadcast_bytes(docs.sparkSession):
+        return labelled.distinct()
+    hashes, is_repeated = F.broadcast(repeated.frame), key == F.col("key")
+    copies = labelled.join(hashes, is_repeated, "semi")
+    return labelled.join(hashes, is_repeated, "anti").union(copies.distinct())
+
+
 def _answer(spark: SparkSession, profiles: Profiles) -> Column:
     space, learned = profiles.space, (profiles.languages, profiles.prototypes, profiles.spectra)
     shared = spark.sparkContext.broadcast(learned)
