@@ -106,9 +106,22 @@ def test_names_that_belong_to_the_article_do_not_mark_furniture():
     assert main_text(page) == "Related work\n\nx # why"
 
 
-def test_of_equally_dense_articles_the_first_is_taken():
+def test_equally_dense_articles_are_all_taken():
     page = "".join(f"<article>{f'<p>{text}' * 8}</article>" for text in (FIRST, FIRST[::-1]))
-    assert main_text(page) == "\n\n".join([FIRST] * 8)
+    assert main_text(page) == "\n\n".join([FIRST] * 8 + [FIRST[::-1]] * 8)
+
+
+@pytest.mark.parametrize("rest", [f"<div><p>{THIRD}</div>", f"<p>{THIRD}</p>", THIRD], ids=len)
+def test_dense_text_goes_on_outside_the_article_and_thin_text_does_not(rest):
+    page = f"<article>{BODY}</article>{rest}<div><p>Tiny<p>print</div>"
+    assert main_text(page) == f"{ARTICLE}\n\n{THIRD}"
+
+
+def test_further_articles_keep_their_short_parts():
+    page = f"{LINKS}<article>{BODY}</article><article><h2>More</h2><div>{THIRD}</div></article>"
+    assert main_text(page) == f"{ARTICLE}\n\nMore\n\n{THIRD}"
+    page = f"<div>We use cookies.</div><article><p>{FIRST}</article><article><p>Update.</article>"
+    assert main_text(page) == f"{FIRST}\n\nUpdate."
 
 
 def test_a_short_article_is_told_from_a_nameless_notice_beside_it():

@@ -121,7 +121,7 @@ def composite_density(
 
 @dataclass(eq=False)
 class _Element:
-    """A DOM node. Apart from `own_chars`, its counts cover everything below it."""
+    """A DOM node. Apart from the `own_` ones, its measures cover everything below it."""
 
     tag: str
     parent: _Element | None
@@ -133,6 +133,8 @@ class _Element:
     link_chars: int = 0
     tags: int = 0
     links: int = 0
+    articles: int = 0
+    own_density: float = 0.0
     density: float = 0.0
     density_sum: float = 0.0
     densest: _Element | None = None
@@ -275,7 +277,8 @@ def _measure(elements: list[_Element]) -> None:
         own_linked = element.own_chars * element.in_link
         element.chars += element.own_chars
         element.link_chars += own_linked
-        element.density_sum += composite_density(element.own_chars, 1, own_linked, 0, link_share)
+        element.own_density = composite_density(element.own_chars, 1, own_linked, 0, link_share)
+        element.density_sum += element.own_density
         element.density = composite_density(
             element.chars, element.tags, element.link_chars, element.links, link_share
         )
@@ -286,6 +289,7 @@ def _measure(elements: list[_Element]) -> None:
             parent.link_chars += element.link_chars
             parent.tags += element.tags + 1
             parent.links += element.links + (element.tag == "a")
+            parent.articles += element.articles + (element.tag == "article")
             parent.density_sum += element.density
             if parent.densest is None or element.densest.density_sum >= parent.densest.density_sum:
                 parent.densest = element.densest
@@ -295,8 +299,9 @@ def _select(elements: list[_Element]) -> None:
     """Mark the content: the densest part of every element that the threshold lets the walk reach.
 
     A paragraph, a list or one of several sections is not an article by itself, so the heart is the
-    container around it. Where an `article` element holds the heart, or most of the prose, it says
-    how far the content goes. Lists of links below the threshold are left out even there.
+    container around it. A part inside an `article` element brings all of that element with it.
+    Where one holds the heart, or most of the prose, what stands beside it must reach the threshold
+    itself or be an article too. Lists of links below the threshold are left out everywhere.
     """
     body = elements[0]
     heart = next(e for e in body.densest.path() if e.tag in _CONTAINERS or e is body)
@@ -304,15 +309,17 @@ def _select(elements: list[_Element]) -> None:
     if heart in sections and len(sections) > 1 and heart.parent is not body:
         heart = heart.parent
     threshold = min(element.density for element in heart.path())
+    reached, article_of = {None}, {None: None}
+    for element in elements:
+        article_of[element] = element if element.tag == "article" else article_of[element.parent]
+        if element.parent in reached and element.density >= threshold:
+            reached.add(element)
+    content = {heart, *_opening(heart, elements), *(e.densest for e in reached - {None})}
+    content, around = {article_of[e] or e for e in content}, set()
     dominant = (e for e in elements if 2 * e.chars > body.chars - body.link_chars)
     if article := next((e for e in chain(heart.path(), dominant) if e.tag == "article"), None):
-        content = {article}
-    else:
-        reached = {None}
-        for element in elements:
-            if element.parent in reached and element.density >= threshold:
-                reached.add(element)
-        content = {heart, *_opening(heart, elements), *(e.densest for e in reached - {None})}
+        content |= {article, *_opening(article, elements)}
+        around = {e for e in article.path() if article_of[e] is None}
     for element in elements:
         is_link_list = (
             element.links > 1
@@ -320,8 +327,15 @@ def _select(elements: list[_Element]) -> None:
             and 3 * element.link_chars > 2 * element.chars
             and (element.density < threshold or element.link_chars == element.chars)
         )
-        inherited = element is not body and element.parent.selected
+        is_thin_neighbour = (
+            element.parent in around
+            and element.density < threshold
+            and not (element.tag == "article" or element.articles)
+        )
+        inherited = element is not body and element.parent.selected and not is_thin_neighbour
         element.selected = (inherited or element in content) and not is_link_list
+    for element in around:
+        element.selected = element.own_density >= threshold
 
 
 def _opening(heart: _Element, elements: list[_Element]) -> list[_Element]:
