@@ -74,6 +74,28 @@ def test_pools_place_ties_and_repeated_rows_and_carry_other_columns(spark):
     assert max(lengths) <= 20 and len(lengths) <= sum(lengths) / 20 + 6
 
 
+@pytest.mark.parametrize("capacity, pool_size", [(30, 60), (300, 50)])
+def test_what_the_pools_leave_over_is_packed_together(spark, capacity, pool_size):
+    rows = [(n, 0, 3) for n in range(400)]
+    pieces = frame(spark, rows, "doc_id long, piece int, length long")
+    packed = packing.pack(pieces, capacity, pool_size)
+    assert_rows(packed.select(pieces.columns), rows)
+    assert sequence_lengths(packed) == [capacity] * (1200 // capacity)
+
+
+def test_leftovers_stay_where_packing_them_together_would_take_more_sequences(spark):
+    pools = ([5, 5, 5, 5], [14, 2, 2, 2])
+    assert len(packing.best_two_fit(np.concatenate(pools), 20)) == 3
+    dealt = tuples(spark.range(40).selectExpr("id", "pmod(xxhash64(id, 0), 2)"))
+    rows = [
+        (doc_id, 0, length)
+        for number, lengths in enumerate(pools)
+        for doc_id, length in zip((n for n, pool in dealt if pool == number), lengths)
+    ]
+    pieces = frame(spark, rows, "doc_id long, piece int, length long")
+    assert sequence_lengths(packing.pack(pieces, capacity=20, pool_size=4)) == [20, 20]
+
+
 def test_an_empty_table_and_a_piece_that_cannot_fit(spark):
     vocabulary = tokenizer_file(queries.PACKING_VOCABULARY)
     assert packing.pack(packing.token_pieces(documents(spark, []), vocabulary, 1)).isEmpty()

@@ -9,7 +9,7 @@ import math
 import os
 from bisect import bisect_right, insort
 from collections.abc import Iterable, Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import chain
 from pathlib import Path
 
@@ -26,6 +26,7 @@ from tunnelair.llm.word_memo import WordMemo
 from tunnelair.workspace import store
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
+_POOLED = ("length", "doc_id", "piece", "row_no", "pool")
 _ID_TYPE = np.dtype("<u4")
 _TEXT_BYTES_AT_ONCE = 2 << 20
 _WORDS_PER_CALL = 128
@@ -71,9 +72,10 @@ def pack(pieces: DataFrame, capacity: int = 4096, pool_size: int = 25_000) -> Da
     """Add `sequence_id` and a gapless `offset` to rows with `doc_id`, `piece` and `length`.
 
     The pieces are dealt by hash into pools of about `pool_size`, each a fair sample of all lengths,
-    and pools are packed side by side; that costs about half a sequence per pool. Only ids and
-    lengths enter the packing. Of equally long pieces the lower id is placed first. Repeated rows
-    each get a place, other columns are carried along, and an empty table gives no rows.
+    and pools are packed side by side. The emptiest sequences of all pools are then packed together.
+    Only ids and lengths enter the packing. Of equally long pieces in a pool the lower id is placed
+    first. Repeated rows each get a place, other columns are carried along, and an empty table gives
+    no rows.
     """
     row_no = corpus.spare_name()
     stored = store(
@@ -85,30 +87,66 @@ def pack(pieces: DataFrame, capacity: int = 4096, pool_size: int = 25_000) -> Da
     n_pools = max(1, math.ceil(stored.n_rows / pool_size))
 
     def pack_pool(pool: pa.Table) -> pa.Table:
-        pool = pool.sort_by([(name, "ascending") for name in ("length", "doc_id", "piece", row_no)])
-        sequences = best_two_fit(pool["length"].to_numpy(), capacity)
-        lengths = np.fromiter(chain.from_iterable(sequences), np.int64)
-        sizes = np.fromiter(map(len, sequences), np.int64)
-        number = np.repeat(np.arange(len(sequences)), sizes)
-        before = arrays.offsets_of(lengths)
-        offset = before[:-1] - before[arrays.offsets_of(sizes)[number]]
-        by_length = np.argsort(lengths, kind="stable")
-        sequence_id = number[by_length] * n_pools + pool["pool"][0].as_py()
-        return pa.table(
-            {row_no: pool[row_no], "sequence_id": sequence_id, "offset": offset[by_length]}
-        )
+        pool, number, offset = _packed(pool, capacity)
+        return _with_places(pool, number * n_pools + pool["pool"][0].as_py(), offset)
 
     pool_no = F.pmod(F.xxhash64(F.coalesce("doc_id", row_no), "piece"), n_pools)
-    places = (
-        stored.in_parts.select(row_no, "doc_id", "piece", "length", pool_no.alias("pool"))
-        .groupBy("pool")
-        .applyInArrow(
-            pack_pool, StructType.fromDDL(f"{row_no} long, sequence_id long, offset long")
-        )
-    )
+    pooled = stored.in_parts.select("length", "doc_id", "piece", row_no, pool_no).toDF(*_POOLED)
+    added = StructType.fromDDL("sequence_id long, offset long, is_leftover boolean")
+    places = pooled.groupBy("pool").applyInArrow(pack_pool, StructType([*pooled.schema, *added]))
+    places = _merge_leftovers(places, n_pools, capacity, pool_size)
+    places = places.select(F.col("row_no").alias(row_no), "sequence_id", "offset")
     return stored.in_parts.join(places.hint("shuffle_hash"), row_no).drop(row_no)
 
 
+def _merge_leftovers(places: DataFrame, n_pools: int, capacity: int, pool_size: int) -> DataFrame:
+    """Pack each pool's emptiest sequence again, in ever fewer pools, until one pool holds the rest.
+
+    The new sequences take the ids of the old ones, which stay as they are if they were fewer.
+    """
+
+    def repack_pool(pool: pa.Table) -> pa.Table:
+        pool, number, offset = _packed(pool, capacity)
+        free_ids = np.unique(old_ids := pool["sequence_id"].to_numpy())
+        if number.max() >= len(free_ids):
+            return _with_places(pool, old_ids, pool["offset"].to_numpy())
+        return _with_places(pool, free_ids[number], offset)
+
+    settled = []
+    while n_pools > 1:
+        stored = store(places, n_leftover=F.count_if("is_leftover"))
+        settled.append(stored.in_parts.where("NOT is_leftover"))
+        n_pools = min(math.ceil(stored.metrics["n_leftover"] / pool_size), n_pools // 2)
+        places = (
+            stored.in_parts.where("is_leftover")
+            .withColumn("pool", F.col("pool") % n_pools)
+            .groupBy("pool")
+            .applyInArrow(repack_pool, places.schema)
+        )
+    return reduce(DataFrame.union, settled, places)
+
+
+def _packed(pool: pa.Table, capacity: int) -> tuple[pa.Table, np.ndarray, np.ndarray]:
+    """The pool's pieces by length, the number of each one's sequence, and its offset there."""
+    pool = pool.sort_by([(name, "ascending") for name in _POOLED])
+    sequences = best_two_fit(pool["length"].to_numpy(), capacity)
+    lengths = np.fromiter(chain.from_iterable(sequences), np.int64)
+    sizes = np.fromiter(map(len, sequences), np.int64)
+    number = np.repeat(np.arange(len(sequences)), sizes)
+    before = arrays.offsets_of(lengths)
+    offset = before[:-1] - before[arrays.offsets_of(sizes)[number]]
+    by_length = np.argsort(lengths, kind="stable")
+    return pool, number[by_length], offset[by_length]
+
+
+def _with_places(pool: pa.Table, sequence_id: np.ndarray, offset: np.ndarray) -> pa.Table:
+    """The pieces in these places. Those of the emptiest sequence are the pool's leftover."""
+    _, number = np.unique(sequence_id, return_inverse=True)
+    emptiest = np.bincount(number, pool["length"].to_numpy()).argmin()
+    places = {"sequence_id": sequence_id, "offset": offset, "is_leftover": number == emptiest}
+    return pa.table({name: pool[name] for name in _POOLED} | places)
+
+
 def best_two_fit(lengths: np.ndarray, capacity: int) -> list[list[int]]:
     """The lengths in each sequence."""
     stock = _Stock(lengths, capacity)
