@@ -1 +1,8 @@
 """Models of PM2.5: features, splits, tree ensembles, evaluation and forecasts."""
+
+from pyspark import cloudpickle
+
+import tunnelair
+
+# The code that runs inside tasks travels with them, so executors do not need this package.
+cloudpickle.register_pickle_by_value(tunnelair)

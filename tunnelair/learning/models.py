@@ -1,4 +1,8 @@
-"""Training, applying and saving MLlib tree ensembles of PM2.5."""
+"""Training, applying and saving tree ensembles of PM2.5.
+
+MLlib fits them as long as its dense histograms are cheap. Beyond that, `growth` fits the same kinds
+and sizes from sparse ones. Either way all rows count and every label has a bin of its own.
+"""
 
 from __future__ import annotations
 
@@ -12,9 +16,12 @@ from pyspark.ml.feature import Bucketizer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 
+from tunnelair import settings
 from tunnelair.concurrency import map_concurrently, run_concurrently
 from tunnelair.functions.draws import SEED, draw
 from tunnelair.learning.features import CALENDAR, FEATURES, FLAGS, INDEXES, LABEL
+from tunnelair.learning.growth import Grower, Input
+from tunnelair.learning.trees import Trees
 from tunnelair.learning.vocabulary import Vocabulary
 from tunnelair.sources.files import Location
 
@@ -50,6 +57,9 @@ class Ensemble:
             return RandomForestRegressor(numTrees=self.n_trees, cacheNodeIds=True, **common)
         return GBTRegressor(maxIter=self.n_trees, lossType="squared", **common)
 
+    def grown_by(self, grower: Grower) -> Trees:
+        return (grower.forest if self.kind == FOREST else grower.boosted)(self.n_trees, self.depth)
+
 
 # The two models that the learning job compares.
 FULL_FOREST = Ensemble(FOREST, n_trees=80, depth=10)
@@ -61,26 +71,37 @@ LIGHT_FOREST = Ensemble(FOREST, n_trees=12, depth=7)
 
 @dataclass(frozen=True)
 class Model:
-    """A fitted ensemble together with the vocabulary of its training rows."""
+    """A fitted ensemble together with the vocabulary of its training rows.
+
+    The `stages` end in MLlib's trees, or else only bin the measures for the `grown` ones.
+    """
 
     vocabulary: Vocabulary
     stages: PipelineModel
+    grown: Trees | None = None
 
     def predict(self, examples: DataFrame) -> DataFrame:
         """Add `prediction`."""
         scored = self.stages.transform(self.vocabulary.encode(examples))
+        if self.grown:
+            scored = self.grown.transform(scored)
         return scored.select(*examples.columns, "prediction")
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the error reduction achieved by the splits."""
-        _, assembler, trees = self.stages.stages
-        names = (name.removesuffix(_BINNED) for name in assembler.getInputCols())
-        return dict(zip(names, trees.featureImportances.toArray().tolist()))
+        if self.grown:
+            inputs, shares = self.grown.inputs, self.grown.importances()
+        else:
+            _, assembler, trees = self.stages.stages
+            inputs, shares = assembler.getInputCols(), trees.featureImportances.toArray().tolist()
+        return {name.removesuffix(_BINNED): share for name, share in zip(inputs, shares)}
 
     def save(self, path: str) -> Model:
         """Write the model below `path`. The copy returned needs nothing from the workspace."""
         self.stages.write().overwrite().save(f"{path}/trees")
-        return Model(self.vocabulary.save(f"{path}/vocabulary"), self.stages)
+        if self.grown:
+            self.grown.save(f"{path}/grown")
+        return Model(self.vocabulary.save(f"{path}/vocabulary"), self.stages, self.grown)
 
     @staticmethod
     def is_saved(spark: SparkSession, path: str) -> bool:
@@ -90,7 +111,9 @@ class Model:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Model:
         vocabulary = Vocabulary.load(spark, f"{path}/vocabulary")
-        return cls(vocabulary, PipelineModel.load(f"{path}/trees"))
+        stages = PipelineModel.load(f"{path}/trees")
+        only_bins = isinstance(stages.stages[-1], Bucketizer)
+        return cls(vocabulary, stages, Trees.load(spark, f"{path}/grown") if only_bins else None)
 
 
 def train(
@@ -112,11 +135,16 @@ def train_each(
         lambda: Vocabulary.learn(examples),
         lambda: _quantile_binner(examples, measures),
     )
+    inputs = [name + _BINNED if name in measures else name for name in features]
+    arities = {f"{category}_idx": n + 1 for category, n in vocabulary.n_labels.items()}
+    if n_rows * max(MEASURE_BINS, *arities.values()) > settings.dense_tree_cells(spark):
+        columns = [Input(name, arities.get(name, MEASURE_BINS), name in arities) for name in inputs]
+        with Grower.on(binner.transform(vocabulary.encode(examples)), n_rows, columns) as grower:
+            grown = map_concurrently(spark, lambda each: each.grown_by(grower), ensembles)
+        return [Model(vocabulary, PipelineModel([binner]), trees) for trees in grown]
+
     # MLlib allows no more bins than rows. Unseen labels are then scored without a bin of their own.
-    arities = {
-        f"{category}_idx": min(n_labels + 1, n_rows)
-        for category, n_labels in vocabulary.n_labels.items()
-    }
+    arities = {name: min(arity, n_rows) for name, arity in arities.items()}
     values = binner.transform(training_layout(vocabulary.encode(examples), n_rows))
     for name in binner.getOutputCols():
         values = values.withMetadata(name, {"ml_attr": {"type": "numeric"}})
@@ -126,7 +154,6 @@ def train_each(
             category = {"ml_attr": {"type": "nominal", "num_vals": arity}}
             values = values.withColumn(name, values[name].cast("double"))
             values = values.withMetadata(name, category)
-    inputs = [name + _BINNED if name in measures else name for name in features]
     assembler = VectorAssembler(inputCols=inputs, outputCol="features")
     vectors = assembler.transform(values).select(LABEL, "features").persist()
     bins = max([MEASURE_BINS, *arities.values()])
