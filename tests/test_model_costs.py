@@ -1,14 +1,17 @@
 """The work that training and scoring spend per row, on rows that are made up for the tests."""
 
 import random
+from types import SimpleNamespace
 from unittest import mock
 
+import numpy as np
 import pytest
 
 from tests.helpers import configured, frame
 from tests.messy_tables import reading
 from tunnelair import settings
-from tunnelair.learning import experiments, features, splits
+from tunnelair.learning import experiments, features, growth, splits
+from tunnelair.learning.growth import Input
 from tunnelair.learning.models import BOOSTED, FOREST, Ensemble
 from tunnelair.learning.vocabulary import Vocabulary
 from tunnelair.sources.schemas import READINGS_SCHEMA
@@ -40,3 +43,20 @@ def test_tuning_encodes_training_validation_and_test_rows_once_each(spark, examp
         forest, boosted = experiments.tune(examples, RIVALS).collect()
     assert encode.call_count == 3
     assert boosted.is_best and boosted.validation_rmse == 0 < forest.validation_rmse
+
+
+def test_combined_columns_give_the_same_totals_in_fewer_passes():
+    rng, sizes = np.random.default_rng(1), (2, 7, 24, 3, 500)
+    inputs = [Input(str(size), 2 * size, size == 500) for size in sizes]
+    columns = [(2 * np.arange(size), rng.integers(size, size=20_000)) for size in sizes]
+    block = (columns, None, rng.integers(100, size=20_000).astype(float))
+    combined = growth._combine(block)
+    assert len({id(places) for _, places in combined[0]}) == 3
+    sapling = growth._Sapling(inputs[:-1], 4, None)
+    for _ in range(4):
+        leaves = list(sapling.open)
+        level = SimpleNamespace(value=[(sapling.tree(), None, sapling.open)])
+        expected = dict(growth._histograms(inputs, level, 0, [block]))
+        assert dict(growth._histograms(inputs, level, 0, [combined])) == expected
+        for key, leaf in enumerate(leaves):
+            sapling.settle(leaf, *growth._best_split(inputs, [expected[key]]))
