@@ -60,3 +60,17 @@ def test_combined_columns_give_the_same_totals_in_fewer_passes():
         assert dict(growth._histograms(inputs, level, 0, [combined])) == expected
         for key, leaf in enumerate(leaves):
             sapling.settle(leaf, *growth._best_split(inputs, [expected[key]]))
+
+
+def test_sixteen_inputs_are_shuffled_as_two_words_and_arrive_whole(spark):
+    sizes = [128] * 12 + [1_000_001, 4097, 1, 2]
+    inputs = [Input(f"input{n}", size, n >= 12) for n, size in enumerate(sizes)]
+    rng = random.Random(2)
+    bins = [[size - 1 for size in sizes], *([*map(rng.randrange, sizes)] for _ in range(50))]
+    names = ["reading_id", "timestamp", "pm25", *(each.name for each in inputs)]
+    schema = ", ".join(f"{name} int" for name in names)
+    rows = frame(spark, [(n, n, n, *own) for n, own in enumerate(bins)], schema)
+    assert len(growth.dealt_out(rows, 51, inputs).drop("input12", "pm25", "lot").columns) == 2
+    with growth.Grower.on(rows, 51, inputs) as grower:
+        [(columns, _, _)] = grower.blocks.collect()
+    assert np.transpose([own[places] for own, places in columns]).tolist() == bins

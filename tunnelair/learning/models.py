@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tunnelair import settings
 from tunnelair.concurrency import map_concurrently, run_concurrently
 from tunnelair.functions.draws import SEED, draw
+from tunnelair.learning.bins import Input
 from tunnelair.learning.features import CALENDAR, FEATURES, FLAGS, INDEXES, LABEL
-from tunnelair.learning.growth import Grower, Input
+from tunnelair.learning.growth import Grower
 from tunnelair.learning.trees import Trees
 from tunnelair.learning.vocabulary import Vocabulary
 from tunnelair.sources.files import Location
