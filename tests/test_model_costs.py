@@ -13,6 +13,7 @@ from tunnelair import settings
 from tunnelair.learning import experiments, features, growth, splits
 from tunnelair.learning.growth import Input
 from tunnelair.learning.models import BOOSTED, FOREST, Ensemble
+from tunnelair.learning.trees import Tree
 from tunnelair.learning.vocabulary import Vocabulary
 from tunnelair.sources.schemas import READINGS_SCHEMA
 from tunnelair.workspace import materialize
@@ -74,3 +75,18 @@ def test_sixteen_inputs_are_shuffled_as_two_words_and_arrive_whole(spark):
     with growth.Grower.on(rows, 51, inputs) as grower:
         [(columns, _, _)] = grower.blocks.collect()
     assert np.transpose([own[places] for own, places in columns]).tolist() == bins
+
+
+@pytest.mark.parametrize("n_rows", [10, 5000])
+@pytest.mark.parametrize("left", [range(0), range(256), range(1000), range(0, 1000, 3)], ids=str)
+def test_a_split_is_asked_per_row_or_per_bin_whichever_are_fewer(n_rows, left):
+    bins, places = np.arange(1000), np.random.default_rng(1).integers(1000, size=n_rows)
+    sapling = growth._Sapling([Input("station_idx", 1000, True)], 1, None)
+    bits = np.packbits(np.isin(bins, left), bitorder="little").tobytes()
+    sapling.settle(0, 0.0, (1.0, 0, bits, [0.0, 0.0]))
+    leaves = np.zeros(n_rows, int)
+    with watched(Tree, "goes_left") as goes_left:
+        for leaf, rows in growth._rows_by_leaf(sapling.tree(), [(bins, places)], np.arange(n_rows)):
+            leaves[rows] = leaf
+    assert leaves.tolist() == np.where(np.isin(places, left), 1, 2).tolist()
+    assert len(goes_left.call_args.args[-1]) == min(n_rows, 1000)
