@@ -7,7 +7,7 @@ from unittest import mock
 import numpy as np
 import pytest
 
-from tests.helpers import configured, frame
+from tests.helpers import assert_rows, configured, executed_plan, frame, tuples
 from tests.messy_tables import reading
 from tunnelair import settings
 from tunnelair.learning import experiments, features, growth, splits
@@ -90,3 +90,18 @@ def test_a_split_is_asked_per_row_or_per_bin_whichever_are_fewer(n_rows, left):
             leaves[rows] = leaf
     assert leaves.tolist() == np.where(np.isin(places, left), 1, 2).tolist()
     assert len(goes_left.call_args.args[-1]) == min(n_rows, 1000)
+
+
+@pytest.mark.parametrize("values", [{}, SPARSE], ids=["dense", "sparse"])
+def test_both_models_score_the_test_rows_in_one_scan(spark, examples, values):
+    with configured(spark, values):
+        comparison = experiments.Comparison.fit(examples, RIVALS)
+    held_out, columns = splits.held_out_rows(examples), ["reading_id", "station_id", "pm25"]
+    expected = [
+        (name, *row)
+        for name, model in comparison.models.items()
+        for row in tuples(model.predict(held_out).select(*columns, "prediction"))
+    ]
+    predictions = comparison.held_out_predictions()
+    assert_rows(predictions, expected)
+    assert executed_plan(predictions).count("FileScan parquet [reading_id") == 1
