@@ -105,3 +105,15 @@ def test_both_models_score_the_test_rows_in_one_scan(spark, examples, values):
     predictions = comparison.held_out_predictions()
     assert_rows(predictions, expected)
     assert executed_plan(predictions).count("FileScan parquet [reading_id") == 1
+
+
+def test_a_task_takes_several_blocks_of_a_large_input(spark):
+    cores = spark.sparkContext.defaultParallelism
+    rows = spark.range(1000 * cores).selectExpr(
+        "id AS reading_id", "0 AS timestamp", "double(id) AS pm25", "id % 24 AS hour"
+    )
+    with growth.Grower.on(rows, cores * 2_000_000, [Input("hour", 24, False)]) as grower:
+        tasks = grower.blocks.glom().collect()
+    assert [len(blocks) for blocks in tasks] == [2] * cores
+    labels = np.concatenate([targets for blocks in tasks for _, _, targets in blocks])
+    assert sorted(labels) == list(range(1000 * cores))
