@@ -1,6 +1,7 @@
 """The work that training and scoring spend per row, on rows that are made up for the tests."""
 
 import random
+from datetime import date
 from types import SimpleNamespace
 from unittest import mock
 
@@ -117,3 +118,15 @@ def test_a_task_takes_several_blocks_of_a_large_input(spark):
     assert [len(blocks) for blocks in tasks] == [2] * cores
     labels = np.concatenate([targets for blocks in tasks for _, _, targets in blocks])
     assert sorted(labels) == list(range(1000 * cores))
+
+
+def test_a_backtest_cuts_at_midnight_without_working_out_weekdays_again(spark):
+    times = ["25/02/2024 12:00", "03/03/2024 23:59", "04/03/2024 00:00", "10/03/2024 23:59"]
+    times += ["11/03/2024 00:00"]
+    values = [10.0, 20.0, 45.0, 45.0, 80.0]
+    rows = [reading(n, "ST_1", time=times[n], pm25=values[n]) for n in range(5)]
+    with configured(spark, SPARSE), watched(experiments, "train") as fit:
+        weeks = experiments.backtest(examples_of(spark, rows), 2, RIVALS[1])
+    expected = [(date(2024, 3, 11), 4, 1, 50.0), (date(2024, 3, 4), 2, 2, 30.0)]
+    assert tuples(weeks.select("week_start", "n_train", "n_test", "mean_rmse")) == expected
+    assert "weekday" not in fit.call_args.args[0]._jdf.queryExecution().analyzed().toString()
