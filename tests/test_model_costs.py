@@ -7,6 +7,7 @@ from unittest import mock
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import assert_rows, configured, executed_plan, frame, tuples
 from tests.messy_tables import reading
@@ -16,7 +17,7 @@ from tunnelair.learning.growth import Input
 from tunnelair.learning.models import BOOSTED, FOREST, Ensemble
 from tunnelair.learning.trees import Tree
 from tunnelair.learning.vocabulary import Vocabulary
-from tunnelair.sources.schemas import READINGS_SCHEMA
+from tunnelair.sources.schemas import DECIMAL_FIELDS, FIELDS, READINGS_SCHEMA
 from tunnelair.workspace import materialize
 
 SPARSE = {settings.DENSE_TREE_CELLS: "0"}
@@ -130,3 +131,17 @@ def test_a_backtest_cuts_at_midnight_without_working_out_weekdays_again(spark):
     expected = [(date(2024, 3, 11), 4, 1, 50.0), (date(2024, 3, 4), 2, 2, 30.0)]
     assert tuples(weeks.select("week_start", "n_train", "n_test", "mean_rmse")) == expected
     assert "weekday" not in fit.call_args.args[0]._jdf.queryExecution().analyzed().toString()
+
+
+def feed_of(spark, rows):
+    texts = [F.col(name).cast("string") for name in FIELDS]
+    typed = frame(spark, rows, READINGS_SCHEMA)
+    return materialize(typed.select(F.col("reading_id").alias("record_id"), *texts))
+
+
+def test_each_measure_of_a_delivered_row_is_parsed_once(spark):
+    rows = [reading(n, "ST_1", co2=co2) for n, co2 in enumerate([400.0, None, float("nan")])]
+    scorable = features.scorable(feed_of(spark, rows))
+    assert tuples(scorable.select("record_id", "co2")) == [(0, 400.0)]
+    plan = scorable._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("|NaN)") == len(DECIMAL_FIELDS)

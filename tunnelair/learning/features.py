@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tunnelair.cleaning.rules import clean
 from tunnelair.functions import labels
+from tunnelair.operators.once import computed_once
 from tunnelair.operators.ordering import Ordering
 from tunnelair.sources.readings import complete, has_no_gap
 from tunnelair.sources.schemas import RESULT_FIELDS
@@ -56,7 +57,7 @@ def examples(readings: DataFrame) -> DataFrame:
 
 def scorable(raw: DataFrame) -> DataFrame:
     """The clean rows of a raw batch or stream that have every value a model needs."""
-    return clean(raw).where(has_no_gap(RESULT_FIELDS))
+    return computed_once(clean(raw), *OTHER_MEASURES).where(has_no_gap(RESULT_FIELDS))
 
 
 def examples_after(history: DataFrame, raw_feed: DataFrame) -> DataFrame:
