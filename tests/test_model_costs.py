@@ -14,7 +14,7 @@ from tests.messy_tables import reading
 from tunnelair import settings
 from tunnelair.learning import experiments, features, growth, splits
 from tunnelair.learning.growth import Input
-from tunnelair.learning.models import BOOSTED, FOREST, Ensemble
+from tunnelair.learning.models import BOOSTED, FOREST, Ensemble, train
 from tunnelair.learning.trees import Tree
 from tunnelair.learning.vocabulary import Vocabulary
 from tunnelair.sources.schemas import DECIMAL_FIELDS, FIELDS, READINGS_SCHEMA
@@ -145,3 +145,11 @@ def test_each_measure_of_a_delivered_row_is_parsed_once(spark):
     assert tuples(scorable.select("record_id", "co2")) == [(0, 400.0)]
     plan = scorable._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("|NaN)") == len(DECIMAL_FIELDS)
+
+
+def test_rows_reach_the_trees_as_words_and_keep_their_station(spark, examples):
+    with configured(spark, SPARSE):
+        scored = train(examples, RIVALS[1]).predict(examples).select("pm25", "prediction")
+    assert set(tuples(scored)) == {(10.0, 10.0), (90.0, 90.0)}
+    [handover] = [line for line in executed_plan(scored).splitlines() if "ArrowEvalPython" in line]
+    assert "shiftleft" in handover and "array(" not in handover

@@ -126,7 +126,11 @@ def predict_each(models: Mapping[str, Model], examples: DataFrame) -> DataFrame:
         if needs != prepared_by:
             rows = PipelineModel(steps).transform(model.vocabulary.encode(rows.select(*kept)))
             prepared_by = needs
-        rows = trees.transform(rows).withColumnRenamed("prediction", name)
+        if model.grown:
+            rows = trees.transform(rows, _binned(trees.inputs, model.vocabulary))
+        else:
+            rows = trees.transform(rows)
+        rows = rows.withColumnRenamed("prediction", name)
         kept.append(name)
     return rows.select(*kept)
 
@@ -151,9 +155,9 @@ def train_each(
         lambda: _quantile_binner(examples, measures),
     )
     inputs = [name + _BINNED if name in measures else name for name in features]
-    arities = {f"{category}_idx": n + 1 for category, n in vocabulary.n_labels.items()}
+    arities = _arities(vocabulary)
     if n_rows * max(MEASURE_BINS, *arities.values()) > settings.dense_tree_cells(spark):
-        columns = [Input(name, arities.get(name, MEASURE_BINS), name in arities) for name in inputs]
+        columns = _binned(inputs, vocabulary)
         with Grower.on(binner.transform(vocabulary.encode(examples)), n_rows, columns) as grower:
             grown = map_concurrently(spark, lambda each: each.grown_by(grower), ensembles)
         return [Model(vocabulary, PipelineModel([binner]), trees) for trees in grown]
@@ -179,6 +183,16 @@ def train_each(
     return [Model(vocabulary, PipelineModel([binner, assembler, trees])) for trees in fitted]
 
 
+def _arities(vocabulary: Vocabulary) -> dict[str, int]:
+    """The values of each category's index: one per label, and one for all unseen labels."""
+    return {f"{category}_idx": n + 1 for category, n in vocabulary.n_labels.items()}
+
+
+def _binned(names: Sequence[str], vocabulary: Vocabulary) -> list[Input]:
+    arities = _arities(vocabulary)
+    return [Input(name, arities.get(name, MEASURE_BINS), name in arities) for name in names]
+
+
 def _quantile_binner(examples: DataFrame, measures: Sequence[str]) -> Bucketizer:
     """Cuts each measure into at most `MEASURE_BINS` bins that hold about equally many rows."""
     drawn = examples.orderBy(draw("reading_id", "bins"), "timestamp").limit(_EDGE_SAMPLE_ROWS)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
@@ -12,6 +13,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunnelair.learning.bins import Input, from_words, to_words
 from tunnelair.sources.tables import publish
 
 _SCHEMA = (
@@ -62,16 +64,17 @@ class Trees:
     depth: int
     members: list[Tree]
 
-    def transform(self, rows: DataFrame) -> DataFrame:
-        """Add `prediction`."""
-        shared, n_inputs, depth = self._shared, len(self.inputs), self.depth
+    def transform(self, rows: DataFrame, inputs: Sequence[Input]) -> DataFrame:
+        """Add `prediction`. `inputs` says how many bins each of the trees' columns has."""
+        shared, depth = self._shared, self.depth
 
         @F.arrow_udf("double")
-        def predict(lists: pa.Array) -> pa.Array:
-            bins = lists.flatten().to_numpy().reshape(-1, n_inputs)
+        def predict(*words: pa.Array) -> pa.Array:
+            columns = from_words(inputs, [word.to_numpy() for word in words])
+            bins = np.stack(list(columns), axis=1, dtype=np.int32)
             return pa.array(sum(Tree(*parts).predict(bins, depth) for parts in shared.value))
 
-        return rows.withColumn("prediction", predict(F.array(*self.inputs).cast("array<int>")))
+        return rows.withColumn("prediction", predict(*to_words(inputs)))
 
     def importances(self) -> list[float]:
         """Each input's share of the splits' gains; all 0 without a split."""
