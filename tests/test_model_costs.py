@@ -1,7 +1,7 @@
 """The work that training and scoring spend per row, on rows that are made up for the tests."""
 
 import random
-from datetime import date
+from datetime import date, datetime, timedelta
 from types import SimpleNamespace
 from unittest import mock
 
@@ -153,3 +153,18 @@ def test_rows_reach_the_trees_as_words_and_keep_their_station(spark, examples):
     assert set(tuples(scored)) == {(10.0, 10.0), (90.0, 90.0)}
     [handover] = [line for line in executed_plan(scored).splitlines() if "ArrowEvalPython" in line]
     assert "shiftleft" in handover and "array(" not in handover
+
+
+def test_only_the_history_within_reach_of_new_rows_is_ordered_with_them(spark):
+    def row(number, station, minute):
+        time = datetime(2024, 3, 1) + timedelta(minutes=minute)
+        return reading(number, station, time=f"{time:%d/%m/%Y %H:%M}", pm25=float(number))
+
+    stations = ["ST_1", "ST_2", "ST_3"]
+    history = examples_of(spark, [row(n, stations[n // 100], n % 100 // 4) for n in range(300)])
+    new = [row(501, "ST_1", 30), row(502, "ST_2", 23), row(503, "ST_2", 40), row(504, "ST_4", 0)]
+    with watched(features, "with_lags") as with_lags:
+        lagged = features.examples_after(history, feed_of(spark, new))
+    expected = [(501, 99.0, 98.0), (502, 195.0, 194.0), (503, 199.0, 198.0), (504, 0.0, 0.0)]
+    assert_rows(lagged.select("record_id", *features.LAGS), expected)
+    assert with_lags.call_args.args[0].where("NOT is_new").count() == 12

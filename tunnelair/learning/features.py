@@ -2,15 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunnelair.cleaning.rules import clean
 from tunnelair.functions import labels
+from tunnelair.operators.lookup import Lookup
 from tunnelair.operators.once import computed_once
 from tunnelair.operators.ordering import Ordering
 from tunnelair.sources.readings import complete, has_no_gap
 from tunnelair.sources.schemas import RESULT_FIELDS
+from tunnelair.workspace import materialize
 
 LABEL = "pm25"
 LAGS = ("pm25_lag1", "pm25_lag2")
@@ -63,7 +65,23 @@ def scorable(raw: DataFrame) -> DataFrame:
 def examples_after(history: DataFrame, raw_feed: DataFrame) -> DataFrame:
     """Examples for the scorable feed rows, with lags that reach back into the earlier examples."""
     history = history.selectExpr("station_id", "timestamp", LABEL, "reading_id AS record_id")
-    both = scorable(raw_feed).withColumn("is_new", F.lit(True))
+    new = materialize(scorable(raw_feed))
+    history = _within_reach(history, new)
+    both = new.withColumn("is_new", F.lit(True))
     both = both.unionByName(history.withColumn("is_new", F.lit(False)), allowMissingColumns=True)
     lagged = with_lags(both, ("timestamp", "is_new", "record_id"))
     return with_context(lagged.where("is_new").drop("is_new"))
+
+
+def _within_reach(history: DataFrame, new: DataFrame) -> DataFrame:
+    """The history from each station's first new row on, and the rows that are that row's lags.
+
+    Spark applies the limit in each task before the shuffle, so a busy station fills no task.
+    """
+    firsts = new.groupBy("station_id").agg(F.min("timestamp").alias("first_new"))
+    rows = Lookup.of(firsts, ["station_id"]).join_to(history)
+    is_earlier = F.col("timestamp") < F.col("first_new")
+    backwards = Window.partitionBy("station_id").orderBy(F.desc("timestamp"), F.desc("record_id"))
+    earlier = rows.where(is_earlier).withColumn("place", F.row_number().over(backwards))
+    latest = earlier.where(F.col("place") <= len(LAGS)).drop("place")
+    return materialize(latest.unionByName(rows.where(~is_earlier)).drop("first_new"))
