@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_rows, configured, executed_plan, frame, tuples
 from tests.messy_tables import reading
 from tunnelair import settings
-from tunnelair.learning import experiments, features, growth, splits
+from tunnelair.functions.draws import draw
+from tunnelair.learning import experiments, features, growth, models, splits
 from tunnelair.learning.growth import Input
 from tunnelair.learning.models import BOOSTED, FOREST, Ensemble, train
 from tunnelair.learning.trees import Tree
@@ -168,3 +169,13 @@ def test_only_the_history_within_reach_of_new_rows_is_ordered_with_them(spark):
     expected = [(501, 99.0, 98.0), (502, 195.0, 194.0), (503, 199.0, 198.0), (504, 0.0, 0.0)]
     assert_rows(lagged.select("record_id", *features.LAGS), expected)
     assert with_lags.call_args.args[0].where("NOT is_new").count() == 12
+
+
+@pytest.mark.parametrize("n_ids, n_scans", [(5000, 1), (3, 2)])
+def test_tasks_offer_only_low_draws_for_the_edges_unless_these_fall_short(spark, n_ids, n_scans):
+    rows = spark.range(5000).selectExpr(f"id % {n_ids} AS reading_id", "id AS timestamp", "id")
+    expected = rows.orderBy(draw("reading_id", "bins"), "timestamp").select("id").take(50)
+    with mock.patch.object(models, "_EDGE_SAMPLE_ROWS", 50), watched(type(rows), "orderBy") as sort:
+        assert models._edge_sample(rows, ["id"], 5000) == expected
+    assert sort.call_count == n_scans
+    assert sort.call_args_list[0].args[0].count() < 150

@@ -14,11 +14,11 @@ import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import Bucketizer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from tunnelair import settings
 from tunnelair.concurrency import map_concurrently, run_concurrently
-from tunnelair.functions.draws import SEED, draw
+from tunnelair.functions.draws import SEED, draw, keep_chance
 from tunnelair.learning.bins import Input
 from tunnelair.learning.features import CALENDAR, FEATURES, FLAGS, INDEXES, LABEL
 from tunnelair.learning.growth import Grower
@@ -148,11 +148,8 @@ def train_each(
     """Fit several models side by side, on the same rows and with the same vocabulary."""
     spark = examples.sparkSession
     measures = [name for name in features if name not in (*CALENDAR, *FLAGS, *INDEXES)]
-    n_rows, vocabulary, binner = run_concurrently(
-        spark,
-        examples.count,
-        lambda: Vocabulary.learn(examples),
-        lambda: _quantile_binner(examples, measures),
+    vocabulary, (n_rows, binner) = run_concurrently(
+        spark, lambda: Vocabulary.learn(examples), lambda: _count_and_bin(examples, measures)
     )
     inputs = [name + _BINNED if name in measures else name for name in features]
     arities = _arities(vocabulary)
@@ -193,10 +190,28 @@ def _binned(names: Sequence[str], vocabulary: Vocabulary) -> list[Input]:
     return [Input(name, arities.get(name, MEASURE_BINS), name in arities) for name in names]
 
 
-def _quantile_binner(examples: DataFrame, measures: Sequence[str]) -> Bucketizer:
+def _count_and_bin(examples: DataFrame, measures: Sequence[str]) -> tuple[int, Bucketizer]:
+    n_rows = examples.count()
+    return n_rows, _quantile_binner(_edge_sample(examples, measures, n_rows), measures)
+
+
+def _edge_sample(examples: DataFrame, measures: Sequence[str], n_rows: int) -> list[Row]:
+    """The rows with the lowest draws.
+
+    Each task would otherwise send a whole sample of its own, so it offers only low draws. These
+    fall short only where many rows share an id, and then all rows are asked.
+    """
+    lot = draw("reading_id", "bins")
+
+    def lowest(rows: DataFrame) -> list[Row]:
+        return rows.orderBy(lot, "timestamp").limit(_EDGE_SAMPLE_ROWS).select(*measures).collect()
+
+    sample = lowest(examples.where(lot < keep_chance(2 * _EDGE_SAMPLE_ROWS, n_rows)))
+    return sample if len(sample) == min(n_rows, _EDGE_SAMPLE_ROWS) else lowest(examples)
+
+
+def _quantile_binner(rows: Sequence[Row], measures: Sequence[str]) -> Bucketizer:
     """Cuts each measure into at most `MEASURE_BINS` bins that hold about equally many rows."""
-    drawn = examples.orderBy(draw("reading_id", "bins"), "timestamp").limit(_EDGE_SAMPLE_ROWS)
-    rows = drawn.select(*measures).collect()
     if not rows:
         raise ValueError("There are no rows to train on")
     shares = np.arange(1, MEASURE_BINS) / MEASURE_BINS
