@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 
 from tests.helpers import assert_rows, configured, executed_plan, frame, tuples
 from tests.messy_tables import reading
-from tunnelair import settings
+from tunnelair import settings, workspace
 from tunnelair.functions.draws import draw
-from tunnelair.learning import experiments, features, growth, models, splits
+from tunnelair.learning import applications, experiments, features, growth, models, splits
 from tunnelair.learning.growth import Input
 from tunnelair.learning.models import BOOSTED, FOREST, Ensemble, train
 from tunnelair.learning.trees import Tree
 from tunnelair.learning.vocabulary import Vocabulary
+from tunnelair.sources.readings import prepared
 from tunnelair.sources.schemas import DECIMAL_FIELDS, FIELDS, READINGS_SCHEMA
 from tunnelair.workspace import materialize
 
@@ -179,3 +180,83 @@ def test_tasks_offer_only_low_draws_for_the_edges_unless_these_fall_short(spark,
         assert models._edge_sample(rows, ["id"], 5000) == expected
     assert sort.call_count == n_scans
     assert sort.call_args_list[0].args[0].count() < 150
+
+
+@pytest.fixture(scope="module")
+def gappy(spark):
+    """20 stations, of which every second is polluted. Only readings 0 to 19 are gaps to fill."""
+    lost = [None, float("nan"), float("inf")]
+    rows = [reading(n, f"ST_{n}", pm25=lost[n % 3]) for n in range(20)]
+    rows += [reading(n, f"ST_{n % 20}", pm25=10.0 + 80 * (n % 2)) for n in range(20, 1000)]
+    rows += [reading(n, None, pm25=500.0 if n % 2 else None) for n in range(1000, 1020)]
+    rows += [reading(n, "ST_1", time="31/02/2024 08:00", pm25=500.0) for n in range(1020, 1040)]
+    return prepared(materialize(frame(spark, rows, READINGS_SCHEMA)))
+
+
+ONE_TREE = Ensemble(FOREST, n_trees=1, depth=2)
+FILLED = [(n, 10.0 + 80 * (n % 2), 1.0) for n in range(20)]
+
+
+@pytest.mark.parametrize("values", [{}, SPARSE], ids=["dense", "sparse"])
+def test_gaps_are_filled_without_storing_a_copy_of_the_readings(spark, gappy, values):
+    with configured(spark, values), watched(workspace, "Stored") as stored:
+        filled = applications.fill_gaps(gappy, ONE_TREE)
+    assert_rows(filled.select("reading_id", "pm25_estimate", "holdout_r2"), FILLED)
+    assert max(call.args[1] for call in stored.call_args_list) < 50
+
+
+def test_gaps_are_filled_where_the_stations_are_too_many_to_broadcast(spark, gappy):
+    with configured(spark, SPARSE | {settings.BROADCAST_BYTES: "200"}):
+        filled = applications.fill_gaps(gappy, ONE_TREE)
+    assert_rows(filled.select("reading_id", "pm25_estimate", "holdout_r2"), FILLED)
+
+
+def test_the_pass_for_the_stations_means_also_counts_the_training_rows_and_labels(gappy):
+    with watched(applications, "train") as fit, watched(type(gappy), "count") as count:
+        applications.fill_gaps(gappy, ONE_TREE)
+    training, *_, census = fit.call_args.args
+    assert not any(call.args[0] is training for call in count.call_args_list)
+    assert census.n_rows == training.count()
+    expected = tuples(Vocabulary.learn(training).table)
+    assert_rows(Vocabulary.learn(training.limit(0), census.labels).table, expected)
+
+
+@pytest.mark.parametrize("sample", [None, 0x9E3779B1], ids=["all_rows", "bootstrap"])
+def test_a_block_goes_down_a_tree_in_slabs_with_the_totals_of_the_whole(sample):
+    rng, n_rows = np.random.default_rng(1), 150_000
+    inputs = [Input(str(size), size, size == 500) for size in (2, 24, 128, 500)]
+    places = [rng.integers(each.n_bins, size=n_rows) for each in inputs]
+    places[2].sort()
+    columns = [(np.arange(each.n_bins), own) for each, own in zip(inputs, places)]
+    lots = rng.integers(1 << 32, size=n_rows, dtype=np.uint32)
+    block = (columns, lots, places[2] + places[3] % 40 + rng.random(n_rows))
+    block = block if sample else growth._combine(block)
+    sapling = growth._Sapling(inputs, 4, sample)
+    for _ in range(4):
+        leaves = list(sapling.open)
+        level = SimpleNamespace(value=[(sapling.tree(), sample, sapling.open)])
+        with watched(growth, "_rows_by_leaf") as routed:
+            found = sorted(growth._histograms(inputs, level, 0, [block]))
+        assert max(len(call.args[2]) for call in routed.call_args_list) < n_rows / 2
+        with mock.patch.object(growth, "_MIN_SLAB_ROWS", n_rows):
+            assert found == sorted(growth._histograms(inputs, level, 0, [block]))
+        for key, histogram in found:
+            sapling.settle(leaves[key], *growth._best_split(inputs, [histogram]))
+
+
+def test_packed_rows_are_batched_by_number_and_the_session_keeps_its_byte_limit(spark):
+    rows = spark.range(1000).selectExpr(
+        "id AS reading_id", "0 AS timestamp", "double(id) AS pm25", "id % 24 AS hour"
+    )
+    limit, pack = "spark.sql.execution.arrow.maxBytesPerBatch", growth._pack
+    n_batches = spark.sparkContext.accumulator(0)
+
+    def counting(inputs, batches):
+        batches = list(batches)
+        n_batches.add(len(batches))
+        return pack(inputs, batches)
+
+    with configured(spark, {limit: "1000"}), mock.patch.object(growth, "_pack", counting):
+        with growth.Grower.on(rows, 1000, [Input("hour", 24, False)]):
+            assert spark.conf.get(limit) == "1000"
+    assert n_batches.value == 1

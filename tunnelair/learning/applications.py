@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunnelair.analysis.index import Norms
-from tunnelair.concurrency import map_concurrently
+from tunnelair.concurrency import map_concurrently, run_concurrently
 from tunnelair.functions.draws import draw
 from tunnelair.functions.measures import finite
 from tunnelair.learning import evaluation, features, splits
 from tunnelair.learning.features import LABEL
-from tunnelair.learning.models import LIGHT_FOREST, Ensemble, Model, train
+from tunnelair.learning.models import LIGHT_FOREST, Census, Ensemble, Model, train
+from tunnelair.learning.vocabulary import label_counts
 from tunnelair.operators.lookup import Lookup
 from tunnelair.sources.readings import located
-from tunnelair.workspace import materialize
+from tunnelair.workspace import materialize, store
 
 PREDICTION_SCHEMA = (
     "record_id bigint, station_id string, pm25 double, pm25_lag1 double, pm25_lag2 double, "
@@ -59,21 +60,38 @@ def fill_gaps(rows: DataFrame, forest: Ensemble = LIGHT_FOREST) -> DataFrame:
 
     A sensor that is down has no recent values, so the station's mean over the training rows
     stands in for the lags. A forest averages training values and so stays within their range.
+
+    `rows` is read several times, so it should come straight from a table. Each pass prepares only
+    the rows that it needs, which costs far less than storing all of them with their features.
     """
     measures = {n: F.coalesce(finite(n), F.lit(_MISSING_MEASURE)) for n in features.OTHER_MEASURES}
     rows = features.with_context(located(rows)).withColumns({LABEL: finite(LABEL), **measures})
     rows = splits.at_random(rows)
 
-    means = splits.training_rows(rows).groupBy("station_id").agg(F.avg(LABEL).alias("usual"))
+    counts = label_counts(splits.training_rows(rows).where(F.isnotnull(LABEL)), LABEL)
+    is_station = F.col("feature") == "station"
+    counts = store(counts, n_training=F.sum(F.when(is_station, F.col("n"))))
+    census = Census(counts.metrics["n_training"] or 0, counts.frame)
+
+    means = counts.frame.where(is_station).selectExpr("label AS station_id", f"{LABEL} AS usual")
     means = Lookup.of(means, ["station_id"])
     usual = F.coalesce("usual", F.lit(means.frame.agg(F.avg("usual")).first()[0]))
-    examples = materialize(means.join_to(rows, "left").withColumn("usual", usual))
+    examples = means.join_to(rows, "left").withColumn("usual", usual)
+    if not means.fits_broadcast:
+        # Each pass would otherwise shuffle the rows again.
+        examples = materialize(examples)
 
     measured = examples.where(F.isnotnull(LABEL))
     inputs = ["usual", *(name for name in features.FEATURES if name not in features.LAGS)]
-    model = train(splits.training_rows(measured), forest, inputs)
-    r2 = model.predict(splits.held_out_rows(measured)).agg(evaluation.r_squared()).first()[0]
-    return model.predict(examples.where(F.isnull(LABEL))).select(
+    model = train(splits.training_rows(measured), forest, inputs, census)
+    held_out = model.predict(splits.held_out_rows(measured))
+    gaps = model.predict(examples.where(F.isnull(LABEL)))
+    r2, gaps = run_concurrently(
+        rows.sparkSession,
+        lambda: held_out.agg(evaluation.r_squared()).first()[0],
+        lambda: materialize(gaps.select("reading_id", "station_id", "timestamp", "prediction")),
+    )
+    return gaps.select(
         "reading_id",
         "station_id",
         "timestamp",

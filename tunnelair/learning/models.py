@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml import PipelineModel
@@ -135,21 +136,36 @@ def predict_each(models: Mapping[str, Model], examples: DataFrame) -> DataFrame:
     return rows.select(*kept)
 
 
+class Census(NamedTuple):
+    """The number of the training rows and their `label_counts`, as far as a caller has them."""
+
+    n_rows: int | None = None
+    labels: DataFrame | None = None
+
+
 def train(
-    examples: DataFrame, ensemble: Ensemble = LIGHT_FOREST, features: Sequence[str] = FEATURES
+    examples: DataFrame,
+    ensemble: Ensemble = LIGHT_FOREST,
+    features: Sequence[str] = FEATURES,
+    census: Census = Census(),
 ) -> Model:
-    """Fit one model. `examples` is read several times, so it should be a stored table."""
-    return train_each(examples, [ensemble], features)[0]
+    """Fit one model. `examples` is read several times; a `census` saves two of these passes."""
+    return train_each(examples, [ensemble], features, census)[0]
 
 
 def train_each(
-    examples: DataFrame, ensembles: Sequence[Ensemble], features: Sequence[str] = FEATURES
+    examples: DataFrame,
+    ensembles: Sequence[Ensemble],
+    features: Sequence[str] = FEATURES,
+    census: Census = Census(),
 ) -> list[Model]:
     """Fit several models side by side, on the same rows and with the same vocabulary."""
     spark = examples.sparkSession
     measures = [name for name in features if name not in (*CALENDAR, *FLAGS, *INDEXES)]
     vocabulary, (n_rows, binner) = run_concurrently(
-        spark, lambda: Vocabulary.learn(examples), lambda: _count_and_bin(examples, measures)
+        spark,
+        lambda: Vocabulary.learn(examples, census.labels),
+        lambda: _count_and_bin(examples, measures, census.n_rows),
     )
     inputs = [name + _BINNED if name in measures else name for name in features]
     arities = _arities(vocabulary)
@@ -190,8 +206,10 @@ def _binned(names: Sequence[str], vocabulary: Vocabulary) -> list[Input]:
     return [Input(name, arities.get(name, MEASURE_BINS), name in arities) for name in names]
 
 
-def _count_and_bin(examples: DataFrame, measures: Sequence[str]) -> tuple[int, Bucketizer]:
-    n_rows = examples.count()
+def _count_and_bin(
+    examples: DataFrame, measures: Sequence[str], n_rows: int | None
+) -> tuple[int, Bucketizer]:
+    n_rows = examples.count() if n_rows is None else n_rows
     return n_rows, _quantile_binner(_edge_sample(examples, measures, n_rows), measures)
 
 

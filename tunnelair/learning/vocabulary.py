@@ -22,14 +22,17 @@ from tunnelair.workspace import store
 _SCHEMA = "feature string, label string, n bigint, idx int"
 
 
-def label_counts(rows: DataFrame) -> DataFrame:
-    """Rows of (`feature`, `label`, `n`) for all four categories in one pass; nulls are skipped."""
+def label_counts(rows: DataFrame, *averaged: str) -> DataFrame:
+    """Rows of (`feature`, `label`, `n`) for all four categories in one pass; nulls are skipped.
+
+    Each label also gets its mean of the `averaged` columns.
+    """
     columns = [F.col(column).alias(category) for category, column in CATEGORIES.items()]
     return (
-        rows.unpivot([], columns, "feature", "label")
+        rows.unpivot(list(averaged), columns, "feature", "label")
         .where(F.isnotnull("label"))
         .groupBy("feature", "label")
-        .agg(F.count("*").alias("n"))
+        .agg(F.count("*").alias("n"), *(F.avg(name).alias(name) for name in averaged))
     )
 
 
@@ -42,9 +45,13 @@ class Vocabulary:
     n_bytes: dict[str, int]
 
     @classmethod
-    def learn(cls, rows: DataFrame) -> Vocabulary:
-        """Number each category's labels from 0 by falling frequency, ties in byte order."""
-        ranked = with_rank(label_counts(rows), "idx", [-F.col("n"), "label"], keys=["feature"])
+    def learn(cls, rows: DataFrame, counts: DataFrame | None = None) -> Vocabulary:
+        """Number each category's labels from 0 by falling frequency, ties in byte order.
+
+        A caller that already has the rows' `label_counts` passes them as `counts`.
+        """
+        counts = label_counts(rows) if counts is None else counts.select("feature", "label", "n")
+        ranked = with_rank(counts, "idx", [-F.col("n"), "label"], keys=["feature"])
         table = ranked.withColumn("idx", (F.col("idx") - 1).cast("int"))
         stored = store(table, **_size_aggregates(table))
         return cls._with_sizes(stored.frame, stored.metrics)
